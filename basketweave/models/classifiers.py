@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +15,7 @@ from basketweave.models.features import with_features
 from basketweave.operators.comparisons import class_sizes, mine_classes
 from basketweave.operators.containment import SetIndex, score_baskets
 from basketweave.operators.threshold import Threshold
-from basketweave.operators.vocabulary import CodedBaskets, Vocabulary
+from basketweave.operators.vocabulary import Vocabulary
 from basketweave.plans.joins import lookup
 from basketweave.plans.measured import checkpoint, measure
 from basketweave.plans.ranking import rank_rows
@@ -73,8 +73,7 @@ class PatternClassifier:
 
     vocabulary: Vocabulary
     index: SetIndex
-    regression: LogisticRegressionModel | None
-    base_rate: float
+    intercept: float
 
     @classmethod
     def fit(
@@ -85,32 +84,39 @@ class PatternClassifier:
         max_len: int,
         n_features: int = 256,
     ) -> PatternClassifier:
-        """Mine the labelled baskets, choose ``n_features`` itemsets and fit the regression.
+        """Mine the labelled baskets, choose ``n_features`` itemsets and give each a ``weight``.
 
         Without both labels or without any pattern, the model predicts the base rate.
         """
         n_true, n_false = class_sizes(baskets, label_col)
         mined = mine_classes(baskets, label_col, threshold, max_len)
-        index = SetIndex(_informative(mined.coded, n_true, n_false, n_features))
-        regression = None
-        if n_true and n_false and index.sets.rows:
+        chosen = SetIndex(_informative(mined.coded, n_true, n_false, n_features))
+        weights, intercept = [0.0] * (chosen.sets.rows or 1), math.log((n_true + 1) / (n_false + 1))
+        if n_true and n_false and chosen.sets.rows:
             labels = baskets.select("basket_id", F.col(label_col).cast("double").alias("label"))
-            examples = checkpoint(_pattern_features(labels.dropna(), mined.baskets, index))
-            regression = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(examples)
-        base_rate = (n_true + 1) / (n_true + n_false + 2)
-        return cls(mined.vocabulary.for_lookup, index, regression, base_rate)
+            patterns = F.expr("collect_list(string(rank)) AS patterns")
+            held = score_baskets(labels.dropna(), mined.baskets, chosen, patterns)
+            dimensions = [str(rank + 1) for rank in range(chosen.sets.rows)]
+            examples = with_features(held, dimensions, "patterns").select("features", "label")
+            learner = LogisticRegression(regParam=0.01, maxIter=20, tol=1e-4)
+            regression = learner.fit(checkpoint(examples))
+            weights, intercept = regression.coefficients.toArray().tolist(), regression.intercept
+        weight = f"element_at(array({', '.join(f'{value!r}D' for value in weights)}), int(rank))"
+        weighted = chosen.sets.frame.selectExpr("codes", f"{weight} AS weight")
+        return cls(mined.vocabulary.for_lookup, SetIndex(weighted), intercept)
+
+    @property
+    def patterns(self) -> DataFrame:
+        """The features as ``items, weight``. A positive weight speaks for a true label."""
+        return self.vocabulary.decode(self.index.sets.frame).select("items", "weight")
 
     def predict(self, baskets: DataFrame) -> DataFrame:
         """``basket_id``, the ``probability`` of a true label, and the ``prediction``."""
-        ids = baskets.select("basket_id")
-        if self.regression is None:
-            scored = ids.withColumn("probability", F.lit(self.base_rate))
-        else:
-            examples = _pattern_features(ids, self.vocabulary.encode(baskets), self.index)
-            scored = self.regression.transform(examples).select(
-                "basket_id", vector_to_array("probability")[1].alias("probability")
-            )
-        return scored.selectExpr("*", "probability >= 0.5 AS prediction")
+        coded, margin = self.vocabulary.encode(baskets), F.expr("sum(weight) AS margin")
+        scored = score_baskets(baskets.select("basket_id"), coded, self.index, margin)
+        log_odds = F.coalesce("margin", F.lit(0.0)) + self.intercept
+        chances = scored.select("basket_id", (1 / (1 + F.exp(-log_odds))).alias("probability"))
+        return chances.selectExpr("*", "probability >= 0.5 AS prediction")
 
 
 def _informative(patterns: DataFrame, n_true: int, n_false: int, count: int) -> DataFrame:
@@ -134,9 +140,3 @@ def _informative(patterns: DataFrame, n_true: int, n_false: int, count: int) ->
     )
     order = [F.desc("gain"), "codes"]
     return rank_rows(gains.where("gain > 0").orderBy(*order).limit(count), order).drop("gain")
-
-
-def _pattern_features(rows: DataFrame, baskets: CodedBaskets, index: SetIndex) -> DataFrame:
-    held = score_baskets(rows, baskets, index, F.expr("collect_list(string(rank)) AS patterns"))
-    dimensions = [str(rank + 1) for rank in range(index.sets.rows)]
-    return with_features(held, dimensions, "patterns").drop("patterns")
