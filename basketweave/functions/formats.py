@@ -31,14 +31,20 @@ _COUNT_LINE = rf"\A[{SEPARATORS}]*+([^{SEPARATORS}]++)[{SEPARATORS}]++({_COUNT})
 
 def writable(item: ColumnOrName) -> Column:
     """The item itself. Fails the job if a file could not give it back unchanged."""
-    problem = F.format_string("an item in a text file can't be empty or hold white space: '%s'", item)
-    return F.when(~is_item(item), F.raise_error(problem)).otherwise(F.concat(item))
+    return F.when(is_item(item), F.concat(item)).otherwise(_refusal(item))
+
+
+def written_list(items: ColumnOrName, delimiter: str) -> Column:
+    """The items joined by a delimiter. Fails the job unless all are :func:`writable`."""
+    # A null item joins as a space, and so is refused too.
+    has_separator = F.regexp_like(F.array_join(items, "", " "), F.lit(f"[{SEPARATORS}]"))
+    listed = F.array_join(items, delimiter)
+    return F.when(has_separator | F.array_contains(items, ""), _refusal(listed)).otherwise(listed)
 
 
 def bracketed(items: ColumnOrName) -> Column:
     """An itemset as ``[a, b]``. Pattern files are sorted by this text."""
-    listed = F.array_join(F.transform(items, lambda item: writable(item)), ITEM_DELIMITER)
-    return F.concat(F.lit("["), listed, F.lit("]"))
+    return F.concat(F.lit("["), written_list(items, ITEM_DELIMITER), F.lit("]"))
 
 
 def index_entries(patterns: ColumnOrName) -> Column:
@@ -82,3 +88,8 @@ def parse_count(line: ColumnOrName) -> dict[str, Column]:
         "item": F.nullif(F.regexp_extract(line, _COUNT_LINE, 1), F.lit("")),
         "support": F.regexp_extract(line, _COUNT_LINE, 2).try_cast("long"),
     }
+
+
+def _refusal(text: ColumnOrName) -> Column:
+    problem = "an item in a text file can't be null, empty or hold white space: '%s'"
+    return F.raise_error(F.format_string(problem, text))

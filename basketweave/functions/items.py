@@ -49,19 +49,3 @@ def length(items: ColumnOrName) -> Column:
 def one_item_less(items: ColumnOrName) -> Column:
     """Every subset that lacks exactly one of the set's items, order kept."""
     return F.transform(items, lambda item: F.array_remove(items, item))
-
-
-def subsets(items: ColumnOrName, longest: int) -> Column:
-    """Every non-empty subset of at most ``longest`` items, order kept.
-
-    The subsets are built within one row, so the caller must know that they are few.
-    """
-    if longest == 1:
-        return F.transform(items, lambda item: F.array(item))
-
-    def extend(found: Column, item: Column) -> Column:
-        short = F.filter(found, lambda subset: F.size(subset) < longest)
-        return F.concat(found, F.transform(short, lambda subset: F.array_append(subset, item)))
-
-    empty = F.slice(F.array_append(items, F.lit(None)), 1, 0)
-    return F.filter(F.aggregate(items, F.array(empty), extend), lambda subset: F.size(subset) > 0)

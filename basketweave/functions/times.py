@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 def epoch_micros(column: str) -> Column:
     """The microseconds from the start of 1970 to a time without a zone."""
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    elapsed = F.col(column).cast("timestamp_ntz") - epoch
-    return (elapsed.cast("decimal(24, 6)") * 1_000_000).cast("long")
+    elapsed = f"CAST(`{column}` AS TIMESTAMP_NTZ) - TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+    return F.expr(f"({elapsed}) div INTERVAL '0.000001' SECOND")
 
 
 def in_micros(span: timedelta) -> int:

@@ -1,4 +1,4 @@
-"""Mining from transaction files to result files, as a whole or in its two halves."""
+"""Mining from transaction files to result files, as a whole or one stage at a time."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketweave.jobs.output import publishing
 from basketweave.operators.items import item_groups
 from basketweave.operators.mining import mine
-from basketweave.operators.patterns import item_index
+from basketweave.operators.patterns import item_index, merge_itemsets
 from basketweave.operators.search import search
 from basketweave.operators.threshold import Threshold
 from basketweave.operators.vocabulary import count_items, vocabulary_of
@@ -53,7 +53,7 @@ def check_arguments(source: Location, target: Location, max_len: int | None = No
     if max_len is not None and (not isinstance(max_len, int) or max_len < 0):
         raise ValueError(f"max_len must be a whole number from 0, or None, not {max_len!r}")
     if not source.exists():
-        raise FileNotFoundError(source.path)
+        raise FileNotFoundError(f"the input {source.path} does not exist")
     if target.contains(source) or source.contains(target):
         raise ValueError(f"the input {source.path} and the output {target.path} overlap")
 
@@ -89,7 +89,8 @@ def mine_files(
             partial(text.write_itemsets, itemsets, output.itemsets),
         ]
         if by_item:
-            writes.append(partial(text.write_item_index, item_index(itemsets.frame), output.by_item))
+            index = item_index(itemsets.frame)
+            writes.append(partial(text.write_item_index, index, output.by_item))
         run_together(spark, *writes)
     return MiningOutput(target)
 
@@ -119,6 +120,7 @@ def mine_from_ranks(
     threshold: Threshold,
     max_len: int | None,
     n_groups: int = 10_000,
+    mode: str = "errorifexists",
 ) -> DataFrame:
     """Mine the items of a saved ranked list, and write the patterns to the folder ``target``.
 
@@ -128,7 +130,7 @@ def mine_from_ranks(
     """
     spark = baskets.sparkSession
     check_arguments(Location(spark, ranked_path), Location(spark, target), max_len)
-    with publishing(Location(spark, target)) as staging:
+    with publishing(Location(spark, target), mode) as staging:
         n_baskets = baskets.count()
         saved = text.read_item_counts(spark, ranked_path)
         vocabulary = vocabulary_of(saved, n_baskets, threshold.count(n_baskets))
@@ -138,3 +140,26 @@ def mine_from_ranks(
         patterns = measure(found.select("items", "support", "gid"))
         text.write_itemsets(patterns, staging.path)
     return patterns.frame
+
+
+def merge_files(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    *,
+    by_item: bool = False,
+    mode: str = "errorifexists",
+) -> MiningOutput:
+    """Reduce raw pattern files to one line per itemset, with its largest count, in ``itemsets/``.
+
+    ``by_item`` adds the per-item index. A malformed line fails the job; to set such lines aside
+    instead, use :mod:`basketweave.jobs.saved_files`.
+    """
+    check_arguments(Location(spark, source), Location(spark, target))
+    with publishing(Location(spark, target), mode) as staging:
+        output = MiningOutput(staging.path)
+        merged = measure(merge_itemsets(text.read_itemsets(spark, source)))
+        text.write_itemsets(merged, output.itemsets)
+        if by_item:
+            text.write_item_index(item_index(merged.frame), output.by_item)
+    return MiningOutput(target)

@@ -11,15 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.functions.items import one_item_less, shown
-from basketweave.models.features import with_features
 from basketweave.operators.comparisons import class_sizes, mine_classes
 from basketweave.operators.containment import SetIndex, score_baskets
+from basketweave.operators.dictionary import with_features
 from basketweave.operators.threshold import Threshold
-from basketweave.operators.vocabulary import Vocabulary
+from basketweave.operators.vocabulary import CodedBaskets, Vocabulary
 from basketweave.plans.joins import lookup
+from basketweave.plans.limits import tasks_for
 from basketweave.plans.measured import checkpoint, measure
 from basketweave.plans.ranking import rank_rows
 
+# Multiples of this add up without rounding, so equal baskets score the same in any order.
+_WEIGHT_STEP = 2.0**-32
+
 
 @dataclass(frozen=True)
 class RuleClassifier:
@@ -61,10 +65,13 @@ class RuleClassifier:
 
     def predict(self, baskets: DataFrame) -> DataFrame:
         """``basket_id, prediction`` and the deciding rule's ``items, confidence``, if any."""
-        coded = self.vocabulary.encode(baskets)
-        best = score_baskets(baskets.select("basket_id"), coded, self.index, F.expr("min(rank) rank"))
-        decided = lookup(best, self.index.sets, ["rank"], "left").fillna({"prediction": self.default})
-        return decided.select("basket_id", "prediction", "items", "confidence")
+        held = score_baskets(self.vocabulary.encode(baskets), self.index, "rank", "min")
+        best = held.selectExpr("basket_id", "bigint(score) AS rank")
+        return (
+            lookup(best, self.index.sets, ["rank"], "left")
+            .fillna({"prediction": self.default})
+            .select("basket_id", "prediction", "items", "confidence")
+        )
 
 
 @dataclass(frozen=True)
@@ -93,15 +100,11 @@ class PatternClassifier:
         chosen = SetIndex(_informative(mined.coded, n_true, n_false, n_features))
         weights, intercept = [0.0] * (chosen.sets.rows or 1), math.log((n_true + 1) / (n_false + 1))
         if n_true and n_false and chosen.sets.rows:
-            labels = baskets.select("basket_id", F.col(label_col).cast("double").alias("label"))
-            patterns = F.expr("collect_list(string(rank)) AS patterns")
-            held = score_baskets(labels.dropna(), mined.baskets, chosen, patterns)
-            dimensions = [str(rank + 1) for rank in range(chosen.sets.rows)]
-            examples = with_features(held, dimensions, "patterns").select("features", "label")
-            learner = LogisticRegression(regParam=0.01, maxIter=20, tol=1e-4)
-            regression = learner.fit(checkpoint(examples))
+            learner = LogisticRegression(regParam=0.01, maxIter=20, tol=1e-4, weightCol="count")
+            regression = learner.fit(_examples(mined.baskets, chosen))
             weights, intercept = regression.coefficients.toArray().tolist(), regression.intercept
-        weight = f"element_at(array({', '.join(f'{value!r}D' for value in weights)}), int(rank))"
+        listed = ", ".join(f"{round(value / _WEIGHT_STEP) * _WEIGHT_STEP!r}D" for value in weights)
+        weight = f"element_at(array({listed}), int(rank))"
         weighted = chosen.sets.frame.selectExpr("codes", f"{weight} AS weight")
         return cls(mined.vocabulary.for_lookup, SetIndex(weighted), intercept)
 
@@ -112,13 +115,29 @@ class PatternClassifier:
 
     def predict(self, baskets: DataFrame) -> DataFrame:
         """``basket_id``, the ``probability`` of a true label, and the ``prediction``."""
-        coded, margin = self.vocabulary.encode(baskets), F.expr("sum(weight) AS margin")
-        scored = score_baskets(baskets.select("basket_id"), coded, self.index, margin)
-        log_odds = F.coalesce("margin", F.lit(0.0)) + self.intercept
-        chances = scored.select("basket_id", (1 / (1 + F.exp(-log_odds))).alias("probability"))
+        scored = score_baskets(self.vocabulary.encode(baskets), self.index, "weight", "sum")
+        log_odds = f"(coalesce(score, 0D) + {self.intercept!r}D)"
+        chances = scored.selectExpr("basket_id", f"1 / (1 + exp(-{log_odds})) AS probability")
         return chances.selectExpr("*", "probability >= 0.5 AS prediction")
 
 
+def _examples(baskets: CodedBaskets, features: SetIndex) -> DataFrame:
+    """The training baskets as ``features, label``, with equal ones merged into a ``count``."""
+    kinds = checkpoint(
+        baskets.frame.groupBy("codes", F.expr("double(support_true) AS label"))
+        .agg(F.expr("min(basket_id) AS kind"), F.expr("count(*) AS count"))
+        .repartition(tasks_for(baskets.frame.sparkSession, baskets.table.bytes), "kind")
+    )
+    held = (
+        features.matches(kinds, baskets.widest)
+        .unionByName(kinds, allowMissingColumns=True)
+        .groupBy("kind", "label", "count")
+        .agg(F.expr("collect_list(string(rank)) AS ranks"))
+    )
+    dimensions = [str(rank + 1) for rank in range(features.sets.rows)]
+    return checkpoint(with_features(held, dimensions, "ranks").select("features", "label", "count"))
+
+
 def _informative(patterns: DataFrame, n_true: int, n_false: int, count: int) -> DataFrame:
     """The sets that best separate the labels *beyond* their subsets, as ``codes, rank``.
 

@@ -7,12 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketweave.operators.baskets import EACH_ITEM
 from basketweave.operators.pairs import frequent_pairs
 from basketweave.operators.threshold import Threshold
-from basketweave.operators.vocabulary import Vocabulary, count_items, vocabulary_of
-from basketweave.plans.joins import lookup, union_all
-from basketweave.plans.measured import Measured, checkpoint, measure
+from basketweave.operators.vocabulary import CodedBaskets, Vocabulary, encode_baskets
+from basketweave.plans.joins import lookup
+from basketweave.plans.limits import tasks_for
+from basketweave.plans.measured import Measured, measure
 from basketweave.plans.ranking import top_rows
 
 # As if each item had been in this many more baskets, alone: it tempers what rare items suggest.
@@ -20,7 +20,7 @@ _PRIOR_BASKETS = 10
 # Within one basket the strongest clue matters most, while agreeing clues still add up.
 _BASKET_EVIDENCE = "sqrt(sum(pull * pull))"
 # A history mixes many baskets, so it is the average pull that shows a taste.
-_HISTORY_EVIDENCE = "2 * sum(pull / n_known)"
+_HISTORY_EVIDENCE = "2 * sum(pull) / greatest(n_known, 1)"
 
 _ENOUGH_FOR_A_LINK = Threshold(min_support=1e-5, min_count=3)
 
@@ -36,15 +36,16 @@ class CompanionModel:
     def fit(
         cls, baskets: DataFrame, threshold: Threshold = _ENOUGH_FOR_A_LINK, min_pull: float = 0.05
     ) -> CompanionModel:
-        """Learn from the frequent pairs. An item's pulls add up to less than its baskets' mean
-        width, so ``min_pull`` also keeps its links few."""
-        counts = count_items(baskets)
-        n_baskets = counts.metrics["n_baskets"]
-        # Both vocabularies rank the same counts, so the frequent items have the same codes in each.
-        frequent = vocabulary_of(counts, n_baskets, threshold.count(n_baskets))
+        """Learn from the frequent pairs.
+
+        An item's pulls add up to less than its baskets' mean width, so ``min_pull`` also keeps its
+        links few.
+        """
+        coded = encode_baskets(baskets, Threshold(min_count=1))
+        n_baskets = coded.vocabulary.n_baskets
         expected = f"double(item_support) * other_support / {max(n_baskets, 1)}"
         links = (
-            frequent_pairs(frequent.encode(baskets))
+            frequent_pairs(coded.at_least(threshold.count(n_baskets)))
             .selectExpr(
                 "stack(2, item_1, item_2, item_support, item_2, item_1, other_support)"
                 " AS (code, target, held)",
@@ -52,54 +53,67 @@ class CompanionModel:
             )
             .selectExpr("code", "target", f"excess / (held + {_PRIOR_BASKETS}) AS pull")
             .where(F.col("pull") >= min_pull)
+            .groupBy("code")
+            .agg(F.expr("collect_list(struct(target, pull)) AS links"))
         )
-        return cls(vocabulary_of(counts, n_baskets, min_count=1), measure(links))
+        return cls(coded.vocabulary, measure(links))
 
     def complete(self, baskets: DataFrame, count: int) -> DataFrame:
         """The ``count`` items most likely missing from each basket: ``basket_id, rank, item``."""
-        known = baskets.selectExpr("basket_id AS key", EACH_ITEM).drop("_place")
-        return self._best_unknown(known, _BASKET_EVIDENCE, count).withColumnRenamed("key", "basket_id")
+        coded = self.vocabulary.encode(baskets)
+        return self._best_unknown(coded, coded.frame, "basket_id", _BASKET_EVIDENCE, count)
 
     def recommend(self, baskets: DataFrame, owner_col: str, count: int) -> DataFrame:
-        """``count`` items new to each owner who has bought anything: the owner, ``rank, item``."""
-        known = baskets.select(F.col(owner_col).alias("key"), F.expr(EACH_ITEM))
-        known = known.select("key", "item").dropna().distinct()
-        return self._best_unknown(known, _HISTORY_EVIDENCE, count).withColumnRenamed("key", owner_col)
+        """``count`` items new to each owner who has bought anything: the owner, ``rank, item``.
+
+        An owner comes down to a set of the model's items, however many baskets there are.
+        """
+        coded = self.vocabulary.encode(baskets.dropna(subset=owner_col), keep=[owner_col])
+        histories = (
+            coded.frame.select(owner_col, F.explode("codes").alias("code"))
+            .groupBy(owner_col)
+            .agg(F.expr("collect_set(code) AS codes"))
+        )
+        return self._best_unknown(coded, histories, owner_col, _HISTORY_EVIDENCE, count)
 
-    def _best_unknown(self, known: DataFrame, evidence: str, count: int) -> DataFrame:
-        """Rank, for each key, the items outside its ``key, item`` rows by popularity plus evidence.
+    def _best_unknown(
+        self, source: CodedBaskets, known: DataFrame, key: str, evidence: str, count: int
+    ) -> DataFrame:
+        """Rank, for each key, the items outside its ``codes`` by popularity plus evidence.
 
         An item without evidence can win only on popularity. So besides the linked items it is
-        enough to look at the most popular ones, as many as are wanted plus as many as are known.
+        enough to look at the ``count`` most popular unknown ones, the least of which sets the
+        score to beat. One shuffle by key serves all steps.
         """
-        codes = self.vocabulary.table.select("item", "code")
-        coded = checkpoint(lookup(known, codes, ["item"], "left").drop("item"))
-        sizes = measure(coded.groupBy("key").agg(F.expr("int(count(code)) AS n_known")))
-        linked = lookup(lookup(coded, sizes, ["key"]), self.links, ["code"])
-        candidates = union_all(
-            [
-                linked.selectExpr("key", "target AS code", "pull", "n_known", "false AS is_known"),
-                coded.selectExpr("key", "code", "0D AS pull", "1 AS n_known", "true AS is_known"),
-                sizes.frame.selectExpr(
-                    "key",
-                    f"explode(sequence(1, n_known + {count})) AS code",
-                    "0D AS pull",
-                    "1 AS n_known",
-                    "false AS is_known",
-                ),
-            ]
+        popular = f"slice(array_except(sequence(1, size(codes) + {count}), codes), 1, {count})"
+        sources = (
+            known.repartition(tasks_for(known.sparkSession, source.table.bytes), key)
+            .select(key, "codes", F.expr("size(codes) AS n_known"), F.expr(f"{popular} AS popular"))
+            .selectExpr("*", "array_max(popular) AS last_popular")
+            .selectExpr("*", "posexplode(concat(codes, popular)) AS (place, code)")
+        )
+        # A known item brings its links, and itself with a null pull that rules it out.
+        ruled_out = "struct(code AS target, double(NULL) AS pull)"
+        offers = (
+            f"if(place < n_known, array_append(coalesce(links, array()), {ruled_out}),"
+            " array(struct(code AS target, 0D AS pull)))"
         )
-        unknown = (
-            candidates.groupBy("key", "code")
-            .agg(F.expr(f"{evidence} AS evidence"), F.expr("any(is_known) AS is_known"))
+        candidates = (
+            lookup(sources, self.links, ["code"], "left")
+            .select(key, "n_known", "last_popular", F.expr(f"inline({offers}) AS (code, pull)"))
+            .groupBy(key, "n_known", "last_popular", "code")
+            .agg(F.expr(f"{evidence} AS evidence"), F.expr("any(pull IS NULL) AS is_known"))
             .where("NOT is_known")
         )
-        popularity = f"support / {max(self.vocabulary.n_baskets, 1)}"
+        items, n_baskets = self.vocabulary.table, max(self.vocabulary.n_baskets, 1)
+        floors = items.select("code AS last_popular", "support AS to_beat")
         # Cutting off the last digits keeps the order of summation from deciding ties.
-        scored = lookup(unknown, self.vocabulary.table, ["code"]).selectExpr(
-            "key", "code", "item", f"bigint(1e9 * ({popularity} + evidence)) AS score"
+        scored = (
+            lookup(lookup(candidates, items, ["code"]), floors, ["last_popular"], "left")
+            .where(f"support + evidence * {n_baskets} >= coalesce(to_beat, 0)")
+            .withColumn("score", F.expr(f"bigint(1e9 * (support / {n_baskets} + evidence))"))
         )
-        return top_rows(scored, count, [F.desc("score"), "code"], ["key"]).select("key", "rank", "item")
+        return top_rows(scored, count, [F.desc("score"), "code"], [key]).select(key, "rank", "item")
 
 
 def hide_last_item(baskets: DataFrame) -> DataFrame:

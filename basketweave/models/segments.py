@@ -8,8 +8,9 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketweave.models.features import commonest_items, with_features
 from basketweave.operators.baskets import EACH_ITEM
+from basketweave.operators.dictionary import with_features
+from basketweave.operators.items import commonest_items
 from basketweave.operators.vocabulary import count_items
 from basketweave.plans.concurrency import run_together
 from basketweave.plans.joins import lookup

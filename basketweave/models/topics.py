@@ -9,7 +9,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketweave.models.features import commonest_items, with_features
+from basketweave.operators.dictionary import with_features
+from basketweave.operators.items import commonest_items
 from basketweave.plans.measured import measure
 
 _STEPS = 24

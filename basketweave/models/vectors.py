@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -24,8 +24,8 @@ def item_vectors(baskets: CodedBaskets, n_dimensions: int = 64) -> DataFrame:
     """A ``vector`` for each frequent ``item``, close for items that keep the same company.
 
     An item is first described by its positive pointwise mutual information with each other item,
-    folded by signed hashing; the principal components of those rows are the vectors (after Levy and
-    Goldberg, 2014).
+    folded by signed hashing; the principal components of those rows are the vectors (after Levy
+    and Goldberg, 2014).
     """
     vocabulary = baskets.vocabulary
     together = name_pairs(coded_pairs(baskets), vocabulary).selectExpr(
@@ -37,14 +37,20 @@ def item_vectors(baskets: CodedBaskets, n_dimensions: int = 64) -> DataFrame:
         "item", "code AS context", "support", "double(support) * support AS product"
     )
     information = f"ln(greatest((support + 1) / (product / {max(vocabulary.n_baskets, 1)} + 1), 1))"
-    dense = f"transform(sequence(0, {_CONTEXT_COLUMNS - 1}), index -> coalesce(cells[index], 0D))"
+    cells = together.unionByName(with_itself).selectExpr(
+        "item",
+        f"context % {_CONTEXT_COLUMNS} AS index",
+        f"{information} * if(hash(context) < 0, -1, 1) AS value",
+    )
+    blanks = vocabulary.table.frame.selectExpr(
+        "item", f"explode(sequence(0, {_CONTEXT_COLUMNS - 1})) AS index", "0D AS value"
+    )
     rows = measure(
-        together.unionByName(with_itself)
-        .groupBy("item", F.expr(f"context % {_CONTEXT_COLUMNS} AS index"))
-        .agg(F.expr(f"sum({information} * if(hash(context) < 0, -1, 1)) AS value"))
+        cells.unionByName(blanks)
+        .groupBy("item", "index")
+        .agg(F.expr("sum(value) AS value"))
         .groupBy("item")
-        .agg(F.expr("map_from_entries(collect_list(struct(index, value))) AS cells"))
-        .selectExpr("item", f"{dense} AS vector")
+        .agg(F.expr("sort_array(collect_list(struct(index, value))).value AS vector"))
     )
     if rows.rows < 2:
         return rows.frame.withColumn("vector", F.slice("vector", 1, n_dimensions))
@@ -62,28 +68,29 @@ def nearest_items(vectors: DataFrame, count: int, block_size: int = _BLOCK_VECTO
     table = measure(vectors)
     n_blocks = max(1, -(-table.rows // block_size))
 
-    def best_in_block(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("item")
-        matrix = np.stack(block["vector"])
+    def best_in_block(block: pa.Table) -> pa.Table:
+        block = block.sort_by("item")
+        matrix = np.array(block["vector"].to_pylist())
         matrix = matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-300)
-        asks, names = block["asks"].to_numpy(), block["item"].to_numpy()
+        asks = block["asks"].to_numpy()
         # Dropping the last digits makes equal vectors tie exactly, so that text decides.
         cosines = np.clip(np.rint(matrix[asks] @ matrix[~asks].T * 1e12) / 1e12, -1, 1)
         best = np.argsort(-cosines, axis=1, kind="stable")[:, : count + 1]
-        return pd.DataFrame(
+        return pa.table(
             {
-                "item": np.repeat(names[asks], best.shape[1]),
-                "other": names[~asks][best].ravel(),
+                "item": block["item"].take(np.repeat(np.flatnonzero(asks), best.shape[1])),
+                "other": block["item"].take(np.flatnonzero(~asks)[best].ravel()),
                 "similarity": np.take_along_axis(cosines, best, axis=1).ravel(),
             }
         )
 
+    both_roles = "stack(2, own, met, true, met, own, false) AS (row, col, asks)"
     shortlisted = (
         table.frame.selectExpr("*", f"pmod(hash(item), {n_blocks}) AS own")
         .selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) AS met")
-        .selectExpr("item", "vector", "stack(2, own, met, true, met, own, false) AS (row, col, asks)")
+        .selectExpr("item", "vector", both_roles)
         .groupBy("row", "col")
-        .applyInPandas(best_in_block, "item string, other string, similarity double")
+        .applyInArrow(best_in_block, "item string, other string, similarity double")
         .where("item != other")
     )
     best = top_rows(shortlisted, count, [F.desc("similarity"), "other"], by=["item"])

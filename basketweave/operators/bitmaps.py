@@ -1,117 +1,121 @@
-"""Counting itemsets in dense data, hundreds of baskets at a time.
+"""Matching many itemsets with dense baskets, where a row for each match would be far too many.
 
-Baskets are packed into blocks. A block is one row that holds a few 64-bit words for each item,
-with a bit set for every basket that has the item. The baskets holding an itemset are the AND of
-its items' words, so one joined row and a few instructions replace hundreds of exploded rows.
-Blocks are independent, and only partial counts are shuffled.
+Each task turns its own baskets into one row of bits per item. The baskets that hold an itemset
+are the AND of its items' rows, so one instruction does the work of 64 joined rows. The sets go to
+the baskets, and only partial totals are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from basketweave.operators.combinations import slots
+from basketweave.operators import blocks
+from basketweave.operators.blocks import Block, as_matrix, blocks_of
 from basketweave.operators.vocabulary import CodedBaskets
-from basketweave.plans.joins import lookup, union_all
-from basketweave.plans.limits import BROADCAST_BYTES, tasks_for
-from basketweave.plans.measured import Measured, checkpoint, measure
-
-LANES = range(4)
-BLOCK_BASKETS = 64 * len(LANES)
-# A block has words for every item, present or not, so it suits only small vocabularies.
-MOST_ITEMS = 2048
-_LEAST_DENSITY = 1 / 16
-
-
-def suit(baskets: CodedBaskets) -> bool:
-    """Whether the baskets are dense enough for bitmaps, judging by their widths alone."""
-    n_items = baskets.vocabulary.table.rows
-    n_cells = baskets.table.rows * n_items
-    return n_items <= MOST_ITEMS and baskets.table.metrics["n_codes"] >= _LEAST_DENSITY * n_cells
-
-
-def pack(baskets: CodedBaskets) -> Measured:
-    """Pack baskets into blocks: ``words_<lane>[code]``, and ``present``, the codes that occur.
-
-    The baskets of a block agree in the columns that their vocabulary's tally reads.
-    """
-    spark = baskets.frame.sparkSession
-    alike = baskets.vocabulary.tally.inputs
-    # Seats follow the order of a checkpoint or a total sort, so a retried task gives the same ones.
-    rows = baskets.frame.sortWithinPartitions(*alike, "basket_id") if alike else baskets.frame
-    seated = rows.selectExpr(*alike, "codes", "monotonically_increasing_id() AS seat").selectExpr(
-        *alike, "codes", f"seat div {BLOCK_BASKETS} AS block", f"int(seat % {BLOCK_BASKETS}) AS seat"
-    )
-    words = [
-        F.expr(f"bit_or(if(seat div 64 = {lane}, shiftleft(1L, seat % 64), 0L)) AS word_{lane}")
-        for lane in LANES
-    ]
-    cell = ", ".join(f"word_{lane}" for lane in LANES)
-    blank = ", ".join(f"0L AS word_{lane}" for lane in LANES)
-    every_code = f"sequence(0, {baskets.vocabulary.table.rows})"
-    blocks = (
-        seated.repartition(tasks_for(spark, baskets.table.bytes), "block")
-        .selectExpr("*", "explode(codes) AS code")
-        .groupBy("block", *alike, "code")
-        .agg(*words)
-        .groupBy("block", *alike)
-        .agg(F.expr(f"map_from_entries(collect_list(struct(code, struct({cell})))) AS cells"))
-        .selectExpr(
-            *alike,
-            "map_keys(cells) AS present",
-            f"transform({every_code}, code -> coalesce(cells[code], struct({blank}))) AS cells",
-        )
-        .selectExpr(*alike, "present", *(f"cells.word_{lane} AS words_{lane}" for lane in LANES))
+from basketweave.plans.joins import union_all
+from basketweave.plans.limits import BROADCAST_BYTES
+from basketweave.plans.measured import Measured
+
+# Tasks carry this code with them, so the package needn't be installed on the executors.
+cloudpickle.register_pickle_by_value(blocks)
+
+# A block has a row of bits for every item, present or not.
+_MOST_ITEMS = 4096
+# Bitmaps pay off if the average basket holds this many of the sets, and this share of them.
+_FEWEST_SETS_HELD = 16
+_LEAST_SHARE_HELD = 1 / 512
+_SMALLEST_SLICE_BYTES = 1 << 14
+
+
+def pay_off(baskets: CodedBaskets, n_sets: int, held_per_basket: float) -> bool:
+    """Whether so many sets, held this often, are matched faster on bitmaps than by a join."""
+    return (
+        baskets.vocabulary.table.rows <= _MOST_ITEMS
+        and held_per_basket >= max(_FEWEST_SETS_HELD, _LEAST_SHARE_HELD * n_sets)
+        and can_tally(baskets)
     )
-    return measure(blocks)
-
 
-def holders(items: Sequence[str | int], lane: int, words: str = "words") -> str:
-    """SQL for the bits of one lane's baskets that hold all these codes."""
-    return "(" + " & ".join(f"get({words}_{lane}, {item})" for item in items) + ")"
 
+def are_dense(baskets: CodedBaskets) -> bool:
+    """Whether bitmaps pay off even for all pairs of the vocabulary."""
+    pairs_per_basket = baskets.table.metrics["n_pairs"] / max(baskets.table.rows, 1)
+    return pay_off(baskets, math.comb(baskets.vocabulary.table.rows, 2), pairs_per_basket)
 
-def n_holders(items: Sequence[str | int], words: str = "words") -> str:
-    """SQL for the number of a block's baskets that hold all these codes."""
-    counts = (f"bit_count({holders(items, lane, words)})" for lane in LANES)
-    return f"bigint({' + '.join(counts)})"
 
+def can_tally(baskets: CodedBaskets) -> bool:
+    """Whether all columns to be added up are integers, which bits can do exactly."""
+    schema, columns = baskets.frame.schema, baskets.vocabulary.tally.inputs
+    return all(isinstance(schema[name].dataType, IntegralType) for name in columns)
 
-def number_sets(sets: DataFrame) -> Measured:
-    """Prepare coded sets for :func:`aggregate_sets`, which can then be called many times."""
-    numbered = sets.withColumn("set_id", F.monotonically_increasing_id())
-    return measure(numbered, longest="coalesce(max(size(codes)), 1)")
 
+class SetCounter:
+    """Distinct coded sets, sent to the baskets once for any number of passes.
 
-def set_slots(sets: Measured) -> list[str]:
-    """The columns that hold a set's codes while aggregating. Shorter sets repeat their first."""
-    return slots(sets.metrics["longest"])
+    ``n_bytes`` is an upper bound on the sets' size. Beyond the broadcast limit they are cut into
+    slices within it, and each slice gets its own tasks.
+    """
 
+    def __init__(self, baskets: CodedBaskets, sets: DataFrame, n_bytes: int):
+        spark = sets.sparkSession
+        n_slices = 1 + n_bytes // max(BROADCAST_BYTES.of(spark), _SMALLEST_SLICE_BYTES)
+        self._baskets = baskets
+        self._slices: list[Broadcast[pa.ListArray]] = []
+        for index in range(n_slices):
+            part = sets if n_slices == 1 else sets.where(f"pmod(hash(codes), {n_slices}) = {index}")
+            codes = part.select("codes").toArrow()["codes"].combine_chunks()
+            self._slices.append(spark.sparkContext.broadcast(codes))
+
+    def tally(self) -> DataFrame:
+        """Each set's ``codes`` with the outputs of the vocabulary's tally."""
+        tally = self._baskets.vocabulary.tally
+        totals = partial(Block.totals, columns=[tally.weight, *tally.sums])
+        return self.add_up(totals, tally.outputs)
+
+    def add_up(
+        self, figures: Callable[[Block, np.ndarray], np.ndarray], names: Sequence[str]
+    ) -> DataFrame:
+        """Each set's ``codes`` with the totals over all blocks of ``figures``, a row per name."""
+        vocabulary = self._baskets.vocabulary
+        n_codes = vocabulary.table.rows
+
+        def in_task(
+            sets: Broadcast[pa.ListArray], batches: Iterable[pa.RecordBatch]
+        ) -> Iterator[pa.RecordBatch]:
+            if len(sets.value):
+                matrix = as_matrix(sets.value)
+                parts = (figures(block, matrix) for block in blocks_of(batches, n_codes))
+                totals = sum(parts, np.zeros((len(names), len(matrix)), np.int64))
+                yield pa.record_batch([sets.value, *totals], ["codes", *names])
+
+        rows = self._baskets.frame.select("codes", *vocabulary.tally.inputs)
+        schema = ", ".join(["codes array<int>", *(f"`{name}` long" for name in names)])
+        partials = (rows.mapInArrow(partial(in_task, sets), schema) for sets in self._slices)
+        sums = (F.expr(f"sum(`{name}`) AS `{name}`") for name in names)
+        return union_all(partials).groupBy("codes").agg(*sums)
+
+
+def score_baskets(baskets: CodedBaskets, sets: Measured, fold: str) -> DataFrame:
+    """``basket_id, n_sets, score`` for ``codes, value`` rows that fit the broadcast limit."""
+    n_codes = baskets.vocabulary.table.rows
+    listed = sets.frame.selectExpr("codes", "double(value) AS value").toArrow()
+    shipped = sets.frame.sparkSession.sparkContext.broadcast(
+        (as_matrix(listed["codes"].combine_chunks()), listed["value"].to_numpy())
+    )
 
-def aggregate_sets(blocks: DataFrame, sets: Measured, aggregates: Sequence[Column]) -> DataFrame:
-    """Aggregate for each set over the blocks that have its rarest item.
+    def in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks_of(batches, n_codes):
+            columns = [block.baskets["basket_id"], *block.scores(*shipped.value, fold)]
+            yield pa.record_batch(columns, ["basket_id", "n_sets", "score"])
 
-    Sets go to the blocks, never the reverse. If they are too many to broadcast, they go in slices
-    that are not, one pass over the blocks each.
-    """
-    padded = [
-        f"coalesce(get(codes, {index}), codes[0]) AS {name}"
-        for index, name in enumerate(set_slots(sets))
-    ]
-    anchored = blocks.selectExpr("*", "explode(present) AS item_1")
-
-    def count_slice(index: int) -> DataFrame:
-        part = sets.frame.where(f"pmod(hash(set_id), {n_slices}) = {index}")
-        met = anchored.join(F.broadcast(part.selectExpr("set_id", *padded)), "item_1")
-        return met.groupBy("set_id").agg(*aggregates)
-
-    slice_bytes = max(BROADCAST_BYTES.of(blocks.sparkSession), 1)
-    n_slices = max(1, -(-sets.rows * 8 * (len(padded) + 1) // slice_bytes))
-    if n_slices == 1:
-        totals = count_slice(0)
-    else:
-        totals = union_all(checkpoint(count_slice(index)) for index in range(n_slices))
-    return lookup(totals, sets, ["set_id"]).drop("set_id")
+    rows = baskets.frame.select("basket_id", "codes")
+    schema = rows.schema[:1].add("n_sets", "long").add("score", "double")
+    return rows.mapInArrow(in_task, schema).withColumn("score", F.expr("if(n_sets > 0, score, NULL)"))

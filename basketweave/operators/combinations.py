@@ -10,14 +10,15 @@ long as baskets and sets list them in the same order.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketweave.functions.items import sorted_set
 from basketweave.plans.joins import lookup
-from basketweave.plans.limits import WIDE_BASKET_ITEMS, parallelism
+from basketweave.plans.limits import BASKET_COMBINATIONS, parallelism
 from basketweave.plans.measured import Measured
 
 # How many of a wide basket's items one task takes as the first item of its combinations.
@@ -39,21 +40,32 @@ def in_text_order(rows: DataFrame) -> DataFrame:
     return rows.withColumn("codes", sorted_set("items")).drop("items")
 
 
-def first_items(baskets: DataFrame, widest: int | None) -> DataFrame:
+def bearable_width(spark: SparkSession, length: int) -> int:
+    """The widest basket whose combinations of this length one task may take on alone."""
+    return int((BASKET_COMBINATIONS.of(spark) * math.factorial(length)) ** (1 / length))
+
+
+def first_items(
+    baskets: DataFrame, length: int, widest: int | None, n_prefixes: int | None = None
+) -> DataFrame:
     """One row for each element of ``codes``: ``item_1`` and its index ``at_1``.
 
-    The work that follows grows at least with the square of a basket's width, so wide baskets are
-    cut into shares that go to different tasks. Other baskets stay where they are. ``widest``, if
-    known, saves looking for wide ones.
+    The combinations of ``length`` that follow grow steeply with a basket's width, so wide baskets
+    are cut into shares that go to different tasks. Other baskets stay where they are. ``widest``,
+    if known, saves looking for wide ones. ``n_prefixes`` says that no more than so many partial
+    combinations are extended, which makes a wider basket bearable.
     """
     spark = baskets.sparkSession
-    limit = WIDE_BASKET_ITEMS.of(spark)
+    limit = bearable_width(spark, length)
+    if n_prefixes is not None:
+        per_prefix = BASKET_COMBINATIONS.of(spark) // max(n_prefixes, 1)
+        limit = max(limit, min(per_prefix, bearable_width(spark, 2)))
+    if widest is not None and widest <= limit:
+        return baskets.selectExpr("*", "posexplode(codes) AS (at_1, item_1)")
+
     narrow = baskets.selectExpr(
         "*", f"posexplode(if(size(codes) <= {limit}, codes, NULL)) AS (at_1, item_1)"
     )
-    if widest is not None and widest <= limit:
-        return narrow
-
     step = _FIRST_ITEMS_PER_SHARE
     starts = f"if(size(codes) > {limit}, sequence(0, size(codes) - 1, {step}), NULL)"
     wide = (
@@ -67,9 +79,24 @@ def first_items(baskets: DataFrame, widest: int | None) -> DataFrame:
 
 def next_items(rows: DataFrame, depth: int) -> DataFrame:
     """Extend each combination by every later element: ``item_<depth>`` at ``at_<depth>``."""
-    last = f"at_{depth - 1}"
-    later = f"posexplode(slice(codes, {last} + 2, size(codes))) AS (at_{depth}, item_{depth})"
-    return rows.selectExpr("*", later).withColumn(f"at_{depth}", F.expr(f"{last} + 1 + at_{depth}"))
+    return _walk(rows, depth, skip=1, reach="size(codes)")
+
+
+def next_or_same_items(rows: DataFrame, depth: int) -> DataFrame:
+    """Like :func:`next_items`, but a combination may also end, by repeating its last item.
+
+    Combinations of all lengths then come from one pass. One that has ended keeps repeating.
+    """
+    has_ended = f"at_{depth - 1} = at_{depth - 2}" if depth > 2 else "false"
+    return _walk(rows, depth, skip=0, reach=f"if({has_ended}, 1, size(codes))")
+
+
+def subsets(baskets: DataFrame, shortest: int, longest: int, widest: int | None) -> DataFrame:
+    """One row per basket and ``subset`` of its ``codes`` with a length in this range."""
+    rows = first_items(baskets, longest, widest)
+    for depth in range(2, longest + 1):
+        rows = next_items(rows, depth) if depth <= shortest else next_or_same_items(rows, depth)
+    return rows.selectExpr("*", f"array_distinct({as_array(longest)}) AS subset")
 
 
 def keep_listed(rows: DataFrame, columns: Sequence[str], sets: Measured) -> DataFrame:
@@ -82,7 +109,9 @@ def extensions(
     baskets: DataFrame, length: int, widest: int | None, prefixes: Mapping[int, Measured]
 ) -> DataFrame:
     """Like :func:`combinations`, but ``prefixes`` limits only what a combination starts with."""
-    rows = first_items(baskets, widest)
+    is_pruned = all(depth in prefixes for depth in range(2, length))
+    n_prefixes = sum(table.rows for table in prefixes.values()) if is_pruned else None
+    rows = first_items(baskets, length, widest, n_prefixes)
     for depth in range(1, length):
         if depth in prefixes:
             rows = keep_listed(rows, slots(depth), prefixes[depth])
@@ -108,3 +137,10 @@ def combinations(
         for subset in sorted({(*names[:-2], names[-1]), tuple(names[1:])}):
             rows = keep_listed(rows, subset, known[length - 1])
     return rows
+
+
+def _walk(rows: DataFrame, depth: int, skip: int, reach: str) -> DataFrame:
+    start = f"at_{depth - 1} + {skip}"
+    return rows.selectExpr(
+        "*", f"posexplode(slice(codes, {start} + 1, {reach})) AS (_step, item_{depth})"
+    ).selectExpr("* EXCEPT (_step)", f"{start} + _step AS at_{depth}")

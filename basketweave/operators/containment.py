@@ -7,17 +7,23 @@ those that no set starts with, so the work follows the matches and not baskets t
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.functions.items import sorted_set
 from basketweave.operators import bitmaps
-from basketweave.operators.combinations import first_items, in_text_order, slots
+from basketweave.operators.combinations import (
+    first_items,
+    in_text_order,
+    next_or_same_items,
+    slots,
+)
 from basketweave.operators.search import Mined
 from basketweave.operators.vocabulary import CodedBaskets
 from basketweave.plans.joins import lookup
-from basketweave.plans.limits import tasks_for
+from basketweave.plans.limits import BROADCAST_BYTES
 from basketweave.plans.measured import measure
 
 _KEY_ITEMS = 3
@@ -41,23 +47,17 @@ class SetIndex:
 
         ``codes`` in the result is the basket's.
         """
-        # A shorter set fills its key by repeating its last item. So at each step a basket either
-        # takes a later item or stays where it is, and once it has stayed it has to stay.
+        # A shorter set fills its key by repeating its last item, as a basket's combinations do.
         names = slots(self._depth)
         keys = [
             f"coalesce(get(codes, {index}), try_element_at(codes, -1)) AS {name}"
             for index, name in enumerate(names)
         ]
-        rows = first_items(baskets, widest)
+        rows = first_items(baskets, self._depth, widest, n_prefixes=self.sets.rows)
         for depth in range(1, self._depth):
             begun = self.sets.select(*self._by, *keys[:depth])
-            reach = f"if(at_{depth} = at_{depth - 1}, 1, size(codes))" if depth > 1 else "size(codes)"
-            step = f"posexplode(slice(codes, at_{depth} + 1, {reach})) AS (_step, {names[depth]})"
-            rows = (
-                lookup(rows, begun, [*self._by, *names[:depth]], "left_semi")
-                .selectExpr("*", step)
-                .selectExpr("* EXCEPT (_step)", f"at_{depth} + _step AS at_{depth + 1}")
-            )
+            rows = lookup(rows, begun, [*self._by, *names[:depth]], "left_semi")
+            rows = next_or_same_items(rows, depth + 1)
 
         rest = f"slice(codes, {self._depth + 1}, size(codes)) AS _rest"
         rows = lookup(rows, self.sets.select("* EXCEPT (codes)", *keys, rest), [*self._by, *names])
@@ -92,29 +92,28 @@ def pattern_matches(mined: Mined, min_len: int = 1) -> DataFrame:
 
 
 def score_baskets(
-    rows: DataFrame, baskets: CodedBaskets, index: SetIndex, *aggregates: Column
+    baskets: CodedBaskets, index: SetIndex, value_col: str, fold: Literal["sum", "min"]
 ) -> DataFrame:
-    """Add aggregates over the sets that a basket holds to ``rows``, by ``basket_id``.
+    """For every basket, the ``n_sets`` that it holds and their values folded into a ``score``.
 
-    They are null for a basket that holds none. Baskets with the same codes are matched only once;
-    in dense data, where each holds hundreds of sets, most of them repeat.
+    The score is a double, and null for a basket that holds none.
     """
-    kinds = measure(
-        baskets.frame.groupBy("codes")
-        .agg(F.expr("min(basket_id) AS kind"))
-        .repartition(tasks_for(rows.sparkSession, baskets.table.bytes), "kind")
+    if bitmaps.are_dense(baskets) and index.sets.fits(BROADCAST_BYTES):
+        sets = index.sets.select("codes", f"`{value_col}` AS value")
+        return bitmaps.score_baskets(baskets, sets, fold)
+    held = index.matches(baskets.frame, baskets.widest).select("basket_id", "set_id", value_col)
+    return (
+        held.unionByName(baskets.frame.select("basket_id"), allowMissingColumns=True)
+        .groupBy("basket_id")
+        .agg(F.expr("count(set_id) AS n_sets"), F.expr(f"double({fold}(`{value_col}`)) AS score"))
     )
-    scores = index.matches(kinds.frame, baskets.widest).groupBy("kind").agg(*aggregates)
-    by_codes = kinds.frame.join(scores.hint("merge"), "kind").drop("kind")
-    scored = lookup(baskets.frame.select("basket_id", "codes"), by_codes, ["codes"]).drop("codes")
-    return rows.join(scored.hint("merge"), "basket_id", "left")
 
 
 def tally_sets(baskets: CodedBaskets, sets: DataFrame) -> DataFrame:
-    """Add the tally's outputs to distinct coded sets, frequent or not."""
-    tally = baskets.vocabulary.tally
-    if not bitmaps.suit(baskets):
-        return SetIndex(sets).aggregate(baskets.frame, *tally.aggregates(), widest=baskets.widest)
-    numbered = bitmaps.number_sets(sets)
-    aggregates = tally.aggregates(bitmaps.n_holders(bitmaps.set_slots(numbered)))
-    return bitmaps.aggregate_sets(bitmaps.pack(baskets).frame, numbered, aggregates)
+    """The ``codes`` of distinct sets, frequent or not, with the tally's outputs."""
+    if bitmaps.are_dense(baskets):
+        stored = measure(sets.select("codes"))
+        return bitmaps.SetCounter(baskets, stored.frame, stored.bytes).tally()
+    aggregates = baskets.vocabulary.tally.aggregates()
+    index = SetIndex(sets.select("codes"))
+    return index.aggregate(baskets.frame, *aggregates, widest=baskets.widest)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketweave.operators.pairs import coded_pairs, similar_pairs
+from basketweave.operators.pairs import frequent_links, similar_pairs
 from basketweave.operators.vocabulary import CodedBaskets
 from basketweave.plans.joins import lookup
 from basketweave.plans.measured import Measured, measure
@@ -24,13 +24,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges: list[Measured] = []
     while not merges or remaining.rows:
         merged = measure(
-            remaining.frame.selectExpr(_BOTH_WAYS)
+            remaining.gathered.selectExpr(_BOTH_WAYS)
             .selectExpr("node", "explode(array(node, neighbour)) AS near")
             .groupBy("node")
             .agg(F.expr(f"min_by(near, xxhash64({len(merges)}, near)) AS component"))
         )
         merges.append(merged)
-        ends = remaining.frame
+        ends = remaining.gathered
         for end in ("item_1", "item_2"):
             ends = lookup(ends, merged.select(f"node AS {end}", f"component AS new_{end}"), [end])
         remaining = measure(
@@ -71,24 +71,16 @@ def item_families(baskets: CodedBaskets, min_similarity: float) -> DataFrame:
 def item_centrality(baskets: CodedBaskets, iterations: int, damping: float = 0.85) -> DataFrame:
     """PageRank over the frequent pairs, weighted by their support: ``item, degree, score``."""
     vocabulary = baskets.vocabulary
-    links = measure(coded_pairs(baskets).where(f"support >= {vocabulary.min_count}"))
-    edges = links.frame.selectExpr(_BOTH_WAYS, "support")
-    nodes = measure(
-        edges.groupBy("node").agg(F.expr("count(*) AS degree"), F.expr("sum(support) AS strength"))
-    )
+    edges = measure(frequent_links(baskets).selectExpr(_BOTH_WAYS, "support")).gathered
+    totals = (F.expr("count(*) AS degree"), F.expr("sum(support) AS strength"))
+    nodes = measure(edges.groupBy("node").agg(*totals))
     even_share = 1 / max(nodes.rows, 1)
+    new_score = (1 - damping) * even_share + damping * F.expr("sum(support * offer)")
 
     scores = nodes.select("*", f"{even_share!r}D AS score")
     for _ in range(iterations):
         offers = scores.select("node AS neighbour", "score / strength AS offer")
-        scores = measure(
-            lookup(edges, offers, ["neighbour"])
-            .groupBy("node")
-            .agg(
-                F.expr("count(*) AS degree"),
-                F.expr("sum(support) AS strength"),
-                ((1 - damping) * even_share + damping * F.expr("sum(support * offer)")).alias("score"),
-            )
-        )
+        received = lookup(edges, offers, ["neighbour"]).groupBy("node")
+        scores = measure(received.agg(*totals, new_score.alias("score")))
     named = lookup(scores.frame, vocabulary.table.select("code AS node", "item"), ["node"])
     return named.select("item", "degree", "score")

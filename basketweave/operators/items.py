@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.operators.baskets import EACH_ITEM, with_basket_ids
+from basketweave.operators.dictionary import Dictionary
 from basketweave.operators.threshold import Threshold
 from basketweave.operators.vocabulary import count_items
 from basketweave.plans.joins import lookup
+from basketweave.plans.limits import LITERAL_BYTES
 from basketweave.plans.measured import Measured, measure
 from basketweave.plans.ranking import rank_rows
 
@@ -44,6 +46,13 @@ def frequent_items(baskets: DataFrame, threshold: Threshold, distinct: bool = Tr
     return frequent.selectExpr("item", "support", f"{n_baskets}L AS n_baskets")
 
 
+def commonest_items(baskets: DataFrame, count: int) -> list[str]:
+    """The ``count`` items held by most baskets, such as to serve as a model's dimensions."""
+    entries = baskets.selectExpr(EACH_ITEM).where("item IS NOT NULL")
+    best = entries.groupBy("item").count().orderBy(F.desc("count"), "item").take(count)
+    return [row["item"] for row in best]
+
+
 def rank_items(counts: DataFrame | Measured, by: Sequence[str] = ()) -> DataFrame:
     """Add ``rank``, from 1, by support descending and then item."""
     return rank_rows(counts, [F.desc("support"), "item"], by)
@@ -66,12 +75,17 @@ def order_baskets(
 ) -> DataFrame:
     """Keep each basket's ranked items, once each and in rank order. Emptied baskets give no row.
 
-    Each ``carry`` column of ``ranked`` comes along as an array parallel to ``items``.
+    Each ``carry`` column of ``ranked``, text or number, comes as an array parallel to ``items``.
     """
     fields = ["rank", "item", *carry]
-    entries = with_basket_ids(baskets).selectExpr("basket_id", EACH_ITEM)
+    baskets, ranked = with_basket_ids(baskets), measure(ranked).select(*fields)
+    dictionary = Dictionary.if_small(ranked, "rank", LITERAL_BYTES)
+    if dictionary is not None:
+        coded = dictionary.encode(baskets, ["basket_id"]).where("size(codes) > 0")
+        carried = (dictionary.values(name).alias(name) for name in carry)
+        return coded.select("basket_id", dictionary.values("item").alias("items"), *carried)
     return (
-        lookup(entries, measure(ranked).select(*fields), ["item"])
+        lookup(baskets.selectExpr("basket_id", EACH_ITEM), ranked, ["item"])
         .groupBy("basket_id")
         .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("entries"))
         .selectExpr("basket_id", "entries.item AS items", *(f"entries.{name}" for name in carry))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from basketweave.operators.containment import SetIndex, score_baskets
 from basketweave.operators.mining import mine
@@ -14,12 +13,7 @@ def typicality(baskets: DataFrame, threshold: Threshold, max_len: int) -> DataFr
     """For every basket, ``n_patterns`` held and ``typicality``, their share of all support."""
     mined = mine(baskets, threshold, max_len)
     index = SetIndex(mined.coded)
-    all_support = index.sets.frame.agg(F.sum("support")).first()[0] or 1
-    scored = score_baskets(
-        baskets.select("basket_id"),
-        mined.baskets,
-        index,
-        F.expr("count(*) AS n_patterns"),
-        F.expr(f"sum(support) / {all_support} AS typicality"),
+    all_support = index.sets.gathered.selectExpr("sum(support)").first()[0] or 1
+    return score_baskets(mined.baskets, index, "support", "sum").selectExpr(
+        "basket_id", "n_sets AS n_patterns", f"coalesce(score, 0) / {all_support} AS typicality"
     )
-    return scored.fillna(0, ["n_patterns", "typicality"])

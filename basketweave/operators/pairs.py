@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.operators.combinations import combinations
+from basketweave.operators.search import count_combinations
 from basketweave.operators.vocabulary import CodedBaskets, Vocabulary
 from basketweave.plans.joins import lookup
 from basketweave.plans.ranking import top_rows
@@ -37,10 +38,15 @@ def name_pairs(pairs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return pairs
 
 
+def frequent_links(baskets: CodedBaskets) -> DataFrame:
+    """Those of the :func:`coded_pairs` that reach the vocabulary's threshold."""
+    pairs = count_combinations(baskets, 2)
+    return pairs.selectExpr("codes[0] AS item_1", "codes[1] AS item_2", "* EXCEPT (codes)")
+
+
 def frequent_pairs(baskets: CodedBaskets) -> DataFrame:
     """The pairs that reach the vocabulary's threshold, with the columns of :func:`name_pairs`."""
-    frequent = coded_pairs(baskets).where(f"support >= {baskets.vocabulary.min_count}")
-    return name_pairs(frequent, baskets.vocabulary)
+    return name_pairs(frequent_links(baskets), baskets.vocabulary)
 
 
 def related_items(baskets: CodedBaskets, count: int) -> DataFrame:
@@ -103,4 +109,5 @@ def similar_pairs(baskets: CodedBaskets, min_similarity: float) -> DataFrame:
     ]
     comparable = f"item_2 >= CASE {' '.join(cases)} END" if cases else "false"
     pairs = name_pairs(coded_pairs(baskets, comparable), vocabulary)
-    return pairs.withColumn("similarity", F.expr(JACCARD)).where(F.col("similarity") >= min_similarity)
+    scored = pairs.withColumn("similarity", F.expr(JACCARD))
+    return scored.where(F.col("similarity") >= min_similarity)

@@ -26,7 +26,7 @@ def group_projections(baskets: DataFrame, groups: DataFrame | Measured) -> DataF
     """
     return (
         order_baskets(baskets, groups, carry=["gid"])
-        .selectExpr("basket_id", "items", "gid AS gids", "posexplode(gid) AS (index, gid)")
+        .selectExpr("basket_id", "items", "gid AS gids", "posexplode_outer(gid) AS (index, gid)")
         .where("gid IS DISTINCT FROM get(gids, index + 1)")
         .selectExpr("basket_id", "gid", "slice(items, 1, index + 1) AS items")
     )
@@ -70,7 +70,7 @@ def conditional_bases(ordered: DataFrame, containing: str | None = None) -> Data
         first_index = F.greatest(F.array_position("items", containing) - 1, first_index)
     return (
         ordered.select("items", first_index.alias("first_index"))
-        .selectExpr("*", "posexplode(items) AS (index, item)")
+        .selectExpr("*", "posexplode_outer(items) AS (index, item)")
         .where("index >= first_index")
         .groupBy("item", F.expr("slice(items, 1, index) AS prefix"))
         .agg(F.expr("count(*) AS weight"))

@@ -4,8 +4,7 @@ Baskets never move once they are encoded. Every task counts candidates in its ow
 and only the partial counts are shuffled, so a popular item, a large group or a flood of equal
 baskets makes no task larger than another (count distribution: Agrawal and Shafer, 1996).
 
-Pairs are counted by streaming each basket's combinations. Longer sets are counted the same way in
-sparse data, and on bitmaps in dense data.
+Sparse baskets are counted by streaming their combinations, dense ones on bitmaps.
 """
 
 from __future__ import annotations
@@ -13,31 +12,32 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import count
+from itertools import accumulate
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketweave.functions.items import subsets
 from basketweave.operators import bitmaps
-from basketweave.operators.combinations import as_array, combinations, slots
+from basketweave.operators.combinations import as_array, combinations, slots, subsets
 from basketweave.operators.vocabulary import CodedBaskets, Vocabulary
 from basketweave.plans.joins import lookup, union_all
 from basketweave.plans.limits import parallelism
-from basketweave.plans.measured import Measured, measure
+from basketweave.plans.measured import Measured, array_bytes, checkpoint, measure
 
 Strategy = Literal["auto", "combinations", "bitmaps"]
 # Takes a length and the frequent sets of that length, and returns the ones to keep and extend.
 Refine = Callable[[int, DataFrame], DataFrame]
 
-# Bitmaps pay off if the average basket holds this many frequent pairs ...
-_DENSE_PAIRS_PER_BASKET = 16
-# ... and the average frequent pair is held by this many baskets of each block.
-_DENSE_HITS_PER_BLOCK = 3
-# Matching this many candidates with blocks takes a core about as long as starting another pass.
-_SPARE_MATCHES_PER_CORE = 2_000_000
-_MOST_SPARE_CANDIDATES = 100_000
+# Reading a basket once more costs about as much as matching this many candidates with it ...
+_CANDIDATES_PER_READ = 4000
+# ... and starting another pass costs each core about as much as this many matches.
+_MATCHES_PER_START = 4_000_000_000
+# So many sets still make a small partial aggregate.
+_FEW_SETS = 120_000
+_MOST_LENGTHS_PER_PASS = 8
+# Narrow baskets have no more than this many subsets for each of their pairs.
+_FEW_SUBSETS_PER_PAIR = 6
 
 
 @dataclass(frozen=True)
@@ -79,10 +79,12 @@ def search(
     """
     if strategy not in get_args(Strategy):
         raise ValueError(f"strategy must be one of {get_args(Strategy)}, not {strategy!r}")
+    if strategy == "bitmaps" and not bitmaps.can_tally(baskets):
+        raise ValueError("the strategy 'bitmaps' can add up integer columns only")
     vocabulary = baskets.vocabulary
     singles = vocabulary.table.frame.selectExpr("array(code) AS codes", *vocabulary.tally.outputs)
     if recount_items:
-        singles = vocabulary.keep_frequent(count_combinations(baskets, 1))
+        singles = count_combinations(baskets, 1)
     longest = baskets.widest if max_len is None else min(max_len, baskets.widest)
     if longest < 2:
         return Mined(baskets, singles if longest == 1 else singles.limit(0))
@@ -92,73 +94,85 @@ def search(
 def count_combinations(
     baskets: CodedBaskets, length: int, known: Mapping[int, Measured] | None = None
 ) -> DataFrame:
-    """Tally every set of ``length`` codes that a basket holds and that ``known`` allows."""
-    tally = baskets.vocabulary.tally
-    return (
-        combinations(baskets.frame, length, baskets.widest, known)
-        .groupBy(*slots(length))
-        .agg(*tally.aggregates())
-        .selectExpr(f"{as_array(length)} AS codes", *tally.outputs)
-    )
+    """The frequent sets of ``length`` codes that ``known`` allows, with their tallies.
+
+    Giant baskets that are too few to make a set frequent by themselves are never enumerated. The
+    other baskets name the sets that could be frequent, and the giants are only probed for those.
+    """
+    vocabulary, names = baskets.vocabulary, slots(length)
+    tally = vocabulary.tally
+    ordinary, giants, giants_weight = baskets.split_giants
+    rows = combinations(ordinary.frame, length, ordinary.widest, known)
+    counted = rows.groupBy(*names).agg(*tally.aggregates())
+    if giants is not None:
+        hopeful = checkpoint(counted.where(f"support >= {vocabulary.min_count - giants_weight}"))
+        probes = lookup(hopeful.select(*names), giants.select("*", "code AS item_1"), ["item_1"])
+        for name in names[1:]:
+            members = giants.select("basket_id", f"code AS {name}")
+            probes = lookup(probes, members, ["basket_id", name], "left_semi")
+        counted = (
+            hopeful.unionByName(probes.groupBy(*names).agg(*tally.aggregates()))
+            .groupBy(*names)
+            .agg(*(F.sum(name).alias(name) for name in tally.outputs))
+        )
+    coded = counted.selectExpr(f"{as_array(length)} AS codes", *tally.outputs)
+    return vocabulary.keep_frequent(coded)
 
 
 def _longer_sets(
     baskets: CodedBaskets, longest: int, strategy: Strategy, refine: Refine | None
 ) -> Iterator[DataFrame]:
+    vocabulary = baskets.vocabulary
+    on_bitmaps = bitmaps.are_dense(baskets) if strategy == "auto" else strategy == "bitmaps"
+    unpruned = strategy == "auto" and not refine and _has_few_subsets(baskets, longest)
     known: dict[int, Measured] = {}
-    for length in count(2):
-        level = baskets.vocabulary.keep_frequent(count_combinations(baskets, length, known))
+    for length in range(2, longest + 1):
+        if on_bitmaps:
+            shorter = known.get(length - 1) or vocabulary.table.select("array(code) AS codes")
+            yield from _search_bitmaps(baskets, shorter, length - 1, longest, refine)
+            return
+        level = count_combinations(baskets, length, known)
         level = refine(length, level) if refine else level
-        if length == longest:
+        if unpruned or length == longest:
             yield level
-            return
-        known[length] = measure(level, held="coalesce(sum(support), 0)")
-        yield known[length].frame
+            continue
+        stored = known[length] = measure(level, held="coalesce(sum(support), 0)")
+        yield stored.frame
         # A longer set would have one subset of this length for each of its items.
-        if known[length].rows <= length:
-            return
-        blocks = _blocks_if_dense(baskets, known[2], strategy) if length == 2 else None
-        if blocks is not None:
-            yield from _search_blocks(baskets.vocabulary, blocks, known[2], longest, refine)
+        if stored.rows <= length:
             return
+        held_per_basket = stored.metrics["held"] / vocabulary.n_baskets
+        on_bitmaps = strategy == "auto" and bitmaps.pay_off(baskets, stored.rows, held_per_basket)
+
+
+def _has_few_subsets(baskets: CodedBaskets, longest: int) -> bool:
+    """Whether counting every subset costs less than storing each length to prune the next."""
+    lengths = range(2, longest + 1)
+    return (
+        longest <= _MOST_LENGTHS_PER_PASS
+        and sum(math.comb(baskets.vocabulary.table.rows, length) for length in lengths) <= _FEW_SETS
+        and sum(math.comb(baskets.widest, length) for length in lengths)
+        <= _FEW_SUBSETS_PER_PAIR * math.comb(baskets.widest, 2)
+    )
 
 
-def _blocks_if_dense(baskets: CodedBaskets, pairs: Measured, strategy: Strategy) -> Measured | None:
-    """The packed baskets, if longer sets are better counted on bitmaps."""
-    if strategy != "auto":
-        return bitmaps.pack(baskets) if strategy == "bitmaps" else None
-    pairs_per_basket = pairs.metrics["held"] / baskets.vocabulary.n_baskets
-    pair_share = pairs_per_basket / pairs.rows
-    if (
-        baskets.vocabulary.table.rows > bitmaps.MOST_ITEMS
-        or pairs_per_basket < _DENSE_PAIRS_PER_BASKET
-        or pair_share * bitmaps.BLOCK_BASKETS < _DENSE_HITS_PER_BLOCK
-    ):
-        return None
-    blocks = bitmaps.pack(baskets)
-    # Baskets that differ in weight or in a summed column can't share a block.
-    baskets_per_block = baskets.table.rows / blocks.rows
-    return blocks if pair_share * baskets_per_block >= 1 else None
-
-
-def _search_blocks(
-    vocabulary: Vocabulary, blocks: Measured, level: Measured, longest: int, refine: Refine | None
+def _search_bitmaps(
+    baskets: CodedBaskets, level: Measured, length: int, longest: int, refine: Refine | None
 ) -> Iterator[DataFrame]:
-    """Go on from the frequent pairs, counting one or more lengths in each pass over the blocks."""
-    length = 2
+    """Go on from the frequent sets of one length, counting one or more lengths in each pass."""
     while True:
-        families = measure(
-            level.frame.groupBy(F.expr(f"slice(codes, 1, {length - 1}) AS stem")).agg(
-                F.expr("sort_array(collect_list(element_at(codes, -1)), false) AS tips")
-            )
-        ).frame
-        steps = 1 if refine else _lengths_per_pass(families, blocks.rows, longest - length)
-        candidates = bitmaps.number_sets(_candidates(families, level, length, steps))
-        aggregates = vocabulary.tally.aggregates(bitmaps.n_holders(bitmaps.set_slots(candidates)))
-        found = vocabulary.keep_frequent(bitmaps.aggregate_sets(blocks.frame, candidates, aggregates))
+        most_steps = 1 if refine else min(longest - length, _MOST_LENGTHS_PER_PASS)
+        families, counts = _families(level, length, most_steps)
+        if not counts:
+            return
+        budget = _spare_candidates(baskets)
+        steps = 1 + sum(extra <= budget for extra in accumulate(counts[1:]))
+        candidates = _candidates(families, level, length, steps)
         length += steps
+        counter = bitmaps.SetCounter(baskets, candidates, sum(counts[:steps]) * array_bytes(length))
+        found = baskets.vocabulary.keep_frequent(counter.tally())
         found = refine(length, found) if refine else found
-        if length >= longest or candidates.metrics["longest"] < length:
+        if length == longest or steps == families.metrics["widest"] - 1:
             yield found
             return
         stored = measure(found, n_longest=f"count_if(size(codes) = {length})")
@@ -168,32 +182,40 @@ def _search_blocks(
         level = stored.where(f"size(codes) = {length}")
 
 
-def _candidates(families: DataFrame, level: Measured, length: int, steps: int) -> DataFrame:
-    """The sets up to ``steps`` items longer than ``level`` that could be frequent.
+def _families(level: Measured, length: int, most_steps: int) -> tuple[Measured, list[int]]:
+    """Each ``stem`` with the ``codes`` that complete it to a set of the level.
 
-    A family is a stem with every tip that completes it to a frequent set. Any longer frequent set
-    is a stem and two or more of its tips.
+    A longer frequent set is a stem and two or more of its codes. Also returns how many such sets
+    there are with one item more than the level, with two more, and so on while there are any.
     """
-    grown = (
-        families.selectExpr("stem", "tips", "posexplode(tips) AS (index, tip)")
-        .selectExpr("array_append(stem, tip) AS stem", "slice(tips, index + 2, size(tips)) AS tips")
-        .select("stem", F.explode(subsets("tips", steps)).alias("added"))
-        .selectExpr("concat(stem, added) AS grown")
-        .selectExpr("grown", f"slice(grown, -{length}, {length}) AS codes")
+
+    def n_choices(n_codes: int) -> str:
+        factors = (f"double(size(codes) - {index}) / {index + 1}" for index in range(n_codes))
+        return f"coalesce(sum({' * '.join(factors)}), 0)"
+
+    totals = {f"choose_{n_codes}": n_choices(n_codes) for n_codes in range(2, most_steps + 2)}
+    families = measure(
+        level.gathered.groupBy(F.expr(f"slice(codes, 1, {length - 1}) AS stem")).agg(
+            F.expr("sort_array(collect_list(element_at(codes, -1)), false) AS codes")
+        ),
+        widest="coalesce(max(size(codes)), 0)",
+        **totals,
     )
-    return lookup(grown, level.select("codes"), ["codes"], "left_semi").selectExpr("grown AS codes")
-
-
-def _lengths_per_pass(families: DataFrame, n_blocks: int, most: int) -> int:
-    """How many lengths to count at once: as many as cost less than a pass of their own would."""
-    if most == 1:
-        return 1
-    # One row for each family size, which the vocabulary's size bounds.
-    sizes = families.groupBy(F.size("tips")).count().collect()
-    spare_matches = _SPARE_MATCHES_PER_CORE * parallelism(families.sparkSession)
-    budget = min(spare_matches // n_blocks, _MOST_SPARE_CANDIDATES)
-    for steps in range(1, most):
-        budget -= sum(n_families * math.comb(n_tips, steps + 2) for n_tips, n_families in sizes)
-        if budget < 0:
-            return steps
-    return most
+    return families, [round(families.metrics[name]) for name in totals if families.metrics[name]]
+
+
+def _candidates(families: Measured, level: Measured, length: int, steps: int) -> DataFrame:
+    """The sets up to ``steps`` items longer than the level that begin and end with one of it."""
+    grown = subsets(families.frame, 2, steps + 1, families.metrics["widest"]).selectExpr(
+        "concat(stem, subset) AS grown"
+    )
+    if length > 1:
+        endings = grown.selectExpr("grown", f"slice(grown, -{length}, {length}) AS codes")
+        grown = lookup(endings, level.select("codes"), ["codes"], "left_semi")
+    return grown.selectExpr("grown AS codes")
+
+
+def _spare_candidates(baskets: CodedBaskets) -> int:
+    """How many further candidates cost less to count now than a pass of their own would."""
+    spare_matches = _MATCHES_PER_START * parallelism(baskets.frame.sparkSession)
+    return min(_CANDIDATES_PER_READ + spare_matches // baskets.table.rows, _FEW_SETS)

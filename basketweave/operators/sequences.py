@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketweave.operators.baskets import EACH_ITEM
 from basketweave.operators.combinations import as_array, keep_listed, slots
 from basketweave.operators.threshold import Threshold
+from basketweave.operators.vocabulary import Vocabulary, build_vocabulary
 from basketweave.plans.joins import lookup, union_all
 from basketweave.plans.limits import tasks_for
-from basketweave.plans.measured import measure
+from basketweave.plans.measured import Measured, measure
 
 
 def frequent_sequences(
@@ -31,42 +31,50 @@ def frequent_sequences(
         F.col(owner_col).alias("owner"), F.col(time_col).alias("time"), "items"
     ).dropna(subset=["owner", "time"])
     min_count = threshold.count(dated.select("owner").distinct().count())
-    visits = dated.selectExpr("owner", "time", EACH_ITEM)
-
-    spans = measure(
-        visits.groupBy("owner", "item").agg(F.expr("min(time) AS first"), F.expr("max(time) AS last"))
-    )
-    frequent = measure(spans.frame.groupBy("item").count().where(f"count >= {min_count}"))
+    # No item has more owners than baskets.
+    vocabulary = build_vocabulary(dated, Threshold(min_count=min_count))
+    coded = vocabulary.encode(dated, keep=["owner", "time"])
+    visits = coded.frame.selectExpr("owner", "time", "explode(codes) AS item")
     summaries = measure(
-        lookup(spans.frame, frequent, ["item"], "left_semi")
-        .repartition(tasks_for(baskets.sparkSession, spans.bytes), "owner")
+        visits.groupBy("owner", "item")
+        .agg(F.expr("min(time) AS first"), F.expr("max(time) AS last"))
+        .repartition(tasks_for(baskets.sparkSession, coded.table.bytes), "owner")
         .groupBy("owner")
         .agg(F.expr("collect_list(struct(item, first, last)) AS spans"))
     )
-    visits = lookup(visits, frequent, ["item"], "left_semi")
 
-    levels = []
+    levels: list[Measured] = []
     prefixes = summaries.frame.selectExpr("*", "explode(spans) AS span").selectExpr(
         "owner", "spans", "span.item AS item_1", "span.first AS ended"
     )
     for length in range(2, max_len + 1):
-        names = slots(length)
+        *start, last = names = slots(length)
         followed = (
-            prefixes.selectExpr("owner", *names[:-1], "ended", "explode(spans) AS span")
+            prefixes.selectExpr("owner", *start, "ended", "explode(spans) AS span")
             .where("span.last > ended")
-            .selectExpr("owner", *names[:-1], f"span.item AS {names[-1]}", "ended")
+            .selectExpr("owner", *start, f"span.item AS {last}", "ended")
         )
         if levels:
             followed = keep_listed(followed, names[1:], levels[-1])
         counted = followed.groupBy(*names).count().where(f"count >= {min_count}")
-        levels.append(measure(counted.selectExpr(f"{as_array(length)} AS codes", "count")))
+        levels.append(measure(counted.selectExpr("*", f"{as_array(length)} AS codes")))
         if length == max_len or levels[-1].rows == 0:
             break
-        steps = lookup(
-            visits.selectExpr("owner", f"item AS {names[-1]}", "time"),
-            keep_listed(followed, names, levels[-1]),
-            ["owner", names[-1]],
+        steps = visits.withColumnRenamed("item", last)
+        ends = (
+            lookup(steps, keep_listed(followed, names, levels[-1]), ["owner", last])
+            .where("time > ended")
+            .groupBy("owner", *names)
+            .agg(F.expr("min(time) AS ended"))
         )
-        ends = steps.where("time > ended").groupBy("owner", *names).agg(F.expr("min(time) AS ended"))
         prefixes = lookup(ends, summaries, ["owner"])
-    return union_all(level.frame for level in levels).selectExpr("codes AS path", "count AS support")
+    return union_all(
+        _named(level.frame, length, vocabulary) for length, level in enumerate(levels, start=2)
+    )
+
+
+def _named(level: DataFrame, length: int, vocabulary: Vocabulary) -> DataFrame:
+    for slot in slots(length):
+        names = vocabulary.table.select(f"code AS {slot}", "item")
+        level = lookup(level, names, [slot]).drop(slot).withColumnRenamed("item", slot)
+    return level.selectExpr(f"{as_array(length)} AS path", "count AS support")

@@ -1,26 +1,30 @@
 """Picking a few patterns that describe dense data well together.
 
-A *cell* is one item in one basket. Both searches keep the cells that are still undescribed as
-bitmaps on the executors, score all candidates there in one pass, and fetch only the winners.
+A *cell* is one item in one basket. Both searches score all candidates in one pass over the
+baskets, given the patterns picked so far, and fetch only the winners.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from basketweave.functions.items import shown
-from basketweave.operators import bitmaps
-from basketweave.operators.bitmaps import LANES, holders, n_holders
+from basketweave.operators.bitmaps import SetCounter
+from basketweave.operators.blocks import Block
 from basketweave.operators.condensed import closed_itemsets
 from basketweave.operators.search import Mined
-from basketweave.plans.measured import checkpoint
+from basketweave.plans.joins import lookup
+from basketweave.plans.measured import measure
 
 # How many of the best candidates each pass of the compression search looks through.
 _SHORTLIST = 500
+# A code table has a code for every frequent item, and is meant to be small.
+_MOST_SINGLE_CODES = 4096
 
 
 def greedy_cover(mined: Mined, n_picks: int) -> DataFrame:
@@ -28,26 +32,22 @@ def greedy_cover(mined: Mined, n_picks: int) -> DataFrame:
 
     An itemset covers its cells in each basket that holds all of it. Ties go to the smaller text.
     """
-    candidates = bitmaps.number_sets(mined.named)
-    names = bitmaps.set_slots(candidates)
+    candidates = measure(mined.coded.select("codes"))
+    counter = SetCounter(mined.baskets, candidates.frame, candidates.bytes)
+    best_first = [F.desc("gain"), shown("items")]
 
-    def open_cells(name: str) -> str:
-        cells = (f"bit_count({holders(names, lane)} & get(open_{lane}, {name}))" for lane in LANES)
-        is_padding = f"{name} = {names[0]}" if name != names[0] else "false"
-        return f"if({is_padding}, 0, {' + '.join(cells)})"
-
-    gain = F.expr(f"sum({' + '.join(map(open_cells, names))}) AS gain")
-    blocks = _all_open(mined)
-    picks: list[tuple] = []
+    picks: list[Row] = []
     while len(picks) < n_picks:
-        scored = bitmaps.aggregate_sets(blocks, candidates, [gain]).where("gain > 0")
-        best = scored.orderBy(F.desc("gain"), shown("items")).first()
+        new_cells = partial(Block.new_cells, picked=[pick["codes"] for pick in picks])
+        scored = counter.add_up(new_cells, ["support", "gain"]).where("gain > 0")
+        best = mined.vocabulary.decode(scored).orderBy(*best_first).first()
         if best is None:
             break
-        picks.append((len(picks) + 1, best["items"], best["support"], best["gain"]))
-        blocks = checkpoint(_close(blocks, best["codes"], where="words"))
-    schema = "pick_no long, items array<string>, support long, gain long"
-    return blocks.sparkSession.createDataFrame(picks, schema)
+        picks.append(best)
+    return candidates.frame.sparkSession.createDataFrame(
+        [(no, pick["items"], pick["support"], pick["gain"]) for no, pick in enumerate(picks, 1)],
+        "pick_no long, items array<string>, support long, gain long",
+    )
 
 
 def compressing_patterns(mined: Mined, max_patterns: int) -> DataFrame:
@@ -61,37 +61,33 @@ def compressing_patterns(mined: Mined, max_patterns: int) -> DataFrame:
     Returns ``pick_no, items, support``, then ``usage``, the baskets written with the pattern,
     ``bits_saved`` by adding it, and ``total_bits`` once it has been added.
     """
+    vocabulary = mined.vocabulary
+    if vocabulary.table.rows > _MOST_SINGLE_CODES:
+        raise ValueError(f"raise the threshold to leave at most {_MOST_SINGLE_CODES} items")
     closed = closed_itemsets(mined.coded.selectExpr("codes AS items", "support"))
-    candidates = bitmaps.number_sets(
-        mined.vocabulary.decode(closed.withColumnRenamed("items", "codes").where("size(codes) > 1"))
-    )
-    usage = F.expr(f"sum({n_holders(bitmaps.set_slots(candidates), 'open')}) AS usage")
-    blocks = _all_open(mined)
-    table = _CodeTable(dict(mined.vocabulary.table.frame.select("code", "support").collect()))
+    candidates = measure(closed.withColumnRenamed("items", "codes").where("size(codes) > 1"))
+    counter = SetCounter(mined.baskets, candidates.frame, candidates.bytes)
+    table = _CodeTable(dict(vocabulary.table.frame.select("code", "support").collect()))
 
     picks: list[tuple] = []
     while len(picks) < max_patterns:
-        scored = bitmaps.aggregate_sets(blocks, candidates, [usage])
-        scored = scored.withColumn("saving", table.saving()).where("saving > 0")
-        shortlist = scored.orderBy(F.desc("saving"), shown("items")).take(_SHORTLIST)
-        # Patterns with no item in common can't take cells from each other, so one pass picks several.
+        usages = counter.add_up(partial(Block.usages, picked=table.pattern_codes), ["usage"])
+        scored = usages.withColumn("saving", table.saving()).where("saving > 0")
+        # Patterns with no item in common can't take cells from each other, so a pass picks several.
         taken: set[int] = set()
-        for pattern in shortlist:
+        for pattern in scored.orderBy(F.desc("saving"), "codes").take(_SHORTLIST):
             extended = table.with_pattern(pattern) if taken.isdisjoint(pattern["codes"]) else table
             if extended.bits < table.bits and len(picks) < max_patterns:
                 outcome = (pattern["usage"], table.bits - extended.bits, extended.bits)
-                picks.append((len(picks) + 1, pattern["items"], pattern["support"], *outcome))
+                picks.append((len(picks) + 1, pattern["codes"], *outcome))
                 table = extended
                 taken.update(pattern["codes"])
-                blocks = _close(blocks, pattern["codes"], where="open")
         if not taken:
             break
-        blocks = checkpoint(blocks)
-    schema = (
-        "pick_no long, items array<string>, support long, "
-        "usage long, bits_saved double, total_bits double"
+    picked = candidates.frame.sparkSession.createDataFrame(
+        picks, "pick_no long, codes array<int>, usage long, bits_saved double, total_bits double"
     )
-    return blocks.sparkSession.createDataFrame(picks, schema)
+    return vocabulary.decode(lookup(picked, candidates, ["codes"])).drop("codes")
 
 
 class _CodeTable:
@@ -107,6 +103,11 @@ class _CodeTable:
         entries = self._bits_per_name * sum(len(pattern["codes"]) + 1 for pattern in patterns)
         self.bits = entries + sum(used * math.log2(self._n_codes / used) for used in usages if used)
 
+    @property
+    def pattern_codes(self) -> list[list[int]]:
+        """The patterns in the order in which they are tried."""
+        return [pattern["codes"] for pattern in self._patterns]
+
     def with_pattern(self, pattern: Row) -> _CodeTable:
         """The table after a pattern has taken its usage from its single items."""
         left = {code: self._singles[code] - pattern["usage"] for code in pattern["codes"]}
@@ -118,8 +119,8 @@ class _CodeTable:
         def weighted_log(count: str) -> str:
             return f"if({count} > 0, ({count}) * log2({count}), 0D)"
 
-        singles = ", ".join(f"{self._singles.get(code, 0)}L" for code in range(len(self._singles) + 1))
-        single = f"array({singles})[code]"
+        singles = "".join(f", {self._singles[code]}L" for code in sorted(self._singles))
+        single = f"array(0L{singles})[code]"
         per_item = f"{weighted_log(f'{single} - usage')} - {weighted_log(single)}"
         return F.expr(
             f"{weighted_log(f'{self._n_codes}L')}"
@@ -128,25 +129,3 @@ class _CodeTable:
             f" + aggregate(codes, 0D, (total, code) -> total + {per_item})"
             f" - (size(codes) + 1) * {self._bits_per_name}D"
         )
-
-
-def _all_open(mined: Mined) -> DataFrame:
-    """Blocks with a second set of words, ``open_<lane>``, for the cells not yet described."""
-    if mined.vocabulary.table.rows > bitmaps.MOST_ITEMS:
-        raise ValueError(f"raise the threshold to leave at most {bitmaps.MOST_ITEMS} frequent items")
-    blocks = bitmaps.pack(mined.baskets).frame
-    return blocks.selectExpr("*", *(f"words_{lane} AS open_{lane}" for lane in LANES))
-
-
-def _close(blocks: DataFrame, codes: Sequence[int], where: str) -> DataFrame:
-    """Close a pattern's cells in the baskets whose ``where`` words have all of them."""
-    listed = ", ".join(map(str, codes))
-    return blocks.withColumns(
-        {
-            f"open_{lane}": F.expr(
-                f"transform(open_{lane}, (word, code) -> "
-                f"if(code IN ({listed}), word & ~{holders(codes, lane, where)}, word))"
-            )
-            for lane in LANES
-        }
-    )

@@ -16,16 +16,22 @@ from basketweave.plans.measured import Measured, checkpoint, measure
 def ancestry(links: DataFrame) -> Measured:
     """All ``item, ancestor`` pairs that ``child, parent`` links imply, at any depth.
 
-    Each pass doubles the length of the paths known. Several parents and cycles are fine.
+    Paths are followed among the categories alone, which are far fewer than the items below them,
+    and each pass doubles their length. Several parents and cycles are fine.
     """
-    known = measure(links.selectExpr("child AS item", "parent AS ancestor").dropna().distinct())
-    while True:
-        onward = known.select("item AS ancestor", "ancestor AS further")
-        longer = lookup(known.frame, onward, ["ancestor"]).selectExpr("item", "further AS ancestor")
-        grown = measure(known.frame.unionByName(longer).distinct())
-        if grown.rows == known.rows:
-            return known
-        known = grown
+    direct = measure(links.selectExpr("child AS item", "parent AS ancestor").dropna().distinct())
+    above = measure(lookup(direct.frame, direct.select("ancestor AS item"), ["item"], "left_semi"))
+    while (grown := _extended(above, above)).rows > above.rows:
+        above = grown
+    return _extended(direct, above)
+
+
+def _extended(paths: Measured, onward: Measured) -> Measured:
+    """The paths, and each of them continued by one of the ``onward`` paths."""
+    next_steps = onward.select("item AS ancestor", "ancestor AS further")
+    met = lookup(paths.gathered, next_steps, ["ancestor"], "left")
+    ends = met.selectExpr("item", "explode(array(ancestor, further)) AS ancestor")
+    return measure(ends.dropna().distinct())
 
 
 def add_ancestors(baskets: DataFrame, ancestors: Measured) -> DataFrame:

@@ -6,10 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.functions.items import shown
-from basketweave.operators.baskets import EACH_ITEM, with_basket_ids
 from basketweave.operators.combinations import as_array, extensions, slots
-from basketweave.operators.vocabulary import count_items
-from basketweave.plans.joins import lookup
+from basketweave.operators.vocabulary import CodedBaskets, count_items, vocabulary_of
 from basketweave.plans.measured import Measured, measure
 from basketweave.plans.ranking import rank_rows
 
@@ -23,47 +21,46 @@ def top_k_itemsets(baskets: DataFrame, k: int, max_len: int) -> DataFrame:
     """
     if k < 1 or max_len < 2:
         raise ValueError(f"k must be at least 1 and max_len at least 2, not {k} and {max_len}")
-    baskets = with_basket_ids(baskets)
     counts = count_items(baskets)
+    n_baskets = counts.metrics["n_baskets"]
 
     # Pairs of the most popular items give a support that the k-th set is sure to reach. Should
     # other items reach it too, the pairs are counted once more with all of those.
     popular = counts.frame.orderBy(F.desc("support")).limit(k + 1)
     floor = popular.agg(F.min("support")).first()[0] or 1
     while True:
-        pruned = _pruned(baskets, counts.where(f"support >= {floor}"))
-        best = _best(_count(pruned, 2, {}), k)
-        assured = best.metrics["weakest"] if best.rows == k else 1
-        if assured >= floor:
+        # Codes are listed in descending order, which these make the order of the text.
+        coded = vocabulary_of(counts, n_baskets, floor, order=[F.desc("item")]).encode(baskets)
+        best = _best(_count(coded, 2, {}, at_least=1), k)
+        if _assured(best, k) >= floor:
             break
-        floor = assured
+        floor = _assured(best, k)
 
     prefixes: dict[int, Measured] = {}
-    for length in range(3, min(max_len, pruned.metrics["widest"]) + 1):
+    for length in range(3, min(max_len, coded.widest) + 1):
         prefixes[length - 1] = best.where(f"size(codes) = {length - 1}")
-        best = _best(best.frame.unionByName(_count(pruned, length, prefixes)), k)
-    return rank_rows(best, _order()).selectExpr("codes AS items", "support", "rank")
+        longer = _count(coded, length, prefixes, at_least=_assured(best, k))
+        best = _best(best.frame.unionByName(longer), k)
+    return rank_rows(best, _order()).select("items", "support", "rank")
 
 
-def _order() -> list[Column]:
-    return [F.desc("support"), shown("codes")]
+def _order() -> list[Column | str]:
+    return [F.desc("support"), "text"]
 
 
-def _pruned(baskets: DataFrame, items: Measured) -> Measured:
-    entries = baskets.selectExpr("basket_id", EACH_ITEM)
-    return measure(
-        lookup(entries, items.select("item"), ["item"], "left_semi")
-        .groupBy("basket_id")
-        .agg(F.expr("sort_array(collect_list(item)) AS codes")),
-        widest="coalesce(max(size(codes)), 0)",
-    )
-
-
-def _count(baskets: Measured, length: int, prefixes: dict[int, Measured]) -> DataFrame:
-    rows = extensions(baskets.frame, length, baskets.metrics["widest"], prefixes)
-    counted = rows.groupBy(*slots(length)).count()
-    return counted.selectExpr(f"{as_array(length)} AS codes", "count AS support")
+def _count(
+    baskets: CodedBaskets, length: int, prefixes: dict[int, Measured], at_least: int
+) -> DataFrame:
+    rows = extensions(baskets.frame, length, baskets.widest, prefixes)
+    counted = rows.groupBy(*slots(length)).count().where(f"count >= {at_least}")
+    coded = counted.selectExpr(f"{as_array(length)} AS codes", "count AS support")
+    return baskets.vocabulary.decode(coded).withColumn("text", shown("items"))
 
 
 def _best(sets: DataFrame, k: int) -> Measured:
     return measure(sets.orderBy(*_order()).limit(k), weakest="min(support)")
+
+
+def _assured(best: Measured, k: int) -> int:
+    """A support that the final k-th set can't fall below."""
+    return best.metrics["weakest"] if best.rows == k else 1

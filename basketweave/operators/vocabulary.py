@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,10 +20,13 @@ from basketweave.operators.baskets import (
     ONCE_PER_BASKET,
     with_basket_ids,
 )
+from basketweave.operators.combinations import bearable_width
+from basketweave.operators.dictionary import Dictionary
 from basketweave.operators.threshold import Threshold
 from basketweave.plans.joins import lookup
+from basketweave.plans.limits import DICTIONARY_BYTES, LITERAL_BYTES
 from basketweave.plans.measured import Measured, measure
-from basketweave.plans.ranking import rank_rows
+from basketweave.plans.ranking import SortKeys, rank_rows
 
 
 @dataclass(frozen=True)
@@ -30,7 +34,7 @@ class Tally:
     """What is added up for each itemset over the baskets that hold it.
 
     ``weight`` names a non-negative integer column that a basket adds to ``support`` instead of 1.
-    ``sums`` name numeric columns that are totalled under their own names.
+    ``sums`` name numeric columns that are totalled under their own names. Nulls count as 0.
     """
 
     weight: str | None = None
@@ -46,13 +50,11 @@ class Tally:
         """The itemset columns that are produced."""
         return ["support", *self.sums]
 
-    def aggregates(self, n_baskets: str = "1L") -> list[Column]:
-        """The aggregates over rows that each stand for ``n_baskets`` equal baskets."""
-        terms = {"support": self.weight, **{name: name for name in self.sums}}
-        return [
-            F.expr(f"sum({n_baskets} * `{term}`)" if term else f"sum({n_baskets})").alias(name)
-            for name, term in terms.items()
-        ]
+    def aggregates(self) -> list[Column]:
+        """The aggregates that give the outputs from one row per basket."""
+        support = f"coalesce(sum(`{self.weight}`), 0)" if self.weight else "count(*)"
+        sums = (F.expr(f"coalesce(sum(`{name}`), 0) AS `{name}`") for name in self.sums)
+        return [F.expr(f"{support} AS support"), *sums]
 
 
 COUNT_BASKETS = Tally()
@@ -86,44 +88,60 @@ class Vocabulary:
     def encode(self, baskets: DataFrame, keep: Sequence[str] = ()) -> CodedBaskets:
         """Rewrite baskets in codes, carrying the ``keep`` columns. Unknown items are left out."""
         carried = list(dict.fromkeys(["basket_id", *self.tally.inputs, *keep]))
-        entries = with_basket_ids(baskets).select(
-            *dict.fromkeys([*carried, *self.by]), F.expr(EACH_ITEM)
-        )
-        codes = self.table.select(*self.by, "item", "code")
-        rows = (
-            lookup(entries, codes, [*self.by, "item"])
-            .groupBy(*carried)
-            .agg(F.expr("sort_array(collect_list(code), false) AS codes"))
-        )
+        if self.by or self._dictionary is None:
+            entries = with_basket_ids(baskets).select(
+                *dict.fromkeys([*carried, *self.by]), F.expr(EACH_ITEM)
+            )
+            codes = self.table.select(*self.by, "item", "code")
+            rows = (
+                lookup(entries, codes, [*self.by, "item"], "left")
+                .groupBy(*carried)
+                .agg(F.expr("collect_list(code) AS codes"))
+            )
+        else:
+            if "basket_id" not in baskets.columns:
+                baskets = baskets.withColumn("basket_id", F.monotonically_increasing_id())
+            rows = self._dictionary.encode(baskets, carried)
         table = measure(
-            rows, widest="coalesce(max(size(codes)), 0)", n_codes="coalesce(sum(size(codes)), 0)"
+            rows.withColumn("codes", F.expr("sort_array(codes, false)")),
+            widest="coalesce(max(size(codes)), 0)",
+            n_pairs="coalesce(sum(size(codes) * (size(codes) - 1D) / 2), 0)",
         )
         return CodedBaskets(self, table)
 
     def decode(self, coded: DataFrame) -> DataFrame:
         """Add the sorted ``items`` behind ``codes`` to distinct rows, and their group if any."""
         group = [*self.by, "n_baskets"] if self.by else []
-        named = lookup(
-            coded.selectExpr("*", "explode_outer(codes) AS code"),
-            self.table.select("code", "item", *group),
-            ["code"],
-        )
-        items = F.expr("sort_array(collect_list(item)) AS items")
-        return named.groupBy(*group, *coded.columns).agg(items)
+        if not self.table.fits(LITERAL_BYTES) or self._dictionary is None:
+            members = coded.selectExpr("*", "explode_outer(codes) AS code")
+            named = lookup(members, self.table.select("code", "item", *group), ["code"])
+            items = F.expr("sort_array(collect_list(item)) AS items")
+            return named.groupBy(*group, *coded.columns).agg(items)
+        if self.by:
+            coded = self._with_group(coded, group)
+        return coded.withColumn("items", F.sort_array(self._dictionary.values("item")))
 
     def keep_frequent(self, counted: DataFrame) -> DataFrame:
         """The coded itemsets whose ``support`` reaches their threshold."""
         counted = counted.where(f"support >= {self.min_count}")
         if not self.by:
             return counted
-        limits = self.table.select("code", "min_count")
-        limited = lookup(counted.selectExpr("*", "codes[0] AS code"), limits, ["code"])
-        return limited.where("support >= min_count").drop("code", "min_count")
+        limited = self._with_group(counted, ["min_count"])
+        return limited.where("support >= min_count").drop("min_count")
+
+    @cached_property
+    def _dictionary(self) -> Dictionary | None:
+        return Dictionary.if_small(self.table.select("item", "code"), "code", DICTIONARY_BYTES)
+
+    def _with_group(self, coded: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Add columns that describe a set's group, which any one of its codes tells."""
+        marked = coded.selectExpr("*", "codes[0] AS code")
+        return lookup(marked, self.table.select("code", *columns), ["code"]).drop("code")
 
 
 @dataclass(frozen=True)
 class CodedBaskets:
-    """Checkpointed baskets with ``codes`` in place of ``items``. Empty baskets have no row."""
+    """Checkpointed baskets with ``codes`` in place of ``items``, empty ones included."""
 
     vocabulary: Vocabulary
     table: Measured
@@ -138,6 +156,35 @@ class CodedBaskets:
         """The most codes in any basket."""
         return self.table.metrics["widest"]
 
+    def at_least(self, min_count: int) -> CodedBaskets:
+        """The baskets under a higher threshold, which leaves a first stretch of the codes."""
+        items = self.vocabulary.table.where(f"support >= {min_count}")
+        last_code = measure(items, last_code="coalesce(max(code), 0)").metrics["last_code"]
+        kept = self.frame.withColumn("codes", F.expr(f"filter(codes, code -> code <= {last_code})"))
+        vocabulary = replace(self.vocabulary, table=items, min_count=min_count)
+        return CodedBaskets(vocabulary, replace(self.table, frame=kept))
+
+    @cached_property
+    def split_giants(self) -> tuple[CodedBaskets, Measured | None, int]:
+        """The baskets of bearable width, the others with a row per ``code``, and their weight.
+
+        Nothing is split off if the others weigh enough to make an itemset frequent on their own.
+        """
+        limit, tally = bearable_width(self.frame.sparkSession, 2), self.vocabulary.tally
+        if self.widest <= limit:
+            return self, None, 0
+        giants = self.frame.where(f"size(codes) > {limit}")
+        weight = giants.agg(*tally.aggregates()).first()["support"]
+        if weight >= self.vocabulary.min_count:
+            return self, None, 0
+        ordinary = replace(
+            self.table,
+            frame=self.frame.where(f"size(codes) <= {limit}"),
+            metrics={**self.table.metrics, "widest": limit},
+        )
+        members = giants.select("basket_id", *tally.inputs, F.explode("codes").alias("code"))
+        return CodedBaskets(self.vocabulary, ordinary), measure(members), weight
+
 
 def count_items(
     baskets: DataFrame, by: Sequence[str] = (), tally: Tally = COUNT_BASKETS, distinct: bool = True
@@ -167,8 +214,9 @@ def build_vocabulary(
 
     sizes = counts.frame.groupBy(*by).agg(F.sum("opened").alias("n_baskets"))
     limits = sizes.withColumn("min_count", threshold.column(F.col("n_baskets")))
-    frequent = lookup(counts.frame.drop("opened"), limits, by)
-    table = _with_codes(frequent.where("item IS NOT NULL AND support >= min_count"), by)
+    limited = lookup(counts.frame.drop("opened"), limits, by)
+    frequent = limited.where("item IS NOT NULL AND support >= min_count")
+    table = _with_codes(frequent, [*_by_popularity(), *by])
     return Vocabulary(table, n_baskets, threshold.min_count, tuple(by), tally)
 
 
@@ -178,14 +226,24 @@ def encode_baskets(baskets: DataFrame, threshold: Threshold) -> CodedBaskets:
 
 
 def vocabulary_of(
-    counts: DataFrame | Measured, n_baskets: int, min_count: int, tally: Tally = COUNT_BASKETS
+    counts: DataFrame | Measured,
+    n_baskets: int,
+    min_count: int,
+    tally: Tally = COUNT_BASKETS,
+    order: SortKeys | None = None,
 ) -> Vocabulary:
-    """The vocabulary of the ``item, support`` rows that reach ``min_count``, such as saved ones."""
+    """The vocabulary of the ``item, support`` rows that reach ``min_count``, such as saved ones.
+
+    ``order`` gives the codes in another order than that of popularity.
+    """
     frequent = measure(counts).where(f"item IS NOT NULL AND support >= {min_count}")
-    table = _with_codes(frequent.select("item", *tally.outputs))
+    table = _with_codes(frequent.select("item", *tally.outputs), order or _by_popularity())
     return Vocabulary(table, n_baskets, min_count, tally=tally)
 
 
-def _with_codes(counts: DataFrame | Measured, by: Sequence[str] = ()) -> Measured:
-    ranked = rank_rows(counts, [F.desc("support"), "item", *by], name="code")
-    return measure(ranked.withColumn("code", F.expr("int(code)")))
+def _by_popularity() -> SortKeys:
+    return [F.desc("support"), "item"]
+
+
+def _with_codes(counts: DataFrame | Measured, order: SortKeys) -> Measured:
+    return measure(rank_rows(counts, order, name="code").withColumn("code", F.expr("int(code)")))

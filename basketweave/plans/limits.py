@@ -27,8 +27,14 @@ BROADCAST_BYTES = Limit("spark.basketweave.broadcastBytes", 64 * MEBIBYTE)
 # The most data that one task sorts or ranks. Larger tables are cut into key ranges.
 TASK_BYTES = Limit("spark.basketweave.taskBytes", 32 * MEBIBYTE)
 
-# The combinations of a basket with more items than this are shared out among tasks.
-WIDE_BASKET_ITEMS = Limit("spark.basketweave.wideBasketItems", 256)
+# The largest list of items that tasks hold as a dictionary. Longer lists are joined.
+DICTIONARY_BYTES = Limit("spark.basketweave.dictionaryBytes", 4 * MEBIBYTE)
+
+# The largest table whose values are written into a plan as a literal.
+LITERAL_BYTES = Limit("spark.basketweave.literalBytes", MEBIBYTE // 4)
+
+# A basket that could give more combinations than this shares them out among tasks.
+BASKET_COMBINATIONS = Limit("spark.basketweave.basketCombinations", 4_000_000)
 
 
 def parallelism(spark: SparkSession) -> int:

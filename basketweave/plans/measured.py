@@ -36,9 +36,15 @@ class Measured:
         """Whether the size is within a limit in bytes."""
         return self.bytes <= limit.of(self.frame.sparkSession)
 
-    def select(self, *expressions: str) -> Measured:
-        """Pick or rename columns, or derive ones that are no larger."""
-        return replace(self, frame=self.frame.selectExpr(*expressions))
+    @property
+    def gathered(self) -> DataFrame:
+        """The rows, in one partition if they fit a task: grouping them then needs no shuffle."""
+        return self.frame.coalesce(1) if self.fits(TASK_BYTES) else self.frame
+
+    def select(self, *expressions: Column | str) -> Measured:
+        """Pick or rename columns, or derive ones that are no larger. Strings are SQL."""
+        columns = (F.expr(each) if isinstance(each, str) else each for each in expressions)
+        return replace(self, frame=self.frame.select(*columns))
 
     def where(self, condition: str) -> Measured:
         """Keep some rows. Only if the table is too large to use as it is are they measured anew."""
@@ -55,7 +61,7 @@ def measure(table: DataFrame | Measured, **metrics: str) -> Measured:
     if isinstance(table, Measured):
         if metrics.keys() <= table.metrics.keys():
             return table
-        found = table.frame.selectExpr(*_named(metrics)).first().asDict()
+        found = table.gathered.selectExpr(*_named(metrics)).first().asDict()
         return replace(table, metrics={**table.metrics, **found})
 
     shared_folder(table.sparkSession)
@@ -73,6 +79,11 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def array_bytes(length: int) -> int:
+    """What :func:`measure` counts for an array of so many numbers."""
+    return _WORD_BYTES * (1 + length)
+
+
 def _named(aggregates: Mapping[str, str]) -> list[str]:
     return [f"{expression} AS {name}" for name, expression in aggregates.items()]
 

@@ -47,6 +47,12 @@ class Location:
         found = (status.getPath().getName() for status in system.listStatus(path))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def last_match(self, pattern: str) -> str | None:
+        """The greatest name in this folder that fits a glob pattern, if any does."""
+        system, path = (self / pattern)._resolve()
+        matches = system.globStatus(path)
+        return matches[-1].getPath().getName() if matches else None
+
     def size(self) -> int:
         """The bytes in all files at or below this path."""
         system, path = self._resolve()

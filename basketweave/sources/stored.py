@@ -21,6 +21,10 @@ from basketweave.sources.files import Location
 BatchId = int | str
 Combine = Callable[[DataFrame], DataFrame]
 
+_VERSION_DIGITS = 12
+_ANY_VERSION = "[0-9]" * _VERSION_DIGITS
+_MOST_APPENDED_FOLDERS = 64
+
 
 class StoredTable:
     """A table under ``path`` that batches are merged into, appended to or replace.
@@ -37,7 +41,8 @@ class StoredTable:
 
     def version(self) -> int:
         """The number of batches committed."""
-        return len(self._commits.names())
+        latest = self._commits.last_match(f"{_ANY_VERSION}-*")
+        return int(latest[:_VERSION_DIGITS]) + 1 if latest else 0
 
     def exists(self) -> bool:
         """Whether any batch has been committed."""
@@ -45,7 +50,7 @@ class StoredTable:
 
     def has_batch(self, batch_id: BatchId) -> bool:
         """Whether this batch has been committed."""
-        return any(name.partition("-")[2] == _label(batch_id) for name in self._commits.names())
+        return self._commits.last_match(f"{_ANY_VERSION}-{_label(batch_id)}") is not None
 
     def notes(self) -> dict[str, Any]:
         """The values that the latest commit stored along with its rows."""
@@ -80,9 +85,12 @@ class StoredTable:
         self._commit(batch_id, self._combine(rows), kept, notes)
 
     def append(self, batch_id: BatchId, rows: DataFrame, **notes: Any) -> None:
-        """Add a batch without rewriting anything."""
-        if not self.has_batch(batch_id):
-            self._commit(batch_id, self._combine(rows), self._manifest()["folders"], notes)
+        """Add a batch without rewriting anything, unless the folders have become many."""
+        folders = self._manifest()["folders"]
+        if len(folders) >= _MOST_APPENDED_FOLDERS:
+            self.merge(batch_id, rows, **notes)
+        elif not self.has_batch(batch_id):
+            self._commit(batch_id, self._combine(rows), folders, notes)
 
     def replace(self, batch_id: BatchId, rows: DataFrame, **notes: Any) -> None:
         """Make these rows the whole table."""
@@ -95,8 +103,8 @@ class StoredTable:
         return [(self._data / name).path for name in self._data.names() if name not in used]
 
     def _manifest(self) -> dict[str, Any]:
-        names = self._commits.names()
-        return (self._commits / names[-1]).read_json() if names else {"folders": [], "notes": {}}
+        latest = self._commits.last_match(f"{_ANY_VERSION}-*")
+        return (self._commits / latest).read_json() if latest else {"folders": [], "notes": {}}
 
     def _scan(self, manifest: Mapping[str, Any], folders: list[dict[str, Any]]) -> DataFrame:
         paths = [(self._data / folder["name"]).path for folder in folders]
@@ -109,7 +117,8 @@ class StoredTable:
         rows.write.parquet((self._data / name).path)
         folders = [*kept, {"name": name, "bytes": (self._data / name).size()}]
         manifest = {"folders": folders, "schema": rows.schema.jsonValue(), "notes": notes}
-        (self._commits / f"{self.version():012d}-{_label(batch_id)}").write_json(manifest)
+        commit = f"{self.version():0{_VERSION_DIGITS}d}-{_label(batch_id)}"
+        (self._commits / commit).write_json(manifest)
 
 
 def _label(batch_id: BatchId) -> str:

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketweave.functions import formats
-from basketweave.functions.items import shown, tokens
+from basketweave.functions.items import tokens
 from basketweave.plans.limits import parallelism
-from basketweave.plans.measured import Measured
+from basketweave.plans.measured import Measured, measure
 from basketweave.plans.ranking import SortKeys, in_order, rank_rows
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -40,8 +40,7 @@ def transaction_lines(rows: DataFrame, text_col: str = "line") -> DataFrame:
 
 def write_baskets(baskets: DataFrame, path: str) -> None:
     """Write each basket's items as one line, without its id."""
-    line = shown(F.transform("items", lambda item: formats.writable(item)))
-    _as_lines(baskets, line).write.text(path)
+    _as_lines(baskets, formats.written_list("items", " ")).write.text(path)
 
 
 def write_item_counts(counts: DataFrame | Measured, path: str) -> None:
@@ -63,8 +62,9 @@ def read_item_counts(spark: SparkSession, path: str) -> DataFrame:
 
 def write_itemsets(itemsets: DataFrame | Measured, path: str, by: Sequence[str] = ()) -> None:
     """Write ``[a, b] : <TAB>support`` by the bracketed text, in a subfolder per ``by`` group."""
-    key = formats.bracketed("items")
-    _write_sorted(itemsets, F.concat_ws(formats.COUNT_DELIMITER, key, "support"), [key], path, by)
+    # The key is made a column, since a sort would compute an expression at every comparison.
+    keyed = measure(itemsets).select(*by, formats.bracketed("items").alias("key"), "support")
+    _write_sorted(keyed, F.concat_ws(formats.COUNT_DELIMITER, "key", "support"), ["key"], path, by)
 
 
 def read_itemsets(spark: SparkSession, path: str) -> DataFrame:

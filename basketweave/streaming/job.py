@@ -8,8 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from basketweave.plans.limits import tasks_for
-from basketweave.plans.measured import measure
+from basketweave.plans.limits import parallelism
 from basketweave.plans.workspace import new_folder
 from basketweave.sources.files import Location
 from basketweave.sources.stored import BatchId, Combine, StoredTable
@@ -61,9 +60,8 @@ def replay(
     folder = Location(spark, new_folder(spark, "replay"))
     outbox, inbox = folder / "outbox", folder / "inbox"
 
-    source = measure(table)
-    files_per_batch = tasks_for(spark, source.bytes // n_batches)
-    rows = source.frame.repartitionByRange(n_batches * files_per_batch, order_col)
+    files_per_batch = max(parallelism(spark), len(table.inputFiles()) // n_batches)
+    rows = table.repartitionByRange(n_batches * files_per_batch, order_col)
     rows, file_format = (transaction_lines(rows), "text") if as_text else (rows, "parquet")
     rows.write.format(file_format).save(outbox.path)
 
