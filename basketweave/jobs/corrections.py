@@ -75,7 +75,7 @@ class TransactionStore:
 
     def lines(self) -> DataFrame:
         """The remaining ``line_id, line`` rows and their ``origin``: kept, replaced or added."""
-        origin = "CASE WHEN change_id IS NULL THEN 'kept' WHEN is_original THEN 'replaced' ELSE 'added' END"
+        origin = "if(change_id IS NULL, 'kept', if(is_original, 'replaced', 'added'))"
         remaining = self._table.read().where("NOT is_deleted")
         return remaining.selectExpr("line_id", "line", f"{origin} AS origin")
 
@@ -85,13 +85,13 @@ class TransactionStore:
 
 
 def basket_changes(before: DataFrame, after: DataFrame, changed_ids: DataFrame) -> DataFrame:
-    """The baskets with one of these ``basket_id``, with a ``sign``: -1 as they were, 1 as they are."""
+    """The baskets with these ``basket_id``, with a ``sign``: -1 as they were, 1 as they are."""
     signed = before.selectExpr("*", "-1 AS sign").unionByName(after.selectExpr("*", "1 AS sign"))
     return checkpoint(lookup(signed, changed_ids, ["basket_id"], "left_semi"))
 
 
 class ItemsetStore:
-    """The frequent itemsets of a changing table of baskets, and what it takes to keep them exact."""
+    """The frequent itemsets of changing baskets, and what it takes to keep them exact."""
 
     def __init__(self, spark: SparkSession, folder: str, threshold: Threshold, max_len: int):
         self._threshold = threshold

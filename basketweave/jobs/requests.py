@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.jobs.output import publishing, split_by_problem
@@ -28,26 +28,30 @@ def run_requests(requests: DataFrame, datasets: Mapping[str, DataFrame], target:
     ``n_baskets, min_count, n_itemsets, support_sum``.
     """
     spark = requests.sparkSession
-    checks = {
-        "unknown dataset": ~F.coalesce(F.col("dataset").isin(*datasets), F.lit(False)),
-        "min_support is not in (0, 1]": F.expr("(min_support > 0 AND min_support <= 1) IS NOT TRUE"),
-        "max_len is missing": F.expr("max_len IS NULL"),
-        "data_size is not positive": F.expr("data_size <= 0"),
-    }
     with publishing(Location(spark, target)) as staging:
-        valid, invalid = split_by_problem(checkpoint(requests), checks)
-        rejected = invalid.selectExpr(
-            "request_id", "'rejected' AS status", "reason", *(f"bigint(NULL) {name}" for name in _COUNTS)
-        )
+        valid, invalid = split_by_problem(checkpoint(requests), _request_checks(datasets))
+        no_counts = (f"bigint(NULL) AS {name}" for name in _COUNTS)
+        rejected = invalid.selectExpr("request_id", "'rejected' AS status", "reason", *no_counts)
         wanted = sorted(name for (name,) in valid.select("dataset").distinct().collect())
         runs = (
             partial(_serve, valid.where(F.col("dataset") == name), datasets[name], staging / name)
             for name in wanted
         )
-        union_all([rejected, *run_together(spark, *runs)]).write.parquet((staging / "outcomes").path)
+        outcomes = union_all([rejected, *run_together(spark, *runs)])
+        outcomes.write.parquet((staging / "outcomes").path)
     return spark.read.parquet((Location(spark, target) / "outcomes").path)
 
 
+def _request_checks(datasets: Iterable[str]) -> dict[str, Column]:
+    in_range = "min_support > 0 AND min_support <= 1"
+    return {
+        "unknown dataset": ~F.coalesce(F.col("dataset").isin(*datasets), F.lit(False)),
+        "min_support is not in (0, 1]": F.expr(f"({in_range}) IS NOT TRUE"),
+        "max_len is missing": F.expr("max_len IS NULL"),
+        "data_size is not positive": F.expr("data_size <= 0"),
+    }
+
+
 def _serve(requests: DataFrame, baskets: DataFrame, folder: Location) -> DataFrame:
     """Answer all requests on one dataset from a single search.
 
@@ -74,15 +78,23 @@ def _serve(requests: DataFrame, baskets: DataFrame, folder: Location) -> DataFra
         "*", f"explode(sequence(1, least(max_len, {max(coded.widest, 1)}))) AS n_items"
     )
     offered = lookup(itemsets.selectExpr("*", "size(items) AS n_items"), lengths, ["n_items"])
-    results = measure(offered.where("support >= min_count").select("request_id", "items", "support"))
+    granted = offered.where("support >= min_count")
+    results = measure(granted.select("request_id", "items", "support"))
     text.write_itemsets(results, folder.path, by=["request_id"])
 
-    totals = results.frame.groupBy("request_id").agg(
+    totals = results.gathered.groupBy("request_id").agg(
         F.expr("count(*) AS n_itemsets"), F.expr("sum(support) AS support_sum")
     )
     outcomes = lookup(asked.frame, totals, ["request_id"], "left")
-    for (request_id,) in outcomes.where("n_itemsets IS NULL").select("request_id").toLocalIterator():
-        (folder / f"request_id={request_id}").make_folder()
+    # A partitioned write makes no folder for an empty result.
+    for outcome in outcomes.where("n_itemsets IS NULL").toLocalIterator():
+        (folder / f"request_id={outcome['request_id']}").make_folder()
     return outcomes.fillna(0).selectExpr(
-        "request_id", "'done' AS status", "string(NULL) AS reason", f"{n_baskets}L n_baskets", *_COUNTS[1:]
+        "request_id",
+        "'done' AS status",
+        "string(NULL) AS reason",
+        f"{n_baskets}L AS n_baskets",
+        "min_count",
+        "n_itemsets",
+        "support_sum",
     )

@@ -24,7 +24,12 @@ class ResumableMining:
     """
 
     def __init__(
-        self, spark: SparkSession, source: str, folder: str, threshold: Threshold, max_len: int | None
+        self,
+        spark: SparkSession,
+        source: str,
+        folder: str,
+        threshold: Threshold,
+        max_len: int | None,
     ):
         check_arguments(Location(spark, source), Location(spark, folder), max_len)
         self._spark = spark
@@ -61,14 +66,14 @@ class ResumableMining:
         if not stage.exists():
             counts = count_items(baskets)
             n_baskets = counts.metrics["n_baskets"]
-            frequent = counts.frame.where(f"support >= {self._threshold.count(n_baskets)}")
-            stage.replace("result", frequent.select("item", "support").dropna(), n_baskets=n_baskets)
+            frequent = counts.frame.where(f"support >= {self._threshold.count(n_baskets)}").dropna()
+            stage.replace("result", frequent.select("item", "support"), n_baskets=n_baskets)
         n_baskets = stage.notes()["n_baskets"]
         vocabulary = vocabulary_of(stage.read(), n_baskets, self._threshold.count(n_baskets))
         return search(vocabulary.encode(baskets), max_len, refine=self._saved_level)
 
     def _saved_level(self, length: int, level: DataFrame) -> DataFrame:
-        """The stored copy of a level. The level itself is lazy, and not computed if there is one."""
+        """The stored copy of a level. The level is lazy, and not computed if there is one."""
         stage = self._stage(length)
         stage.replace("result", level)
         return stage.read()
@@ -80,4 +85,5 @@ class ResumableMining:
 def _describe_files(spark: SparkSession, source: str) -> tuple:
     """A digest of the files' paths, sizes and times. Their content is not read."""
     files = spark.read.format("binaryFile").load(source)
-    return tuple(files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first())
+    digest = "bit_xor(xxhash64(path, length, modificationTime))"
+    return tuple(files.selectExpr("count(*)", digest).first())

@@ -31,8 +31,9 @@ def segment_baskets(
         return baskets.selectExpr("basket_id", "1L AS segment", "0D AS distance")
 
     starts = [KMeans(k=n_segments, maxIter=12, tol=0.01, seed=seed + n) for n in range(n_starts)]
-    fits = run_together(baskets.sparkSession, *(partial(start.fit, vectors.frame) for start in starts))
-    best = min(fits, key=lambda model: model.summary.trainingCost)
+    fits = (partial(start.fit, vectors.frame) for start in starts)
+    models = run_together(baskets.sparkSession, *fits)
+    best = min(models, key=lambda model: model.summary.trainingCost)
     assigned = best.transform(vectors.frame).selectExpr(
         "basket_id", "items", "prediction + 1L AS segment"
     )

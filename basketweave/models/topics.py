@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketweave.operators.dictionary import with_features
@@ -20,10 +20,14 @@ _FEWEST_BASKETS_PER_STEP = 4000
 
 @dataclass(frozen=True)
 class MissionModel:
-    """Missions as distributions over items. A basket is a mix of missions."""
+    """Missions as distributions over items. A basket is a mix of missions.
 
+    Baskets without any item give no ``model``, and no missions.
+    """
+
+    spark: SparkSession
     items: list[str]
-    model: LDAModel
+    model: LDAModel | None
 
     @classmethod
     def fit(
@@ -31,8 +35,10 @@ class MissionModel:
     ) -> MissionModel:
         """Learn missions over the ``n_items`` commonest items, by online variational Bayes."""
         items = commonest_items(baskets, n_items)
+        if not items:
+            return cls(baskets.sparkSession, items, None)
         vectors = measure(with_features(baskets, items).select("features"))
-        step_share = max(1 / _STEPS, _FEWEST_BASKETS_PER_STEP / max(vectors.rows, 1))
+        step_share = max(1 / _STEPS, _FEWEST_BASKETS_PER_STEP / vectors.rows)
         learner = LDA(
             k=n_missions,
             maxIter=_STEPS,
@@ -41,22 +47,23 @@ class MissionModel:
             optimizeDocConcentration=False,
             seed=seed,
         )
-        return cls(items, learner.fit(vectors.frame))
+        return cls(baskets.sparkSession, items, learner.fit(vectors.frame))
 
     def typical_items(self, count: int) -> DataFrame:
         """Each mission's likeliest items: ``mission`` from 1, ``rank, item, probability``."""
-        described = self.model.describeTopics(count)
+        described = self.model.describeTopics(count).collect() if self.model else []
         rows = [
             (topic + 1, rank, self.items[index], probability)
-            for topic, indices, probabilities in described.collect()
+            for topic, indices, probabilities in described
             for rank, (index, probability) in enumerate(zip(indices, probabilities), start=1)
-            if self.items
         ]
         schema = "mission long, rank long, item string, probability double"
-        return described.sparkSession.createDataFrame(rows, schema)
+        return self.spark.createDataFrame(rows, schema)
 
     def mixes(self, baskets: DataFrame) -> DataFrame:
-        """``basket_id`` and ``shares``, one per mission. All are 0 without any of the model's items."""
+        """``basket_id`` and ``shares``, one per mission. All are 0 without a known item."""
+        if self.model is None:
+            return baskets.selectExpr("basket_id", "array_repeat(0D, 0) AS shares")
         inferred = self.model.transform(with_features(baskets, self.items))
         return inferred.select("basket_id", vector_to_array("topicDistribution").alias("shares"))
 

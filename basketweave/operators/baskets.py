@@ -26,11 +26,12 @@ def tokenize(rows: DataFrame, text_col: str = "line") -> DataFrame:
 
 def distinct_items(baskets: DataFrame) -> DataFrame:
     """Make each basket a sorted set. Null items go, and a null basket becomes an empty one."""
-    return baskets.withColumn("items", sorted_set(F.expr("coalesce(array_compact(items), array())")))
+    present = F.expr("coalesce(array_compact(items), array())")
+    return baskets.withColumn("items", sorted_set(present))
 
 
 def with_basket_ids(baskets: DataFrame) -> DataFrame:
-    """Add ``basket_id`` if it is missing. New ids are checkpointed, so retries can't change them."""
+    """Add ``basket_id`` if it is missing. New ids are checkpointed, so no retry changes them."""
     if "basket_id" in baskets.columns:
         return baskets
     return checkpoint(baskets.withColumn("basket_id", F.monotonically_increasing_id()))

@@ -118,4 +118,5 @@ def score_baskets(baskets: CodedBaskets, sets: Measured, fold: str) -> DataFrame
 
     rows = baskets.frame.select("basket_id", "codes")
     schema = rows.schema[:1].add("n_sets", "long").add("score", "double")
-    return rows.mapInArrow(in_task, schema).withColumn("score", F.expr("if(n_sets > 0, score, NULL)"))
+    scored = rows.mapInArrow(in_task, schema)
+    return scored.withColumn("score", F.expr("if(n_sets > 0, score, NULL)"))

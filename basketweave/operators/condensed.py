@@ -63,7 +63,9 @@ def negative_border(baskets: DataFrame, threshold: Threshold) -> DataFrame:
 
 def _border_sets(frequent: Measured) -> DataFrame:
     """The coded sets of two or more items that aren't frequent although their subsets are."""
-    split = frequent.select("slice(codes, 1, size(codes) - 1) AS stem", "element_at(codes, -1) AS tip")
+    split = frequent.select(
+        "slice(codes, 1, size(codes) - 1) AS stem", "element_at(codes, -1) AS tip"
+    )
     pairs = split.frame.where("size(stem) = 0 AND tip > 1").selectExpr(
         "stem", "tip", "explode(sequence(1, tip - 1)) AS next_tip"
     )

@@ -40,8 +40,9 @@ class Dictionary:
 
     def encode(self, baskets: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and the ascending, distinct ``codes`` of the listed ``items``."""
-        vectors = with_features(baskets, ["", *(entry["item"] for entry in self.entries)])
-        codes = F.array_remove(F.unwrap_udt("features")["indices"], 0)
+        no_item = uuid.uuid4().hex
+        vectors = with_features(baskets, [no_item, *(entry["item"] for entry in self.entries)])
+        codes = F.unwrap_udt("features")["indices"]
         # Catalyst pushes no filter through a generator, so none can encode a basket a second time.
         return vectors.select(*keep, F.explode(F.array(codes)).alias("codes"))
 
@@ -56,7 +57,7 @@ class Dictionary:
 
 
 def with_features(rows: DataFrame, dimensions: Sequence[str], column: str = "items") -> DataFrame:
-    """Add the sparse vector ``features``: 1 for each of the dimensions that an array holds."""
+    """Add the sparse vector ``features``: 1 for each of the distinct dimensions in an array."""
     # ``from_vocabulary`` would make one call to the JVM for each word; this makes one for all.
     java, separator = rows.sparkSession._jvm, uuid.uuid4().hex
     splitter = getattr(java, "java.util.regex.Pattern").compile(separator)

@@ -80,7 +80,11 @@ def update(
     after = measure(
         union_all([before.frame.selectExpr("*", "0L AS gain", "true AS is_tracked"), *counted])
         .groupBy("codes")
-        .agg(*map(F.expr, ("sum(support) support", "sum(gain) gain", "any(is_tracked) is_tracked"))),
+        .agg(
+            F.expr("sum(support) AS support"),
+            F.expr("sum(gain) AS gain"),
+            F.expr("any(is_tracked) AS is_tracked"),
+        ),
         largest_gain="coalesce(max(if(is_tracked, 0, gain)), 0)",
     )
     n_baskets = tracked.n_baskets + changed.metrics["growth"]
@@ -112,5 +116,5 @@ def compare(
         "items",
         "coalesce(was, now - shift) AS old_support",
         "coalesce(now, was + shift) AS new_support",
-        "CASE WHEN was IS NULL THEN 'entered' WHEN now IS NULL THEN 'left' ELSE 'stayed' END status",
+        "if(was IS NULL, 'entered', if(now IS NULL, 'left', 'stayed')) AS status",
     )

@@ -48,7 +48,7 @@ def frequent_items(baskets: DataFrame, threshold: Threshold, distinct: bool = Tr
 
 def commonest_items(baskets: DataFrame, count: int) -> list[str]:
     """The ``count`` items held by most baskets, such as to serve as a model's dimensions."""
-    entries = baskets.selectExpr(EACH_ITEM).where("item IS NOT NULL")
+    entries = baskets.selectExpr(EACH_ITEM).where("is_valid_utf8(item)")
     best = entries.groupBy("item").count().orderBy(F.desc("count"), "item").take(count)
     return [row["item"] for row in best]
 

@@ -107,4 +107,6 @@ def item_combinations(
     """Every itemset that some basket holds, with no threshold, optionally around one item."""
     if containing is None:
         return frequent_itemsets(baskets, EVERY_ITEMSET, max_len, weight=weight, sums=sums)
-    return itemsets_containing(baskets, containing, EVERY_ITEMSET, max_len, weight=weight, sums=sums)
+    return itemsets_containing(
+        baskets, containing, EVERY_ITEMSET, max_len, weight=weight, sums=sums
+    )

@@ -46,7 +46,7 @@ def rank_patterns(itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def item_index(itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per item, with all its itemsets as ``patterns`` in the order of :func:`rank_patterns`.
+    """One row per item, with all its itemsets as ``patterns``, strongest first.
 
     An item's patterns are one value, as the index file format needs. Where an item has too many
     for a row, :func:`rank_patterns` gives the same content at any size.

@@ -53,7 +53,7 @@ def split_rules(itemsets: DataFrame, min_confidence: float, by: Sequence[str] =
     """Rules with any number of items on either side, from a list that may have gaps.
 
     A set is split wherever both parts are listed with no smaller support. Parts are found by a
-    containment join, so a long set costs what is listed of it and not its exponentially many splits.
+    containment join, so a long set costs what is listed of it and not all its possible splits.
     Returns ``antecedent, consequent, support, confidence, consequent_support``.
     """
     index = SetIndex(

@@ -33,9 +33,8 @@ def audit_patterns(patterns: DataFrame) -> DataFrame:
 
 def diff_runs(patterns: DataFrame, runs: DataFrame) -> DataFrame:
     """Compare each run with the one before it on its dataset: is an itemset new, gone or kept?"""
-    turns = checkpoint(
-        rank_rows(runs.select("dataset", "started_at", "run_id"), ["started_at", "run_id"], ["dataset"])
-    )
+    in_turn = ["started_at", "run_id"]
+    turns = checkpoint(rank_rows(runs.select("dataset", *in_turn), in_turn, by=["dataset"]))
     before = turns.selectExpr("dataset", "rank + 1 AS rank", "run_id AS previous_run_id")
     # A run takes part in up to two comparisons, once on each side.
     sides = lookup(turns, before, ["dataset", "rank"]).selectExpr(

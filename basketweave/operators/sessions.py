@@ -60,7 +60,7 @@ def assign_sessions(slots: DataFrame, gap: timedelta) -> DataFrame:
 
 
 def session_items(assigned: DataFrame, items: DataFrame) -> DataFrame:
-    """The distinct ``owner, started_at, item`` rows: a long form, as sessions have no size limit."""
+    """The distinct ``owner, started_at, item`` rows. A session may be too large for one row."""
     sessions = assigned.select("owner", "slot", "started_at")
     return lookup(items, sessions, ["owner", "slot"]).drop("slot").distinct()
 

@@ -25,12 +25,12 @@ def sliding_itemsets(
 ) -> DataFrame:
     """Mine each window against its own size: ``window_start, items, support, n_baskets``.
 
-    ``baskets`` has a date ``day``. Sets are counted once per day and the daily counts added up, so a
-    basket is not read again for each window it lies in. ``windows``, a table of ``window_start``,
+    ``baskets`` has a date ``day``. Sets are counted once per day and the daily counts added up, so
+    a basket is not read again for each window it lies in. ``windows``, a table of ``window_start``,
     limits the work to those.
     """
     if window_days < 1 or max_len < 1:
-        raise ValueError(f"window_days and max_len must be positive, not {window_days} and {max_len}")
+        raise ValueError(f"window_days and max_len must be positive: {window_days}, {max_len}")
     dated = in_text_order(baskets.select("day", "items").where("day IS NOT NULL"))
     sizes = (
         dated.groupBy("day")

@@ -55,8 +55,8 @@ def compressing_patterns(mined: Mined, max_patterns: int) -> DataFrame:
 
     Baskets are written with the table's patterns, tried in ``pick_no`` order and never overlapping,
     and then with single items. A code used ``u`` times out of ``U`` takes ``log2(U / u)`` bits, and
-    a pattern has to pay for its own entry. Closed itemsets are added greedily while that total falls
-    (minimum description length: Vreeken, van Leeuwen and Siebes, 2011).
+    a pattern has to pay for its own entry. Closed itemsets are added greedily while that total
+    falls (minimum description length: Vreeken, van Leeuwen and Siebes, 2011).
 
     Returns ``pick_no, items, support``, then ``usage``, the baskets written with the pattern,
     ``bits_saved`` by adding it, and ``total_bits`` once it has been added.

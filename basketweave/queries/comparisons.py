@@ -19,7 +19,8 @@ def support_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the number of patterns and their coverage change with support and length."""
     shares = [per_mille / 1000 for per_mille in SWEEP_PER_MILLE]
     grid = comparisons.threshold_sweep(read_dataset(spark, data_dir, RECEIPTS), shares, max_len=3)
-    return grid.selectExpr("bigint(rint(1000 * min_support)) AS per_mille", "* EXCEPT (min_support)")
+    per_mille = "bigint(rint(1000 * min_support)) AS per_mille"
+    return grid.selectExpr(per_mille, "* EXCEPT (min_support)")
 
 
 SUPPORT_THRESHOLD_SWEEP_SQL = f"""

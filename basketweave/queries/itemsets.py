@@ -90,7 +90,8 @@ def attribute_value_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("o_orderpriority").alias("priority"),
         price_band.alias("price"),
     )
-    segments = read_table(spark, data_dir, "customer").selectExpr("c_custkey", "c_mktsegment segment")
+    customers = read_table(spark, data_dir, "customer")
+    segments = customers.selectExpr("c_custkey", "c_mktsegment AS segment")
     profiles = baskets.attribute_baskets(
         lookup(orders, segments, ["c_custkey"], "left").drop("c_custkey"),
         ["status", "priority", "segment", "price"],

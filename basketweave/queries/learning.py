@@ -35,7 +35,7 @@ def _training_and_other_records(spark: SparkSession, data_dir: str) -> tuple[Dat
 
 
 def rule_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn and store readable fault rules, and classify the other records by the best that fits."""
+    """Learn and store readable fault rules, and classify other records by the best that fits."""
     training, others = _training_and_other_records(spark, data_dir)
     model = RuleClassifier.fit(training, "label", Threshold(Fraction(1, 20)), 3, Fraction(4, 5))
     model.rules.write.parquet(new_folder(spark, "fault-rules"))

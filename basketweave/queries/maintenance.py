@@ -69,11 +69,11 @@ def maintain_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     receipts.create(read_lines(spark, data_dir, RECEIPTS))
     before = receipts.baskets()
-    run_together(spark, lambda: itemsets.create(before), lambda: receipts.apply(feed, "corrections"))
+    run_together(spark, lambda: itemsets.create(before), lambda: receipts.apply(feed, batch_id=1))
     old = itemsets.tracked()
 
     changes = basket_changes(before, receipts.baskets(), feed.selectExpr("line_id AS basket_id"))
-    itemsets.update(changes, receipts.baskets(), "corrections")
+    itemsets.update(changes, receipts.baskets(), batch_id=1)
     report = incremental.compare(old, itemsets.tracked(), changes, threshold)
     return report.select(itemset(), "old_support", "new_support", "status")
 

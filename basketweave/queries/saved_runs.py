@@ -92,7 +92,8 @@ WHERE regexp_full_match(fields[2], '[0-9]{{1,18}}') GROUP BY run_id, item
 
 def audit_pattern_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The itemsets that saved results lost or undercounted, found without the transactions."""
-    problems = saved_runs.audit_patterns(saved_files.saved_patterns(_pattern_lines(spark, data_dir)))
+    patterns = saved_files.saved_patterns(_pattern_lines(spark, data_dir))
+    problems = saved_runs.audit_patterns(patterns)
     return problems.select("run_id", itemset(), "problem", "support", "least_support")
 
 

@@ -16,6 +16,7 @@ RECOMMENDED_SETTINGS = {
     # Recording a Python call site for every column makes building plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -43,7 +43,8 @@ class DecayedPairs(StreamJob):
         self._scores(clock).merge(batch_id, pairs, clock=clock)
 
     def result(self) -> DataFrame:
-        return self._scores(self._clock()).read().where(f"support >= {self._min_count}").drop("as_of")
+        scores = self._scores(self._clock()).read()
+        return scores.where(f"support >= {self._min_count}").drop("as_of")
 
     def _clock(self) -> int | None:
         return self._table("scores").notes().get("clock")
@@ -101,7 +102,8 @@ class HeavyPairs(StreamJob):
 
 
 def _baskets(lines: DataFrame, **metrics: str) -> Measured:
-    return measure(in_text_order(tokenize(lines)), widest="coalesce(max(size(codes)), 0)", **metrics)
+    baskets = in_text_order(tokenize(lines))
+    return measure(baskets, widest="coalesce(max(size(codes)), 0)", **metrics)
 
 
 def _pairs(baskets: Measured) -> DataFrame:

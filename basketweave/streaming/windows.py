@@ -55,9 +55,11 @@ class SlidingItemsets(StreamJob):
             first_day="min(unix_date(window_start))",
             last_day=f"max(unix_date(window_start)) + {self._window_days - 1}",
         )
-        span = (F.date_from_unix_date(F.lit(touched.metrics[end])) for end in ("first_day", "last_day"))
-        nearby = self._baskets.read().where(F.col("day").between(*span))
-        windows = sliding_itemsets(nearby, self._window_days, self._threshold, self._max_len, touched)
+        ends = (F.lit(touched.metrics[end]) for end in ("first_day", "last_day"))
+        nearby = self._baskets.read().where(F.col("day").between(*map(F.date_from_unix_date, ends)))
+        windows = sliding_itemsets(
+            nearby, self._window_days, self._threshold, self._max_len, windows=touched
+        )
         if self._windows.exists():
             untouched = lookup(self._windows.read(), touched, ["window_start"], "left_anti")
             windows = windows.unionByName(untouched)
@@ -74,7 +76,9 @@ class Sessions(StreamJob):
     asked for, so a late line joins two sessions without any having to be taken back.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, owner_col: str, time_col: str, gap: timedelta):
+    def __init__(
+        self, spark: SparkSession, folder: str, owner_col: str, time_col: str, gap: timedelta
+    ):
         super().__init__(spark, folder)
         self._owner_col = owner_col
         self._time_col = time_col

@@ -1,0 +1,29 @@
+"""The ready-made analyses and their SQL, found by looking through the package."""
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+
+from basketweave import queries
+
+_MODULES = [
+    importlib.import_module(f"{queries.__name__}.{module.name}")
+    for module in pkgutil.iter_modules(queries.__path__)
+    if module.name not in ("datasets", "sql")
+]
+
+ANALYSES = {
+    name: function
+    for module in _MODULES
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}
+
+STATEMENTS = {
+    name.removesuffix("_SQL").lower(): statement
+    for module in _MODULES
+    for name, statement in vars(module).items()
+    if name.endswith("_SQL")
+}
