@@ -5,8 +5,12 @@ Items are opaque: they are compared byte for byte, and never trimmed, folded or
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 ColumnOrName = Column | str
 
@@ -49,3 +53,8 @@ def length(items: ColumnOrName) -> Column:
 def one_item_less(items: ColumnOrName) -> Column:
     """Every subset that lacks exactly one of the set's items, order kept."""
     return F.transform(items, lambda item: F.array_remove(items, item))
+
+
+def array_literal(values: Sequence[str | float], kind: DataType) -> Column:
+    """A constant array, handed to the JVM as one value rather than element by element."""
+    return F.from_json(F.lit(json.dumps(values, ensure_ascii=False)), ArrayType(kind))

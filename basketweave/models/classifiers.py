@@ -9,8 +9,9 @@ from fractions import Fraction
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
-from basketweave.functions.items import one_item_less, shown
+from basketweave.functions.items import array_literal, one_item_less, shown
 from basketweave.operators.comparisons import class_sizes, mine_classes
 from basketweave.operators.containment import SetIndex, score_baskets
 from basketweave.operators.dictionary import with_features
@@ -98,14 +99,14 @@ class PatternClassifier:
         n_true, n_false = class_sizes(baskets, label_col)
         mined = mine_classes(baskets, label_col, threshold, max_len)
         chosen = SetIndex(_informative(mined.coded, n_true, n_false, n_features))
-        weights, intercept = [0.0] * (chosen.sets.rows or 1), math.log((n_true + 1) / (n_false + 1))
+        weights, intercept = [0.0] * chosen.sets.rows, math.log((n_true + 1) / (n_false + 1))
         if n_true and n_false and chosen.sets.rows:
             learner = LogisticRegression(regParam=0.01, maxIter=20, tol=1e-4, weightCol="count")
             regression = learner.fit(_examples(mined.baskets, chosen))
             weights, intercept = regression.coefficients.toArray().tolist(), regression.intercept
-        listed = ", ".join(f"{round(value / _WEIGHT_STEP) * _WEIGHT_STEP!r}D" for value in weights)
-        weight = f"element_at(array({listed}), int(rank))"
-        weighted = chosen.sets.frame.selectExpr("codes", f"{weight} AS weight")
+        stepped = [round(weight / _WEIGHT_STEP) * _WEIGHT_STEP for weight in weights]
+        weight = F.element_at(array_literal(stepped, DoubleType()), F.expr("int(rank)"))
+        weighted = chosen.sets.frame.select("codes", weight.alias("weight"))
         return cls(mined.vocabulary.for_lookup, SetIndex(weighted), intercept)
 
     @property

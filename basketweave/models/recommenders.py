@@ -22,7 +22,7 @@ _BASKET_EVIDENCE = "sqrt(sum(pull * pull))"
 # A history mixes many baskets, so it is the average pull that shows a taste.
 _HISTORY_EVIDENCE = "2 * sum(pull) / greatest(n_known, 1)"
 
-_ENOUGH_FOR_A_LINK = Threshold(min_support=1e-5, min_count=3)
+_ENOUGH_FOR_A_LINK = Threshold(min_support=1e-4, min_count=3)
 
 
 @dataclass(frozen=True)
@@ -61,7 +61,8 @@ class CompanionModel:
     def complete(self, baskets: DataFrame, count: int) -> DataFrame:
         """The ``count`` items most likely missing from each basket: ``basket_id, rank, item``."""
         coded = self.vocabulary.encode(baskets)
-        return self._best_unknown(coded, coded.frame, "basket_id", _BASKET_EVIDENCE, count)
+        known = coded.frame.repartition(_tasks(coded), "basket_id")
+        return self._best_unknown(known, "basket_id", _BASKET_EVIDENCE, count)
 
     def recommend(self, baskets: DataFrame, owner_col: str, count: int) -> DataFrame:
         """``count`` items new to each owner who has bought anything: the owner, ``rank, item``.
@@ -71,24 +72,23 @@ class CompanionModel:
         coded = self.vocabulary.encode(baskets.dropna(subset=owner_col), keep=[owner_col])
         histories = (
             coded.frame.select(owner_col, F.explode("codes").alias("code"))
+            .distinct()
+            .repartition(_tasks(coded), owner_col)
             .groupBy(owner_col)
             .agg(F.expr("collect_set(code) AS codes"))
         )
-        return self._best_unknown(coded, histories, owner_col, _HISTORY_EVIDENCE, count)
+        return self._best_unknown(histories, owner_col, _HISTORY_EVIDENCE, count)
 
-    def _best_unknown(
-        self, source: CodedBaskets, known: DataFrame, key: str, evidence: str, count: int
-    ) -> DataFrame:
+    def _best_unknown(self, known: DataFrame, key: str, evidence: str, count: int) -> DataFrame:
         """Rank, for each key, the items outside its ``codes`` by popularity plus evidence.
 
         An item without evidence can win only on popularity. So besides the linked items it is
         enough to look at the ``count`` most popular unknown ones, the least of which sets the
-        score to beat. One shuffle by key serves all steps.
+        score to beat. With ``known`` partitioned by the key, no step needs a shuffle.
         """
         popular = f"slice(array_except(sequence(1, size(codes) + {count}), codes), 1, {count})"
         sources = (
-            known.repartition(tasks_for(known.sparkSession, source.table.bytes), key)
-            .select(key, "codes", F.expr("size(codes) AS n_known"), F.expr(f"{popular} AS popular"))
+            known.selectExpr("*", "size(codes) AS n_known", f"{popular} AS popular")
             .selectExpr("*", "array_max(popular) AS last_popular")
             .selectExpr("*", "posexplode(concat(codes, popular)) AS (place, code)")
         )
@@ -123,3 +123,7 @@ def hide_last_item(baskets: DataFrame) -> DataFrame:
         .withColumn("items", F.expr("array_remove(items, hidden)"))
         .where("size(items) > 0")
     )
+
+
+def _tasks(baskets: CodedBaskets) -> int:
+    return tasks_for(baskets.frame.sparkSession, baskets.table.bytes)

@@ -8,7 +8,9 @@ from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from basketweave.functions.items import array_literal
 from basketweave.operators.dictionary import with_features
 from basketweave.operators.items import commonest_items
 from basketweave.plans.measured import measure
@@ -31,7 +33,7 @@ class MissionModel:
 
     @classmethod
     def fit(
-        cls, baskets: DataFrame, n_missions: int, n_items: int = 2048, seed: int = 1
+        cls, baskets: DataFrame, n_missions: int, n_items: int = 4096, seed: int = 1
     ) -> MissionModel:
         """Learn missions over the ``n_items`` commonest items, by online variational Bayes."""
         items = commonest_items(baskets, n_items)
@@ -51,14 +53,16 @@ class MissionModel:
 
     def typical_items(self, count: int) -> DataFrame:
         """Each mission's likeliest items: ``mission`` from 1, ``rank, item, probability``."""
-        described = self.model.describeTopics(count).collect() if self.model else []
-        rows = [
-            (topic + 1, rank, self.items[index], probability)
-            for topic, indices, probabilities in described
-            for rank, (index, probability) in enumerate(zip(indices, probabilities), start=1)
-        ]
-        schema = "mission long, rank long, item string, probability double"
-        return self.spark.createDataFrame(rows, schema)
+        if self.model is None:
+            schema = "mission long, rank long, item string, probability double"
+            return self.spark.createDataFrame([], schema)
+        names = array_literal(self.items, StringType())
+        described = self.model.describeTopics(count).selectExpr(
+            "topic + 1L AS mission", "termWeights", "posexplode(termIndices) AS (place, index)"
+        )
+        return described.withColumn("item", F.get(names, "index")).selectExpr(
+            "mission", "place + 1L AS rank", "item", "termWeights[place] AS probability"
+        )
 
     def mixes(self, baskets: DataFrame) -> DataFrame:
         """``basket_id`` and ``shares``, one per mission. All are 0 without a known item."""

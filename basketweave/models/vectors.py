@@ -14,8 +14,8 @@ from basketweave.operators.vocabulary import CodedBaskets
 from basketweave.plans.measured import measure
 from basketweave.plans.ranking import top_rows
 
-# Companions are folded into this many columns, which bounds the matrix that PCA decomposes.
-_CONTEXT_COLUMNS = 256
+# Companions are folded into this many columns per dimension, which bounds the matrix for PCA.
+_COLUMNS_PER_DIMENSION = 2
 # One task compares two blocks of about this many vectors.
 _BLOCK_VECTORS = 2048
 
@@ -27,7 +27,7 @@ def item_vectors(baskets: CodedBaskets, n_dimensions: int = 64) -> DataFrame:
     folded by signed hashing; the principal components of those rows are the vectors (after Levy
     and Goldberg, 2014).
     """
-    vocabulary = baskets.vocabulary
+    vocabulary, n_columns = baskets.vocabulary, _COLUMNS_PER_DIMENSION * n_dimensions
     together = name_pairs(coded_pairs(baskets), vocabulary).selectExpr(
         "stack(2, item, item_2, other, item_1) AS (item, context)",
         "support",
@@ -39,11 +39,11 @@ def item_vectors(baskets: CodedBaskets, n_dimensions: int = 64) -> DataFrame:
     information = f"ln(greatest((support + 1) / (product / {max(vocabulary.n_baskets, 1)} + 1), 1))"
     cells = together.unionByName(with_itself).selectExpr(
         "item",
-        f"context % {_CONTEXT_COLUMNS} AS index",
+        f"context % {n_columns} AS index",
         f"{information} * if(hash(context) < 0, -1, 1) AS value",
     )
     blanks = vocabulary.table.frame.selectExpr(
-        "item", f"explode(sequence(0, {_CONTEXT_COLUMNS - 1})) AS index", "0D AS value"
+        "item", f"explode(sequence(0, {n_columns - 1})) AS index", "0D AS value"
     )
     rows = measure(
         cells.unionByName(blanks)

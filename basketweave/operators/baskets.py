@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.functions.items import labelled_item, sorted_set, tokens
-from basketweave.plans.measured import checkpoint
+from basketweave.plans.measured import checkpoint, measure
 from basketweave.plans.ranking import running_total
 
 # A row for each distinct item, and one with a null item for an empty basket. Unlike the plain
@@ -107,9 +107,11 @@ def quantile_band(rows: DataFrame, column: str, n_bands: int) -> Column:
     ``1 + n_bands * L // P``, so equal values share a band. Null and NaN have no band.
     """
     known = F.col(column).isNotNull() & ~F.isnan(column)
-    values = rows.where(known).groupBy(F.col(column).alias("value")).count()
-    n_values = rows.where(known).count()
-    band = F.expr(f"1 + {n_bands} * (total - count) div {max(n_values, 1)}").alias("band")
+    values = measure(
+        rows.where(known).groupBy(F.col(column).alias("value")).count(),
+        n_values="coalesce(sum(count), 1)",
+    )
+    band = F.expr(f"1 + {n_bands} * (total - count) div {values.metrics['n_values']} AS band")
     lowest = running_total(values, F.col("count"), ["value"]).groupBy(band).agg(F.min("value"))
 
     expression = F.lit(None).cast("long")

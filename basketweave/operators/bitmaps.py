@@ -32,7 +32,7 @@ cloudpickle.register_pickle_by_value(blocks)
 _MOST_ITEMS = 4096
 # Bitmaps pay off if the average basket holds this many of the sets, and this share of them.
 _FEWEST_SETS_HELD = 16
-_LEAST_SHARE_HELD = 1 / 512
+_LEAST_SHARE_HELD = 1 / 1024
 _SMALLEST_SLICE_BYTES = 1 << 14
 
 

@@ -14,14 +14,10 @@ from pyspark.sql import functions as F
 
 from basketweave.functions.items import sorted_set
 from basketweave.operators import bitmaps
-from basketweave.operators.combinations import (
-    first_items,
-    in_text_order,
-    next_or_same_items,
-    slots,
-)
+from basketweave.operators.combinations import first_items, next_or_same_items, slots
 from basketweave.operators.search import Mined
-from basketweave.operators.vocabulary import CodedBaskets
+from basketweave.operators.threshold import Threshold
+from basketweave.operators.vocabulary import CodedBaskets, encode_baskets
 from basketweave.plans.joins import lookup
 from basketweave.plans.limits import BROADCAST_BYTES
 from basketweave.plans.measured import measure
@@ -79,10 +75,22 @@ def set_supports(baskets: DataFrame, sets: DataFrame, *aggregates: Column) -> Da
 
     Equal sets are counted once and each keep their row. Empty sets give no row.
     """
-    sets = measure(sets.withColumn("items", sorted_set("items")).where("size(items) > 0")).frame
-    index = SetIndex(sets.selectExpr("items AS codes").distinct())
-    totals = index.aggregate(in_text_order(baskets), F.expr("count(*) AS support"), *aggregates)
-    return lookup(sets, totals.withColumnRenamed("codes", "items"), ["items"])
+    asked = encode_sets(sets)
+    index = SetIndex(asked.table.gathered.select("codes").distinct())
+    coded = asked.vocabulary.encode(baskets, keep=baskets.drop("items").columns)
+    counted = (F.expr("count(*) AS support"), *aggregates)
+    totals = index.aggregate(coded.frame, *counted, widest=coded.widest)
+    return lookup(asked.frame.select(*sets.columns, "codes"), totals, ["codes"]).drop("codes")
+
+
+def encode_sets(sets: DataFrame) -> CodedBaskets:
+    """The non-empty rows with ``items``, in codes for their own items and with all their columns.
+
+    Baskets in these codes lack the items that no set has. And since popular items tend to be in
+    many sets, keys begin with the items that rule out most baskets.
+    """
+    filled = sets.withColumn("items", sorted_set("items")).where("size(items) > 0")
+    return encode_baskets(filled, Threshold(min_count=1), keep=sets.columns)
 
 
 def pattern_matches(mined: Mined, min_len: int = 1) -> DataFrame:

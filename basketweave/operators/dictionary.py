@@ -6,7 +6,6 @@ is measured to be small goes to the tasks instead, and baskets are rewritten whe
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -14,8 +13,9 @@ from dataclasses import dataclass
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
+from basketweave.functions.items import array_literal
 from basketweave.plans.limits import Limit
 from basketweave.plans.measured import Measured
 
@@ -51,8 +51,8 @@ class Dictionary:
 
         The values become a literal in the plan, so the table should be within the limit for those.
         """
-        listed = F.lit(json.dumps([entry[column] for entry in self.entries], ensure_ascii=False))
-        by_code = F.from_json(listed, ArrayType(self.schema[column].dataType))
+        listed = [entry[column] for entry in self.entries]
+        by_code = array_literal(listed, self.schema[column].dataType)
         return F.transform("codes", lambda code: F.element_at(by_code, code))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.operators.combinations import as_array, combinations, in_text_order, slots
-from basketweave.operators.containment import set_supports
+from basketweave.operators.containment import SetIndex
 from basketweave.operators.search import search
 from basketweave.operators.threshold import Threshold
 from basketweave.operators.vocabulary import count_items, vocabulary_of
@@ -22,6 +22,8 @@ from basketweave.plans.measured import checkpoint, measure
 
 # Sets are tracked from this far below the threshold, as a share of it.
 _HEADROOM = 0.4
+# Changes to this share of the baskets cost as much to take in as mining again does.
+_LARGE_CHANGE = 0.25
 
 
 @dataclass(frozen=True)
@@ -59,8 +61,11 @@ def update(
 ) -> TrackedItemsets:
     """Take in ``changes``: baskets with a ``sign`` of 1 if added and -1 if removed.
 
-    ``baskets`` is the whole table after the changes. It is read only if the headroom has run out.
+    ``baskets`` is the whole table after the changes. It is read only if the headroom has run out,
+    or if the changes are a good part of it anyway.
     """
+    if changes.count() > _LARGE_CHANGE * tracked.n_baskets:
+        return track(baskets, threshold, max_len)
     changed = measure(
         in_text_order(changes.select("items", "sign")),
         growth="coalesce(sum(sign), 0)",
@@ -110,9 +115,9 @@ def compare(
         .groupBy("items")
         .agg(F.expr("max(was) AS was"), F.expr("max(now) AS now"))
     )
-    one_sided = either.where("was IS NULL OR now IS NULL").select("items")
-    shifts = set_supports(changes, one_sided, F.expr("sum(sign) AS shift")).drop("support")
-    return lookup(either, shifts, ["items"], "left").selectExpr(
+    one_sided = SetIndex(either.where("was IS NULL OR now IS NULL").selectExpr("items AS codes"))
+    shifts = one_sided.aggregate(in_text_order(changes), F.expr("sum(sign) AS shift"))
+    return lookup(either, shifts.withColumnRenamed("codes", "items"), ["items"], "left").selectExpr(
         "items",
         "coalesce(was, now - shift) AS old_support",
         "coalesce(now, was + shift) AS new_support",

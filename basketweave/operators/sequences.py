@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basketweave.operators.combinations import as_array, keep_listed, slots
 from basketweave.operators.threshold import Threshold
-from basketweave.operators.vocabulary import Vocabulary, build_vocabulary
+from basketweave.operators.vocabulary import CodedBaskets, Vocabulary, build_vocabulary
 from basketweave.plans.joins import lookup, union_all
 from basketweave.plans.limits import tasks_for
 from basketweave.plans.measured import Measured, measure
@@ -34,45 +34,55 @@ def frequent_sequences(
     # No item has more owners than baskets.
     vocabulary = build_vocabulary(dated, Threshold(min_count=min_count))
     coded = vocabulary.encode(dated, keep=["owner", "time"])
-    visits = coded.frame.selectExpr("owner", "time", "explode(codes) AS item")
     summaries = measure(
-        visits.groupBy("owner", "item")
+        coded.frame.selectExpr("owner", "time", "explode(codes) AS item")
+        .groupBy("owner", "item")
         .agg(F.expr("min(time) AS first"), F.expr("max(time) AS last"))
         .repartition(tasks_for(baskets.sparkSession, coded.table.bytes), "owner")
         .groupBy("owner")
-        .agg(F.expr("collect_list(struct(item, first, last)) AS spans"))
+        .agg(
+            F.expr("collect_list(struct(item AS item_1, first AS ended)) AS prefixes"),
+            F.expr("collect_list(struct(item, last)) AS last_times"),
+        )
     )
 
     levels: list[Measured] = []
-    prefixes = summaries.frame.selectExpr("*", "explode(spans) AS span").selectExpr(
-        "owner", "spans", "span.item AS item_1", "span.first AS ended"
-    )
+    prefixes = summaries.frame.selectExpr("last_times", "inline(prefixes)")
+    by_owner: DataFrame | Measured = summaries.select("owner", "prefixes")
     for length in range(2, max_len + 1):
-        *start, last = names = slots(length)
-        followed = (
-            prefixes.selectExpr("owner", *start, "ended", "explode(spans) AS span")
-            .where("span.last > ended")
-            .selectExpr("owner", *start, f"span.item AS {last}", "ended")
-        )
+        names = slots(length)
+        extended = prefixes.selectExpr("*", f"inline(last_times) AS ({names[-1]}, last)")
+        followed = extended.where("last > ended")
         if levels:
             followed = keep_listed(followed, names[1:], levels[-1])
         counted = followed.groupBy(*names).count().where(f"count >= {min_count}")
         levels.append(measure(counted.selectExpr("*", f"{as_array(length)} AS codes")))
         if length == max_len or levels[-1].rows == 0:
             break
-        steps = visits.withColumnRenamed("item", last)
-        ends = (
-            lookup(steps, keep_listed(followed, names, levels[-1]), ["owner", last])
-            .where("time > ended")
-            .groupBy("owner", *names)
-            .agg(F.expr("min(time) AS ended"))
-        )
-        prefixes = lookup(ends, summaries, ["owner"])
+        ends = _earliest_ends(coded, by_owner, levels[-1], length)
+        prefixes = lookup(ends, summaries.select("owner", "last_times"), ["owner"])
+        listed = F.collect_list(F.struct(*names, "ended"))
+        by_owner = ends.groupBy("owner").agg(listed.alias("prefixes"))
     return union_all(
         _named(level.frame, length, vocabulary) for length, level in enumerate(levels, start=2)
     )
 
 
+def _earliest_ends(
+    baskets: CodedBaskets, by_owner: DataFrame | Measured, frequent: Measured, length: int
+) -> DataFrame:
+    """When each owner first completes each frequent sequence, given when its prefix ``ended``."""
+    names = slots(length)
+    steps = (
+        lookup(baskets.frame.where("size(codes) > 0"), by_owner, ["owner"])
+        .selectExpr("owner", "time", "codes", "inline(prefixes)")
+        .where("time > ended")
+        .selectExpr("*", f"explode(codes) AS {names[-1]}")
+    )
+    completed = keep_listed(steps, names, frequent)
+    return completed.groupBy("owner", *names).agg(F.expr("min(time) AS ended"))
+
+
 def _named(level: DataFrame, length: int, vocabulary: Vocabulary) -> DataFrame:
     for slot in slots(length):
         names = vocabulary.table.select(f"code AS {slot}", "item")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketweave.operators.combinations import as_array, combinations, in_text_order, slots
@@ -41,22 +41,29 @@ def sliding_itemsets(
     )
     if windows is not None:
         sizes = lookup(sizes, windows, ["window_start"], "left_semi")
-    sizes = measure(sizes, widest="coalesce(max(widest), 0)")
+    sizes = measure(
+        sizes.withColumn("min_count", threshold.column(F.col("n_baskets"))),
+        widest="coalesce(max(widest), 0)",
+        lowest="coalesce(min(min_count), 1)",
+    )
 
     levels: list[DataFrame] = []
     frequent_somewhere: dict[int, Measured] = {}
     for length in range(1, max_len + 1):
+        # The long tail falls short even over all days together, and never reaches the windows.
         counted = (
             combinations(dated, length, sizes.metrics["widest"], frequent_somewhere)
             .groupBy("day", *slots(length))
             .count()
+            .withColumn("overall", F.sum("count").over(Window.partitionBy(*slots(length))))
+            .where(f"overall >= {sizes.metrics['lowest']}")
             .select("*", window_starts(window_days))
             .groupBy("window_start", *slots(length))
             .agg(F.expr("sum(count) AS support"))
         )
         level = (
             lookup(counted, sizes, ["window_start"])
-            .where(F.col("support") >= threshold.column(F.col("n_baskets")))
+            .where("support >= min_count")
             .selectExpr("window_start", f"{as_array(length)} AS codes", "support", "n_baskets")
         )
         if length < max_len:

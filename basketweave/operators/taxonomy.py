@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basketweave.operators.baskets import EACH_ITEM, with_basket_ids
 from basketweave.operators.search import search
 from basketweave.operators.threshold import Threshold
-from basketweave.operators.vocabulary import build_vocabulary
+from basketweave.operators.vocabulary import CodedBaskets, count_items, vocabulary_of
 from basketweave.plans.joins import lookup
 from basketweave.plans.measured import Measured, checkpoint, measure
 
@@ -34,17 +34,37 @@ def _extended(paths: Measured, onward: Measured) -> Measured:
     return measure(ends.dropna().distinct())
 
 
-def add_ancestors(baskets: DataFrame, ancestors: Measured) -> DataFrame:
-    """Baskets that also hold every ancestor of their items."""
-    lineages = ancestors.frame.groupBy("item").agg(F.expr("collect_list(ancestor) AS ancestors"))
+def encode_with_ancestors(
+    baskets: DataFrame, ancestors: Measured, threshold: Threshold
+) -> CodedBaskets:
+    """Coded baskets that also hold their items' ancestors, as far as those could be frequent.
+
+    A category is in no more baskets than its items together, so the plain item counts already
+    rule most out. The vocabulary's supports are those upper bounds.
+    """
+    counts = count_items(baskets)
+    n_baskets = counts.metrics["n_baskets"]
+    sold = counts.frame.where("item IS NOT NULL")
+    names = checkpoint(
+        lookup(sold, ancestors.where("item != ancestor"), ["item"])
+        .selectExpr("item", "ancestor AS name", "support")
+        .unionByName(sold.selectExpr("item", "item AS name", "support"))
+    )
+    bounds = names.groupBy(F.expr("name AS item")).agg(F.expr("sum(support) AS support"))
+    vocabulary = vocabulary_of(bounds, n_baskets, threshold.count(n_baskets))
+
+    lineages = (
+        lookup(names, vocabulary.table.select("item AS name", "code"), ["name"])
+        .groupBy("item")
+        .agg(F.expr("collect_list(code) AS lineage"))
+    )
     entries = with_basket_ids(baskets).selectExpr("basket_id", EACH_ITEM)
-    lineage = "array_append(coalesce(ancestors, array()), item)"
-    return (
+    rows = (
         lookup(entries, lineages, ["item"], "left")
         .groupBy("basket_id")
-        .agg(F.expr(f"collect_list({lineage}) FILTER (WHERE item IS NOT NULL) AS lineages"))
-        .selectExpr("basket_id", "array_distinct(flatten(lineages)) AS items")
+        .agg(F.expr("array_distinct(flatten(collect_list(lineage))) AS codes"))
     )
+    return CodedBaskets.of(vocabulary, rows)
 
 
 def taxonomy_itemsets(
@@ -52,8 +72,8 @@ def taxonomy_itemsets(
 ) -> DataFrame:
     """The frequent sets of items and categories in which no member is an ancestor of another."""
     ancestors = ancestry(links)
-    extended = checkpoint(add_ancestors(baskets, ancestors))
-    vocabulary = build_vocabulary(extended, threshold)
+    extended = encode_with_ancestors(baskets, ancestors, threshold)
+    vocabulary = extended.vocabulary
 
     related = lookup(ancestors.frame, vocabulary.table.select("item", "code"), ["item"])
     related = lookup(
@@ -63,4 +83,4 @@ def taxonomy_itemsets(
     def without_related_pairs(length: int, level: DataFrame) -> DataFrame:
         return lookup(level, related, ["codes"], "left_anti") if length == 2 else level
 
-    return search(vocabulary.encode(extended), max_len, refine=without_related_pairs).itemsets
+    return search(extended, max_len, refine=without_related_pairs, recount_items=True).itemsets

@@ -102,12 +102,7 @@ class Vocabulary:
             if "basket_id" not in baskets.columns:
                 baskets = baskets.withColumn("basket_id", F.monotonically_increasing_id())
             rows = self._dictionary.encode(baskets, carried)
-        table = measure(
-            rows.withColumn("codes", F.expr("sort_array(codes, false)")),
-            widest="coalesce(max(size(codes)), 0)",
-            n_pairs="coalesce(sum(size(codes) * (size(codes) - 1D) / 2), 0)",
-        )
-        return CodedBaskets(self, table)
+        return CodedBaskets.of(self, rows)
 
     def decode(self, coded: DataFrame) -> DataFrame:
         """Add the sorted ``items`` behind ``codes`` to distinct rows, and their group if any."""
@@ -146,6 +141,16 @@ class CodedBaskets:
     vocabulary: Vocabulary
     table: Measured
 
+    @classmethod
+    def of(cls, vocabulary: Vocabulary, rows: DataFrame) -> CodedBaskets:
+        """Store rows that have a ``basket_id`` and distinct ``codes`` in any order."""
+        table = measure(
+            rows.withColumn("codes", F.expr("sort_array(codes, false)")),
+            widest="coalesce(max(size(codes)), 0)",
+            n_pairs="coalesce(sum(size(codes) * (size(codes) - 1D) / 2), 0)",
+        )
+        return cls(vocabulary, table)
+
     @property
     def frame(self) -> DataFrame:
         """The rows: ``basket_id``, ``codes`` and the carried columns."""
@@ -220,9 +225,11 @@ def build_vocabulary(
     return Vocabulary(table, n_baskets, threshold.min_count, tuple(by), tally)
 
 
-def encode_baskets(baskets: DataFrame, threshold: Threshold) -> CodedBaskets:
-    """The baskets in the codes of their own frequent items."""
-    return build_vocabulary(baskets, threshold).encode(baskets)
+def encode_baskets(
+    baskets: DataFrame, threshold: Threshold, keep: Sequence[str] = ()
+) -> CodedBaskets:
+    """The baskets in the codes of their own frequent items, carrying the ``keep`` columns."""
+    return build_vocabulary(baskets, threshold).encode(baskets, keep)
 
 
 def vocabulary_of(

@@ -162,7 +162,9 @@ WITH RECURSIVE {sql.RECEIPTS}, {sql.mined(sql.share(0.001), 4)}
 
 def weighted_combinations_containing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value of the self-scanned baskets behind every combination around the chosen item."""
-    scans = usable_scans(read_table(spark, data_dir, "basket_scans"))
+    feed = read_table(spark, data_dir, "basket_scans")
+    holding = feed.where(F.col("item") == CHOSEN_ITEM).select("basket_id")
+    scans = usable_scans(lookup(feed, holding, ["basket_id"], "left_semi"))
     valued = baskets.gather_baskets(scans, F.expr("coalesce(sum(cents), 0) AS weight"))
     found = mining.item_combinations(valued, max_len=3, containing=CHOSEN_ITEM, sums=["weight"])
     return found.select(itemset(), "support", "weight")
@@ -228,7 +230,7 @@ FROM frequent WHERE n_items > 1 QUALIFY rank <= 1000
 
 def high_revenue_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of up to three items that earn 0.2% of the self-scan revenue, frequent or not."""
-    scans = usable_scans(read_table(spark, data_dir, "basket_scans"))
+    scans = usable_scans(read_table(spark, data_dir, "basket_scans", spread_by="basket_id"))
     sales = scans.where("quantity > 0 AND cents > 0").withColumnRenamed("cents", "utility")
     found = utility.high_utility_itemsets(sales, Fraction(1, 500), max_len=3)
     return found.select(itemset(), "support", F.col("utility").alias("revenue_cents"))

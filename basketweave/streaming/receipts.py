@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from basketweave.jobs.corrections import ItemsetStore
 from basketweave.operators.baskets import tokenize
-from basketweave.operators.combinations import in_text_order
-from basketweave.operators.containment import SetIndex
+from basketweave.operators.containment import SetIndex, encode_sets
 from basketweave.operators.items import item_counts
 from basketweave.operators.threshold import Threshold
 from basketweave.plans.joins import lookup
-from basketweave.plans.measured import measure
+from basketweave.plans.measured import checkpoint
 from basketweave.sources.stored import BatchId
 from basketweave.streaming.job import StreamJob
 
@@ -76,21 +75,24 @@ class WatchSetHits(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, watches: DataFrame):
         super().__init__(spark, folder)
         self._hits = self._table("hits", self._combine)
+        coded = encode_sets(watches)
+        self._vocabulary = coded.vocabulary
         # A struct makes "all stores" a join key like any other, which a bare null is not.
-        scoped = in_text_order(watches).selectExpr("watch_id", "struct(store_id) AS scope", "codes")
-        scoped = measure(scoped.where("size(codes) > 0")).frame
+        scoped = coded.table.gathered.selectExpr("watch_id", "struct(store_id) AS scope", "codes")
         self._index = SetIndex(scoped.select("scope", "codes").distinct(), by=["scope"])
         watched = lookup(scoped, self._index.sets, ["scope", "codes"])
-        self._watches = measure(watched.select("watch_id", "set_id")).frame
+        self._watches = checkpoint(watched.select("watch_id", "set_id"))
 
     def process(self, batch: DataFrame, batch_id: BatchId) -> None:
+        dated = tokenize(batch.where("sold_at IS NOT NULL"))
+        coded = self._vocabulary.encode(
+            dated.withColumn("sold_on", F.to_date("sold_at")), keep=["store_id", "sold_on"]
+        )
         stores = "explode(array_distinct(array(store_id, NULL))) AS store_id"
-        baskets = (
-            in_text_order(tokenize(batch.where("sold_at IS NOT NULL")))
-            .selectExpr("to_date(sold_at) AS sold_on", "codes", stores)
-            .selectExpr("sold_on", "codes", "struct(store_id) AS scope")
+        baskets = coded.frame.selectExpr("sold_on", "codes", stores).selectExpr(
+            "sold_on", "codes", "struct(store_id) AS scope"
         )
-        hits = self._index.matches(baskets).groupBy("set_id", "sold_on").count()
+        hits = self._index.matches(baskets, coded.widest).groupBy("set_id", "sold_on").count()
         per_watch = lookup(self._watches, hits, ["set_id"])
         self._hits.merge(batch_id, per_watch.selectExpr("watch_id", "sold_on", "count AS n_hits"))
 
