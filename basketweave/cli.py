@@ -1,4 +1,4 @@
-"""The command line: the file-to-file jobs, for a shell or a scheduler."""
+"""The command line: the file-to-file jobs and the ready-made analyses."""
 
 from __future__ import annotations
 
@@ -10,7 +10,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from basketweave.jobs import file_mining
+from basketweave.jobs.output import publishing
 from basketweave.operators.threshold import Threshold
+from basketweave.queries import catalog
 from basketweave.session import build_session
 from basketweave.sources.files import Location
 from basketweave.sources.text import read_baskets
@@ -20,8 +22,7 @@ _log = logging.getLogger("basketweave")
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job. Arguments that can't work end in exit status 2, with nothing written."""
-    parser = _parser()
-    arguments = parser.parse_args(argv)
+    arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(name)s: %(message)s")
     _log.setLevel(logging.INFO)
     spark = build_session(arguments.master)
@@ -79,6 +80,14 @@ def _merge(spark: SparkSession, arguments: argparse.Namespace) -> None:
     )
 
 
+def _analyse(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Run a ready-made analysis on a folder of Parquet tables, and write its result as Parquet."""
+    target = Location(spark, arguments.output)
+    file_mining.check_arguments(Location(spark, arguments.input), target)
+    with publishing(target, arguments.mode) as staging:
+        catalog.analyses()[arguments.name](spark, arguments.input).write.parquet(staging.path)
+
+
 def _threshold(arguments: argparse.Namespace) -> Threshold:
     if arguments.min_support is None and arguments.min_count is None:
         raise ValueError("give --min-support, --min-count or both")
@@ -88,7 +97,7 @@ def _threshold(arguments: argparse.Namespace) -> Threshold:
 
 def _parser() -> argparse.ArgumentParser:
     files, threshold, search, index = (argparse.ArgumentParser(add_help=False) for _ in range(4))
-    files.add_argument("input", help="a text file, or a flat folder of them")
+    files.add_argument("input", help="the file or flat folder to read")
     files.add_argument("output", help="the folder to create")
     files.add_argument(
         "--overwrite",
@@ -109,12 +118,28 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("basketweave", description="Frequent-itemset mining on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
 
-    def add(name: str, job: Callable[..., None], *options: argparse.ArgumentParser) -> None:
-        commands.add_parser(name, parents=[files, *options], help=job.__doc__).set_defaults(job=job)
+    def add(
+        name: str, job: Callable[..., None], *options: argparse.ArgumentParser
+    ) -> argparse.ArgumentParser:
+        command = commands.add_parser(
+            name,
+            parents=[files, *options],
+            help=job.__doc__,
+            description=job.__doc__,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        command.set_defaults(job=job)
+        return command
 
     add("mine", _mine, threshold, search, index)
     add("count", _count, threshold)
-    add("mine-ranked", _mine_ranked, threshold, search)
+    mine_ranked = add("mine-ranked", _mine_ranked, threshold, search)
+    mine_ranked.add_argument("--ranked", required=True, help="the list that 'count' has saved")
     add("merge", _merge, index)
-    commands.choices["mine-ranked"].add_argument("--ranked", required=True, help="the saved list")
+
+    analyse, analyses = add("analyse", _analyse), catalog.analyses()
+    analyse.add_argument("--name", required=True, choices=analyses, metavar="NAME")
+    analyse.epilog = "\n".join(
+        f"{name}\n    {analysis.__doc__.splitlines()[0]}" for name, analysis in analyses.items()
+    )
     return parser

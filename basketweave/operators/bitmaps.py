@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from basketweave.operators import blocks
-from basketweave.operators.blocks import Block, as_matrix, blocks_of
+from basketweave.operators.blocks import Block, as_column, as_matrix, blocks_of
 from basketweave.operators.vocabulary import CodedBaskets
 from basketweave.plans.joins import union_all
 from basketweave.plans.limits import BROADCAST_BYTES
-from basketweave.plans.measured import Measured
+from basketweave.plans.measured import Measured, checkpoint
 
 # Tasks carry this code with them, so the package needn't be installed on the executors.
 cloudpickle.register_pickle_by_value(blocks)
@@ -67,6 +67,7 @@ class SetCounter:
     def __init__(self, baskets: CodedBaskets, sets: DataFrame, n_bytes: int):
         spark = sets.sparkSession
         n_slices = 1 + n_bytes // max(BROADCAST_BYTES.of(spark), _SMALLEST_SLICE_BYTES)
+        sets = sets if n_slices == 1 else checkpoint(sets)
         self._baskets = baskets
         self._slices: list[Broadcast[pa.ListArray]] = []
         for index in range(n_slices):
@@ -94,9 +95,10 @@ class SetCounter:
                 matrix = as_matrix(sets.value)
                 parts = (figures(block, matrix) for block in blocks_of(batches, n_codes))
                 totals = sum(parts, np.zeros((len(names), len(matrix)), np.int64))
-                yield pa.record_batch([sets.value, *totals], ["codes", *names])
+                yield pa.record_batch([sets.value, *map(as_column, totals)], ["codes", *names])
 
-        rows = self._baskets.frame.select("codes", *vocabulary.tally.inputs)
+        terms = (f"coalesce(bigint(`{name}`), 0) AS `{name}`" for name in vocabulary.tally.inputs)
+        rows = self._baskets.frame.selectExpr("codes", *terms)
         schema = ", ".join(["codes array<int>", *(f"`{name}` long" for name in names)])
         partials = (rows.mapInArrow(partial(in_task, sets), schema) for sets in self._slices)
         sums = (F.expr(f"sum(`{name}`) AS `{name}`") for name in names)
@@ -113,7 +115,8 @@ def score_baskets(baskets: CodedBaskets, sets: Measured, fold: str) -> DataFrame
 
     def in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks_of(batches, n_codes):
-            columns = [block.baskets["basket_id"], *block.scores(*shipped.value, fold)]
+            scores = map(as_column, block.scores(*shipped.value, fold))
+            columns = [block.baskets["basket_id"], *scores]
             yield pa.record_batch(columns, ["basket_id", "n_sets", "score"])
 
     rows = baskets.frame.select("basket_id", "codes")

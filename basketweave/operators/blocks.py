@@ -1,6 +1,7 @@
 """What one task does with a block of dense baskets: a few array operations on rows of bits.
 
 ``sets`` is always a matrix with one row of codes for each itemset, padded with the code 0.
+Arrays pass between Arrow and NumPy as plain buffers, which spares each worker importing pandas.
 """
 
 from __future__ import annotations
@@ -22,15 +23,15 @@ class Block:
 
     def __init__(self, baskets: pa.RecordBatch, n_codes: int):
         codes = baskets["codes"]
-        owners = np.repeat(np.arange(len(codes)), codes.value_lengths().to_numpy())
+        owners = np.repeat(np.arange(len(codes)), np.from_dlpack(codes.value_lengths()))
         cells = np.zeros((n_codes + 1, len(codes)), dtype=bool)
-        cells[codes.flatten().to_numpy(), owners] = True
+        cells[np.from_dlpack(codes.flatten()), owners] = True
         cells[0] = True
         self.baskets = baskets
         self.bits = _pack(cells)
 
     def totals(self, sets: np.ndarray, columns: Sequence[str | None]) -> np.ndarray:
-        """Each integer column added up over the holders of each set. ``None`` counts them."""
+        """Each 64-bit column added up over the holders of each set. ``None`` counts them."""
         digits = [self._binary_digits(column) for column in columns]
         return np.hstack(
             [
@@ -75,7 +76,7 @@ class Block:
         """A column as rows of bits with what each is worth, so that counting bits adds it up."""
         if column is None:
             return [(1, self.bits[0])]
-        values = self.baskets[column].fill_null(0).to_numpy().astype(np.int64)
+        values = np.from_dlpack(self.baskets[column])
         excess = values - values.min()
         places = range(int(excess.max()).bit_length())
         digits = [(1 << place, _pack(excess >> place & 1)) for place in places]
@@ -92,13 +93,19 @@ def blocks_of(batches: Iterable[pa.RecordBatch], n_codes: int) -> Iterator[Block
 
 def as_matrix(sets: pa.ListArray) -> np.ndarray:
     """Lists of codes as a padded matrix."""
-    lengths = sets.value_lengths().to_numpy()
+    lengths = np.from_dlpack(sets.value_lengths())
     filled = np.arange(lengths.max(initial=1)) < lengths[:, None]
     matrix = np.zeros(filled.shape, np.int32)
-    matrix[filled] = sets.flatten().to_numpy()
+    matrix[filled] = np.from_dlpack(sets.flatten())
     return matrix
 
 
+def as_column(values: np.ndarray) -> pa.Array:
+    """A row of numbers as an Arrow array."""
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(values))]
+    return pa.Array.from_buffers(pa.from_numpy_dtype(values.dtype), len(values), buffers)
+
+
 def _holders(bits: np.ndarray, sets: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
     """Some rows of ``sets`` at a time, with the bits of the baskets that hold each."""
     for start in range(0, len(sets), _SETS_AT_ONCE):

@@ -1,4 +1,4 @@
-"""Short descriptions of a whole mining result: closed sets, maximal sets and the border."""
+"""Short descriptions of a whole mining result: closed and maximal sets, generators, the border."""
 
 from __future__ import annotations
 
@@ -45,6 +45,22 @@ def maximal_itemsets(itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return compared.where("superset_support IS NULL").drop("superset_support")
 
 
+def minimal_generators(itemsets: DataFrame, n_baskets: int) -> DataFrame:
+    """The sets that no subset matches in support: the shortest ways to pick out their baskets.
+
+    ``itemsets`` is a whole mining result over ``n_baskets``, all of which hold the empty set.
+    """
+    table = measure(itemsets.select("items", "support"))
+    parts = table.frame.select("*", F.explode(one_item_less("items")).alias("part"))
+    return (
+        lookup(parts, table.select("items AS part", "support AS part_support"), ["part"], "left")
+        .groupBy("items", "support")
+        .agg(F.expr(f"min(coalesce(part_support, {n_baskets})) AS subset_support"))
+        .where("support < subset_support")
+        .drop("subset_support")
+    )
+
+
 def negative_border(baskets: DataFrame, threshold: Threshold) -> DataFrame:
     """The infrequent itemsets whose proper subsets are all frequent, even those with support 0."""
     counts = count_items(baskets)

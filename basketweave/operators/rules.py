@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketweave.operators.combinations import subsets
 from basketweave.operators.containment import SetIndex
 from basketweave.operators.mining import mine
 from basketweave.operators.search import Mined
@@ -49,6 +50,31 @@ def association_rules(
     )
 
 
+def productive_rules(
+    itemsets: DataFrame, n_baskets: int, min_confidence: float, min_improvement: float
+) -> DataFrame:
+    """The :func:`association_rules` whose every condition earns its place (Bayardo et al., 1999).
+
+    Adds ``improvement``: how far a rule's confidence lies above that of every rule with only some
+    of its conditions, or with none. Most confident rules merely pad a shorter one, and are dropped.
+    """
+    every_rule = measure(
+        association_rules(itemsets, n_baskets, min_confidence=0),
+        longest="coalesce(max(size(antecedent)), 1)",
+    )
+    longest = every_rule.metrics["longest"]
+    confident = every_rule.frame.where(F.col("confidence") >= min_confidence)
+    parts = subsets(confident.withColumn("codes", F.col("antecedent")), 1, longest, longest)
+    rivals = every_rule.select("antecedent AS subset", "consequent", "confidence AS rival")
+    best_shorter = "max(rival) FILTER (WHERE subset != antecedent)"
+    return (
+        lookup(parts, rivals, ["subset", "consequent"])
+        .groupBy(*confident.columns)
+        .agg(F.expr(f"confidence - greatest({best_shorter}, confidence / lift) AS improvement"))
+        .where(F.round("improvement", 12) >= min_improvement)
+    )
+
+
 def split_rules(itemsets: DataFrame, min_confidence: float, by: Sequence[str] = ()) -> DataFrame:
     """Rules with any number of items on either side, from a list that may have gaps.
 

@@ -22,7 +22,7 @@ from basketweave.operators import bitmaps
 from basketweave.operators.combinations import as_array, combinations, slots, subsets
 from basketweave.operators.vocabulary import CodedBaskets, Vocabulary
 from basketweave.plans.joins import lookup, union_all
-from basketweave.plans.limits import parallelism
+from basketweave.plans.limits import BROADCAST_BYTES, parallelism
 from basketweave.plans.measured import Measured, array_bytes, checkpoint, measure
 
 Strategy = Literal["auto", "combinations", "bitmaps"]
@@ -165,7 +165,7 @@ def _search_bitmaps(
         families, counts = _families(level, length, most_steps)
         if not counts:
             return
-        budget = _spare_candidates(baskets)
+        budget = _spare_candidates(baskets, length + most_steps)
         steps = 1 + sum(extra <= budget for extra in accumulate(counts[1:]))
         candidates = _candidates(families, level, length, steps)
         length += steps
@@ -215,7 +215,9 @@ def _candidates(families: Measured, level: Measured, length: int, steps: int) ->
     return grown.selectExpr("grown AS codes")
 
 
-def _spare_candidates(baskets: CodedBaskets) -> int:
+def _spare_candidates(baskets: CodedBaskets, length: int) -> int:
     """How many further candidates cost less to count now than a pass of their own would."""
-    spare_matches = _MATCHES_PER_START * parallelism(baskets.frame.sparkSession)
-    return min(_CANDIDATES_PER_READ + spare_matches // baskets.table.rows, _FEW_SETS)
+    spark = baskets.frame.sparkSession
+    worth_a_start = _MATCHES_PER_START * parallelism(spark) // baskets.table.rows
+    one_broadcast = BROADCAST_BYTES.of(spark) // array_bytes(length)
+    return min(_CANDIDATES_PER_READ + worth_a_start, one_broadcast, _FEW_SETS)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+_log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the shared folder, and make sure that ``checkpoint()`` has a place to write.
@@ -28,4 +31,6 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    _log.info("working in %s", folder)
+    return folder

@@ -23,16 +23,17 @@ from basketweave.queries.datasets import (
 RULE_THRESHOLD = Threshold(0.002)
 RULE_ITEMS = 3
 MIN_CONFIDENCE = 0.5
+MIN_IMPROVEMENT = 0.05
 
 
-def _rules(source: str = "basket") -> str:
+def _rules(source: str = "basket", min_confidence: float = MIN_CONFIDENCE) -> str:
     return f"""{sql.mined(sql.share(0.002), RULE_ITEMS, source=source)}, rule AS (
     SELECT antecedent, lhs.items AS needs, consequent, split.support,
            split.support / lhs.support AS confidence, confidence * rhs.n / rhs.support AS lift
     FROM (SELECT {sql.without("consequent")} AS antecedent, consequent, support
           FROM (SELECT *, unnest(items) AS consequent FROM frequent)) split
     JOIN frequent lhs ON lhs.itemset = antecedent JOIN frequent rhs ON rhs.itemset = consequent
-    WHERE confidence >= {MIN_CONFIDENCE}
+    WHERE confidence >= {min_confidence}
 )"""
 
 
@@ -49,6 +50,29 @@ SELECT antecedent, consequent, support, confidence, lift FROM rule
 """
 
 
+def productive_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rules worth reading: five points more confident than any with fewer conditions."""
+    mined = mine(read_dataset(spark, data_dir, RECEIPTS), RULE_THRESHOLD, RULE_ITEMS)
+    found = rules.productive_rules(
+        mined.itemsets, mined.vocabulary.n_baskets, MIN_CONFIDENCE, MIN_IMPROVEMENT
+    )
+    return found.withColumn("antecedent", shown("antecedent"))
+
+
+PRODUCTIVE_RULES_SQL = f"""
+WITH RECURSIVE {sql.RECEIPTS}, {_rules(min_confidence=0)}, rival AS (
+    SELECT needs, consequent, confidence FROM rule
+    UNION ALL SELECT [], itemset, support / n FROM frequent WHERE n_items = 1
+)
+SELECT antecedent, consequent, support, rule.confidence, lift,
+       min(rule.confidence - rival.confidence) AS improvement
+FROM rule JOIN rival USING (consequent)
+WHERE rule.confidence >= {MIN_CONFIDENCE}
+  AND list_has_all(rule.needs, rival.needs) AND rule.needs <> rival.needs
+GROUP BY ALL HAVING round(improvement, 12) >= {MIN_IMPROVEMENT}
+"""
+
+
 def recommend_from_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three items that each receipt lacks, by the most confident rule that suggests them."""
     mined = mine(read_dataset(spark, data_dir, RECEIPTS), RULE_THRESHOLD, RULE_ITEMS)

@@ -40,6 +40,23 @@ WITH RECURSIVE {sql.RECORDS}, {sql.mined(sql.share(0.15), None)}, {_SUBSETS}
 """
 
 
+def minimal_generators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frequent itemsets from which no item can be left out without matching more records."""
+    mined = mine(read_dataset(spark, data_dir, RECORDS), Threshold(0.15))
+    return itemset_rows(condensed.minimal_generators(mined.itemsets, mined.vocabulary.n_baskets))
+
+
+MINIMAL_GENERATORS_SQL = f"""
+WITH RECURSIVE {sql.RECORDS}, {sql.mined(sql.share(0.15), None)}, padded AS (
+    SELECT whole AS itemset
+    FROM (SELECT itemset AS whole, {sql.without("item")} AS itemset, support
+          FROM (SELECT *, unnest(items) AS item FROM frequent))
+    JOIN frequent USING (itemset, support)
+)
+{sql.FREQUENT_ITEMSETS} ANTI JOIN padded USING (itemset) WHERE support < n
+"""
+
+
 def negative_border(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smallest infrequent itemsets. Any set that becomes frequent must contain one of them."""
     records = read_dataset(spark, data_dir, RECORDS)

@@ -6,9 +6,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support.analyses import ANALYSES, STATEMENTS
+from basketweave.queries import catalog
 from tests.support.results import assert_matches_sql
 
+ANALYSES, STATEMENTS = catalog.analyses(), catalog.statements()
 # The odd tables go through the strategies for huge data, the others through the usual ones.
 SESSIONS = {"sample_tables": "spark", "odd_tables": "cramped_spark", "empty_tables": "spark"}
 

@@ -107,6 +107,14 @@ def test_the_command_line_gives_the_same_lines_in_one_job_or_in_three(source, tm
     assert len(file_lines(tmp_path / "merged" / "by_item")) == 4
 
 
+def test_the_command_line_lists_and_runs_the_analyses(spark, odd_tables, target, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["analyse", "--help"])
+    assert "dataset_profile\n    The size, vocabulary" in capsys.readouterr().out
+    assert cli.main(["analyse", odd_tables, target, "--name", "dataset_profile"]) == 0
+    assert spark.read.parquet(target).count() == 3
+
+
 @pytest.mark.usefixtures("spark")
 def test_the_command_line_reports_arguments_that_cannot_work(source, target):
     assert cli.main(["mine", source, target]) == 2
