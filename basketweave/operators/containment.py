@@ -66,7 +66,7 @@ class SetIndex:
     ) -> DataFrame:
         """Every set with aggregates over the baskets that hold it, which are 0 if none does."""
         totals = self.matches(baskets, widest).groupBy("set_id").agg(*aggregates)
-        joined = lookup(self.sets.frame, totals, ["set_id"], "left")
+        joined = lookup(self.sets, totals, ["set_id"], "left")
         return joined.fillna(0, totals.columns[1:]).drop("set_id")
 
 
@@ -80,7 +80,7 @@ def set_supports(baskets: DataFrame, sets: DataFrame, *aggregates: Column) -> Da
     coded = asked.vocabulary.encode(baskets, keep=baskets.drop("items").columns)
     counted = (F.expr("count(*) AS support"), *aggregates)
     totals = index.aggregate(coded.frame, *counted, widest=coded.widest)
-    return lookup(asked.frame.select(*sets.columns, "codes"), totals, ["codes"]).drop("codes")
+    return lookup(asked.table, totals, ["codes"]).select(*sets.columns, *totals.columns[1:])
 
 
 def encode_sets(sets: DataFrame) -> CodedBaskets:

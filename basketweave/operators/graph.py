@@ -46,7 +46,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     for merged in reversed(merges):
         later = labels.select("node AS component", "component AS final")
         labels = measure(
-            lookup(merged.frame, later, ["component"], "left").selectExpr(
+            lookup(merged, later, ["component"], "left").selectExpr(
                 "node", "coalesce(final, component) AS component"
             )
         )
@@ -71,9 +71,9 @@ def item_families(baskets: CodedBaskets, min_similarity: float) -> DataFrame:
 def item_centrality(baskets: CodedBaskets, iterations: int, damping: float = 0.85) -> DataFrame:
     """PageRank over the frequent pairs, weighted by their support: ``item, degree, score``."""
     vocabulary = baskets.vocabulary
-    edges = measure(frequent_links(baskets).selectExpr(_BOTH_WAYS, "support")).gathered
+    edges = measure(frequent_links(baskets).selectExpr(_BOTH_WAYS, "support"))
     totals = (F.expr("count(*) AS degree"), F.expr("sum(support) AS strength"))
-    nodes = measure(edges.groupBy("node").agg(*totals))
+    nodes = measure(edges.gathered.groupBy("node").agg(*totals))
     even_share = 1 / max(nodes.rows, 1)
     new_score = (1 - damping) * even_share + damping * F.expr("sum(support * offer)")
 

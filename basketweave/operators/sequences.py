@@ -74,7 +74,7 @@ def _earliest_ends(
     """When each owner first completes each frequent sequence, given when its prefix ``ended``."""
     names = slots(length)
     steps = (
-        lookup(baskets.frame.where("size(codes) > 0"), by_owner, ["owner"])
+        lookup(baskets.table, by_owner, ["owner"])
         .selectExpr("owner", "time", "codes", "inline(prefixes)")
         .where("time > ended")
         .selectExpr("*", f"explode(codes) AS {names[-1]}")

@@ -8,37 +8,61 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketweave.plans.limits import BROADCAST_BYTES, parallelism
-from basketweave.plans.measured import Measured, measure
+from basketweave.plans.limits import BROADCAST_BYTES, parallelism, tasks_for
+from basketweave.plans.measured import Measured, checkpoint, frame_of, measure
 
 _FEWEST_SALTS = 4
-_MOST_SALTS = 64
+_MOST_SALTS = 10_000
+_SAMPLED_ROWS_PER_SALT = 100
 _EXISTENCE_JOINS = ("left_semi", "left_anti")
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame | Measured, on: Sequence[str], how: str = "inner"
+    rows: DataFrame | Measured, table: DataFrame | Measured, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``rows``, whose keys may be very skewed, to ``table``. Inner and left joins only.
 
-    A table measured to be small is broadcast. A larger one is copied once per salt, and the rows
-    take their salt from the partition they are in, so a hot key is shared out even when its rows
-    are all equal. The larger the table, the fewer the copies. No later step can reuse the salted
-    partitioning, which leaves adaptive execution free to split what is still too large.
+    A table measured to be small is broadcast. Otherwise its entries are copied once per salt, and
+    the rows take their salt from the partition they are in, so a hot key is shared out even when
+    its rows are all equal. No later step can reuse the salted partitioning, which leaves adaptive
+    execution free to split what is still too large.
+
+    Rows that are stored already are sampled, and only their hot keys get more than one salt.
+    Sampling other rows would compute them twice, so all their keys get the same number: the larger
+    the table, the fewer.
     """
-    table = measure(table)
+    table, keys = measure(table), list(on)
     if table.fits(BROADCAST_BYTES):
-        return rows.join(F.broadcast(table.frame), list(on), how)
+        return frame_of(rows).join(F.broadcast(table.frame), keys, how)
 
-    spark = rows.sparkSession
-    affordable = parallelism(spark) * BROADCAST_BYTES.of(spark) // table.bytes
-    salts = min(max(affordable, _FEWEST_SALTS), _MOST_SALTS)
-    entries = table.frame.select(*on).distinct() if how in _EXISTENCE_JOINS else table.frame
-    copies = entries.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
-    salted = rows.selectExpr("*", f"pmod(spark_partition_id(), {salts}) AS _salt")
-    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    entries = table.frame.select(*keys).distinct() if how in _EXISTENCE_JOINS else table.frame
+    sides = (frame_of(rows), entries)
+    if isinstance(rows, Measured):
+        hot = F.broadcast(_hot_keys(rows, keys))
+        left, right = (side.join(hot, keys, "left").fillna(1, ["_salts"]) for side in sides)
+    else:
+        left, right = (side.withColumn("_salts", F.lit(_even_salts(table))) for side in sides)
+    salted = left.selectExpr("* EXCEPT (_salts)", "pmod(spark_partition_id(), _salts) AS _salt")
+    copies = right.selectExpr("* EXCEPT (_salts)", "explode(sequence(0, _salts - 1)) AS _salt")
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames that have the same column names."""
     return reduce(DataFrame.unionByName, frames)
+
+
+def _even_salts(table: Measured) -> int:
+    """As many copies of the table as come to one broadcast's worth for each core."""
+    spark = table.frame.sparkSession
+    affordable = parallelism(spark) * BROADCAST_BYTES.of(spark) // table.bytes
+    return min(max(affordable, _FEWEST_SALTS), _MOST_SALTS)
+
+
+def _hot_keys(rows: Measured, keys: Sequence[str]) -> DataFrame:
+    """The keys that need several ``_salts``. They share a fixed number, so they are always few."""
+    n_salts = min(_FEWEST_SALTS * tasks_for(rows.frame.sparkSession, rows.bytes), _MOST_SALTS)
+    n_sampled = n_salts * _SAMPLED_ROWS_PER_SALT
+    sample = rows.frame.select(*keys).sample(min(1.0, n_sampled / max(rows.rows, 1)), seed=1)
+    salts = F.expr(f"int(ceil(count(*) / {_SAMPLED_ROWS_PER_SALT})) AS _salts")
+    return checkpoint(sample.groupBy(*keys).agg(salts).where("_salts > 1"))

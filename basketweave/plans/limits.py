@@ -24,7 +24,10 @@ class Limit:
 # The largest table that is broadcast. Larger ones are joined through a salted shuffle.
 BROADCAST_BYTES = Limit("spark.basketweave.broadcastBytes", 64 * MEBIBYTE)
 
-# The most data that one task sorts or ranks. Larger tables are cut into key ranges.
+# The largest table that one task sorts or groups by itself. Larger ones are cut into key ranges.
+SERIAL_BYTES = Limit("spark.basketweave.serialBytes", 8 * MEBIBYTE)
+
+# About how much of a large table each task gets.
 TASK_BYTES = Limit("spark.basketweave.taskBytes", 32 * MEBIBYTE)
 
 # The largest list of items that tasks hold as a dictionary. Longer lists are joined.

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketweave.plans.limits import BROADCAST_BYTES, TASK_BYTES, Limit
+from basketweave.plans.limits import BROADCAST_BYTES, SERIAL_BYTES, Limit
 from basketweave.plans.workspace import shared_folder
 
 _WORD_BYTES = 8
@@ -38,8 +38,8 @@ class Measured:
 
     @property
     def gathered(self) -> DataFrame:
-        """The rows, in one partition if they fit a task: grouping them then needs no shuffle."""
-        return self.frame.coalesce(1) if self.fits(TASK_BYTES) else self.frame
+        """The rows, in one partition if they are few: grouping them then needs no shuffle."""
+        return self.frame.coalesce(1) if self.fits(SERIAL_BYTES) else self.frame
 
     def select(self, *expressions: Column | str) -> Measured:
         """Pick or rename columns, or derive ones that are no larger. Strings are SQL."""
@@ -48,7 +48,7 @@ class Measured:
 
     def where(self, condition: str) -> Measured:
         """Keep some rows. Only if the table is too large to use as it is are they measured anew."""
-        if self.fits(TASK_BYTES) and self.fits(BROADCAST_BYTES):
+        if self.fits(SERIAL_BYTES) and self.fits(BROADCAST_BYTES):
             return Measured(self.frame.where(condition), self.rows, self.bytes, {})
         return measure(self.frame.where(condition))
 
@@ -73,6 +73,11 @@ def measure(table: DataFrame | Measured, **metrics: str) -> Measured:
     return Measured(frame, found.pop("_rows"), found.pop("_bytes"), found)
 
 
+def frame_of(table: DataFrame | Measured) -> DataFrame:
+    """The rows of a table, measured or not."""
+    return table.frame if isinstance(table, Measured) else table
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a DataFrame once, into storage that outlives any executor."""
     shared_folder(frame.sparkSession)

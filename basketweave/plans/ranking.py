@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketweave.plans.limits import TASK_BYTES
+from basketweave.plans.limits import SERIAL_BYTES, tasks_for
 from basketweave.plans.measured import Measured, checkpoint, measure
 
 SortKeys = Sequence[Column | str]
@@ -16,7 +16,8 @@ SortKeys = Sequence[Column | str]
 def in_order(table: DataFrame | Measured, order: SortKeys, tasks: int = 1) -> DataFrame:
     """Sort across partitions, using as many as the size calls for and at least ``tasks``."""
     table = measure(table)
-    tasks = max(tasks, -(-table.bytes // TASK_BYTES.of(table.frame.sparkSession)))
+    if not table.fits(SERIAL_BYTES):
+        tasks = max(tasks, tasks_for(table.frame.sparkSession, table.bytes))
     if tasks == 1:
         return table.frame.coalesce(1).sortWithinPartitions(*order)
     return table.frame.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
@@ -51,7 +52,7 @@ def running_total(
     # A struct compares equal even where its fields are null, and stands in for "no groups" too.
     group = F.struct(F.lit(0).alias("_all"), *by)
     ranges = in_order(table, [*by, *order]).withColumn("_range", F.spark_partition_id())
-    if table.fits(TASK_BYTES):
+    if table.fits(SERIAL_BYTES):
         return ranges.withColumn(name, total_within("_range", *by)).drop("_range")
 
     ranges = checkpoint(ranges.withColumn("_group", group))

@@ -3,22 +3,38 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from basketweave.plans.limits import TASK_BYTES, parallelism
+from basketweave.plans.limits import MEBIBYTE, TASK_BYTES, parallelism
 from basketweave.sources.files import Location
 
+# By default Spark cuts no file into smaller splits than this.
+_SMALLEST_SPLIT_BYTES = 4 * MEBIBYTE
+_LEAST_BUSY_SHARE = 0.75
+
 
 def read_table(
     spark: SparkSession, folder: str, name: str, spread_by: str | None = None
 ) -> DataFrame:
     """Read ``<folder>/<name>.parquet``.
 
-    ``spread_by`` names a column with many values. A table too small to give every core a split of
-    its own is partitioned by it, since the work on a basket far outweighs its bytes. Large tables
-    are never shuffled here.
+    ``spread_by`` names a column with many values. A small table whose splits would leave many
+    cores idle is partitioned by it, since the work on a basket far outweighs its bytes. Large
+    tables are never shuffled here.
     """
     location = Location(spark, folder) / f"{name}.parquet"
     table = spark.read.parquet(location.path)
-    if spread_by is not None and location.size() < parallelism(spark) * TASK_BYTES.of(spark):
-        return table.repartition(parallelism(spark), spread_by)
-    return table
+    if spread_by is None or _keeps_cores_busy(table, location.size()):
+        return table
+    return table.repartition(parallelism(spark), spread_by)
+
+
+def _keeps_cores_busy(table: DataFrame, n_bytes: int) -> bool:
+    spark = table.sparkSession
+    enough_splits = _LEAST_BUSY_SHARE * parallelism(spark)
+    if n_bytes >= parallelism(spark) * TASK_BYTES.of(spark):
+        return True
+    if n_bytes < enough_splits * _SMALLEST_SPLIT_BYTES:
+        return False
+    # A row group is never split, so some splits may be empty. Counting them reads no column.
+    return table.select(F.spark_partition_id()).distinct().count() >= enough_splits

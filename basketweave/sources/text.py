@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from basketweave.functions import formats
 from basketweave.functions.items import tokens
 from basketweave.plans.limits import parallelism
-from basketweave.plans.measured import Measured, measure
+from basketweave.plans.measured import Measured, frame_of, measure
 from basketweave.plans.ranking import SortKeys, in_order, rank_rows
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -109,7 +109,7 @@ def _as_lines(rows: DataFrame, line: Column, by: Sequence[str] = ()) -> DataFram
 def _write_sorted(
     table: DataFrame | Measured, line: Column, order: SortKeys, path: str, by: Sequence[str] = ()
 ) -> None:
-    spark = (table.frame if isinstance(table, Measured) else table).sparkSession
+    spark = frame_of(table).sparkSession
     # With a folder per group, opening files is the main cost, so all cores take part.
     rows = in_order(table, [*by, *order], tasks=parallelism(spark) if by else 1)
     _as_lines(rows, line, by).write.partitionBy(*by).text(path)

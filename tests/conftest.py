@@ -42,6 +42,7 @@ def cramped_spark(spark):
     session = spark.newSession()
     for limit in (limits.BROADCAST_BYTES, limits.DICTIONARY_BYTES, limits.LITERAL_BYTES):
         session.conf.set(limit.key, "0")
+    session.conf.set(limits.SERIAL_BYTES.key, "4000")
     session.conf.set(limits.TASK_BYTES.key, "16000")
     session.conf.set(limits.BASKET_COMBINATIONS.key, "50")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

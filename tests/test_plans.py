@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from itertools import accumulate
 from types import SimpleNamespace
 
@@ -15,6 +16,7 @@ from basketweave.operators.search import count_combinations
 from basketweave.operators.vocabulary import build_vocabulary
 from basketweave.plans.concurrency import run_together
 from basketweave.plans.joins import lookup
+from basketweave.plans.limits import BROADCAST_BYTES
 from basketweave.plans.measured import measure
 from basketweave.plans.ranking import rank_rows, running_total, top_rows
 from basketweave.plans.workspace import new_folder, shared_folder
@@ -51,7 +53,20 @@ def test_measuring_counts_rows_and_follows_the_size_of_values(spark):
 def test_a_lookup_equals_a_join(any_spark, how):
     table = any_spark.range(40).selectExpr("id % 20 AS key", "id AS value")
     joined = skewed(any_spark).join(table, "key", how)
-    assert rows(lookup(skewed(any_spark), table, ["key"], how)) == rows(joined)
+    for probes in (skewed(any_spark), measure(skewed(any_spark))):
+        assert rows(lookup(probes, table, ["key"], how)) == rows(joined)
+
+
+@pytest.mark.parametrize("is_stored", [False, True])
+def test_the_rows_of_a_hot_key_are_joined_by_several_tasks(spark, is_stored):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES.key, "0")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    probes = measure(skewed(session)) if is_stored else skewed(session)
+    joined = lookup(probes, session.range(50).toDF("key"), ["key"])
+    tasks = Counter(rows(joined.select("key", F.spark_partition_id())))
+    assert max(tasks.values()) <= 1500
 
 
 def test_only_a_table_measured_to_be_small_is_broadcast(spark, cramped_spark, plan_of):
