@@ -47,8 +47,7 @@ def pay_off(baskets: CodedBaskets, n_sets: int, held_per_basket: float) -> bool:
 
 def are_dense(baskets: CodedBaskets) -> bool:
     """Whether bitmaps pay off even for all pairs of the vocabulary."""
-    pairs_per_basket = baskets.table.metrics["n_pairs"] / max(baskets.table.rows, 1)
-    return pay_off(baskets, math.comb(baskets.vocabulary.table.rows, 2), pairs_per_basket)
+    return pay_off(baskets, math.comb(baskets.vocabulary.table.rows, 2), baskets.pairs_per_basket)
 
 
 def can_tally(baskets: CodedBaskets) -> bool:

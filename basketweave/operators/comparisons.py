@@ -84,11 +84,15 @@ def itemset_spread(
     size. ``top_group`` holds it most often, ``top_support`` times; ties go to the smallest.
     """
     mined = mine(baskets, threshold, max_len, keep=[group_col])
-    index = SetIndex(mined.named)
-    held = index.matches(mined.baskets.frame, mined.baskets.widest).groupBy("set_id", group_col)
+    index, coded = SetIndex(mined.named), mined.baskets.merge_copies(keep=[group_col])
+    held = (
+        index.matches(coded.weighted, coded.widest)
+        .groupBy("set_id", group_col)
+        .agg(F.expr("sum(weight) AS count"))
+    )
     limits = baskets.groupBy(group_col).agg(threshold.column(F.count("*")).alias("min_count"))
     spread = (
-        lookup(held.count(), limits, [group_col])
+        lookup(held, limits, [group_col])
         .groupBy("set_id")
         .agg(
             F.expr("count(*) AS n_groups"),
@@ -114,21 +118,23 @@ def threshold_sweep(baskets: DataFrame, min_supports: Sequence[float], max_len:
     """
     mined = mine(baskets, Threshold(min(min_supports)), max_len)
     index = SetIndex(mined.coded.selectExpr("codes", "size(codes) AS n_items", "support"))
+    coded = mined.baskets.without_copies
     strongest = (
-        index.matches(mined.baskets.frame, mined.baskets.widest)
-        .groupBy("basket_id", "n_items")
+        index.matches(coded.weighted, coded.widest)
+        .groupBy("basket_id", "weight", "n_items")
         .agg(F.expr("max(support) AS support"))
-        .selectExpr("n_items", "support", "true AS is_basket")
+        .selectExpr("n_items", "support", "0L AS n_itemsets", "weight AS n_covered")
     )
-    itemsets = index.sets.frame.selectExpr("n_items", "support", "false AS is_basket")
+    itemsets = index.sets.frame.selectExpr("n_items", "support", "1L n_itemsets", "0L n_covered")
 
     def cell(min_support: float, length: int) -> str:
         min_count = Threshold(min_support).count(mined.vocabulary.n_baskets)
         reached = f"n_items = {length} AND support >= {min_count}"
         return (
             f"struct({min_support!r}D AS min_support, {length}L AS n_items, "
-            f"{min_count}L AS min_count, count_if({reached} AND NOT is_basket) AS n_itemsets, "
-            f"count_if({reached} AND is_basket) AS n_covered)"
+            f"{min_count}L AS min_count, "
+            f"coalesce(sum(n_itemsets) FILTER (WHERE {reached}), 0) AS n_itemsets, "
+            f"coalesce(sum(n_covered) FILTER (WHERE {reached}), 0) AS n_covered)"
         )
 
     cells = [cell(share, length) for share in min_supports for length in range(1, max_len + 1)]

@@ -22,6 +22,7 @@ def coded_pairs(baskets: CodedBaskets, condition: str = "true") -> DataFrame:
 
     ``condition`` on the two codes drops pairs before they are counted.
     """
+    baskets = baskets.without_copies
     return (
         combinations(baskets.frame, 2, baskets.widest)
         .where(condition)

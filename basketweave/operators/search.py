@@ -1,6 +1,6 @@
 """The search for frequent itemsets, from short ones to long ones.
 
-Baskets never move once they are encoded. Every task counts candidates in its own share of them
+Baskets are never partitioned by their items. Every task counts candidates in its own share of them
 and only the partial counts are shuffled, so a popular item, a large group or a flood of equal
 baskets makes no task larger than another (count distribution: Agrawal and Shafer, 1996).
 
@@ -99,6 +99,7 @@ def count_combinations(
     Giant baskets that are too few to make a set frequent by themselves are never enumerated. The
     other baskets name the sets that could be frequent, and the giants are only probed for those.
     """
+    baskets = baskets.without_copies if length > 1 else baskets
     vocabulary, names = baskets.vocabulary, slots(length)
     tally = vocabulary.tally
     ordinary, giants, giants_weight = baskets.split_giants

@@ -10,11 +10,8 @@ import math
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from basketweave.functions.items import shown
 from basketweave.operators.bitmaps import SetCounter
@@ -23,6 +20,7 @@ from basketweave.operators.condensed import closed_itemsets
 from basketweave.operators.search import Mined
 from basketweave.plans.joins import lookup
 from basketweave.plans.measured import measure
+from basketweave.sources.tables import small_table
 
 # How many of the best candidates each pass of the compression search looks through.
 _SHORTLIST = 500
@@ -47,7 +45,7 @@ def greedy_cover(mined: Mined, n_picks: int) -> DataFrame:
         if best is None:
             break
         picks.append(best)
-    return _small_frame(
+    return small_table(
         mined.coded.sparkSession,
         [(no, pick["items"], pick["support"], pick["gain"]) for no, pick in enumerate(picks, 1)],
         "pick_no long, items array<string>, support long, gain long",
@@ -89,17 +87,10 @@ def compressing_patterns(mined: Mined, max_patterns: int) -> DataFrame:
         if not taken:
             break
     schema = "pick_no long, codes array<int>, usage long, bits_saved double, total_bits double"
-    picked = _small_frame(mined.coded.sparkSession, picks, schema)
+    picked = small_table(mined.coded.sparkSession, picks, schema)
     return vocabulary.decode(lookup(picked, candidates, ["codes"])).drop("codes")
 
 
-def _small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A few rows as a DataFrame. Going through Arrow, it needs no Python workers to be read."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
 class _CodeTable:
     """The usages of all codes, from which the length of the description follows."""
 

@@ -24,10 +24,13 @@ from basketweave.operators.combinations import bearable_width
 from basketweave.operators.dictionary import Dictionary
 from basketweave.operators.threshold import Threshold
 from basketweave.plans.joins import lookup
-from basketweave.plans.limits import DICTIONARY_BYTES, LITERAL_BYTES
+from basketweave.plans.limits import DICTIONARY_BYTES, LITERAL_BYTES, tasks_for
 from basketweave.plans.measured import Measured, measure
 from basketweave.plans.ranking import SortKeys, rank_rows
 
+# Shuffling a basket once costs less than enumerating this many pairs of it.
+_PAIRS_WORTH_A_SHUFFLE = 32
+
 
 @dataclass(frozen=True)
 class Tally:
@@ -156,11 +159,45 @@ class CodedBaskets:
         """The rows: ``basket_id``, ``codes`` and the carried columns."""
         return self.table.frame
 
+    @property
+    def weighted(self) -> DataFrame:
+        """The rows with the number of baskets that each stands for as ``weight``."""
+        name = self.vocabulary.tally.weight
+        if name is None:
+            return self.frame.withColumn("weight", F.expr("1L"))
+        return self.frame.withColumnRenamed(name, "weight")
+
     @property
     def widest(self) -> int:
         """The most codes in any basket."""
         return self.table.metrics["widest"]
 
+    @property
+    def pairs_per_basket(self) -> float:
+        """How many pairs of codes the average basket holds."""
+        return self.table.metrics["n_pairs"] / max(self.table.rows, 1)
+
+    @cached_property
+    def without_copies(self) -> CodedBaskets:
+        """:meth:`merge_copies` with no column kept, done once for all passes."""
+        return self.merge_copies()
+
+    def merge_copies(self, keep: Sequence[str] = ()) -> CodedBaskets:
+        """Make one row of the baskets that agree in ``codes`` and ``keep``, if they are wide.
+
+        A flood of copies is then enumerated once. The tally of the result weighs each row by the
+        baskets that it stands for. Narrow baskets are returned as they are.
+        """
+        if self.pairs_per_basket < _PAIRS_WORTH_A_SHUFFLE:
+            return self
+        tally = self.vocabulary.tally
+        rows = (
+            self.frame.groupBy("codes", *keep)
+            .agg(F.expr("min(basket_id) AS basket_id"), *tally.aggregates())
+            .repartition(tasks_for(self.frame.sparkSession, self.table.bytes), "basket_id")
+        )
+        return CodedBaskets.of(replace(self.vocabulary, tally=Tally("support", tally.sums)), rows)
+
     def at_least(self, min_count: int) -> CodedBaskets:
         """The baskets under a higher threshold, which leaves a first stretch of the codes."""
         items = self.vocabulary.table.where(f"support >= {min_count}")

@@ -1,9 +1,14 @@
-"""Parquet tables that lie side by side in one folder."""
+"""Parquet tables that lie side by side in one folder, and tables of a few given rows."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from basketweave.plans.limits import MEBIBYTE, TASK_BYTES, parallelism
 from basketweave.sources.files import Location
@@ -29,6 +34,13 @@ def read_table(
     return table.repartition(parallelism(spark), spread_by)
 
 
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few rows as a DataFrame. Going through Arrow, it needs no Python workers to be read."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
 def _keeps_cores_busy(table: DataFrame, n_bytes: int) -> bool:
     spark = table.sparkSession
     enough_splits = _LEAST_BUSY_SHARE * parallelism(spark)

@@ -10,20 +10,13 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-
-def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
-    """Rows as a DataFrame that needs no Python workers to be read."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+from basketweave.sources.tables import small_table
 
 
 def baskets_frame(spark: SparkSession, baskets: Iterable) -> DataFrame:
     """Lists of items as baskets, numbered from 0."""
-    return frame(spark, enumerate(baskets), "basket_id long, items array<string>")
+    return small_table(spark, enumerate(baskets), "basket_id long, items array<string>")
 
 
 def supports(itemsets: DataFrame, column: str = "support") -> dict[tuple[str, ...], int]:

@@ -12,8 +12,9 @@ from basketweave.jobs.requests import run_requests
 from basketweave.jobs.resumable import ResumableMining
 from basketweave.jobs.scans import export_scans
 from basketweave.sources import text
+from basketweave.sources.tables import small_table
 from tests.support import brute
-from tests.support.results import baskets_frame, file_lines, frame, rows, supports
+from tests.support.results import baskets_frame, file_lines, rows, supports
 
 LINES = ["1 3 4 2 5", "2 3 5", "1 2 3 5", "2 5 ", "2 5 6 1", "1 2 3 4"]
 PAIRS_AT_HALF = [
@@ -149,7 +150,7 @@ def test_a_stopped_run_is_finished_from_its_saved_counts(spark, source, target,
 
 
 def test_each_request_gets_a_folder_or_a_reason(spark, target):
-    requests = frame(
+    requests = small_table(
         spark,
         [
             (1, "shop", 0.5, None, 2),
@@ -174,7 +175,7 @@ def test_saved_lines_are_merged_and_indexed_run_by_run(spark, tmp_path):
     sound = [(1, 7, "[b, a] : \t2"), (2, 7, "[a, b] : \t5"), (3, 8, "[a] : \t9")]
     # Corrupted lines, made up for the test.
     broken = [(4, 8, "[a"), (5, 8, None)]
-    lines = frame(spark, sound + broken, "line_id long, run_id long, line string")
+    lines = small_table(spark, sound + broken, "line_id long, run_id long, line string")
     saved_files.merge_pattern_lines(lines, str(tmp_path / "merged"))
     saved_files.index_pattern_lines(lines, str(tmp_path / "indexed"))
     assert file_lines(tmp_path / "merged/itemsets/run_id=7") == ["[a, b] : \t5"]
@@ -185,7 +186,7 @@ def test_saved_lines_are_merged_and_indexed_run_by_run(spark, tmp_path):
 
 def test_scans_become_lines_or_go_to_quarantine(spark, target):
     scans = [(1, "b"), (1, "a"), (1, "b"), (2, "a"), (2, "b"), (2, "a b"), (3, ""), (None, "a")]
-    export_scans(frame(spark, scans, "basket_id long, item string"), target)
+    export_scans(small_table(spark, scans, "basket_id long, item string"), target)
     assert file_lines(f"{target}/baskets") == ["a b", "a b"]
     assert rows(spark.read.parquet(f"{target}/quarantine"), "basket_id", "reason") == [
         (None, "basket_id is null"),

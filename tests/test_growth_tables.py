@@ -9,7 +9,8 @@ from basketweave.operators import baskets as basket_ops
 from basketweave.operators import items, patterns, projections
 from basketweave.operators.vocabulary import encode_baskets
 from basketweave.plans.measured import measure
-from tests.support.results import frame, rows, supports
+from basketweave.sources.tables import small_table
+from tests.support.results import rows, supports
 
 LINES = ["1 3 4 2 5", "2 3 5", "1 2 3 5", "2 5 ", "2 5 6 1", "1 2 3 4"]
 HALF = Threshold(0.5)
@@ -17,7 +18,7 @@ HALF = Threshold(0.5)
 
 @pytest.fixture(scope="module")
 def baskets(spark):
-    return tokenize(frame(spark, enumerate(LINES), "basket_id long, line string"))
+    return tokenize(small_table(spark, enumerate(LINES), "basket_id long, line string"))
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +28,7 @@ def ranked(baskets):
 
 def test_only_five_characters_separate_items(spark):
     lines = [(1, " a\tb\n\rc\fa  "), (2, "a\vb c\N{NO-BREAK SPACE}d"), (3, " "), (4, None)]
-    tokenized = tokenize(frame(spark, lines, "basket_id long, line string"))
+    tokenized = tokenize(small_table(spark, lines, "basket_id long, line string"))
     assert dict(tokenized.collect()) == {
         1: ["a", "b", "c", "a"],
         2: ["a\vb", "c\N{NO-BREAK SPACE}d"],
@@ -39,7 +40,7 @@ def test_only_five_characters_separate_items(spark):
 
 
 def test_repeats_count_as_occurrences_but_not_as_support(spark):
-    repeated = tokenize(frame(spark, [("x x x y",), ("y",), ("",), ("z",)], "line string"))
+    repeated = tokenize(small_table(spark, [("x x x y",), ("y",), ("",), ("z",)], "line string"))
     assert rows(items.item_counts(repeated)) == [("x", 1, 3), ("y", 2, 2), ("z", 1, 1)]
     assert rows(items.frequent_items(repeated, HALF)) == [("y", 2, 4)]
     assert rows(items.frequent_items(repeated, HALF, distinct=False)) == [("x", 3, 4), ("y", 2, 4)]
@@ -97,7 +98,7 @@ def test_prefixes(baskets, ranked):
 
 def test_weighted_prefixes(spark):
     weighted = [(["a", "b"], 3), (["a"], 2), ([], 9)]
-    ordered = frame(spark, weighted, "items array<string>, times long")
+    ordered = small_table(spark, weighted, "items array<string>, times long")
     prefixes = projections.prefix_counts(ordered, weight="times")
     assert rows(prefixes, "path", "support") == [("a", 5), ("a b", 3)]
 
@@ -127,8 +128,8 @@ def test_an_items_patterns_come_strongest_first(baskets):
 
 def test_merging_keeps_the_largest_count_even_beyond_32_bits(spark):
     schema = "items array<string>, support long"
-    first = frame(spark, [(["a", "b"], 2), (["c"], 3_000_000_000)], schema)
-    second = frame(spark, [(["b", "a", "b"], 5), (["c"], 1)], schema)
+    first = small_table(spark, [(["a", "b"], 2), (["c"], 3_000_000_000)], schema)
+    second = small_table(spark, [(["b", "a", "b"], 5), (["c"], 1)], schema)
     merged = patterns.merge_itemsets(first, second)
     assert rows(merged) == [("a b", 5, 2), ("c", 3_000_000_000, 2)]
     assert rows(patterns.limit_length(merged, 1), "items") == [("c",)]

@@ -14,8 +14,9 @@ from basketweave.operators import incremental
 from basketweave.plans.limits import TASK_BYTES
 from basketweave.sources.files import Location
 from basketweave.sources.stored import StoredTable
+from basketweave.sources.tables import small_table
 from tests.support import brute
-from tests.support.results import baskets_frame, frame, rows, supports
+from tests.support.results import baskets_frame, rows, supports
 
 BASKETS = brute.random_baskets(5, 200, "abcdefgh", 6)
 THRESHOLD = Threshold(0.1)
@@ -31,7 +32,7 @@ def ones(spark, n_keys):
 
 def signed(spark, added, removed):
     changes = [*((items, 1) for items in added), *((items, -1) for items in removed)]
-    return frame(spark, changes, "items array<string>, sign int")
+    return small_table(spark, changes, "items array<string>, sign int")
 
 
 def test_a_batch_takes_effect_once(spark, tmp_path):
@@ -71,7 +72,7 @@ def test_late_receipts_revise_their_own_day(spark, tmp_path):
     def load(batch_id, *receipts):
         dated = [(line, sold_at, datetime(2025, 3, batch_id)) for line, sold_at in receipts]
         schema = "line string, sold_at timestamp_ntz, loaded_at timestamp_ntz"
-        table.load(frame(spark, dated, schema), batch_id)
+        table.load(small_table(spark, dated, schema), batch_id)
 
     table, monday = DailyItemCounts(spark, str(tmp_path)), datetime(2025, 3, 3, 23, 59)
     load(4, ("a a b", monday), ("lost", None))
@@ -93,9 +94,9 @@ def test_corrections_may_come_in_any_order_and_again(spark, tmp_path, order):
     }
     schema = "change_id long, line_id long, op string, line string, changed_at timestamp_ntz"
     store = TransactionStore(spark, str(tmp_path))
-    store.create(frame(spark, [(1, "a"), (2, "b"), (3, "c")], "line_id long, line string"))
+    store.create(small_table(spark, [(1, "a"), (2, "b"), (3, "c")], "line_id long, line string"))
     for batch_id, name in enumerate(order.split()):
-        store.apply(frame(spark, feeds[name], schema), batch_id)
+        store.apply(small_table(spark, feeds[name], schema), batch_id)
     assert rows(store.lines()) == [(2, "back", "replaced"), (3, "c", "kept"), (9, None, "added")]
     assert rows(store.quarantine.read(), "change_id") == [(3,)]
 

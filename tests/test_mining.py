@@ -17,8 +17,9 @@ from basketweave.operators.baskets import collapse_baskets
 from basketweave.operators.mining import item_combinations
 from basketweave.operators.top_k import top_k_itemsets
 from basketweave.operators.utility import high_utility_itemsets
+from basketweave.sources.tables import small_table
 from tests.support import brute
-from tests.support.results import baskets_frame, frame, rows, supports
+from tests.support.results import baskets_frame, rows, supports
 from tests.support.tables import AWKWARD_ITEMS
 
 ODD_BASKETS = [None, [], [None], ["9", None, "9", "10"], ["", "two words", "9"], ["", "two words"]]
@@ -128,6 +129,14 @@ def test_a_giant_basket_is_counted_without_being_enumerated(spark):
     assert rows(found.groupBy("support").count()) == [(2, 7 * len(triples))]
 
 
+def test_a_flood_of_copies_of_a_wide_basket_is_enumerated_once(spark):
+    # Enumerating each copy would take ten billion triples.
+    wide = "transform(sequence(1, 100), number -> string(number))"
+    baskets = spark.range(180_000).selectExpr(f"if(id % 3 = 0, {wide}, array('x')) AS items")
+    found = frequent_itemsets(baskets, Threshold(0.1), max_len=3, strategy="combinations")
+    assert rows(found.groupBy("support").count()) == [(60_000, 166_750), (120_000, 1)]
+
+
 @pytest.mark.parametrize("n_wide", [2, 3])
 def test_wide_baskets_count_in_full_whether_few_or_many(cramped_spark, n_wide):
     baskets = [*SPARSE, *[AWKWARD_ITEMS] * n_wide]
@@ -145,7 +154,7 @@ def test_weights_and_sums(spark, strategy):
             weights[subset] += weight
             sums[subset] += value or 0
 
-    baskets = frame(spark, valued, "items array<string>, times int, value long")
+    baskets = small_table(spark, valued, "items array<string>, times int, value long")
     found = frequent_itemsets(
         baskets, Threshold(0.4), 3, weight="times", sums=["value"], strategy=strategy
     )
@@ -167,7 +176,7 @@ def test_collapsed_baskets_give_the_same_result(spark):
 def test_each_group_is_mined_against_its_own_size(spark, strategy):
     groups = {"large": SPARSE, "small": SPARSE[:20], None: DENSE}
     stored = [(name, items) for name, baskets in groups.items() for items in baskets]
-    baskets = frame(spark, stored, "store string, items array<string>")
+    baskets = small_table(spark, stored, "store string, items array<string>")
     found = frequent_itemsets(baskets, Threshold(0.06), 3, by=["store"], strategy=strategy)
     assert rows(found) == sorted(
         (name, " ".join(items), support, len(groups[name]))
@@ -226,7 +235,6 @@ def test_top_k_cuts_ties_by_text(spark, k):
 
 def test_a_set_can_earn_enough_although_no_subset_does(spark):
     sales = [(1, "a", 15), (1, "a", 5), (1, "b", 20), (1, "c", 20), (2, "d", 40)]
-    found = high_utility_itemsets(
-        frame(spark, sales, "basket_id long, item string, utility long"), Fraction(3, 5), max_len=3
-    )
+    table = small_table(spark, sales, "basket_id long, item string, utility long")
+    found = high_utility_itemsets(table, Fraction(3, 5), max_len=3)
     assert rows(found) == [("a b c", 1, 60)]

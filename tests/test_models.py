@@ -18,8 +18,9 @@ from basketweave.models.topics import MissionModel
 from basketweave.models.vectors import nearest_items
 from basketweave.queries import learning
 from basketweave.queries.datasets import FIRST_TEST_DAY
+from basketweave.sources.tables import small_table
 from tests.support import brute
-from tests.support.results import baskets_frame, frame, rows, table_rows
+from tests.support.results import baskets_frame, rows, table_rows
 
 CUT = datetime.fromisoformat(FIRST_TEST_DAY)
 
@@ -32,7 +33,7 @@ def receipts(training_tables):
 
 def labelled(spark, examples):
     numbered = [(number, list(items), label) for number, (items, label) in enumerate(examples)]
-    return frame(spark, numbered, "basket_id long, items array<string>, label boolean")
+    return small_table(spark, numbered, "basket_id long, items array<string>, label boolean")
 
 
 def by_popularity(holders):
@@ -170,7 +171,7 @@ def test_nearest_items_are_exact_across_blocks(spark, block_size):
             (name, rank, other, pytest.approx(-lack))
             for rank, (lack, other) in enumerate(others[:3], start=1)
         ]
-    vectors = frame(spark, zip(names, matrix.tolist()), "item string, vector array<double>")
+    vectors = small_table(spark, zip(names, matrix.tolist()), "item string, vector array<double>")
     assert rows(nearest_items(vectors, 3, block_size)) == expected
 
 

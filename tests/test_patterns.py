@@ -10,10 +10,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketweave import Threshold, mine
-from basketweave.operators import bitmaps, containment, graph, rules, sequences, summaries, taxonomy
+from basketweave.operators import (
+    bitmaps,
+    comparisons,
+    containment,
+    graph,
+    rules,
+    sequences,
+    summaries,
+    taxonomy,
+)
 from basketweave.operators.vocabulary import encode_baskets
+from basketweave.sources.tables import small_table
 from tests.support import brute
-from tests.support.results import baskets_frame, frame, rows
+from tests.support.results import baskets_frame, rows
 from tests.support.tables import AWKWARD_ITEMS
 
 SPARSE = [*brute.random_baskets(3, 120, AWKWARD_ITEMS, 6), None, []]
@@ -45,6 +55,23 @@ def test_baskets_are_scored_by_the_sets_they_hold(spark, baskets):
         ]
 
 
+def test_merged_copies_keep_their_weight_in_sweeps_and_spreads(spark):
+    wide = list("abcdefghijkl")
+    sold = [(1, wide)] * 5 + [(2, wide)] * 2 + [(2, ["a", "b"]), (2, ["z"]), (3, [])]
+    baskets = small_table(spark, sold, "store long, items array<string>")
+    assert encode_baskets(baskets, Threshold(0.5)).without_copies.table.rows == 3
+
+    sweep = comparisons.threshold_sweep(baskets, [0.5, 0.8], max_len=2)
+    assert rows(sweep, "min_count", "n_items", "n_itemsets", "n_covered") == [
+        (5, 1, 12, 8),
+        (5, 2, 66, 8),
+        (8, 1, 2, 8),
+        (8, 2, 1, 8),
+    ]
+    spread = comparisons.itemset_spread(baskets, "store", Threshold(0.7), max_len=2)
+    assert rows(spread)[1:3] == [("a b", 8, 2, 2, 1, 5), ("a c", 7, 2, 1, 1, 5)]
+
+
 @pytest.mark.parametrize(("baskets", "n_picks"), [(DENSE, 6), ([["a", "b"], ["a"], None], 10)])
 def test_greedy_cover(spark, baskets, n_picks):
     candidates = brute.frequent(baskets, 0.2 * len(baskets), 4)
@@ -89,7 +116,7 @@ def test_compression_finds_planted_patterns_and_reports_the_true_length(spark):
 def test_a_long_saved_set_is_split_only_where_both_parts_are_listed(spark):
     whole = [f"{number:02}" for number in range(40)]
     listed = [(whole, 6), (whole[:25], 10), (whole[25:], 20), (whole[:1], 7)]
-    found = rules.split_rules(frame(spark, listed, "items array<string>, support long"), 0.5)
+    found = rules.split_rules(small_table(spark, listed, "items array<string>, support long"), 0.5)
     assert rows(found, "antecedent", "consequent", "confidence") == [
         (" ".join(whole[:25]), " ".join(whole[25:]), 0.6)
     ]
@@ -109,14 +136,14 @@ def test_sequences_of_any_length_need_strictly_later_visits(spark):
     paths = [path for length in (2, 3, 4) for path in product("abc", repeat=length)]
     counts = {" ".join(path): sum(follows(owner, path) for owner in range(9)) for path in paths}
     ignored = [(None, 1, ["a"]), (1, None, ["a"])]
-    table = frame(spark, visits + ignored, "shopper long, day long, items array<string>")
+    table = small_table(spark, visits + ignored, "shopper long, day long, items array<string>")
     found = sequences.frequent_sequences(table, "shopper", "day", Threshold(0.4), max_len=4)
     assert rows(found) == sorted((path, count) for path, count in counts.items() if count >= 4)
 
 
 def test_ancestry_follows_long_chains_and_cycles(spark):
     links = [*zip("abcdef", "bcdefg"), ("g", "f"), ("a", "b"), ("z", None)]
-    found = taxonomy.ancestry(frame(spark, links, "child string, parent string")).frame
+    found = taxonomy.ancestry(small_table(spark, links, "child string, parent string")).frame
     upwards = [(low, high) for low, high in product("abcdefg", repeat=2) if low < high]
     assert rows(found) == sorted([*upwards, ("f", "f"), ("g", "f"), ("g", "g")])
 

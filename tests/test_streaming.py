@@ -9,12 +9,13 @@ from pyspark.errors import StreamingQueryException
 
 from basketweave import Threshold
 from basketweave.queries import streams
+from basketweave.sources.tables import small_table
 from basketweave.streaming.pairs import DecayedPairs, HeavyPairs
 from basketweave.streaming.receipts import RunningItemsets
 from basketweave.streaming.scans import ScanBaskets
 from basketweave.streaming.windows import Sessions, SlidingItemsets
 from tests.support import brute
-from tests.support.results import frame, rows, supports, table_rows
+from tests.support.results import rows, supports, table_rows
 
 NOON = datetime(2025, 3, 10, 12)
 POSTS = "user long, time timestamp_ntz, line string"
@@ -24,7 +25,7 @@ def feed(job, schema, *batches):
     """Give the job its batches, and the last one again as Spark does after a failure."""
     numbered = list(enumerate(batches))
     for batch_id, batch in [*numbered, numbered[-1]]:
-        job.process(frame(job.spark, batch, schema), batch_id)
+        job.process(small_table(job.spark, batch, schema), batch_id)
     return job.result()
 
 

@@ -8,8 +8,9 @@ from pyspark.errors import PySparkException
 from basketweave.functions import formats
 from basketweave.operators.patterns import item_index
 from basketweave.sources import text
+from basketweave.sources.tables import small_table
 from tests.support import brute
-from tests.support.results import baskets_frame, file_lines, frame, rows, supports
+from tests.support.results import baskets_frame, file_lines, rows, supports
 from tests.support.tables import AWKWARD_ITEMS, BROKEN_COUNT_LINES, BROKEN_PATTERN_LINES
 
 ITEMSETS = {items: 10**17 + len(items[0]) for items in brute.subsets(AWKWARD_ITEMS, 2)}
@@ -17,7 +18,7 @@ ITEMSETS = {items: 10**17 + len(items[0]) for items in brute.subsets(AWKWARD_ITE
 
 def itemsets_frame(spark):
     listed = [(list(items), support) for items, support in ITEMSETS.items()]
-    return frame(spark, listed, "items array<string>, support long")
+    return small_table(spark, listed, "items array<string>, support long")
 
 
 def test_baskets_are_read_from_every_file_with_any_line_end(spark, tmp_path):
@@ -47,7 +48,7 @@ def test_itemsets_round_trip_in_the_order_of_their_text(any_spark, tmp_path):
 
 def test_counts_round_trip_in_both_forms(spark, tmp_path):
     counts = sorted((item, len(item)) for item in AWKWARD_ITEMS)
-    table = frame(spark, counts, "item string, support long")
+    table = small_table(spark, counts, "item string, support long")
     for write in (text.write_item_counts, text.write_ranked_items):
         write(table, str(tmp_path / write.__name__))
         assert rows(text.read_item_counts(spark, str(tmp_path / write.__name__))) == counts
@@ -65,7 +66,7 @@ def test_index_round_trip(spark, tmp_path):
     [(formats.parse_pattern, BROKEN_PATTERN_LINES), (formats.parse_count, BROKEN_COUNT_LINES)],
 )
 def test_malformed_lines_parse_to_nulls(spark, parse, lines):
-    parsed = frame(spark, zip(lines), "line string").withColumns(parse("line")).drop("line")
+    parsed = small_table(spark, zip(lines), "line string").withColumns(parse("line")).drop("line")
     assert rows(parsed) == [(None, None)] * len(lines)
 
 
