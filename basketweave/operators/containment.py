@@ -109,9 +109,10 @@ def score_baskets(
     if bitmaps.are_dense(baskets) and index.sets.fits(BROADCAST_BYTES):
         sets = index.sets.select("codes", f"`{value_col}` AS value")
         return bitmaps.score_baskets(baskets, sets, fold)
-    held = index.matches(baskets.frame, baskets.widest).select("basket_id", "set_id", value_col)
-    return (
-        held.unionByName(baskets.frame.select("basket_id"), allowMissingColumns=True)
+    merged = baskets.without_copies.frame.select("basket_id", "codes")
+    held = index.matches(merged, baskets.widest).select("basket_id", "set_id", value_col)
+    return baskets.for_all_copies(
+        held.unionByName(merged.select("basket_id"), allowMissingColumns=True)
         .groupBy("basket_id")
         .agg(F.expr("count(set_id) AS n_sets"), F.expr(f"double({fold}(`{value_col}`)) AS score"))
     )
@@ -122,6 +123,6 @@ def tally_sets(baskets: CodedBaskets, sets: DataFrame) -> DataFrame:
     if bitmaps.are_dense(baskets):
         stored = measure(sets.select("codes"))
         return bitmaps.SetCounter(baskets, stored.frame, stored.bytes).tally()
-    aggregates = baskets.vocabulary.tally.aggregates()
-    index = SetIndex(sets.select("codes"))
-    return index.aggregate(baskets.frame, *aggregates, widest=baskets.widest)
+    merged, index = baskets.without_copies, SetIndex(sets.select("codes"))
+    aggregates = merged.vocabulary.tally.aggregates()
+    return index.aggregate(merged.frame, *aggregates, widest=merged.widest)

@@ -133,17 +133,17 @@ def recommend(
     ones that were mined.
     """
     vocabulary = mined.vocabulary
-    coded = mined.baskets if baskets is None else vocabulary.encode(baskets)
+    coded = mined.baskets if baskets is None else vocabulary.for_lookup.encode(baskets)
     rules = association_rules(
         mined.coded.withColumnRenamed("codes", "items"), vocabulary.n_baskets, min_confidence
     )
     suggestions = (
         SetIndex(rules.selectExpr("antecedent AS codes", "consequent AS code", "confidence"))
-        .matches(coded.frame, coded.widest)
+        .matches(coded.without_copies.frame, coded.widest)
         .where("NOT array_contains(codes, code)")
         .groupBy("basket_id", "code")
         .agg(F.expr("max(confidence) AS confidence"))
     )
     named = lookup(suggestions, vocabulary.table.select("code", "item"), ["code"])
     best = top_rows(named, count, [F.desc("confidence"), "item"], by=["basket_id"])
-    return best.select("basket_id", "item", "confidence", "rank")
+    return coded.for_all_copies(best.select("basket_id", "item", "confidence", "rank"))

@@ -17,6 +17,7 @@ from basketweave.operators.search import search
 from basketweave.operators.threshold import Threshold
 from basketweave.operators.vocabulary import build_vocabulary
 from basketweave.plans.joins import lookup
+from basketweave.plans.limits import tasks_for
 from basketweave.plans.measured import checkpoint, measure
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
@@ -64,7 +65,12 @@ def itemset_reach(
     """Frequent itemsets with ``reach``, an estimate of the distinct owners of their baskets."""
     mined = mine(baskets, threshold, max_len, keep=[owner_col])
     owned = mined.baskets.frame.dropna(subset=owner_col)
-    reach = F.expr(f"{_distinct_estimate(f'`{owner_col}`')} AS reach")
+    owners = _sketch(f"`{owner_col}`")
+    if mined.baskets.are_wide:
+        owned = owned.groupBy("codes").agg(F.expr(f"{owners} AS owners"))
+        owned = owned.repartition(tasks_for(baskets.sparkSession, mined.baskets.table.bytes))
+        owners = "hll_union_agg(owners)"
+    reach = F.expr(f"hll_sketch_estimate({owners}) AS reach")
     found = SetIndex(mined.named).aggregate(owned, reach, widest=mined.baskets.widest)
     return found.select("items", "support", "reach")
 
@@ -134,5 +140,9 @@ def estimate_supports(summary: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _distinct_estimate(*columns: str) -> str:
-    """SQL for an estimate of the distinct values, which may be of any type."""
-    return f"hll_sketch_estimate(hll_sketch_agg(xxhash64({', '.join(columns)}), {_REGISTER_BITS}))"
+    return f"hll_sketch_estimate({_sketch(*columns)})"
+
+
+def _sketch(*columns: str) -> str:
+    """SQL for a sketch of the distinct values, which may be of any type."""
+    return f"hll_sketch_agg(xxhash64({', '.join(columns)}), {_REGISTER_BITS})"

@@ -51,9 +51,14 @@ def _order() -> list[Column | str]:
 def _count(
     baskets: CodedBaskets, length: int, prefixes: dict[int, Measured], at_least: int
 ) -> DataFrame:
-    rows = extensions(baskets.frame, length, baskets.widest, prefixes)
-    counted = rows.groupBy(*slots(length)).count().where(f"count >= {at_least}")
-    coded = counted.selectExpr(f"{as_array(length)} AS codes", "count AS support")
+    merged = baskets.without_copies
+    coded = (
+        extensions(merged.frame, length, merged.widest, prefixes)
+        .groupBy(*slots(length))
+        .agg(*merged.vocabulary.tally.aggregates())
+        .where(f"support >= {at_least}")
+        .selectExpr(f"{as_array(length)} AS codes", "support")
+    )
     return baskets.vocabulary.decode(coded).withColumn("text", shown("items"))
 
 

@@ -177,6 +177,11 @@ class CodedBaskets:
         """How many pairs of codes the average basket holds."""
         return self.table.metrics["n_pairs"] / max(self.table.rows, 1)
 
+    @property
+    def are_wide(self) -> bool:
+        """Whether the baskets have so many combinations that merging equal ones pays off."""
+        return self.pairs_per_basket >= _PAIRS_WORTH_A_SHUFFLE
+
     @cached_property
     def without_copies(self) -> CodedBaskets:
         """:meth:`merge_copies` with no column kept, done once for all passes."""
@@ -188,7 +193,7 @@ class CodedBaskets:
         A flood of copies is then enumerated once. The tally of the result weighs each row by the
         baskets that it stands for. Narrow baskets are returned as they are.
         """
-        if self.pairs_per_basket < _PAIRS_WORTH_A_SHUFFLE:
+        if not self.are_wide:
             return self
         tally = self.vocabulary.tally
         rows = (
@@ -198,6 +203,14 @@ class CodedBaskets:
         )
         return CodedBaskets.of(replace(self.vocabulary, tally=Tally("support", tally.sums)), rows)
 
+    def for_all_copies(self, results: DataFrame) -> DataFrame:
+        """Give each basket the rows that were found, by ``basket_id``, for its merged row."""
+        if self.without_copies is self:
+            return results
+        merged = self.without_copies.table.select("basket_id", "codes")
+        by_codes = lookup(results, merged, ["basket_id"]).drop("basket_id")
+        return lookup(self.table.select("basket_id", "codes"), by_codes, ["codes"]).drop("codes")
+
     def at_least(self, min_count: int) -> CodedBaskets:
         """The baskets under a higher threshold, which leaves a first stretch of the codes."""
         items = self.vocabulary.table.where(f"support >= {min_count}")

@@ -48,6 +48,13 @@ def test_reach_counts_owners_and_not_baskets(spark):
     assert reach["2",] == pytest.approx(84_000 / 2 * 6 / 7 * 2 / 3, rel=0.03)
 
 
+def test_reach_joins_the_owners_of_merged_wide_baskets(spark):
+    items = "transform(sequence(id % 2, 11), number -> string(number)) AS items"
+    baskets = spark.range(40).selectExpr(items, "id % 10 AS owner")
+    reach = supports(sketches.itemset_reach(baskets, "owner", Threshold(0.5), 2), "reach")
+    assert (reach["0", "1"], reach["1", "2"]) == (5, 10)
+
+
 def test_shoppers_behind_each_itemset(spark, odd_tables):
     shoppers = {}
     for receipt in table_rows(odd_tables, "basket_lines"):

@@ -233,6 +233,11 @@ def test_top_k_cuts_ties_by_text(spark, k):
     ]
 
 
+def test_top_k_counts_every_copy_of_a_wide_basket(spark):
+    baskets = baskets_frame(spark, [list("abcdefghijkl")] * 4 + [list("kl")])
+    assert rows(top_k_itemsets(baskets, 3, 3)) == [("a b", 4, 2), ("a b c", 4, 3), ("k l", 5, 1)]
+
+
 def test_a_set_can_earn_enough_although_no_subset_does(spark):
     sales = [(1, "a", 15), (1, "a", 5), (1, "b", 20), (1, "c", 20), (2, "d", 40)]
     table = small_table(spark, sales, "basket_id long, item string, utility long")

@@ -72,6 +72,17 @@ def test_merged_copies_keep_their_weight_in_sweeps_and_spreads(spark):
     assert rows(spread)[1:3] == [("a b", 8, 2, 2, 1, 5), ("a c", 7, 2, 1, 1, 5)]
 
 
+def test_every_copy_of_a_wide_basket_gets_its_suggestions_and_its_score(cramped_spark):
+    wide = list("abcdefghijkl")
+    baskets = [wide] * 6 + [wide[1:]] * 2 + [[]]
+    mined = mine(baskets_frame(cramped_spark, baskets), Threshold(0.5), max_len=2)
+    assert mined.baskets.are_wide
+    assert rows(rules.recommend(mined, 0.5, count=3)) == [(6, "a", 0.75, 1), (7, "a", 0.75, 1)]
+    index = containment.SetIndex(mined.coded)
+    scored = containment.score_baskets(mined.baskets, index, "support", "min")
+    assert [row[1:] for row in rows(scored)] == [(78, 6)] * 6 + [(66, 8)] * 2 + [(0, None)]
+
+
 @pytest.mark.parametrize(("baskets", "n_picks"), [(DENSE, 6), ([["a", "b"], ["a"], None], 10)])
 def test_greedy_cover(spark, baskets, n_picks):
     candidates = brute.frequent(baskets, 0.2 * len(baskets), 4)
