@@ -5,16 +5,17 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketweave.plans.limits import BROADCAST_BYTES, parallelism, tasks_for
+from basketweave.plans.limits import BROADCAST_BYTES, tasks_for
 from basketweave.plans.measured import Measured, checkpoint, frame_of, measure
 
-_FEWEST_SALTS = 4
+_SALTS_PER_TASK = 4
 _MOST_SALTS = 10_000
 _SAMPLED_ROWS_PER_SALT = 100
 _EXISTENCE_JOINS = ("left_semi", "left_anti")
+_SKEW_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 
 
 def lookup(
@@ -22,26 +23,36 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be very skewed, to ``table``. Inner and left joins only.
 
-    A table measured to be small is broadcast. Otherwise its entries are copied once per salt, and
-    the rows take their salt from the partition they are in, so a hot key is shared out even when
-    its rows are all equal. No later step can reuse the salted partitioning, which leaves adaptive
-    execution free to split what is still too large.
-
-    Rows that are stored already are sampled, and only their hot keys get more than one salt.
-    Sampling other rows would compute them twice, so all their keys get the same number: the larger
-    the table, the fewer.
+    A table measured to be small is broadcast, and any other goes through :func:`shuffled_lookup`.
     """
-    table, keys = measure(table), list(on)
+    table = measure(table)
     if table.fits(BROADCAST_BYTES):
-        return frame_of(rows).join(F.broadcast(table.frame), keys, how)
+        return frame_of(rows).join(F.broadcast(table.frame), list(on), how)
+    return shuffled_lookup(rows, table.frame, on, how)
+
+
+def shuffled_lookup(
+    rows: DataFrame | Measured, table: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a table of any size. Only the entries of hot keys are ever copied.
+
+    Rows that are stored already are sampled. Those of a hot key take a salt from the partition
+    they are in, so they are shared out even when they are all equal. Sampling other rows would
+    compute them twice, so their hot keys are left for adaptive execution to split, unless the
+    session has that switched off. They all get the salt 0, which keeps a later step from relying
+    on the join's partitioning: Spark would not split it then.
 
-    entries = table.frame.select(*keys).distinct() if how in _EXISTENCE_JOINS else table.frame
-    sides = (frame_of(rows), entries)
-    if isinstance(rows, Measured):
+    The hint keeps Spark from broadcasting either side on the strength of an estimate.
+    """
+    keys = list(on)
+    entries = table.select(*keys).distinct() if how in _EXISTENCE_JOINS else table
+    if isinstance(rows, Measured) or not _splits_skew(table.sparkSession):
+        rows = measure(rows)
         hot = F.broadcast(_hot_keys(rows, keys))
-        left, right = (side.join(hot, keys, "left").fillna(1, ["_salts"]) for side in sides)
+        sides = (side.join(hot, keys, "left") for side in (rows.frame, entries))
+        left, right = (side.fillna(1, ["_salts"]) for side in sides)
     else:
-        left, right = (side.withColumn("_salts", F.lit(_even_salts(table))) for side in sides)
+        left, right = (side.withColumn("_salts", F.lit(1)) for side in (rows, entries))
     salted = left.selectExpr("* EXCEPT (_salts)", "pmod(spark_partition_id(), _salts) AS _salt")
     copies = right.selectExpr("* EXCEPT (_salts)", "explode(sequence(0, _salts - 1)) AS _salt")
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
@@ -52,16 +63,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def _even_salts(table: Measured) -> int:
-    """As many copies of the table as come to one broadcast's worth for each core."""
-    spark = table.frame.sparkSession
-    affordable = parallelism(spark) * BROADCAST_BYTES.of(spark) // table.bytes
-    return min(max(affordable, _FEWEST_SALTS), _MOST_SALTS)
+def _splits_skew(spark: SparkSession) -> bool:
+    return all(spark.conf.get(setting).lower() == "true" for setting in _SKEW_SETTINGS)
 
 
 def _hot_keys(rows: Measured, keys: Sequence[str]) -> DataFrame:
     """The keys that need several ``_salts``. They share a fixed number, so they are always few."""
-    n_salts = min(_FEWEST_SALTS * tasks_for(rows.frame.sparkSession, rows.bytes), _MOST_SALTS)
+    n_salts = min(_SALTS_PER_TASK * tasks_for(rows.frame.sparkSession, rows.bytes), _MOST_SALTS)
     n_sampled = n_salts * _SAMPLED_ROWS_PER_SALT
     sample = rows.frame.select(*keys).sample(min(1.0, n_sampled / max(rows.rows, 1)), seed=1)
     salts = F.expr(f"int(ceil(count(*) / {_SAMPLED_ROWS_PER_SALT})) AS _salts")

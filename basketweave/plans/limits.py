@@ -21,7 +21,7 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# The largest table that is broadcast. Larger ones are joined through a salted shuffle.
+# The largest table that is broadcast. Larger ones are shuffled, with salts for hot keys.
 BROADCAST_BYTES = Limit("spark.basketweave.broadcastBytes", 64 * MEBIBYTE)
 
 # The largest table that one task sorts or groups by itself. Larger ones are cut into key ranges.

@@ -6,7 +6,7 @@ import logging
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _log = logging.getLogger(__name__)
 
@@ -34,3 +34,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     folder = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
     _log.info("working in %s", folder)
     return folder
+
+
+def written(frame: DataFrame, label: str) -> DataFrame:
+    """Compute a DataFrame once, into a Parquet table in the shared folder.
+
+    Unlike a checkpoint it is compressed and read by column, which pays for wide rows.
+    """
+    folder = new_folder(frame.sparkSession, label)
+    frame.write.parquet(folder, compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)

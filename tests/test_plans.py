@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from itertools import accumulate
 from types import SimpleNamespace
@@ -14,12 +15,13 @@ from basketweave.operators.combinations import combinations
 from basketweave.operators.items import order_baskets
 from basketweave.operators.search import count_combinations
 from basketweave.operators.vocabulary import build_vocabulary
+from basketweave.plans import limits
 from basketweave.plans.concurrency import run_together
 from basketweave.plans.joins import lookup
 from basketweave.plans.limits import BROADCAST_BYTES
 from basketweave.plans.measured import measure
 from basketweave.plans.ranking import rank_rows, running_total, top_rows
-from basketweave.plans.workspace import new_folder, shared_folder
+from basketweave.plans.workspace import new_folder, shared_folder, written
 from basketweave.queries.datasets import RECEIPTS, read_dataset
 from tests.support.results import rows
 
@@ -69,6 +71,42 @@ def test_the_rows_of_a_hot_key_are_joined_by_several_tasks(spark, is_stored):
     assert max(tasks.values()) <= 1500
 
 
+@pytest.fixture
+def large_cluster(spark, monkeypatch):
+    """A session that believes in 2,000 cores, and splits even small skewed partitions."""
+    monkeypatch.setattr(limits, "parallelism", lambda _: 2000)
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES.key, "100")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    return session
+
+
+def shuffled_rows(frame):
+    """How many rows each shuffle of a query wrote, once it has been collected."""
+    plan = frame._sc._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+    return sorted(map(float, re.findall(r"ShuffleQueryStage \(\d+\).*rowCount=([\d.E+]+)", plan)))
+
+
+@pytest.mark.parametrize("is_stored", [False, True])
+def test_entries_of_even_keys_are_shuffled_once_however_many_cores(large_cluster, is_stored):
+    probes = large_cluster.range(0, 900, numPartitions=4).selectExpr("id % 300 AS key")
+    table = large_cluster.range(300).toDF("key")
+    joined = lookup(measure(probes) if is_stored else probes, table, ["key"])
+    assert len(joined.collect()) == 900
+    assert shuffled_rows(joined) == [300, 900]
+
+
+@pytest.mark.parametrize("is_stored", [False, True])
+def test_a_hot_key_is_split_even_if_the_next_step_groups_by_it(large_cluster, is_stored):
+    probes = measure(skewed(large_cluster)) if is_stored else skewed(large_cluster)
+    joined = lookup(probes, large_cluster.range(50).toDF("key"), ["key"])
+    shares = joined.groupBy("key", F.spark_partition_id()).agg(F.count("*"), F.sum("id"))
+    assert max(count for _, _, count, _ in rows(shares)) <= 1500
+
+
 def test_only_a_table_measured_to_be_small_is_broadcast(spark, cramped_spark, plan_of):
     def plan(session):
         return plan_of(lookup(skewed(session), session.range(9).toDF("key"), ["key"]))
@@ -126,6 +164,11 @@ def test_working_files_go_to_the_folder_that_the_session_names(spark):
     assert first.startswith(spark.conf.get("spark.checkpoint.dir", shared_folder(spark)))
 
 
+def test_a_written_table_keeps_its_rows_and_columns_even_when_empty(spark):
+    assert rows(written(skewed(spark), "rows")) == rows(skewed(spark))
+    assert written(skewed(spark).where("id < 0"), "rows").dtypes == skewed(spark).dtypes
+
+
 def test_a_cluster_gets_no_local_folder_in_place_of_a_shared_one():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
