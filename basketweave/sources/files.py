@@ -29,6 +29,16 @@ class Location:
         parent = Location(self.spark, path.getParent().toString())
         return parent / f"_{path.getName()}.{label}-{uuid.uuid4().hex}"
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._resolve()[1].toString()
+
+    def matches(self) -> list[Location]:
+        """What lies at this path, taken as a glob pattern."""
+        system, path = self._resolve()
+        found = system.globStatus(path) or []
+        return [Location(self.spark, status.getPath().toString()) for status in found]
+
     def exists(self) -> bool:
         """Whether anything is at this path."""
         system, path = self._resolve()
@@ -36,7 +46,7 @@ class Location:
 
     def contains(self, other: Location) -> bool:
         """Whether ``other`` is this path or lies below it."""
-        own, others = (place._resolve()[1].toString().rstrip("/") for place in (self, other))
+        own, others = (place.qualified().rstrip("/") for place in (self, other))
         return f"{others}/".startswith(f"{own}/")
 
     def names(self) -> list[str]:
