@@ -20,64 +20,46 @@ _FIRST_LOAD = "first-load"
 class TransactionStore:
     """Transactions by ``line_id``, into which feeds of corrections are merged.
 
-    Each row remembers the change that last won, and a deleted line stays as a marker. Feeds may
-    therefore come in any order, and any number of times.
+    The original lines are written once. Beside them lies the change that last won for each line, a
+    delete included, so feeds may come in any order and any number of times. Taking in a feed
+    neither reads nor writes the originals.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = StoredTable(spark, f"{folder}/lines")
+        self._originals = StoredTable(spark, f"{folder}/lines")
+        self._changes = StoredTable(spark, f"{folder}/changes", _latest_changes)
         self.quarantine = StoredTable(spark, f"{folder}/quarantine")
 
     def create(self, lines: DataFrame) -> None:
         """Store the original ``line_id, line`` rows."""
-        rows = lines.selectExpr(
-            "line_id",
-            "line",
-            "true AS is_original",
-            "false AS is_deleted",
-            "CAST(NULL AS TIMESTAMP_NTZ) AS changed_at",
-            "bigint(NULL) AS change_id",
-        )
-        self._table.replace(_FIRST_LOAD, rows)
+        self._originals.replace(_FIRST_LOAD, lines.select("line_id", "line"))
 
     def apply(self, feed: DataFrame, batch_id: BatchId) -> None:
-        """Merge ``change_id, line_id, op, changed_at, line`` rows: per line, the latest one wins.
-
-        Only the changed lines are shuffled, unless the feed is too large to broadcast.
-        """
-        if self._table.has_batch(batch_id):
-            return
+        """Merge ``change_id, line_id, op, changed_at, line`` rows: per line, the latest one wins."""
         valid, invalid = split_by_problem(feed, _change_checks())
         self.quarantine.append(batch_id, invalid)
-        changes = measure(
-            valid.selectExpr(
-                "line_id",
-                "line",
-                "false AS is_original",
-                "op = 'delete' AS is_deleted",
-                "changed_at",
-                "change_id",
-            )
-        )
-        stored, changed_ids = self._table.read(), changes.select("line_id")
-        winners = (
-            lookup(stored, changed_ids, ["line_id"], "left_semi")
-            .unionByName(changes.frame)
-            .groupBy("line_id")
-            .agg(
-                F.expr("max(struct(changed_at, change_id, is_deleted, line)) AS latest"),
-                F.expr("any(is_original) AS is_original"),
-            )
-            .select("line_id", "is_original", "latest.*")
+        changes = valid.selectExpr(
+            "line_id", "changed_at", "change_id", "op = 'delete' AS is_deleted", "line"
         )
-        untouched = lookup(stored, changed_ids, ["line_id"], "left_anti")
-        self._table.replace(batch_id, untouched.unionByName(winners))
+        self._changes.merge(batch_id, changes)
 
     def lines(self) -> DataFrame:
-        """The remaining ``line_id, line`` rows and their ``origin``: kept, replaced or added."""
-        origin = "if(change_id IS NULL, 'kept', if(is_original, 'replaced', 'added'))"
-        remaining = self._table.read().where("NOT is_deleted")
-        return remaining.selectExpr("line_id", "line", f"{origin} AS origin")
+        """The remaining ``line_id, line`` rows and their ``origin``: kept, replaced or added.
+
+        The originals are not shuffled, unless the changed ids are too many to broadcast.
+        """
+        originals = self._originals.read().withColumn("origin", F.lit("kept"))
+        if not self._changes.exists():
+            return originals
+        changes = self._changes.read()
+        changed = measure(changes.select("line_id"))
+        known = lookup(originals, changed, ["line_id"], "left_semi").selectExpr(
+            "line_id", "'replaced' AS origin"
+        )
+        puts = lookup(changes.where("NOT is_deleted"), known.distinct(), ["line_id"], "left")
+        return lookup(originals, changed, ["line_id"], "left_anti").unionByName(
+            puts.selectExpr("line_id", "line", "coalesce(origin, 'added') AS origin")
+        )
 
     def baskets(self) -> DataFrame:
         """The remaining lines as baskets. Later feeds don't alter the DataFrame returned."""
@@ -128,6 +110,11 @@ class ItemsetStore:
         self.frequent.replace(batch_id, self.tracked().frequent(self._threshold))
 
 
+def _latest_changes(changes: DataFrame) -> DataFrame:
+    latest = F.expr("max(struct(changed_at, change_id, is_deleted, line)) AS latest")
+    return changes.groupBy("line_id").agg(latest).select("line_id", "latest.*")
+
+
 def _change_checks() -> dict[str, Column]:
     return {
         "line_id is null": F.isnull("line_id"),

@@ -8,14 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from basketweave.jobs.output import publishing
-from basketweave.operators.items import item_groups
+from basketweave.operators.items import group_of
 from basketweave.operators.mining import mine
 from basketweave.operators.patterns import item_index, merge_itemsets
 from basketweave.operators.search import search
 from basketweave.operators.threshold import Threshold
-from basketweave.operators.vocabulary import count_items, vocabulary_of
+from basketweave.operators.vocabulary import count_items, encode_listed
 from basketweave.plans.concurrency import run_together
-from basketweave.plans.joins import lookup
 from basketweave.plans.measured import measure
 from basketweave.sources import text
 from basketweave.sources.files import Location
@@ -52,10 +51,12 @@ def check_arguments(source: Location, target: Location, max_len: int | None = No
     """Raise if a job can't succeed with these arguments, or would displace its own input."""
     if max_len is not None and (not isinstance(max_len, int) or max_len < 0):
         raise ValueError(f"max_len must be a whole number from 0, or None, not {max_len!r}")
-    if not source.exists():
+    inputs = source.matches()
+    if not inputs:
         raise FileNotFoundError(f"the input {source.path} does not exist")
-    if target.contains(source) or source.contains(target):
-        raise ValueError(f"the input {source.path} and the output {target.path} overlap")
+    for match in inputs:
+        if target.contains(match) or match.contains(target):
+            raise ValueError(f"the input {match.path} and the output {target.path} overlap")
 
 
 def mine_files(
@@ -71,7 +72,7 @@ def mine_files(
     mode: str = "errorifexists",
     num_partitions: int | None = None,
 ) -> MiningOutput:
-    """Mine a file or flat folder of transactions, one per line, into a result folder.
+    """Mine a file, flat folder or glob of transactions, one per line, into a result folder.
 
     ``min_support``, ``min_count`` and ``data_size`` make up a :class:`Threshold`. ``by_item`` adds
     the per-item index. The folder appears only once every part has been written; see
@@ -131,13 +132,10 @@ def mine_from_ranks(
     spark = baskets.sparkSession
     check_arguments(Location(spark, ranked_path), Location(spark, target), max_len)
     with publishing(Location(spark, target), mode) as staging:
-        n_baskets = baskets.count()
-        saved = text.read_item_counts(spark, ranked_path)
-        vocabulary = vocabulary_of(saved, n_baskets, threshold.count(n_baskets))
-        mined = search(vocabulary.encode(baskets), max_len, recount_items=True)
-        groups = item_groups(vocabulary.ranked, n_groups).select("rank", "gid")
-        found = lookup(mined.named.selectExpr("*", "bigint(codes[0]) AS rank"), groups, ["rank"])
-        patterns = measure(found.select("items", "support", "gid"))
+        coded = encode_listed(baskets, text.read_item_counts(spark, ranked_path), threshold)
+        mined = search(coded, max_len, recount_items=True)
+        gid = group_of("codes[0]", coded.vocabulary.table.rows, n_groups)
+        patterns = measure(mined.named.select("items", "support", gid.alias("gid")))
         text.write_itemsets(patterns, staging.path)
     return patterns.frame
 

@@ -48,7 +48,8 @@ def index_pattern_lines(lines: DataFrame, target: str) -> DataFrame:
 def load_pattern_lines(lines: DataFrame, target: str, max_len: int) -> DataFrame:
     """Store the lines of at most ``max_len`` items as the typed table ``patterns/``, unmerged.
 
-    Returns every line with ``items, support`` and a ``status``: kept, too_long or invalid.
+    Returns every row with ``items, support`` and a ``status``: kept, too_long or invalid. Only the
+    invalid ones keep their ``line``.
     """
     with publishing(Location(lines.sparkSession, target)) as staging:
         parsed = _parse_patterns(lines)
@@ -76,7 +77,9 @@ def rank_count_lines(lines: DataFrame, target: str) -> DataFrame:
 
 def _parse_patterns(lines: DataFrame) -> DataFrame:
     # The checkpoint keeps filters on the parsed columns from parsing each line over again.
-    return checkpoint(lines.withColumns(parse_pattern("line")))
+    # Only malformed lines need their text afterwards.
+    parsed = lines.withColumns(parse_pattern("line"))
+    return checkpoint(parsed.withColumn("line", F.expr("if(support IS NULL, line, NULL)")))
 
 
 def _well_formed(parsed: DataFrame, folder: Location) -> DataFrame:

@@ -9,9 +9,8 @@ from fractions import Fraction
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
-from basketweave.functions.items import array_literal, one_item_less, shown
+from basketweave.functions.items import one_item_less, shown
 from basketweave.operators.comparisons import class_sizes, mine_classes
 from basketweave.operators.containment import SetIndex, score_baskets
 from basketweave.operators.dictionary import with_features
@@ -21,6 +20,7 @@ from basketweave.plans.joins import lookup
 from basketweave.plans.limits import tasks_for
 from basketweave.plans.measured import checkpoint, measure
 from basketweave.plans.ranking import rank_rows
+from basketweave.sources.tables import small_table
 
 # Multiples of this add up without rounding, so equal baskets score the same in any order.
 _WEIGHT_STEP = 2.0**-32
@@ -85,28 +85,23 @@ class PatternClassifier:
 
     @classmethod
     def fit(
-        cls,
-        baskets: DataFrame,
-        label_col: str,
-        threshold: Threshold,
-        max_len: int,
-        n_features: int = 256,
+        cls, baskets: DataFrame, label_col: str, threshold: Threshold, max_len: int
     ) -> PatternClassifier:
-        """Mine the labelled baskets, choose ``n_features`` itemsets and give each a ``weight``.
+        """Mine the labelled baskets, and give a ``weight`` to each item and significant itemset.
 
         Without both labels or without any pattern, the model predicts the base rate.
         """
         n_true, n_false = class_sizes(baskets, label_col)
         mined = mine_classes(baskets, label_col, threshold, max_len)
-        chosen = SetIndex(_informative(mined.coded, n_true, n_false, n_features))
+        chosen = SetIndex(_informative(mined.coded, n_true, n_false))
         weights, intercept = [0.0] * chosen.sets.rows, math.log((n_true + 1) / (n_false + 1))
         if n_true and n_false and chosen.sets.rows:
             learner = LogisticRegression(regParam=0.01, maxIter=20, tol=1e-4, weightCol="count")
             regression = learner.fit(_examples(mined.baskets, chosen))
             weights, intercept = regression.coefficients.toArray().tolist(), regression.intercept
-        stepped = [round(weight / _WEIGHT_STEP) * _WEIGHT_STEP for weight in weights]
-        weight = F.element_at(array_literal(stepped, DoubleType()), F.expr("int(rank)"))
-        weighted = chosen.sets.frame.select("codes", weight.alias("weight"))
+        stepped = (round(weight / _WEIGHT_STEP) * _WEIGHT_STEP for weight in weights)
+        ranks = small_table(baskets.sparkSession, enumerate(stepped, 1), "rank long, weight double")
+        weighted = lookup(chosen.sets, ranks, ["rank"]).select("codes", "weight")
         return cls(mined.vocabulary.for_lookup, SetIndex(weighted), intercept)
 
     @property
@@ -139,14 +134,16 @@ def _examples(baskets: CodedBaskets, features: SetIndex) -> DataFrame:
     return checkpoint(with_features(held, dimensions, "ranks").select("features", "label", "count"))
 
 
-def _informative(patterns: DataFrame, n_true: int, n_false: int, count: int) -> DataFrame:
-    """The sets that best separate the labels *beyond* their subsets, as ``codes, rank``.
+def _informative(patterns: DataFrame, n_true: int, n_false: int) -> DataFrame:
+    """The single items, and the sets that separate the labels beyond their subsets: ``codes, rank``.
 
-    Judged on their own, the top sets would all be variations of the one strongest pattern.
+    A set's chi-squared statistic must exceed that of each subset by the logarithm of the number of
+    baskets, which is what the Bayesian information criterion charges for one more parameter.
     """
     n = max(n_true + n_false, 1)
     excess = f"support_true - support * {n_true / n!r}D"
-    separation = f"coalesce(try_divide(pow({excess}, 2), support * (1 - support / {n})), 0)"
+    variance = f"support * (1 - support / {n}) * {n_true * n_false / n**2!r}D"
+    separation = f"coalesce(try_divide(pow({excess}, 2), {variance}), 0)"
     scored = measure(patterns.selectExpr("codes", f"{separation} AS separation"))
     parts = scored.frame.select(
         F.col("codes").alias("whole"),
@@ -158,5 +155,5 @@ def _informative(patterns: DataFrame, n_true: int, n_false: int, count: int) ->
         .groupBy(F.col("whole").alias("codes"))
         .agg(F.expr("min(own - coalesce(separation, 0)) AS gain"))
     )
-    order = [F.desc("gain"), "codes"]
-    return rank_rows(gains.where("gain > 0").orderBy(*order).limit(count), order).drop("gain")
+    chosen = gains.where(f"size(codes) = 1 OR gain > {math.log(n)!r}D")
+    return rank_rows(chosen, [F.desc("gain"), "codes"]).drop("gain")

@@ -8,9 +8,8 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketweave.models.features import MOST_DIMENSIONS, ItemFeatures
 from basketweave.operators.baskets import EACH_ITEM
-from basketweave.operators.dictionary import with_features
-from basketweave.operators.items import commonest_items
 from basketweave.operators.vocabulary import count_items
 from basketweave.plans.concurrency import run_together
 from basketweave.plans.joins import lookup
@@ -18,26 +17,29 @@ from basketweave.plans.measured import checkpoint, measure
 
 
 def segment_baskets(
-    baskets: DataFrame, n_segments: int, n_dimensions: int = 4096, n_starts: int = 2, seed: int = 1
+    baskets: DataFrame,
+    n_segments: int,
+    most_dimensions: int = MOST_DIMENSIONS,
+    n_starts: int = 2,
+    seed: int = 1,
 ) -> DataFrame:
-    """Cluster baskets by k-means: ``basket_id``, ``segment`` from 1, and ``distance``.
+    """Cluster baskets by k-means on all their items: ``basket_id``, ``segment`` from 1, ``distance``.
 
-    The ``n_dimensions`` commonest items steer the clustering, and the best of ``n_starts`` is kept.
-    ``distance`` is the exact squared distance, over all items, to the mean of the basket's segment.
+    The best of ``n_starts`` is kept, and there are never more segments than kinds of basket.
+    ``distance`` is the exact squared distance to the mean of the basket's segment.
     """
-    baskets = baskets.select("basket_id", "items")
-    vectors = measure(with_features(baskets, commonest_items(baskets, n_dimensions)))
-    if vectors.rows == 0:
-        return baskets.selectExpr("basket_id", "1L AS segment", "0D AS distance")
-
-    starts = [KMeans(k=n_segments, maxIter=12, tol=0.01, seed=seed + n) for n in range(n_starts)]
-    fits = (partial(start.fit, vectors.frame) for start in starts)
-    models = run_together(baskets.sparkSession, *fits)
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    assigned = best.transform(vectors.frame).selectExpr(
-        "basket_id", "items", "prediction + 1L AS segment"
-    )
-    return segment_distances(checkpoint(assigned))
+    vectors = checkpoint(ItemFeatures.fit(baskets, most_dimensions).transform(baskets))
+    kinds = vectors.select(F.unwrap_udt("features")["indices"]).distinct()
+    k = kinds.limit(n_segments).count()
+    if k > 1:
+        starts = (KMeans(k=k, maxIter=12, tol=0.01, solver="row") for _ in range(n_starts))
+        fits = (partial(start.setSeed(seed + n).fit, vectors) for n, start in enumerate(starts))
+        models = run_together(baskets.sparkSession, *fits)
+        assigned = min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
+    else:
+        assigned = vectors.withColumn("prediction", F.lit(0))
+    segments = assigned.selectExpr("basket_id", "codes AS items", "prediction + 1L AS segment")
+    return segment_distances(checkpoint(segments))
 
 
 def segment_distances(baskets: DataFrame) -> DataFrame:

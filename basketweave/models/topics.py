@@ -4,78 +4,87 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from basketweave.functions.items import array_literal
-from basketweave.operators.dictionary import with_features
-from basketweave.operators.items import commonest_items
-from basketweave.plans.measured import measure
-
-_STEPS = 24
-# Each learning step sees at least this many baskets, and the steps together see each about once.
-_FEWEST_BASKETS_PER_STEP = 4000
+from basketweave.models.features import MOST_DIMENSIONS, ItemFeatures
+from basketweave.plans.joins import lookup
+from basketweave.plans.measured import checkpoint
+from basketweave.plans.ranking import top_rows
+from basketweave.sources.tables import small_table
 
 
 @dataclass(frozen=True)
 class MissionModel:
-    """Missions as distributions over items. A basket is a mix of missions.
+    """Missions as distributions over all items. A basket is a mix of missions.
 
     Baskets without any item give no ``model``, and no missions.
     """
 
-    spark: SparkSession
-    items: list[str]
+    features: ItemFeatures
     model: LDAModel | None
 
     @classmethod
     def fit(
-        cls, baskets: DataFrame, n_missions: int, n_items: int = 4096, seed: int = 1
+        cls,
+        baskets: DataFrame,
+        n_missions: int,
+        n_passes: int = 16,
+        most_dimensions: int = MOST_DIMENSIONS,
+        seed: int = 1,
     ) -> MissionModel:
-        """Learn missions over the ``n_items`` commonest items, by online variational Bayes."""
-        items = commonest_items(baskets, n_items)
-        if not items:
-            return cls(baskets.sparkSession, items, None)
-        vectors = measure(with_features(baskets, items).select("features"))
-        step_share = max(1 / _STEPS, _FEWEST_BASKETS_PER_STEP / vectors.rows)
+        """Learn missions by variational Bayes, in passes that each go over the whole table."""
+        features = ItemFeatures.fit(baskets, most_dimensions)
+        if not features.vocabulary.table.rows:
+            return cls(features, None)
         learner = LDA(
             k=n_missions,
-            maxIter=_STEPS,
-            subsamplingRate=min(step_share, 1.0),
+            maxIter=n_passes,
+            subsamplingRate=1.0,
             learningOffset=1.0,
             optimizeDocConcentration=False,
             seed=seed,
         )
-        return cls(baskets.sparkSession, items, learner.fit(vectors.frame))
+        return cls(features, learner.fit(checkpoint(features.transform(baskets).select("features"))))
 
-    def typical_items(self, count: int) -> DataFrame:
-        """Each mission's likeliest items: ``mission`` from 1, ``rank, item, probability``."""
+    def item_probabilities(self) -> DataFrame:
+        """``mission`` from 1, ``item, probability``. Items divide a shared dimension by support."""
+        items = self.features.items
         if self.model is None:
-            schema = "mission long, rank long, item string, probability double"
-            return self.spark.createDataFrame([], schema)
-        names = array_literal(self.items, StringType())
-        described = self.model.describeTopics(count).selectExpr(
-            "topic + 1L AS mission", "termWeights", "posexplode(termIndices) AS (place, index)"
-        )
-        return described.withColumn("item", F.get(names, "index")).selectExpr(
-            "mission", "place + 1L AS rank", "item", "termWeights[place] AS probability"
+            schema = "mission long, item string, probability double"
+            return small_table(items.sparkSession, [], schema)
+        weights = self.model.topicsMatrix().toArray()
+        by_dimension = {"dimension": np.arange(len(weights)), "weights": list(weights / weights.sum(0))}
+        totals = items.groupBy("dimension").agg(F.expr("sum(support) AS total"))
+        dimensions = totals.join(items.sparkSession.createDataFrame(pa.table(by_dimension)), "dimension")
+        return (
+            lookup(items, dimensions, ["dimension"])
+            .selectExpr("item", "support / total AS part", "posexplode(weights) AS (index, weight)")
+            .selectExpr("index + 1L AS mission", "item", "part * weight AS probability")
         )
 
+    def typical_items(self, count: int) -> DataFrame:
+        """Each mission's likeliest items: ``mission, rank, item, probability``."""
+        order = [F.desc("probability"), "item"]
+        best = top_rows(self.item_probabilities(), count, order, by=["mission"])
+        return best.select("mission", "rank", "item", "probability")
+
     def mixes(self, baskets: DataFrame) -> DataFrame:
         """``basket_id`` and ``shares``, one per mission. All are 0 without a known item."""
         if self.model is None:
             return baskets.selectExpr("basket_id", "array_repeat(0D, 0) AS shares")
-        inferred = self.model.transform(with_features(baskets, self.items))
+        inferred = self.model.transform(self.features.transform(baskets))
         return inferred.select("basket_id", vector_to_array("topicDistribution").alias("shares"))
 
-    def main_missions(self, baskets: DataFrame, min_share: float) -> DataFrame:
-        """``basket_id, mission, share`` for the missions that make up at least ``min_share``."""
+    def mission_shares(self, baskets: DataFrame) -> DataFrame:
+        """The whole mix of each basket that has one, as ``basket_id, mission, share`` rows."""
         return (
             self.mixes(baskets)
             .selectExpr("basket_id", "posexplode_outer(shares) AS (index, share)")
-            .where(F.col("share") >= min_share)
+            .where("share > 0")
             .selectExpr("basket_id", "index + 1L AS mission", "share")
         )

@@ -37,6 +37,26 @@ def with_basket_ids(baskets: DataFrame) -> DataFrame:
     return checkpoint(baskets.withColumn("basket_id", F.monotonically_increasing_id()))
 
 
+def take_apart(baskets: DataFrame, *keep: str) -> DataFrame:
+    """A row for each distinct ``item``, with the ``keep`` columns, for :func:`put_together`."""
+    return baskets.select(*keep, F.expr("xxhash64(items) AS _content"), F.expr(EACH_ITEM))
+
+
+def put_together(entries: DataFrame, keep: Sequence[str], *aggregates: Column) -> DataFrame:
+    """One row for each basket of :func:`take_apart`, whose rows must all still be there, once.
+
+    Baskets that share an id are told apart by their content. Those that share both are aggregated
+    as one and then copied, so the aggregates must ignore repeats, as ``collect_set`` does.
+    """
+    copies = F.expr(f"count_if({ONCE_PER_BASKET}) AS _copies")
+    return (
+        entries.groupBy(*keep, "_content")
+        .agg(*aggregates, copies)
+        .withColumn("_copies", F.expr("explode(sequence(1, _copies))"))
+        .drop("_content", "_copies")
+    )
+
+
 def gather_baskets(rows: DataFrame, *aggregates: Column) -> DataFrame:
     """Turn ``basket_id, item`` rows into baskets. A null item still makes its basket count."""
     return rows.groupBy("basket_id").agg(

@@ -1,8 +1,8 @@
 """Matching many itemsets with dense baskets, where a row for each match would be far too many.
 
 Each task turns its own baskets into one row of bits per item. The baskets that hold an itemset
-are the AND of its items' rows, so one instruction does the work of 64 joined rows. The sets go to
-the baskets, and only partial totals are shuffled.
+are the AND of its items' rows, so one instruction does the work of 64 joined rows. Tasks pass on
+only the partial totals that are not zero.
 """
 
 from __future__ import annotations
@@ -16,14 +16,15 @@ import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.types import IntegralType
 
 from basketweave.operators import blocks
 from basketweave.operators.blocks import Block, as_column, as_matrix, blocks_of
 from basketweave.operators.vocabulary import CodedBaskets
-from basketweave.plans.joins import union_all
-from basketweave.plans.limits import BROADCAST_BYTES
-from basketweave.plans.measured import Measured, checkpoint
+from basketweave.plans.joins import lookup
+from basketweave.plans.limits import BROADCAST_BYTES, TASK_BYTES, tasks_for
+from basketweave.plans.measured import Measured, checkpoint, measure
 
 # Tasks carry this code with them, so the package needn't be installed on the executors.
 cloudpickle.register_pickle_by_value(blocks)
@@ -33,7 +34,6 @@ _MOST_ITEMS = 4096
 # Bitmaps pay off if the average basket holds this many of the sets, and this share of them.
 _FEWEST_SETS_HELD = 16
 _LEAST_SHARE_HELD = 1 / 1024
-_SMALLEST_SLICE_BYTES = 1 << 14
 
 
 def pay_off(baskets: CodedBaskets, n_sets: int, held_per_basket: float) -> bool:
@@ -57,51 +57,59 @@ def can_tally(baskets: CodedBaskets) -> bool:
 
 
 class SetCounter:
-    """Distinct coded sets, sent to the baskets once for any number of passes.
+    """Distinct coded sets, brought together with the baskets for any number of passes.
 
-    ``n_bytes`` is an upper bound on the sets' size. Beyond the broadcast limit they are cut into
-    slices within it, and each slice gets its own tasks.
+    ``n_bytes`` is an upper bound on the sets' size. Within the broadcast limit they are sent to the
+    baskets. Beyond it they stay a table, cut into ranges of their codes, and each basket goes to
+    the ranges that have a set starting with one of its codes.
     """
 
     def __init__(self, baskets: CodedBaskets, sets: DataFrame, n_bytes: int):
-        spark = sets.sparkSession
-        n_slices = 1 + n_bytes // max(BROADCAST_BYTES.of(spark), _SMALLEST_SLICE_BYTES)
-        sets = sets if n_slices == 1 else checkpoint(sets)
-        self._baskets = baskets
-        self._slices: list[Broadcast[pa.ListArray]] = []
-        for index in range(n_slices):
-            part = sets if n_slices == 1 else sets.where(f"pmod(hash(codes), {n_slices}) = {index}")
-            codes = part.select("codes").toArrow()["codes"].combine_chunks()
-            self._slices.append(spark.sparkContext.broadcast(codes))
+        spark, vocabulary = sets.sparkSession, baskets.vocabulary
+        terms = (f"coalesce(bigint(`{name}`), 0) AS `{name}`" for name in vocabulary.tally.inputs)
+        self._vocabulary = vocabulary
+        self._rows = baskets.table.select("codes", *terms)
+        self._shipped: Broadcast[pa.ListArray] | None = None
+        if n_bytes <= BROADCAST_BYTES.of(spark):
+            codes = sets.select("codes").toArrow()["codes"].combine_chunks()
+            self._shipped = spark.sparkContext.broadcast(codes)
+        else:
+            self._tiles = _tiles(measure(sets.select("codes")), self._rows)
 
     def tally(self) -> DataFrame:
-        """Each set's ``codes`` with the outputs of the vocabulary's tally."""
-        tally = self._baskets.vocabulary.tally
+        """The ``codes`` of the sets that some basket holds, with the outputs of the tally."""
+        tally = self._vocabulary.tally
         totals = partial(Block.totals, columns=[tally.weight, *tally.sums])
         return self.add_up(totals, tally.outputs)
 
     def add_up(
         self, figures: Callable[[Block, np.ndarray], np.ndarray], names: Sequence[str]
     ) -> DataFrame:
-        """Each set's ``codes`` with the totals over all blocks of ``figures``, a row per name."""
-        vocabulary = self._baskets.vocabulary
-        n_codes = vocabulary.table.rows
-
-        def in_task(
-            sets: Broadcast[pa.ListArray], batches: Iterable[pa.RecordBatch]
-        ) -> Iterator[pa.RecordBatch]:
-            if len(sets.value):
-                matrix = as_matrix(sets.value)
-                parts = (figures(block, matrix) for block in blocks_of(batches, n_codes))
-                totals = sum(parts, np.zeros((len(names), len(matrix)), np.int64))
-                yield pa.record_batch([sets.value, *map(as_column, totals)], ["codes", *names])
+        """Each set's ``codes`` with the totals over all blocks of ``figures``, a row per name.
+
+        Only baskets that hold a set may add to its figures. Without any, the set gives no row.
+        """
+        n_codes = self._vocabulary.table.rows
+
+        def in_task(sets: pa.ListArray, batches: Iterable[pa.RecordBatch]) -> pa.RecordBatch:
+            matrix = as_matrix(sets)
+            parts = (figures(block, matrix) for block in blocks_of(batches, n_codes) if len(sets))
+            totals = sum(parts, np.zeros((len(names), len(matrix)), np.int64))
+            met = np.flatnonzero(totals.any(axis=0))
+            columns = [sets.take(as_column(met)), *map(as_column, totals[:, met])]
+            return pa.record_batch(columns, ["codes", *names])
+
+        def in_tile(sets: pa.Table, rows: pa.Table) -> pa.Table:
+            return pa.table(in_task(sets["codes"].combine_chunks(), rows.to_batches()))
 
-        terms = (f"coalesce(bigint(`{name}`), 0) AS `{name}`" for name in vocabulary.tally.inputs)
-        rows = self._baskets.frame.selectExpr("codes", *terms)
         schema = ", ".join(["codes array<int>", *(f"`{name}` long" for name in names)])
-        partials = (rows.mapInArrow(partial(in_task, sets), schema) for sets in self._slices)
-        sums = (F.expr(f"sum(`{name}`) AS `{name}`") for name in names)
-        return union_all(partials).groupBy("codes").agg(*sums)
+        if (shipped := self._shipped) is None:
+            partials = self._tiles.applyInArrow(in_tile, schema)
+        else:
+            partials = self._rows.frame.mapInArrow(
+                lambda batches: iter([in_task(shipped.value, batches)]), schema
+            )
+        return partials.groupBy("codes").agg(*(F.sum(name).alias(name) for name in names))
 
 
 def score_baskets(baskets: CodedBaskets, sets: Measured, fold: str) -> DataFrame:
@@ -122,3 +130,31 @@ def score_baskets(baskets: CodedBaskets, sets: Measured, fold: str) -> DataFrame
     schema = rows.schema[:1].add("n_sets", "long").add("score", "double")
     scored = rows.mapInArrow(in_task, schema)
     return scored.withColumn("score", F.expr("if(n_sets > 0, score, NULL)"))
+
+
+def _tiles(sets: Measured, baskets: Measured) -> PandasCogroupedOps:
+    """Pair each range of the sets with each stripe of its baskets, both of a size for one task."""
+    spark = sets.frame.sparkSession
+    n_ranges, n_stripes = tasks_for(spark, sets.bytes), 1 + baskets.bytes // TASK_BYTES.of(spark)
+    ranges = checkpoint(
+        sets.frame.repartitionByRange(n_ranges, "codes").withColumn("_range", F.spark_partition_id())
+    )
+    # The ranges are sorted, so this has at most one row for each code and one more for each range.
+    openers = (
+        ranges.groupBy("_range")
+        .agg(F.expr("min(codes[0]) AS _lowest"), F.expr("max(codes[0]) AS _highest"))
+        .selectExpr("_range", "_highest", "explode(sequence(_lowest, _highest)) AS _code")
+    )
+    stripe = F.pmod(F.xxhash64(F.monotonically_increasing_id()), n_stripes).alias("_stripe")
+    entries = baskets.frame.select("*", stripe).selectExpr("*", "posexplode(codes) AS (_at, _code)")
+    visiting = (
+        lookup(entries, openers, ["_code"])
+        .where("_at = 0 OR get(codes, _at - 1) > _highest")
+        .select(*baskets.frame.columns, "_range", "_stripe")
+    )
+    copies = ranges.withColumn("_stripe", F.expr(f"explode(sequence(0L, {n_stripes - 1}))"))
+    left, right = (
+        side.repartition(n_ranges * n_stripes, "_range", "_stripe").groupBy("_range", "_stripe")
+        for side in (copies, visiting)
+    )
+    return left.cogroup(right)

@@ -122,7 +122,8 @@ def tally_sets(baskets: CodedBaskets, sets: DataFrame) -> DataFrame:
     """The ``codes`` of distinct sets, frequent or not, with the tally's outputs."""
     if bitmaps.are_dense(baskets):
         stored = measure(sets.select("codes"))
-        return bitmaps.SetCounter(baskets, stored.frame, stored.bytes).tally()
+        held = bitmaps.SetCounter(baskets, stored.frame, stored.bytes).tally()
+        return lookup(stored, held, ["codes"], "left").fillna(0, baskets.vocabulary.tally.outputs)
     merged, index = baskets.without_copies, SetIndex(sets.select("codes"))
     aggregates = merged.vocabulary.tally.aggregates()
     return index.aggregate(merged.frame, *aggregates, widest=merged.widest)

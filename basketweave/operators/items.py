@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketweave.operators.baskets import EACH_ITEM, with_basket_ids
+from basketweave.operators.baskets import put_together, take_apart, with_basket_ids
 from basketweave.operators.dictionary import Dictionary
 from basketweave.operators.threshold import Threshold
 from basketweave.operators.vocabulary import count_items
@@ -46,13 +46,6 @@ def frequent_items(baskets: DataFrame, threshold: Threshold, distinct: bool = Tr
     return frequent.selectExpr("item", "support", f"{n_baskets}L AS n_baskets")
 
 
-def commonest_items(baskets: DataFrame, count: int) -> list[str]:
-    """The ``count`` items held by most baskets, such as to serve as a model's dimensions."""
-    entries = baskets.selectExpr(EACH_ITEM).where("is_valid_utf8(item)")
-    best = entries.groupBy("item").count().orderBy(F.desc("count"), "item").take(count)
-    return [row["item"] for row in best]
-
-
 def rank_items(counts: DataFrame | Measured, by: Sequence[str] = ()) -> DataFrame:
     """Add ``rank``, from 1, by support descending and then item."""
     return rank_rows(counts, [F.desc("support"), "item"], by)
@@ -63,11 +56,15 @@ def item_groups(ranked: DataFrame | Measured, n_groups: int = 10_000) -> DataFra
 
     Bands are of equal size, except that the last one takes the whole remainder.
     """
+    ranked = measure(ranked, n_items="count(*)")
+    return ranked.frame.withColumn("gid", group_of("rank", ranked.metrics["n_items"], n_groups))
+
+
+def group_of(rank: str, n_items: int, n_groups: int) -> Column:
+    """The band of :func:`item_groups` that a rank, given in SQL, falls in."""
     if n_groups < 1:
         raise ValueError(f"n_groups must be at least 1, not {n_groups}")
-    ranked = measure(ranked, n_items="count(*)")
-    band_size = max(1, ranked.metrics["n_items"] // n_groups)
-    return ranked.frame.selectExpr("*", f"least((rank - 1) div {band_size} + 1, {n_groups}) AS gid")
+    return F.expr(f"least(({rank} - 1) div {max(1, n_items // n_groups)} + 1, {n_groups})")
 
 
 def order_baskets(
@@ -84,9 +81,10 @@ def order_baskets(
         coded = dictionary.encode(baskets, ["basket_id"]).where("size(codes) > 0")
         carried = (dictionary.values(name).alias(name) for name in carry)
         return coded.select("basket_id", dictionary.values("item").alias("items"), *carried)
+    entries = lookup(take_apart(baskets, "basket_id"), ranked, ["item"], "left")
+    listed = F.collect_set(F.when(F.col("rank").isNotNull(), F.struct(*fields)))
     return (
-        lookup(baskets.selectExpr("basket_id", EACH_ITEM), ranked, ["item"])
-        .groupBy("basket_id")
-        .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("entries"))
+        put_together(entries, ["basket_id"], F.sort_array(listed).alias("entries"))
+        .where("size(entries) > 0")
         .selectExpr("basket_id", "entries.item AS items", *(f"entries.{name}" for name in carry))
     )

@@ -42,10 +42,11 @@ _FEW_SUBSETS_PER_PAIR = 6
 
 @dataclass(frozen=True)
 class Mined:
-    """The outcome of a search. ``coded`` has ``codes`` and the tally's outputs."""
+    """A search's outcome. ``coded`` has up to ``longest`` ``codes`` and the tally's outputs."""
 
     baskets: CodedBaskets
     coded: DataFrame
+    longest: int | None = None
 
     @property
     def vocabulary(self) -> Vocabulary:
@@ -55,7 +56,7 @@ class Mined:
     @property
     def named(self) -> DataFrame:
         """The frequent itemsets with both ``codes`` and ``items``."""
-        return self.vocabulary.decode(self.coded)
+        return self.vocabulary.decode(self.coded, self.longest)
 
     @property
     def itemsets(self) -> DataFrame:
@@ -87,8 +88,9 @@ def search(
         singles = count_combinations(baskets, 1)
     longest = baskets.widest if max_len is None else min(max_len, baskets.widest)
     if longest < 2:
-        return Mined(baskets, singles if longest == 1 else singles.limit(0))
-    return Mined(baskets, union_all([singles, *_longer_sets(baskets, longest, strategy, refine)]))
+        return Mined(baskets, singles if longest == 1 else singles.limit(0), 1)
+    levels = [singles, *_longer_sets(baskets, longest, strategy, refine)]
+    return Mined(baskets, union_all(levels), longest)
 
 
 def count_combinations(

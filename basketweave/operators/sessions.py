@@ -1,8 +1,9 @@
 """Grouping an owner's baskets into sessions, so that a visit can be mined as one basket.
 
 Time is cut into slots as long as the largest gap allowed. Baskets in one slot always share a
-session, so they are first reduced to one row per slot. What has to be sorted for an owner then
-depends on the length of the period, and not on how active the owner is.
+session, so they are first reduced to one *span*: ``owner, started_at, ended_at, n_baskets``. What
+has to be sorted for an owner then depends on the length of the period, and not on how active the
+owner is. A session is a span too, so earlier sessions can be joined with new spans.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from basketweave.functions.times import epoch_micros, in_micros
 from basketweave.plans.joins import lookup
+from basketweave.plans.measured import Measured
 
 
 def with_slots(baskets: DataFrame, owner_col: str, time_col: str, gap: timedelta) -> DataFrame:
@@ -29,49 +31,62 @@ def with_slots(baskets: DataFrame, owner_col: str, time_col: str, gap: timedelta
     return timed.selectExpr("owner", "time", slot, "items")
 
 
-def slot_activity(slotted: DataFrame) -> DataFrame:
-    """Each basket of :func:`with_slots` as a row for :func:`combine_activity`."""
-    return slotted.selectExpr(
-        "owner", "slot", "time AS started_at", "time AS ended_at", "1L AS n_baskets"
+def slot_spans(slotted: DataFrame) -> DataFrame:
+    """A span for each owner and ``slot`` of :func:`with_slots`."""
+    return slotted.groupBy("owner", "slot").agg(
+        F.expr("min(time) AS started_at"),
+        F.expr("max(time) AS ended_at"),
+        F.expr("count(*) AS n_baskets"),
     )
 
 
-def slot_items(slotted: DataFrame) -> DataFrame:
-    """The ``owner, slot, item`` rows of :func:`with_slots`, with repeats."""
-    return slotted.selectExpr("owner", "slot", "explode_outer(items) AS item").dropna()
+def slot_items(slotted: DataFrame, spans: Measured) -> DataFrame:
+    """The items of :func:`slot_spans` as ``owner, started_at, item`` rows, with repeats."""
+    named = lookup(slotted, spans.select("owner", "slot", "started_at"), ["owner", "slot"])
+    return named.selectExpr("owner", "started_at", "explode_outer(items) AS item").dropna()
 
 
-def combine_activity(activity: DataFrame) -> DataFrame:
-    """One row per owner and slot: its first and last time and its number of baskets."""
-    return activity.groupBy("owner", "slot").agg(
-        F.expr("min(started_at) AS started_at"),
-        F.expr("max(ended_at) AS ended_at"),
-        F.expr("sum(n_baskets) AS n_baskets"),
+def within_reach(spans: DataFrame, others: DataFrame, gap: timedelta) -> DataFrame:
+    """The spans that come within a gap of the period that their owner's ``others`` cover."""
+    periods = others.groupBy("owner").agg(
+        (F.min(epoch_micros("started_at")) - in_micros(gap)).alias("earliest"),
+        (F.max(epoch_micros("ended_at")) + in_micros(gap)).alias("latest"),
+    )
+    return (
+        lookup(spans, periods, ["owner"])
+        .where(epoch_micros("ended_at") >= F.col("earliest"))
+        .where(epoch_micros("started_at") <= F.col("latest"))
+        .drop("earliest", "latest")
     )
 
 
-def assign_sessions(slots: DataFrame, gap: timedelta) -> DataFrame:
-    """Set ``started_at`` of each row of :func:`combine_activity` to that of its session."""
-    in_turn = Window.partitionBy("owner").orderBy("slot")
-    pause = epoch_micros("started_at") - F.lag(epoch_micros("ended_at")).over(in_turn)
+def assign_sessions(spans: DataFrame, gap: timedelta) -> DataFrame:
+    """Add ``session``, the start of each span's session. Spans may overlap."""
+    in_turn = Window.partitionBy("owner").orderBy("started_at")
+    earlier = in_turn.rowsBetween(Window.unboundedPreceding, -1)
+    pause = epoch_micros("started_at") - F.max(epoch_micros("ended_at")).over(earlier)
     opening = F.when(pause.isNull() | (pause > in_micros(gap)), F.col("started_at"))
-    opened = slots.withColumn("started_at", opening)
-    return opened.withColumn("started_at", F.max("started_at").over(in_turn))
+    return spans.withColumn("session", opening).withColumn("session", F.max("session").over(in_turn))
 
 
-def session_items(assigned: DataFrame, items: DataFrame) -> DataFrame:
-    """The distinct ``owner, started_at, item`` rows. A session may be too large for one row."""
-    sessions = assigned.select("owner", "slot", "started_at")
-    return lookup(items, sessions, ["owner", "slot"]).drop("slot").distinct()
+def join_spans(assigned: DataFrame) -> DataFrame:
+    """One span for each session of :func:`assign_sessions`."""
+    return assigned.groupBy("owner", F.expr("session AS started_at")).agg(
+        F.expr("max(ended_at) AS ended_at"), F.expr("sum(n_baskets) AS n_baskets")
+    )
+
 
+def session_items(assigned: DataFrame, items: DataFrame) -> DataFrame:
+    """Move the items of spans to their sessions, once each. One row might not hold a session's."""
+    sessions = assigned.select("owner", "started_at", "session")
+    moved = lookup(items, sessions, ["owner", "started_at"])
+    return moved.selectExpr("owner", "session AS started_at", "item").distinct()
 
-def summarise_sessions(assigned: DataFrame, items: DataFrame) -> DataFrame:
-    """One row per session: ``owner, started_at, ended_at, n_baskets, n_items``.
 
-    Takes the results of :func:`assign_sessions` and :func:`session_items`.
-    """
+def summarise_sessions(spans: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows of :func:`join_spans` with ``n_items``, counted in :func:`session_items`."""
     return (
-        assigned.unionByName(items, allowMissingColumns=True)
+        spans.unionByName(items, allowMissingColumns=True)
         .groupBy("owner", "started_at")
         .agg(
             F.expr("max(ended_at) AS ended_at"),

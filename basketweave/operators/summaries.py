@@ -7,7 +7,7 @@ baskets, given the patterns picked so far, and fetch only the winners.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections import Counter
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
@@ -17,16 +17,13 @@ from basketweave.functions.items import shown
 from basketweave.operators.bitmaps import SetCounter
 from basketweave.operators.blocks import Block
 from basketweave.operators.condensed import closed_itemsets
-from basketweave.operators.search import Mined
+from basketweave.operators.search import Mined, search
+from basketweave.operators.threshold import Threshold
+from basketweave.operators.vocabulary import count_items, vocabulary_of
 from basketweave.plans.joins import lookup
-from basketweave.plans.measured import measure
+from basketweave.plans.measured import Measured, measure
 from basketweave.sources.tables import small_table
 
-# How many of the best candidates each pass of the compression search looks through.
-_SHORTLIST = 500
-# A code table has a code for every frequent item, and is meant to be small.
-_MOST_SINGLE_CODES = 4096
-
 
 def greedy_cover(mined: Mined, n_picks: int) -> DataFrame:
     """Repeatedly pick the itemset that covers most new cells: ``pick_no, items, support, gain``.
@@ -52,81 +49,96 @@ def greedy_cover(mined: Mined, n_picks: int) -> DataFrame:
     )
 
 
-def compressing_patterns(mined: Mined, max_patterns: int) -> DataFrame:
-    """Build a code table that describes the baskets' frequent items in few bits.
+def compressing_patterns(baskets: DataFrame, threshold: Threshold) -> DataFrame:
+    """Build a code table that describes the baskets, with all their items, in few bits.
 
     Baskets are written with the table's patterns, tried in ``pick_no`` order and never overlapping,
     and then with single items. A code used ``u`` times out of ``U`` takes ``log2(U / u)`` bits, and
-    a pattern has to pay for its own entry. Closed itemsets are added greedily while that total
-    falls (minimum description length: Vreeken, van Leeuwen and Siebes, 2011).
+    a pattern has to pay for its own entry. The closed frequent itemset that saves most is added
+    until none saves anything (minimum description length: Vreeken, van Leeuwen and Siebes, 2011).
 
     Returns ``pick_no, items, support``, then ``usage``, the baskets written with the pattern,
     ``bits_saved`` by adding it, and ``total_bits`` once it has been added.
     """
-    vocabulary = mined.vocabulary
-    if vocabulary.table.rows > _MOST_SINGLE_CODES:
-        raise ValueError(f"raise the threshold to leave at most {_MOST_SINGLE_CODES} items")
-    closed = closed_itemsets(mined.coded.selectExpr("codes AS items", "support"))
-    candidates = measure(closed.withColumnRenamed("items", "codes").where("size(codes) > 1"))
-    counter = SetCounter(mined.baskets, candidates.frame, candidates.bytes)
-    table = _CodeTable(dict(vocabulary.table.frame.select("code", "support").collect()))
-
-    picks: list[tuple] = []
-    while len(picks) < max_patterns:
-        usages = counter.add_up(partial(Block.usages, picked=table.pattern_codes), ["usage"])
-        scored = usages.withColumn("saving", table.saving()).where("saving > 0")
-        # Patterns with no item in common can't take cells from each other, so a pass picks several.
-        taken: set[int] = set()
-        for pattern in scored.orderBy(F.desc("saving"), "codes").take(_SHORTLIST):
-            extended = table.with_pattern(pattern) if taken.isdisjoint(pattern["codes"]) else table
-            if extended.bits < table.bits and len(picks) < max_patterns:
-                outcome = (pattern["usage"], table.bits - extended.bits, extended.bits)
-                picks.append((len(picks) + 1, pattern["codes"], *outcome))
-                table = extended
-                taken.update(pattern["codes"])
-        if not taken:
+    counts = count_items(baskets)
+    n_baskets = counts.metrics["n_baskets"]
+    mined = search(vocabulary_of(counts, n_baskets, threshold.count(n_baskets)).encode(baskets))
+    candidates = _closed_with_item_supports(mined)
+    listed = measure(candidates.frame.select("codes"))
+    counter = SetCounter(mined.baskets, listed.frame, listed.bytes)
+
+    table, picks = _CodeTable(counts), []
+    while True:
+        usages = counter.add_up(partial(Block.usages, picked=list(table.patterns)), ["usage"])
+        scored = lookup(usages, candidates, ["codes"]).withColumn("saving", table.saving())
+        best = scored.where("saving > 0").orderBy(F.desc("saving"), "codes").first()
+        if best is None:
             break
-    schema = "pick_no long, codes array<int>, usage long, bits_saved double, total_bits double"
-    picked = small_table(mined.coded.sparkSession, picks, schema)
-    return vocabulary.decode(lookup(picked, candidates, ["codes"])).drop("codes")
+        table.add(best)
+        figures = (best[name] for name in ("codes", "support", "usage", "saving"))
+        picks.append((len(table.patterns), *figures, table.bits))
+    schema = (
+        "pick_no long, codes array<int>, support long, usage long, "
+        "bits_saved double, total_bits double"
+    )
+    return mined.vocabulary.decode(small_table(baskets.sparkSession, picks, schema)).drop("codes")
 
 
-class _CodeTable:
-    """The usages of all codes, from which the length of the description follows."""
+def _closed_with_item_supports(mined: Mined) -> Measured:
+    """The closed sets of several ``codes``, with ``members``: each code and its own support."""
+    closed = closed_itemsets(mined.coded.selectExpr("codes AS items", "support"))
+    members = closed.where("size(items) > 1").selectExpr(
+        "items AS codes", "support", "explode(items) AS code"
+    )
+    return measure(
+        lookup(members, mined.vocabulary.table.select("code", "support AS alone"), ["code"])
+        .groupBy("codes", "support")
+        .agg(F.expr("sort_array(collect_list(struct(code, alone))) AS members"))
+    )
 
-    def __init__(self, singles: Mapping[int, int], patterns: Sequence[Row] = ()):
-        self._singles = singles
-        self._patterns = patterns
-        usages = [*singles.values(), *(pattern["usage"] for pattern in patterns)]
-        self._n_codes = sum(usages)
-        # An entry names each of its items and then an end mark.
-        self._bits_per_name = math.log2(len(singles) + 1)
-        entries = self._bits_per_name * sum(len(pattern["codes"]) + 1 for pattern in patterns)
-        self.bits = entries + sum(used * math.log2(self._n_codes / used) for used in usages if used)
 
-    @property
-    def pattern_codes(self) -> list[list[int]]:
-        """The patterns in the order in which they are tried."""
-        return [pattern["codes"] for pattern in self._patterns]
+class _CodeTable:
+    """The length of the description, and what the patterns have taken from the single items.
 
-    def with_pattern(self, pattern: Row) -> _CodeTable:
-        """The table after a pattern has taken its usage from its single items."""
-        left = {code: self._singles[code] - pattern["usage"] for code in pattern["codes"]}
-        return _CodeTable({**self._singles, **left}, [*self._patterns, pattern])
+    The length is ``U log U`` less the sum of ``u log u``, so adding a pattern changes only the
+    terms of its own items, and the others need never be listed.
+    """
 
-    def saving(self) -> Column:
-        """What :meth:`with_pattern` would save, as an expression over ``codes`` and ``usage``."""
+    def __init__(self, counts: Measured):
+        n_items, self._n_codes, self.bits = (
+            counts.frame.where("item IS NOT NULL")
+            .selectExpr(
+                "count(*)",
+                "coalesce(sum(support), 0)",
+                f"{_weighted_log('sum(support)')} - sum({_weighted_log('support')})",
+            )
+            .first()
+        )
+        # An entry names each of its items and then an end mark.
+        self._bits_per_name = math.log2(n_items + 1)
+        self._taken: Counter[int] = Counter()
+        self.patterns: list[list[int]] = []
 
-        def weighted_log(count: str) -> str:
-            return f"if({count} > 0, ({count}) * log2({count}), 0D)"
+    def add(self, pattern: Row) -> None:
+        """Append a pattern that has its ``codes``, ``usage`` and ``saving``."""
+        self.patterns.append(pattern["codes"])
+        self._taken.update(dict.fromkeys(pattern["codes"], pattern["usage"]))
+        self._n_codes -= (len(pattern["codes"]) - 1) * pattern["usage"]
+        self.bits -= pattern["saving"]
 
-        singles = "".join(f", {self._singles[code]}L" for code in sorted(self._singles))
-        single = f"array(0L{singles})[code]"
-        per_item = f"{weighted_log(f'{single} - usage')} - {weighted_log(single)}"
+    def saving(self) -> Column:
+        """The bits that a pattern would save, as an expression over ``members`` and ``usage``."""
+        taken = "".join(f", {code}, {usage}L" for code, usage in self._taken.items())
+        single = f"(member.alone - coalesce(try_element_at(map(0, 0L{taken}), member.code), 0))"
+        per_item = f"{_weighted_log(f'{single} - usage')} - {_weighted_log(single)}"
         return F.expr(
-            f"{weighted_log(f'{self._n_codes}L')}"
-            f" - {weighted_log(f'{self._n_codes}L - (size(codes) - 1) * usage')}"
-            f" + {weighted_log('usage')}"
-            f" + aggregate(codes, 0D, (total, code) -> total + {per_item})"
-            f" - (size(codes) + 1) * {self._bits_per_name}D"
+            f"{_weighted_log(f'{self._n_codes}L')}"
+            f" - {_weighted_log(f'{self._n_codes}L - (size(members) - 1) * usage')}"
+            f" + {_weighted_log('usage')}"
+            f" + aggregate(members, 0D, (total, member) -> total + {per_item})"
+            f" - (size(members) + 1) * {self._bits_per_name}D"
         )
+
+
+def _weighted_log(count: str) -> str:
+    return f"if({count} > 0, ({count}) * log2({count}), 0D)"

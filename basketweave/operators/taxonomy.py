@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketweave.operators.baskets import EACH_ITEM, with_basket_ids
+from basketweave.operators.baskets import put_together, take_apart, with_basket_ids
 from basketweave.operators.search import search
 from basketweave.operators.threshold import Threshold
 from basketweave.operators.vocabulary import CodedBaskets, count_items, vocabulary_of
@@ -58,13 +58,9 @@ def encode_with_ancestors(
         .groupBy("item")
         .agg(F.expr("collect_list(code) AS lineage"))
     )
-    entries = with_basket_ids(baskets).selectExpr("basket_id", EACH_ITEM)
-    rows = (
-        lookup(entries, lineages, ["item"], "left")
-        .groupBy("basket_id")
-        .agg(F.expr("array_distinct(flatten(collect_list(lineage))) AS codes"))
-    )
-    return CodedBaskets.of(vocabulary, rows)
+    entries = lookup(take_apart(with_basket_ids(baskets), "basket_id"), lineages, ["item"], "left")
+    codes = F.expr("array_distinct(flatten(collect_set(lineage))) AS codes")
+    return CodedBaskets.of(vocabulary, put_together(entries, ["basket_id"], codes))
 
 
 def taxonomy_itemsets(

@@ -18,18 +18,22 @@ from basketweave.operators.baskets import (
     EACH_ITEM,
     EACH_OCCURRENCE,
     ONCE_PER_BASKET,
+    put_together,
+    take_apart,
     with_basket_ids,
 )
 from basketweave.operators.combinations import bearable_width
 from basketweave.operators.dictionary import Dictionary
 from basketweave.operators.threshold import Threshold
 from basketweave.plans.joins import lookup
-from basketweave.plans.limits import DICTIONARY_BYTES, LITERAL_BYTES, tasks_for
+from basketweave.plans.limits import BROADCAST_BYTES, DICTIONARY_BYTES, LITERAL_BYTES, tasks_for
 from basketweave.plans.measured import Measured, measure
 from basketweave.plans.ranking import SortKeys, rank_rows
 
 # Shuffling a basket once costs less than enumerating this many pairs of it.
 _PAIRS_WORTH_A_SHUFFLE = 32
+# Sets of up to so many codes are decoded by a broadcast join for each place.
+_MOST_PLACES_JOINED = 8
 
 
 @dataclass(frozen=True)
@@ -92,32 +96,34 @@ class Vocabulary:
         """Rewrite baskets in codes, carrying the ``keep`` columns. Unknown items are left out."""
         carried = list(dict.fromkeys(["basket_id", *self.tally.inputs, *keep]))
         if self.by or self._dictionary is None:
-            entries = with_basket_ids(baskets).select(
-                *dict.fromkeys([*carried, *self.by]), F.expr(EACH_ITEM)
-            )
+            keys = list(dict.fromkeys([*carried, *self.by]))
+            entries = take_apart(with_basket_ids(baskets), *keys)
             codes = self.table.select(*self.by, "item", "code")
-            rows = (
-                lookup(entries, codes, [*self.by, "item"], "left")
-                .groupBy(*carried)
-                .agg(F.expr("collect_list(code) AS codes"))
-            )
+            coded = lookup(entries, codes, [*self.by, "item"], "left")
+            rows = put_together(coded, keys, F.expr("collect_set(code) AS codes"))
+            rows = rows.select(*carried, "codes")
         else:
             if "basket_id" not in baskets.columns:
                 baskets = baskets.withColumn("basket_id", F.monotonically_increasing_id())
             rows = self._dictionary.encode(baskets, carried)
         return CodedBaskets.of(self, rows)
 
-    def decode(self, coded: DataFrame) -> DataFrame:
-        """Add the sorted ``items`` behind ``codes`` to distinct rows, and their group if any."""
+    def decode(self, coded: DataFrame, longest: int | None = None) -> DataFrame:
+        """Add the sorted ``items`` behind ``codes`` to distinct rows, and their group if any.
+
+        ``longest``, a bound on the sets' length, spares short ones a shuffle.
+        """
         group = [*self.by, "n_baskets"] if self.by else []
-        if not self.table.fits(LITERAL_BYTES) or self._dictionary is None:
+        if self.table.fits(LITERAL_BYTES) and self._dictionary is not None:
+            named = coded.withColumn("items", F.sort_array(self._dictionary.values("item")))
+        elif longest and longest <= _MOST_PLACES_JOINED and self.table.fits(BROADCAST_BYTES):
+            named = self._decode_places(coded, longest)
+        else:
             members = coded.selectExpr("*", "explode_outer(codes) AS code")
             named = lookup(members, self.table.select("code", "item", *group), ["code"])
             items = F.expr("sort_array(collect_list(item)) AS items")
             return named.groupBy(*group, *coded.columns).agg(items)
-        if self.by:
-            coded = self._with_group(coded, group)
-        return coded.withColumn("items", F.sort_array(self._dictionary.values("item")))
+        return self._with_group(named, group) if self.by else named
 
     def keep_frequent(self, counted: DataFrame) -> DataFrame:
         """The coded itemsets whose ``support`` reaches their threshold."""
@@ -131,6 +137,14 @@ class Vocabulary:
     def _dictionary(self) -> Dictionary | None:
         return Dictionary.if_small(self.table.select("item", "code"), "code", DICTIONARY_BYTES)
 
+    def _decode_places(self, coded: DataFrame, longest: int) -> DataFrame:
+        names = [f"_item_{place}" for place in range(longest)]
+        for place, name in enumerate(names):
+            marked = coded.selectExpr("*", f"get(codes, {place}) AS code")
+            found = lookup(marked, self.table.select("code", f"item AS {name}"), ["code"], "left")
+            coded = found.drop("code")
+        return coded.withColumn("items", F.sort_array(F.array_compact(F.array(names)))).drop(*names)
+
     def _with_group(self, coded: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add columns that describe a set's group, which any one of its codes tells."""
         marked = coded.selectExpr("*", "codes[0] AS code")
@@ -237,7 +251,8 @@ class CodedBaskets:
             frame=self.frame.where(f"size(codes) <= {limit}"),
             metrics={**self.table.metrics, "widest": limit},
         )
-        members = giants.select("basket_id", *tally.inputs, F.explode("codes").alias("code"))
+        numbered = giants.withColumn("basket_id", F.monotonically_increasing_id())
+        members = numbered.select("basket_id", *tally.inputs, F.explode("codes").alias("code"))
         return CodedBaskets(self.vocabulary, ordinary), measure(members), weight
 
 
@@ -282,6 +297,23 @@ def encode_baskets(
     return build_vocabulary(baskets, threshold).encode(baskets, keep)
 
 
+def encode_listed(baskets: DataFrame, counts: DataFrame, threshold: Threshold) -> CodedBaskets:
+    """The baskets in the codes of those saved ``item, support`` rows that reach the threshold.
+
+    The threshold depends on the number of baskets. To read them only once, they are counted as
+    they are encoded, and any codes that then fall short are dropped afterwards.
+    """
+    listed = measure(counts, lowest="min(support)")
+    coded = vocabulary_of(listed, 0, threshold.min_count).encode(baskets)
+    n_baskets, items = coded.table.rows, coded.vocabulary.table
+    min_count = threshold.count(n_baskets)
+    if listed.rows and listed.metrics["lowest"] < min_count:
+        coded = coded.at_least(min_count)
+        items = measure(coded.vocabulary.table.frame)
+    vocabulary = Vocabulary(items, n_baskets, min_count)
+    return CodedBaskets(vocabulary, coded.table)
+
+
 def vocabulary_of(
     counts: DataFrame | Measured,
     n_baskets: int,

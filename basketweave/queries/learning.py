@@ -102,13 +102,13 @@ def item_vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def basket_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each receipt's mix of twelve shopping missions, with each mission's typical items.
 
-    There is a row for each mission that makes up at least a tenth of a receipt. The missions' item
-    probabilities are stored as a table.
+    Every receipt with an item has a row for each mission, and its shares add up to 1. The missions'
+    probabilities of all items are stored as a table.
     """
-    receipts, folder = read_dataset(spark, data_dir, RECEIPTS), new_folder(spark, "missions")
+    receipts = read_dataset(spark, data_dir, RECEIPTS)
     model = MissionModel.fit(receipts, n_missions=12)
-    model.typical_items(count=10).write.parquet(folder)
+    model.item_probabilities().write.parquet(new_folder(spark, "missions"))
     listed = "array_join(sort_array(collect_list(struct(rank, item))).item, ' ') AS typical_items"
-    names = spark.read.parquet(folder).groupBy("mission").agg(F.expr(listed))
-    mixes = lookup(model.main_missions(receipts, min_share=0.1), names, ["mission"])
+    names = model.typical_items(count=10).groupBy("mission").agg(F.expr(listed))
+    mixes = lookup(model.mission_shares(receipts), names, ["mission"])
     return mixes.selectExpr("basket_id AS line_id", "mission", "share", "typical_items")

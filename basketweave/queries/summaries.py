@@ -89,8 +89,8 @@ def greedy_pattern_cover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compressing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A table of up to twenty patterns, each of which shortens the description of the records."""
-    mined = mine(read_dataset(spark, data_dir, RECORDS), Threshold(0.1))
-    return summaries.compressing_patterns(mined, 20).select(
+    """A table of patterns, grown for as long as one more shortens the records' description."""
+    records = read_dataset(spark, data_dir, RECORDS)
+    return summaries.compressing_patterns(records, Threshold(0.1)).select(
         "pick_no", itemset(), n_items(), "support", "usage", "bits_saved", "total_bits"
     )

@@ -8,11 +8,12 @@ already has a manifest is skipped. There must be one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from typing import Any
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketweave.plans.limits import TASK_BYTES
@@ -20,6 +21,7 @@ from basketweave.sources.files import Location
 
 BatchId = int | str
 Combine = Callable[[DataFrame], DataFrame]
+_Folder = dict[str, Any]
 
 _VERSION_DIGITS = 12
 _ANY_VERSION = "[0-9]" * _VERSION_DIGITS
@@ -31,13 +33,20 @@ class StoredTable:
 
     ``combine`` reduces rows to one per key. It must give the same result however the rows are
     split and nested, as sums, maxima and set unions do. Without it, the table keeps every row.
+
+    ``part`` is SQL for an integer with at most some thousands of values, such as a day, that is the
+    same for all rows of a key. Each part then has folders of its own, and a batch leaves those of
+    other parts alone.
     """
 
-    def __init__(self, spark: SparkSession, path: str, combine: Combine | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, combine: Combine | None = None, part: str | None = None
+    ):
         self._spark = spark
         self._commits = Location(spark, path) / "commits"
         self._data = Location(spark, path) / "data"
         self._combine = combine or (lambda rows: rows)
+        self._part = None if part is None else F.expr(f"coalesce({part}, 0) AS part")
 
     def version(self) -> int:
         """The number of batches committed."""
@@ -56,33 +65,43 @@ class StoredTable:
         """The values that the latest commit stored along with its rows."""
         return self._manifest()["notes"]
 
-    def read(self) -> DataFrame:
-        """The table as of the latest commit."""
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The parts that some rows belong to."""
+        if self._part is None:
+            return {0}
+        return {part for (part,) in rows.select(self._part).distinct().collect()}
+
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The table, or some of its parts, as of the latest commit."""
         manifest = self._manifest()
-        if not manifest["folders"]:
+        if "schema" not in manifest:
             raise FileNotFoundError(f"nothing has been committed to {self._commits.path}")
-        rows = self._scan(manifest, manifest["folders"])
-        return rows if len(manifest["folders"]) == 1 else self._combine(rows)
+        folders = [each for each in manifest["folders"] if parts is None or _part(each) in parts]
+        rows = self._scan(manifest, folders)
+        return rows if len(folders) == len(set(map(_part, folders))) else self._combine(rows)
 
     def merge(self, batch_id: BatchId, rows: DataFrame, **notes: Any) -> None:
         """Merge a batch into the table: known keys are updated and new ones inserted.
 
         Rewriting a large table for every small batch would cost more and more. So the batch is
-        rewritten together with the newest folders only as long as each is no more than twice the
-        size of what has been taken so far, and :meth:`read` combines the few folders that remain.
-        A row is thus rewritten a logarithmic number of times.
+        rewritten together with the newest folders of its parts only as long as each is no more than
+        twice the size of what has been taken so far, and :meth:`read` combines the few folders that
+        remain. A row is thus rewritten a logarithmic number of times.
         """
         if self.has_batch(batch_id):
             return
-        manifest = self._manifest()
-        kept, taken = list(manifest["folders"]), []
-        taken_bytes = TASK_BYTES.of(self._spark)
-        while kept and kept[-1]["bytes"] <= 2 * taken_bytes:
-            taken.append(kept.pop())
-            taken_bytes += taken[-1]["bytes"]
+        manifest, taken = self._manifest(), []
+        parts = self.parts_of(rows) if manifest["folders"] else set()
+        for part in parts:
+            own = [folder for folder in manifest["folders"] if _part(folder) == part]
+            taken_bytes = TASK_BYTES.of(self._spark) / len(parts)
+            while own and own[-1]["bytes"] <= 2 * taken_bytes:
+                taken.append(own.pop())
+                taken_bytes += taken[-1]["bytes"]
         if taken:
             rows = rows.unionByName(self._scan(manifest, taken))
-        self._commit(batch_id, self._combine(rows), kept, notes)
+        kept = [folder for folder in manifest["folders"] if folder not in taken]
+        self._commit(batch_id, rows, kept, notes)
 
     def append(self, batch_id: BatchId, rows: DataFrame, **notes: Any) -> None:
         """Add a batch without rewriting anything, unless the folders have become many."""
@@ -90,36 +109,53 @@ class StoredTable:
         if len(folders) >= _MOST_APPENDED_FOLDERS:
             self.merge(batch_id, rows, **notes)
         elif not self.has_batch(batch_id):
-            self._commit(batch_id, self._combine(rows), folders, notes)
+            self._commit(batch_id, rows, folders, notes)
 
-    def replace(self, batch_id: BatchId, rows: DataFrame, **notes: Any) -> None:
-        """Make these rows the whole table."""
+    def replace(
+        self, batch_id: BatchId, rows: DataFrame, parts: Collection[int] | None = None, **notes: Any
+    ) -> None:
+        """Make these rows the whole table, or the whole of some parts."""
         if not self.has_batch(batch_id):
-            self._commit(batch_id, self._combine(rows), [], notes)
+            folders = [] if parts is None else self._manifest()["folders"]
+            kept = [folder for folder in folders if _part(folder) not in parts]
+            self._commit(batch_id, rows, kept, notes)
 
     def unused_folders(self) -> list[str]:
         """Data folders that the latest commit doesn't list, for a retention job to expire."""
         used = {folder["name"] for folder in self._manifest()["folders"]}
-        return [(self._data / name).path for name in self._data.names() if name not in used]
+        names = (name for written in self._data.names() for name in self._folders_in(written))
+        return [(self._data / name).path for name in names if name not in used]
 
     def _manifest(self) -> dict[str, Any]:
         latest = self._commits.last_match(f"{_ANY_VERSION}-*")
         return (self._commits / latest).read_json() if latest else {"folders": [], "notes": {}}
 
-    def _scan(self, manifest: Mapping[str, Any], folders: list[dict[str, Any]]) -> DataFrame:
+    def _scan(self, manifest: Mapping[str, Any], folders: list[_Folder]) -> DataFrame:
         paths = [(self._data / folder["name"]).path for folder in folders]
         return self._spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(*paths)
 
+    def _folders_in(self, written: str) -> list[str]:
+        if self._part is None:
+            return [written]
+        return [f"{written}/{name}" for name in (self._data / written).names()]
+
     def _commit(
-        self, batch_id: BatchId, rows: DataFrame, kept: list[dict[str, Any]], notes: dict[str, Any]
+        self, batch_id: BatchId, rows: DataFrame, kept: list[_Folder], notes: dict[str, Any]
     ) -> None:
-        name = uuid.uuid4().hex
-        rows.write.parquet((self._data / name).path)
-        folders = [*kept, {"name": name, "bytes": (self._data / name).size()}]
-        manifest = {"folders": folders, "schema": rows.schema.jsonValue(), "notes": notes}
+        rows, written = self._combine(rows), uuid.uuid4().hex
+        writer = rows.write
+        if self._part is not None:
+            writer = rows.select("*", self._part).hint("rebalance", "part").write.partitionBy("part")
+        writer.parquet((self._data / written).path)
+        added = [{"name": n, "bytes": (self._data / n).size()} for n in self._folders_in(written)]
+        manifest = {"folders": kept + added, "schema": rows.schema.jsonValue(), "notes": notes}
         commit = f"{self.version():0{_VERSION_DIGITS}d}-{_label(batch_id)}"
         (self._commits / commit).write_json(manifest)
 
 
+def _part(folder: _Folder) -> int:
+    return int(folder["name"].partition("/part=")[2] or 0)
+
+
 def _label(batch_id: BatchId) -> str:
     return f"{quote(str(batch_id), safe='')}.json"

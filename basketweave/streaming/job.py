@@ -43,8 +43,10 @@ class StreamJob(ABC):
             .start()
         )
 
-    def _table(self, name: str, combine: Combine | None = None) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", combine)
+    def _table(
+        self, name: str, combine: Combine | None = None, part: str | None = None
+    ) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/{name}", combine, part)
 
 
 def replay(

@@ -14,20 +14,27 @@ from basketweave.plans.measured import checkpoint
 from basketweave.sources.stored import BatchId
 from basketweave.streaming.job import StreamJob
 
+# Ranges of ids wrap around after so many parts, which keeps the list of parts short.
+_MOST_ID_RANGES = 1024
+
 
 class ScanBaskets(StreamJob):
     """One row per basket: ``basket_id, items, n_scans, opened_at, closed_at``.
 
     The stream has ``scan_id, basket_id, item, scanned_at, received_at``. A scan counts once however
     often it is delivered. Bad scans, and those received more than ``max_delay`` after they were
-    made, go to the table ``quarantine``.
+    made, go to the table ``quarantine``. The ids seen are kept in ranges of ``ids_per_range``, and a
+    batch reads only the ranges of its own ids.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_delay: timedelta):
+    def __init__(
+        self, spark: SparkSession, folder: str, max_delay: timedelta, ids_per_range: int = 1 << 26
+    ):
         super().__init__(spark, folder)
         self._max_delay = max_delay
         self._baskets = self._table("baskets", self._combine)
-        self._seen = self._table("seen")
+        id_range = f"pmod(scan_id div {ids_per_range}, {_MOST_ID_RANGES})"
+        self._seen = self._table("seen", part=id_range)
         self.quarantine = self._table("quarantine")
 
     def process(self, batch: DataFrame, batch_id: BatchId) -> None:
@@ -61,10 +68,7 @@ class ScanBaskets(StreamJob):
     def _unseen(self, batch: DataFrame) -> DataFrame:
         if not self._seen.exists():
             return batch
-        # The range lets Parquet skip nearly all of the record wherever ids grow over time.
-        lowest, highest = batch.agg(F.min("scan_id"), F.max("scan_id")).first()
-        nearby = self._seen.read().where(F.col("scan_id").between(lowest, highest))
-        return batch.join(nearby, "scan_id", "left_anti")
+        return batch.join(self._seen.read(self._seen.parts_of(batch)), "scan_id", "left_anti")
 
     @staticmethod
     def _combine(pieces: DataFrame) -> DataFrame:

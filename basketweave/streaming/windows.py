@@ -2,28 +2,30 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketweave.operators import sessions
 from basketweave.operators.baskets import tokenize
-from basketweave.operators.sliding import sliding_itemsets, window_starts
+from basketweave.operators.sliding import sliding_itemsets
 from basketweave.operators.threshold import Threshold
-from basketweave.plans.concurrency import run_together
 from basketweave.plans.joins import lookup
 from basketweave.plans.measured import checkpoint, measure
 from basketweave.sources.stored import BatchId
+from basketweave.sources.tables import small_table
 from basketweave.streaming.job import StreamJob
 
+_EPOCH = date(1970, 1, 1)
+
 
 class SlidingItemsets(StreamJob):
     """The frequent itemsets of a window starting at every midnight.
 
     The result has ``window_start, items, support, n_baskets``. Each batch revises exactly the
-    windows that its rows fall in, however old. The state is the baskets themselves, which in
-    long-tailed data are far fewer than their pairs.
+    windows that its rows fall in, however old, and reads only the days that these cover. The state
+    is the baskets themselves, which in long-tailed data are far fewer than their pairs.
     """
 
     def __init__(
@@ -40,30 +42,25 @@ class SlidingItemsets(StreamJob):
         self._window_days = window_days
         self._threshold = threshold
         self._max_len = max_len
-        self._baskets = self._table("baskets")
-        self._windows = self._table("windows")
+        self._baskets = self._table("baskets", part="unix_date(day)")
+        self._windows = self._table("windows", part="unix_date(window_start)")
 
     def process(self, batch: DataFrame, batch_id: BatchId) -> None:
         if self._windows.has_batch(batch_id):
             return
         dated = tokenize(batch).select(F.to_date(self._time_col).alias("day"), "items")
         dated = dated.where("day IS NOT NULL")
-        self._baskets.append(batch_id, dated)
+        self._baskets.merge(batch_id, dated)
 
-        touched = measure(
-            dated.select(window_starts(self._window_days)).distinct(),
-            first_day="min(unix_date(window_start))",
-            last_day=f"max(unix_date(window_start)) + {self._window_days - 1}",
-        )
-        ends = (F.lit(touched.metrics[end]) for end in ("first_day", "last_day"))
-        nearby = self._baskets.read().where(F.col("day").between(*map(F.date_from_unix_date, ends)))
+        span = range(self._window_days)
+        starts = {day - step for day in self._baskets.parts_of(dated) for step in span}
+        covered = self._baskets.read({start + step for start in starts for step in span})
+        dates = ([_EPOCH + timedelta(start)] for start in starts)
+        touched = small_table(self.spark, dates, "window_start date")
         windows = sliding_itemsets(
-            nearby, self._window_days, self._threshold, self._max_len, windows=touched
+            covered, self._window_days, self._threshold, self._max_len, windows=touched
         )
-        if self._windows.exists():
-            untouched = lookup(self._windows.read(), touched, ["window_start"], "left_anti")
-            windows = windows.unionByName(untouched)
-        self._windows.replace(batch_id, windows)
+        self._windows.replace(batch_id, windows, starts)
 
     def result(self) -> DataFrame:
         return self._windows.read()
@@ -72,37 +69,64 @@ class SlidingItemsets(StreamJob):
 class Sessions(StreamJob):
     """Each owner's runs of lines with no pause longer than ``gap``.
 
-    A batch only updates the time slots that it touches. Sessions are drawn from the slots when
-    asked for, so a late line joins two sessions without any having to be taken back.
+    After every batch, the table ``items`` lists each session's distinct items for mining. A batch
+    reads only the buckets of its own owners, redoes only their sessions near its own times, and
+    stores the difference: the rows to take back, with a ``sign`` of -1, and the new ones.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, owner_col: str, time_col: str, gap: timedelta
+        self,
+        spark: SparkSession,
+        folder: str,
+        owner_col: str,
+        time_col: str,
+        gap: timedelta,
+        n_buckets: int = 16,
     ):
         super().__init__(spark, folder)
         self._owner_col = owner_col
         self._time_col = time_col
         self._gap = gap
-        self._slots = self._table("slots", sessions.combine_activity)
-        self._slot_items = self._table("slot_items", lambda rows: rows.distinct())
-        self.items = self._table("session_items")
+        bucket = f"pmod(xxhash64(owner), {n_buckets})"
+        self._sessions = self._table("sessions", _net_rows, bucket)
+        self.items = self._table("session_items", _net_rows, bucket)
 
     def process(self, batch: DataFrame, batch_id: BatchId) -> None:
+        if self._sessions.has_batch(batch_id):
+            return
         slotted = sessions.with_slots(tokenize(batch), self._owner_col, self._time_col, self._gap)
-        run_together(
-            self.spark,
-            lambda: self._slots.merge(batch_id, sessions.slot_activity(slotted)),
-            lambda: self._slot_items.merge(batch_id, sessions.slot_items(slotted)),
-        )
+        spans = measure(sessions.slot_spans(slotted))
+        items = sessions.slot_items(slotted, spans)
+        new_spans = spans.frame.drop("slot")
+        old_spans, old_items = new_spans.limit(0), items.limit(0)
+        if self._sessions.exists():
+            old_spans, old_items = self._stored_near(new_spans)
+
+        assigned = measure(sessions.assign_sessions(old_spans.unionByName(new_spans), self._gap))
+        items = sessions.session_items(assigned.frame, old_items.unionByName(items))
+        # The sessions go last, so that a batch that failed halfway finds the same ones to redo.
+        self.items.merge(batch_id, _difference(old_items, items))
+        self._sessions.merge(batch_id, _difference(old_spans, sessions.join_spans(assigned.frame)))
 
     def result(self) -> DataFrame:
-        """``owner, started_at, ended_at, n_baskets, n_items`` for each session.
-
-        This also brings the table ``items`` up to date, which lists each session's distinct items
-        for mining.
-        """
-        assigned = checkpoint(sessions.assign_sessions(self._slots.read(), self._gap))
-        state = f"{self._slots.version()}.{self._slot_items.version()}"
-        if not self.items.has_batch(state):
-            self.items.replace(state, sessions.session_items(assigned, self._slot_items.read()))
-        return sessions.summarise_sessions(assigned, self.items.read())
+        """``owner, started_at, ended_at, n_baskets, n_items`` for each session."""
+        return sessions.summarise_sessions(self._sessions.read(), self.items.read())
+
+    def _stored_near(self, spans: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored sessions that new spans may join, and their items."""
+        buckets = self._sessions.parts_of(spans)
+        near = measure(sessions.within_reach(self._sessions.read(buckets), spans, self._gap))
+        key = ["owner", "started_at"]
+        items = lookup(self.items.read(buckets), near.select(*key), key, "left_semi")
+        return near.frame.drop("sign"), checkpoint(items.drop("sign"))
+
+
+def _difference(old: DataFrame, new: DataFrame) -> DataFrame:
+    signed = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
+    return checkpoint(_net_rows(signed))
+
+
+def _net_rows(signed: DataFrame) -> DataFrame:
+    """Cancel each row that was taken back against the equal row that was added."""
+    totals = signed.groupBy(*signed.drop("sign").columns).agg(F.expr("sum(sign) AS sign"))
+    return totals.where("sign != 0")

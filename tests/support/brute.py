@@ -29,6 +29,17 @@ def frequent(baskets: Iterable, min_count: float, max_len: int | None = None) ->
     return {items: support for items, support in counts.items() if support >= min_count}
 
 
+def one_item_less(items: Itemset) -> list[Itemset]:
+    """The subsets that lack exactly one item."""
+    return list(combinations(items, len(items) - 1))
+
+
+def closed(supports: dict[Itemset, int]) -> dict[Itemset, int]:
+    """Of some frequent itemsets, those that no superset matches in support."""
+    matched = {(part, count) for items, count in supports.items() for part in one_item_less(items)}
+    return dict(supports.items() - matched)
+
+
 def support(baskets: Iterable, items: Iterable[str]) -> int:
     """The number of baskets that hold all the items."""
     return sum(set(items) <= set(basket or ()) for basket in baskets)

@@ -8,6 +8,7 @@ import pytest
 
 from basketweave import Threshold, cli, mine_files
 from basketweave.jobs import resumable, saved_files
+from basketweave.jobs.file_mining import mine_from_ranks
 from basketweave.jobs.requests import run_requests
 from basketweave.jobs.resumable import ResumableMining
 from basketweave.jobs.scans import export_scans
@@ -62,6 +63,27 @@ def test_mining_writes_all_parts(spark, source, target):
     )
 
 
+def test_the_input_may_be_a_glob(spark, tmp_path, target):
+    for name, lines in {"03-01": LINES[:2], "03-02": LINES[2:], "04-01": ["9"] * 9}.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "receipts.txt").write_text("\n".join(lines))
+    for number, pattern in enumerate(["03-*", "03-0{1,2}/*.txt"]):
+        output = mine_files(spark, f"{tmp_path}/{pattern}", f"{target}{number}", 0.5, max_len=2)
+        assert file_lines(output.itemsets) == PAIRS_AT_HALF
+    with pytest.raises(FileNotFoundError):
+        mine_files(spark, f"{tmp_path}/05-*", target, 0.5)
+    with pytest.raises(ValueError, match="overlap"):
+        mine_files(spark, f"{tmp_path}/03-*", f"{tmp_path}/03-02/out", 0.5)
+
+
+def test_a_saved_list_is_cut_at_the_threshold_before_it_is_grouped(spark, source, tmp_path, target):
+    (tmp_path / "ranked").write_text("2 6\n5 5\n1 4\n3 4\n4 2\n6 1\n")
+    baskets = text.read_baskets(spark, source)
+    found = mine_from_ranks(baskets, str(tmp_path / "ranked"), target, Threshold(0.5), 2, n_groups=2)
+    assert file_lines(target) == PAIRS_AT_HALF
+    assert rows(found.where("gid = 1"), "items") == [("2",), ("2 5",), ("5",)]
+
+
 def test_a_used_folder_is_replaced_only_on_request_and_only_by_a_whole_result(
     spark, source, target, monkeypatch
 ):

@@ -68,6 +68,19 @@ def test_small_batches_leave_the_bulk_of_a_large_table_alone(spark, tmp_path):
     assert rows(table.read().groupBy("total").count()) == [(1, 4998), (3, 2)]
 
 
+def test_parts_are_read_merged_and_replaced_on_their_own(spark, tmp_path):
+    def keys(*listed):
+        return small_table(spark, ((key, 1) for key in listed), "key long, total long")
+
+    table = StoredTable(spark, str(tmp_path), sum_by_key, part="key div 10")
+    table.merge(0, keys(None, 1, 11, -21))
+    table.merge(1, keys(11, 12))
+    assert [folder.rpartition("/")[2] for folder in table.unused_folders()] == ["part=1"]
+    assert rows(table.read([1, 7])) == [(11, 2), (12, 1)]
+    table.replace(2, keys(2), parts=[0, 1])
+    assert (rows(table.read()), rows(table.read([1]))) == ([(-21, 1), (2, 1)], [])
+
+
 def test_late_receipts_revise_their_own_day(spark, tmp_path):
     def load(batch_id, *receipts):
         dated = [(line, sold_at, datetime(2025, 3, batch_id)) for line, sold_at in receipts]
@@ -101,6 +114,22 @@ def test_corrections_may_come_in_any_order_and_again(spark, tmp_path, order):
     assert rows(store.quarantine.read(), "change_id") == [(3,)]
 
 
+def test_a_small_feed_leaves_the_files_of_a_large_store_alone(spark, tmp_path):
+    def files():
+        return {path: path.stat().st_size for path in tmp_path.rglob("*.parquet")}
+
+    store = TransactionStore(spark, str(tmp_path))
+    store.create(spark.range(50_000).selectExpr("id AS line_id", "md5(string(id)) AS line"))
+    before = files()
+    schema = "change_id long, line_id long, op string, line string, changed_at timestamp_ntz"
+    for number in (1, 2):
+        change = (number, number, "put", "new", datetime(2025, 5, 1))
+        store.apply(small_table(spark, [change], schema), number)
+    assert before.items() <= files().items()
+    assert sum(files().values()) < 1.01 * sum(before.values())
+    assert rows(store.lines().groupBy("origin").count()) == [("kept", 49_998), ("replaced", 2)]
+
+
 def test_small_changes_are_taken_in_without_the_other_baskets(spark):
     added, removed = [list("abcd"), list("abx"), []], BASKETS[:25]
     after = [*BASKETS[25:], *added]

@@ -14,9 +14,12 @@ from pyspark import TaskContext
 from basketweave import Threshold, frequent_itemsets, itemsets_containing, mine
 from basketweave.operators import bitmaps
 from basketweave.operators.baskets import collapse_baskets
+from basketweave.operators.condensed import negative_border
+from basketweave.operators.items import order_baskets
 from basketweave.operators.mining import item_combinations
 from basketweave.operators.top_k import top_k_itemsets
 from basketweave.operators.utility import high_utility_itemsets
+from basketweave.plans import limits
 from basketweave.sources.tables import small_table
 from tests.support import brute
 from tests.support.results import baskets_frame, rows, supports
@@ -69,6 +72,47 @@ def test_dense_baskets_are_mined_on_bitmaps_to_any_length(spark):
     assert supports(mined.itemsets) == brute.frequent(DENSE, 0.05 * len(DENSE))
 
 
+def test_candidates_beyond_the_broadcast_limit_are_never_collected(spark, monkeypatch):
+    session, limit, fetched = spark.newSession(), 2000, []
+    session.conf.set(limits.BROADCAST_BYTES.key, str(limit))
+    session.conf.set(limits.TASK_BYTES.key, "6000")
+    baskets = baskets_frame(session, DENSE)
+    to_arrow = type(baskets).toArrow
+
+    def fetching(frame):
+        fetched.append(to_arrow(frame))
+        return fetched[-1]
+
+    monkeypatch.setattr(type(baskets), "toArrow", fetching)
+    expected = brute.frequent(DENSE, 0.05 * len(DENSE))
+    assert supports(frequent_itemsets(baskets, Threshold(0.05), strategy="bitmaps")) == expected
+    assert sum(table.nbytes for table in fetched) <= limit < sum(map(len, expected))
+
+
+def test_the_border_of_dense_baskets_has_the_sets_that_none_holds(any_spark):
+    baskets = baskets_frame(any_spark, map(list, ["abcdefx", "abcdefy"] * 3 + ["abcdefz"]))
+    assert rows(negative_border(baskets, Threshold(0.4))) == [("x y", 0), ("z", 1)]
+
+
+def test_baskets_that_share_an_id_stay_apart(any_spark):
+    wide, narrow = list("abcdefghijklmnopqrstuvwx"), [list("ab"), list("ac"), list("ab"), list("ax")]
+    listed = [wide[:12], wide[12:], *narrow, [], None, *([item] for item in wide * 2)]
+    baskets = baskets_frame(any_spark, listed).selectExpr("nullif(basket_id < 9, false)", "items")
+    baskets = baskets.toDF("basket_id", "items")
+    mined = mine(baskets, Threshold(min_count=3), max_len=2)
+    assert supports(mined.itemsets) == brute.frequent(listed, 3, 2)
+    ordered = order_baskets(baskets, mined.vocabulary.ranked).collect()
+    assert sorted(sorted(row["items"]) for row in ordered) == sorted(filter(None, listed))
+
+
+def test_short_sets_over_many_items_are_named_by_broadcast_joins(spark):
+    session = spark.newSession()
+    session.conf.set(limits.LITERAL_BYTES.key, "0")
+    found = frequent_itemsets(baskets_frame(session, SPARSE), Threshold(min_count=2), max_len=3)
+    assert supports(found) == brute.frequent(SPARSE, 2, 3)
+    assert "collect_list" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_a_dense_core_among_many_sparse_items(spark):
     baskets = [[*(core or ()), f"rare{number // 4}"] for number, core in enumerate(DENSE * 20)]
     mined = mine(baskets_frame(spark, baskets), Threshold(min_count=4), max_len=3)

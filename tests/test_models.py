@@ -8,6 +8,7 @@ from fractions import Fraction
 from itertools import islice
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from basketweave import Threshold
@@ -77,6 +78,13 @@ def test_patterns_let_a_linear_model_learn_an_exclusive_or(spark):
     assert dict(rows(model.patterns))["a b"] < 0
 
 
+def test_every_telling_feature_is_used_however_many_there_are(spark):
+    examples = [([f"item{number}"], number % 2 == 0) for number in range(600)]
+    model = PatternClassifier.fit(labelled(spark, examples * 3), "label", Threshold(None, 3), 2)
+    predicted = model.predict(baskets_frame(spark, (items for items, _ in examples)))
+    assert [row[2] for row in rows(predicted)] == [label for _, label in examples]
+
+
 def test_with_one_label_only_the_classifier_predicts_it(spark):
     model = PatternClassifier.fit(labelled(spark, [("a", True)] * 8), "label", Threshold(0.1), 2)
     assert rows(model.predict(baskets_frame(spark, [["z"]]))) == [(0, pytest.approx(0.9), True)]
@@ -159,6 +167,23 @@ def test_fewer_kinds_of_basket_than_segments(spark):
     assert [distance for _, _, distance in found] == [0, 0, 0, 0]
 
 
+@pytest.mark.parametrize("n_records", [1, 2, 3, 5, 7])
+def test_fewer_wide_records_than_segments(spark, sample_tables, tmp_path, n_records):
+    records = pq.read_table(f"{sample_tables}/trait_lines.parquet")[:n_records]
+    pq.write_table(records, tmp_path / "trait_lines.parquet")
+    found = rows(learning.record_segments(spark, str(tmp_path)), "record_id", "distance")
+    assert found == [(record_id, 0) for record_id in sorted(records["record_id"].to_pylist())]
+
+
+@pytest.mark.parametrize("most_dimensions", [4150, 1 << 18])
+def test_segments_that_differ_only_in_the_rarest_items_are_found(spark, most_dimensions):
+    common = [f"common{number}" for number in range(4100)]
+    baskets = [[*common, *(f"{n % 3}-{rare}" for rare in range(32))] for n in range(12)]
+    found = rows(segment_baskets(baskets_frame(spark, baskets), 3, most_dimensions))
+    assert len({(n % 3, segment) for n, segment, _ in found}) == len({row[1] for row in found}) == 3
+    assert [distance for _, _, distance in found] == [0] * 12
+
+
 @pytest.mark.parametrize("block_size", [3, 100])
 def test_nearest_items_are_exact_across_blocks(spark, block_size):
     matrix = np.random.default_rng(1).normal(size=(12, 4))
@@ -199,3 +224,18 @@ def test_planted_missions_are_found_and_mixed(spark):
     assert max(pure) > 0.8
     assert mixed == pytest.approx([0.5, 0.5], abs=0.05)
     assert unknown == [0, 0]
+
+
+def test_items_that_share_a_dimension_divide_its_probability(spark):
+    baskets = baskets_frame(spark, [list("abc"), list("axyz")] * 5)
+    model = MissionModel.fit(baskets, n_missions=2, n_passes=2, most_dimensions=4)
+    found = rows(model.item_probabilities().where("mission = 1"), "item", "probability")
+    assert [item for item, _ in found] == list("abcxyz")
+    assert sum(probability for _, probability in found) == pytest.approx(1)
+
+
+def test_every_receipt_with_an_item_has_a_whole_mix(spark, training_tables, receipts):
+    assert len({item for receipt in receipts for item in receipt["items"]}) > 4096
+    totals = learning.basket_topics(spark, training_tables).groupBy("line_id").sum("share")
+    filled = {receipt["line_id"]: pytest.approx(1) for receipt in receipts if receipt["items"]}
+    assert dict(totals.collect()) == filled

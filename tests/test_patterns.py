@@ -103,25 +103,37 @@ def test_greedy_cover(spark, baskets, n_picks):
     assert rows(summaries.greedy_cover(mined, n_picks)) == expected
 
 
-def test_compression_finds_planted_patterns_and_reports_the_true_length(spark):
+def description(baskets, patterns):
+    """How often each pattern is used, and the bits that the baskets and the table then take."""
+    usages = Counter()
+    for left in map(set, baskets):
+        for pattern in patterns:
+            if left >= set(pattern):
+                left -= set(pattern)
+                usages[pattern] += 1
+        usages.update(left)
+    n_codes, n_items = usages.total(), len({item for basket in baskets for item in basket})
+    data_bits = sum(used * math.log2(n_codes / used) for used in usages.values())
+    table_bits = math.log2(n_items + 1) * sum(len(pattern) + 1 for pattern in patterns)
+    return [usages[pattern] for pattern in patterns], data_bits + table_bits
+
+
+@pytest.mark.parametrize(("n_others", "min_count"), [(0, 16), (40, 16), (4200, 2)])
+def test_compression_finds_planted_patterns_and_reports_the_true_length(spark, n_others, min_count):
     planted = ["abcd", "efg", "abcdefg", "ah", ""]
     baskets = [[*planted[number % 5], "xyz"[number % 3]] for number in range(150)] + [[]]
-    mined = mine(baskets_frame(spark, baskets), Threshold(0.1))
-    picks = sorted(summaries.compressing_patterns(mined, 5).collect(), key=lambda row: row.pick_no)
-    assert ["".join(pick["items"]) for pick in picks[:2]] == ["abcd", "efg"]
+    baskets += [[f"twice{n // 2}", f"once{n}"] for n in range(2 * n_others)]
+    found = summaries.compressing_patterns(baskets_frame(spark, baskets), Threshold(None, min_count))
+    picks = sorted(found.collect())
+    patterns = [tuple(pick["items"]) for pick in picks]
+    assert n_others > 40 or list(map("".join, patterns[:2])) == ["abcd", "efg"]
     assert all(pick["bits_saved"] > 0 for pick in picks)
 
-    usages = Counter()
-    for left in map(set, baskets):
-        for pick in picks:
-            if left >= set(pick["items"]):
-                left -= set(pick["items"])
-                usages[pick["pick_no"]] += 1
-        usages.update(left)
-    data_bits = sum(used * math.log2(usages.total() / used) for used in usages.values())
-    table_bits = math.log2(len("abcdefghxyz") + 1) * sum(len(pick["items"]) + 1 for pick in picks)
-    assert [pick["usage"] for pick in picks] == [usages[pick["pick_no"]] for pick in picks]
-    assert picks[-1]["total_bits"] == pytest.approx(data_bits + table_bits)
+    usages, bits = description(baskets, patterns)
+    assert [pick["usage"] for pick in picks] == usages
+    assert picks[-1]["total_bits"] == pytest.approx(bits)
+    longer = {items: n for items, n in brute.frequent(baskets, min_count).items() if len(items) > 1}
+    assert all(description(baskets, [*patterns, more])[1] > bits for more in brute.closed(longer))
 
 
 def test_a_long_saved_set_is_split_only_where_both_parts_are_listed(spark):

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from basketweave import Threshold
+from basketweave.operators import incremental
 from basketweave.queries import streams
+from basketweave.sources.stored import StoredTable
 from basketweave.sources.tables import small_table
 from basketweave.streaming.pairs import DecayedPairs, HeavyPairs
 from basketweave.streaming.receipts import RunningItemsets
@@ -19,6 +22,9 @@ from tests.support.results import rows, supports, table_rows
 
 NOON = datetime(2025, 3, 10, 12)
 POSTS = "user long, time timestamp_ntz, line string"
+SCANS = (
+    "scan_id long, basket_id long, item string, scanned_at timestamp_ntz, received_at timestamp_ntz"
+)
 
 
 def feed(job, schema, *batches):
@@ -33,6 +39,92 @@ def minutes(count):
     return NOON + timedelta(minutes=count)
 
 
+@pytest.fixture
+def parts_touched(monkeypatch, tmp_path):
+    """Gives a job its second batch, and tells which ``table, part`` that read or wrote."""
+
+    def process(job, schema, batch):
+        read, scan, before = [], StoredTable._scan, set(tmp_path.glob("*/data/*/part=*"))
+
+        def recording(table, manifest, folders):
+            read.extend(tmp_path / table._data.path / folder["name"] for folder in folders)
+            return scan(table, manifest, folders)
+
+        with monkeypatch.context() as patched:
+            patched.setattr(StoredTable, "_scan", recording)
+            job.process(small_table(job.spark, batch, schema), 1)
+        written = set(tmp_path.glob("*/data/*/part=*")) - before
+        paths = (path for path in (*read, *written) if path.name.startswith("part="))
+        return {(path.parts[-4], int(path.name.removeprefix("part="))) for path in paths}
+
+    return process
+
+
+def test_a_small_batch_is_taken_in_without_mining_again(spark, tmp_path, monkeypatch):
+    first, second = brute.random_baskets(5, 200, "abcdefgh", 6), [list("abx"), [], list("gh")]
+    job = RunningItemsets(spark, str(tmp_path), Threshold(0.1), max_len=3)
+    batches = [[(" ".join(items),) for items in batch] for batch in (first, second)]
+    feed(job, "value string", batches[0])
+    monkeypatch.delattr(incremental, "track")
+    assert supports(feed(job, "value string", *batches)) == brute.frequent(first + second, 20.3, 3)
+
+
+def test_a_very_late_post_touches_only_its_own_days(spark, tmp_path, parts_touched):
+    def posts(*days):
+        return [(1, datetime(1970, 1, 1) + timedelta(day), "a") for day in days]
+
+    job = SlidingItemsets(spark, str(tmp_path), "time", 2, Threshold(0.5), max_len=2)
+    feed(job, POSTS, posts(*range(20)))
+    touched = {("baskets", day) for day in (2, 3, 4, 19, 20)}
+    touched |= {("windows", day) for day in (2, 3, 19, 20)}
+    assert parts_touched(job, POSTS, posts(3, 20)) == touched
+    assert [row[2] for row in rows(job.result())] == [1, 2, 2, 3, 3, *[2] * 16, 1]
+
+
+def test_a_very_old_scan_touches_only_its_own_range_of_ids(spark, tmp_path, parts_touched):
+    def scans(*ids):
+        return [(scan_id, 7, "a", NOON, NOON) for scan_id in ids]
+
+    job = ScanBaskets(spark, str(tmp_path), timedelta(hours=1), ids_per_range=10)
+    feed(job, SCANS, scans(*range(95)))
+    touched = parts_touched(job, SCANS, scans(12, 95))
+    assert {part for table, part in touched if table == "seen"} == {1, 9}
+    assert rows(job.result(), "n_scans") == [(96,)]
+
+
+def test_a_batch_redoes_only_the_sessions_of_its_own_users(spark, tmp_path, parts_touched):
+    job = Sessions(spark, str(tmp_path), "user", "time", timedelta(minutes=30))
+    job.process(small_table(spark, [(user, NOON, "a") for user in range(60)], POSTS), 0)
+    touched = parts_touched(job, POSTS, [(1, minutes(-5), "late"), (2, minutes(900), "fresh")])
+    buckets = job.items.parts_of(spark.range(1, 3).toDF("owner"))
+    assert touched == {(table, part) for table in ("sessions", "session_items") for part in buckets}
+    assert rows(job.items.read().where("owner IN (1, 2)"), "owner", "started_at", "item") == [
+        (1, minutes(-5), "a"),
+        (1, minutes(-5), "late"),
+        (2, NOON, "a"),
+        (2, minutes(900), "fresh"),
+    ]
+
+
+def test_sessions_survive_any_arrival_order_and_a_crash_between_their_tables(spark, tmp_path):
+    rng = random.Random(1)
+    posts = [(n % 2, minutes(10 * rng.randrange(150)), rng.choice("abcdef")) for n in range(120)]
+    expected = []
+    for user, time, item in sorted(posts):
+        if not expected or expected[-1][0] != user or time - expected[-1][2] > timedelta(minutes=30):
+            expected.append([user, time, time, 0, set()])
+        expected[-1][2:] = time, expected[-1][3] + 1, expected[-1][4] | {item}
+
+    settings = (spark, str(tmp_path), "user", "time", timedelta(minutes=30), 2)
+    crashing, batches = Sessions(*settings), [posts[:40], posts[40:80], posts[80:]]
+    feed(crashing, POSTS, batches[0])
+    crashing._sessions.merge = None
+    with pytest.raises(TypeError):
+        feed(crashing, POSTS, *batches)
+    found = rows(feed(Sessions(*settings), POSTS, *batches))
+    assert found == [(*session, len(items)) for *session, items in expected]
+
+
 def test_a_crash_after_writing_a_batch_neither_loses_nor_doubles_it(spark, tmp_path):
     class Crashing(RunningItemsets):
         def process(self, batch, batch_id):
@@ -57,11 +149,7 @@ def test_scans_count_once_across_batches_and_late_ones_are_set_aside(spark, tmp_
     on_time, late = (1, 7, "b", NOON, minutes(60)), (2, 7, "x", NOON, minutes(61))
     others = [(3, 7, "a", minutes(5), NOON), (4, 7, "b", minutes(2), NOON), (5, 7, "y", None, NOON)]
     job = ScanBaskets(spark, str(tmp_path), max_delay=timedelta(hours=1))
-    schema = (
-        "scan_id long, basket_id long, item string, "
-        "scanned_at timestamp_ntz, received_at timestamp_ntz"
-    )
-    baskets = feed(job, schema, [on_time, on_time, late], [], [late, on_time, *others])
+    baskets = feed(job, SCANS, [on_time, on_time, late], [], [late, on_time, *others])
     assert rows(baskets) == [(7, "a b", 3, NOON, minutes(5))]
     assert rows(job.quarantine.read(), "scan_id", "reason") == [
         (2, "received late"),
