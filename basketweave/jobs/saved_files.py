@@ -83,7 +83,8 @@ def _parse_patterns(lines: DataFrame) -> DataFrame:
 
 
 def _well_formed(parsed: DataFrame, folder: Location) -> DataFrame:
-    checks = {"line is null": F.isnull("line"), "line is malformed": F.isnull("support")}
+    unparsed = F.isnull("support")
+    checks = {"line is null": unparsed & F.isnull("line"), "line is malformed": unparsed}
     return quarantine(parsed, checks, folder)
 
 
