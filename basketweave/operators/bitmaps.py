@@ -100,7 +100,7 @@ class SetCounter:
             return pa.record_batch(columns, ["codes", *names])
 
         def in_tile(sets: pa.Table, rows: pa.Table) -> pa.Table:
-            return pa.table(in_task(sets["codes"].combine_chunks(), rows.to_batches()))
+            return pa.table(in_task(sets["set"].combine_chunks(), rows.to_batches()))
 
         schema = ", ".join(["codes array<int>", *(f"`{name}` long" for name in names)])
         if (shipped := self._shipped) is None:
@@ -136,9 +136,8 @@ def _tiles(sets: Measured, baskets: Measured) -> PandasCogroupedOps:
     """Pair each range of the sets with each stripe of its baskets, both of a size for one task."""
     spark = sets.frame.sparkSession
     n_ranges, n_stripes = tasks_for(spark, sets.bytes), 1 + baskets.bytes // TASK_BYTES.of(spark)
-    ranges = checkpoint(
-        sets.frame.repartitionByRange(n_ranges, "codes").withColumn("_range", F.spark_partition_id())
-    )
+    in_ranges = sets.frame.repartitionByRange(n_ranges, "codes")
+    ranges = checkpoint(in_ranges.withColumn("_range", F.spark_partition_id()))
     # The ranges are sorted, so this has at most one row for each code and one more for each range.
     openers = (
         ranges.groupBy("_range")
@@ -147,14 +146,15 @@ def _tiles(sets: Measured, baskets: Measured) -> PandasCogroupedOps:
     )
     stripe = F.pmod(F.xxhash64(F.monotonically_increasing_id()), n_stripes).alias("_stripe")
     entries = baskets.frame.select("*", stripe).selectExpr("*", "posexplode(codes) AS (_at, _code)")
+    tile = f"_range * {n_stripes}L + _stripe AS _tile"
     visiting = (
         lookup(entries, openers, ["_code"])
         .where("_at = 0 OR get(codes, _at - 1) > _highest")
-        .select(*baskets.frame.columns, "_range", "_stripe")
+        .select(*baskets.frame.columns, F.expr(tile))
     )
     copies = ranges.withColumn("_stripe", F.expr(f"explode(sequence(0L, {n_stripes - 1}))"))
     left, right = (
-        side.repartition(n_ranges * n_stripes, "_range", "_stripe").groupBy("_range", "_stripe")
-        for side in (copies, visiting)
+        side.repartition(n_ranges * n_stripes, "_tile").groupBy("_tile")
+        for side in (copies.selectExpr("codes AS set", tile), visiting)
     )
     return left.cogroup(right)
