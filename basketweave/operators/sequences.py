@@ -9,7 +9,7 @@ from basketweave.operators.combinations import as_array, keep_listed, slots
 from basketweave.operators.threshold import Threshold
 from basketweave.operators.vocabulary import CodedBaskets, Vocabulary, build_vocabulary
 from basketweave.plans.joins import lookup, union_all
-from basketweave.plans.limits import tasks_for
+from basketweave.plans.limits import BASKET_COMBINATIONS, parallelism, tasks_for
 from basketweave.plans.measured import Measured, measure
 
 
@@ -43,11 +43,12 @@ def frequent_sequences(
         .agg(
             F.expr("collect_list(struct(item AS item_1, first AS ended)) AS prefixes"),
             F.expr("collect_list(struct(item, last)) AS last_times"),
-        )
+        ),
+        widest="coalesce(max(size(last_times)), 0)",
     )
 
     levels: list[Measured] = []
-    prefixes = summaries.frame.selectExpr("last_times", "inline(prefixes)")
+    prefixes = _shared_out(summaries).selectExpr("last_times", "inline(prefixes)")
     by_owner: DataFrame | Measured = summaries.select("owner", "prefixes")
     for length in range(2, max_len + 1):
         names = slots(length)
@@ -68,6 +69,23 @@ def frequent_sequences(
     )
 
 
+def _shared_out(summaries: Measured) -> DataFrame:
+    """The summaries, with the prefixes of an owner who has too many pairs dealt among tasks."""
+    spark, rows = summaries.frame.sparkSession, summaries.frame
+    most_pairs = BASKET_COMBINATIONS.of(spark)
+    if summaries.metrics["widest"] ** 2 <= most_pairs:
+        return rows
+    step = f"int(greatest(1, {most_pairs} div size(last_times)))"
+    is_wide = F.expr(f"size(prefixes) > {step}")
+    shares = (
+        rows.where(is_wide)
+        .withColumn("first", F.expr(f"explode(sequence(1, size(prefixes), {step}))"))
+        .withColumn("prefixes", F.expr(f"slice(prefixes, first, {step})"))
+        .repartition(parallelism(spark), "owner", "first")
+    )
+    return rows.where(~is_wide).unionByName(shares.drop("first"))
+
+
 def _earliest_ends(
     baskets: CodedBaskets, by_owner: DataFrame | Measured, frequent: Measured, length: int
 ) -> DataFrame:

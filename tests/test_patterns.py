@@ -123,7 +123,8 @@ def test_compression_finds_planted_patterns_and_reports_the_true_length(spark, n
     planted = ["abcd", "efg", "abcdefg", "ah", ""]
     baskets = [[*planted[number % 5], "xyz"[number % 3]] for number in range(150)] + [[]]
     baskets += [[f"twice{n // 2}", f"once{n}"] for n in range(2 * n_others)]
-    found = summaries.compressing_patterns(baskets_frame(spark, baskets), Threshold(None, min_count))
+    frame = baskets_frame(spark, baskets)
+    found = summaries.compressing_patterns(frame, Threshold(None, min_count))
     picks = sorted(found.collect())
     patterns = [tuple(pick["items"]) for pick in picks]
     assert n_others > 40 or list(map("".join, patterns[:2])) == ["abcd", "efg"]
@@ -164,6 +165,15 @@ def test_sequences_of_any_length_need_strictly_later_visits(spark):
     assert rows(found) == sorted((path, count) for path, count in counts.items() if count >= 4)
 
 
+def test_an_owner_with_very_many_items_is_shared_among_tasks(cramped_spark):
+    early, late = list("abcdefghij"), list("hijklmnopq")
+    visits = [(1, 1, early), (1, 2, late), (2, 1, ["a"]), (2, 2, ["q"])]
+    table = small_table(cramped_spark, visits, "shopper long, day long, items array<string>")
+    found = sequences.frequent_sequences(table, "shopper", "day", Threshold(min_count=1), max_len=2)
+    paths = map(" ".join, product(early, late))
+    assert rows(found) == [(path, 1 + (path == "a q")) for path in paths]
+
+
 def test_ancestry_follows_long_chains_and_cycles(spark):
     links = [*zip("abcdef", "bcdefg"), ("g", "f"), ("a", "b"), ("z", None)]
     found = taxonomy.ancestry(small_table(spark, links, "child string, parent string")).frame
