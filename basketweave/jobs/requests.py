@@ -74,11 +74,7 @@ def _serve(requests: DataFrame, baskets: DataFrame, folder: Location) -> DataFra
 
     coded = vocabulary_of(counts, n_baskets, min(floors.values())).encode(baskets)
     itemsets = search(coded, max(floors), refine=still_wanted).itemsets
-    lengths = asked.frame.where("max_len > 0").selectExpr(
-        "*", f"explode(sequence(1, least(max_len, {max(coded.widest, 1)}))) AS n_items"
-    )
-    offered = lookup(itemsets.selectExpr("*", "size(items) AS n_items"), lengths, ["n_items"])
-    granted = offered.where("support >= min_count")
+    granted = _grant(itemsets, asked.frame, coded.widest, n_baskets)
     results = measure(granted.select("request_id", "items", "support"))
     text.write_itemsets(results, folder.path, by=["request_id"])
 
@@ -98,3 +94,17 @@ def _serve(requests: DataFrame, baskets: DataFrame, folder: Location) -> DataFra
         "n_itemsets",
         "support_sum",
     )
+
+
+def _grant(itemsets: DataFrame, requests: DataFrame, widest: int, n_baskets: int) -> DataFrame:
+    """Each itemset with every request whose ``max_len`` and ``min_count`` admit it.
+
+    The two meet by length and by the binary digits of a count, so a request never meets a set that
+    has less than half the support it asks for.
+    """
+    wanted = requests.where(f"least(max_len, {widest}) > 0 AND min_count <= {n_baskets}")
+    lengths = F.expr(f"sequence(1, least(max_len, {widest}))")
+    digits = F.expr(f"sequence(length(bin(min_count)), {n_baskets.bit_length()})")
+    keyed = wanted.withColumn("n_items", F.explode(lengths)).withColumn("digits", F.explode(digits))
+    found = itemsets.selectExpr("*", "size(items) AS n_items", "length(bin(support)) AS digits")
+    return lookup(found, keyed, ["n_items", "digits"]).where("support >= min_count")
