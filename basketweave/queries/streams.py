@@ -36,7 +36,8 @@ FROM (SELECT *, unnest({sql.tokens()}) AS item FROM basket_lines) GROUP BY ALL
 def stream_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact frequent itemsets of all transaction files that have arrived in a folder."""
     job = RunningItemsets(spark, new_folder(spark, "itemsets"), Threshold(0.005), max_len=3)
-    return itemset_rows(replay(read_table(spark, data_dir, RECEIPTS), "line_id", job, as_text=True))
+    receipts = read_table(spark, data_dir, RECEIPTS)
+    return itemset_rows(replay(receipts, "line_id", job, as_text=True, backlog=8))
 
 
 STREAM_FREQUENT_ITEMSETS_SQL = f"""

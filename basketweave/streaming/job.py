@@ -50,29 +50,34 @@ class StreamJob(ABC):
 
 
 def replay(
-    table: DataFrame, order_col: str, job: StreamJob, n_batches: int = 3, as_text: bool = False
+    table: DataFrame,
+    order_col: str,
+    job: StreamJob,
+    n_batches: int = 3,
+    as_text: bool = False,
+    backlog: int = 1,
 ) -> DataFrame:
     """Backfill a job from a table, delivered as files in order, and return the job's result.
 
-    The job is stopped before the last batch arrives and then started again, so a backfill also
-    proves that it picks up where it left off. ``as_text`` delivers transaction files made from the
-    column ``line`` instead of Parquet.
+    The first batch is ``backlog`` times as large as the others. The job is stopped after it and
+    then started again, so a backfill also proves that it picks up where it left off. ``as_text``
+    delivers transaction files made from the column ``line`` instead of Parquet.
     """
     spark = table.sparkSession
     folder = Location(spark, new_folder(spark, "replay"))
     outbox, inbox = folder / "outbox", folder / "inbox"
 
-    files_per_batch = max(parallelism(spark), len(table.inputFiles()) // n_batches)
-    rows = table.repartitionByRange(n_batches * files_per_batch, order_col)
+    n_shares = backlog + n_batches - 1
+    share_files = max(parallelism(spark), len(table.inputFiles()) // n_shares)
+    rows = table.repartitionByRange(n_shares * share_files, order_col)
     rows, file_format = (transaction_lines(rows), "text") if as_text else (rows, "parquet")
     rows.write.format(file_format).save(outbox.path)
 
     inbox.make_folder()
     reader = spark.readStream.format(file_format).schema(rows.schema)
-    stream = reader.option("maxFilesPerTrigger", files_per_batch).load(inbox.path)
-    names, before_stop = outbox.names(), (n_batches - 1) * files_per_batch
-    for delivery in (names[:before_stop], names[before_stop:]):
+    names, n_first = outbox.names(), backlog * share_files
+    for delivery, at_once in ((names[:n_first], n_first), (names[n_first:], share_files)):
         for name in delivery:
             (outbox / name).move_to(inbox / name)
-        job.start(stream).awaitTermination()
+        job.start(reader.option("maxFilesPerTrigger", at_once).load(inbox.path)).awaitTermination()
     return job.result()
