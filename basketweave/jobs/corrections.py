@@ -35,7 +35,7 @@ class TransactionStore:
         self._originals.replace(_FIRST_LOAD, lines.select("line_id", "line"))
 
     def apply(self, feed: DataFrame, batch_id: BatchId) -> None:
-        """Merge ``change_id, line_id, op, changed_at, line`` rows: per line, the latest one wins."""
+        """Merge ``change_id, line_id, op, changed_at, line`` rows. Per line, the latest wins."""
         valid, invalid = split_by_problem(feed, _change_checks())
         self.quarantine.append(batch_id, invalid)
         changes = valid.selectExpr(

@@ -135,7 +135,7 @@ def _examples(baskets: CodedBaskets, features: SetIndex) -> DataFrame:
 
 
 def _informative(patterns: DataFrame, n_true: int, n_false: int) -> DataFrame:
-    """The single items, and the sets that separate the labels beyond their subsets: ``codes, rank``.
+    """Single items, and sets that separate the labels beyond their subsets: ``codes, rank``.
 
     A set's chi-squared statistic must exceed that of each subset by the logarithm of the number of
     baskets, which is what the Bayesian information criterion charges for one more parameter.

@@ -23,7 +23,7 @@ def segment_baskets(
     n_starts: int = 2,
     seed: int = 1,
 ) -> DataFrame:
-    """Cluster baskets by k-means on all their items: ``basket_id``, ``segment`` from 1, ``distance``.
+    """Cluster baskets by k-means on all items: ``basket_id``, ``segment`` from 1, ``distance``.
 
     The best of ``n_starts`` is kept, and there are never more segments than kinds of basket.
     ``distance`` is the exact squared distance to the mean of the basket's segment.

@@ -49,7 +49,8 @@ class MissionModel:
             optimizeDocConcentration=False,
             seed=seed,
         )
-        return cls(features, learner.fit(checkpoint(features.transform(baskets).select("features"))))
+        vectors = checkpoint(features.transform(baskets).select("features"))
+        return cls(features, learner.fit(vectors))
 
     def item_probabilities(self) -> DataFrame:
         """``mission`` from 1, ``item, probability``. Items divide a shared dimension by support."""
@@ -58,9 +59,10 @@ class MissionModel:
             schema = "mission long, item string, probability double"
             return small_table(items.sparkSession, [], schema)
         weights = self.model.topicsMatrix().toArray()
-        by_dimension = {"dimension": np.arange(len(weights)), "weights": list(weights / weights.sum(0))}
+        columns = {"dimension": np.arange(len(weights)), "weights": list(weights / weights.sum(0))}
+        by_dimension = items.sparkSession.createDataFrame(pa.table(columns))
         totals = items.groupBy("dimension").agg(F.expr("sum(support) AS total"))
-        dimensions = totals.join(items.sparkSession.createDataFrame(pa.table(by_dimension)), "dimension")
+        dimensions = totals.join(by_dimension, "dimension")
         return (
             lookup(items, dimensions, ["dimension"])
             .selectExpr("item", "support / total AS part", "posexplode(weights) AS (index, weight)")

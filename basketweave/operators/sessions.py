@@ -66,7 +66,8 @@ def assign_sessions(spans: DataFrame, gap: timedelta) -> DataFrame:
     earlier = in_turn.rowsBetween(Window.unboundedPreceding, -1)
     pause = epoch_micros("started_at") - F.max(epoch_micros("ended_at")).over(earlier)
     opening = F.when(pause.isNull() | (pause > in_micros(gap)), F.col("started_at"))
-    return spans.withColumn("session", opening).withColumn("session", F.max("session").over(in_turn))
+    opened = spans.withColumn("session", opening)
+    return opened.withColumn("session", F.max("session").over(in_turn))
 
 
 def join_spans(assigned: DataFrame) -> DataFrame:

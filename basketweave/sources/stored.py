@@ -40,7 +40,11 @@ class StoredTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, combine: Combine | None = None, part: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        combine: Combine | None = None,
+        part: str | None = None,
     ):
         self._spark = spark
         self._commits = Location(spark, path) / "commits"
@@ -145,7 +149,8 @@ class StoredTable:
         rows, written = self._combine(rows), uuid.uuid4().hex
         writer = rows.write
         if self._part is not None:
-            writer = rows.select("*", self._part).hint("rebalance", "part").write.partitionBy("part")
+            in_parts = rows.select("*", self._part).hint("rebalance", "part")
+            writer = in_parts.write.partitionBy("part")
         writer.parquet((self._data / written).path)
         added = [{"name": n, "bytes": (self._data / n).size()} for n in self._folders_in(written)]
         manifest = {"folders": kept + added, "schema": rows.schema.jsonValue(), "notes": notes}

@@ -23,8 +23,8 @@ class ScanBaskets(StreamJob):
 
     The stream has ``scan_id, basket_id, item, scanned_at, received_at``. A scan counts once however
     often it is delivered. Bad scans, and those received more than ``max_delay`` after they were
-    made, go to the table ``quarantine``. The ids seen are kept in ranges of ``ids_per_range``, and a
-    batch reads only the ranges of its own ids.
+    made, go to the table ``quarantine``. The ids seen are kept in ranges of ``ids_per_range``, and
+    a batch reads only the ranges of its own ids.
     """
 
     def __init__(

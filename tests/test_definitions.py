@@ -128,11 +128,13 @@ def test_condensed_results(check, records, tmp_path):
         "maximal_itemsets": frequent.keys() - extended,
         "minimal_generators": [
             items
-            for items, support in frequent.items()
-            if all(frequent.get(part, len(baskets)) > support for part in brute.one_item_less(items))
+            for items, n in frequent.items()
+            if all(frequent.get(part, len(baskets)) > n for part in brute.one_item_less(items))
         ],
         "negative_border": [
-            items for items in grown - common.keys() if {(), *common} >= {*brute.one_item_less(items)}
+            items
+            for items in grown - common.keys()
+            if {(), *common} >= {*brute.one_item_less(items)}
         ],
     }
     for name, sets in expected.items():
@@ -144,13 +146,15 @@ def test_rules_and_the_productive_ones(check, receipts):
     supports = mined(receipts, 0.002, 3)
     counts, plain, productive = {**supports, (): len(receipts)}, [], []
     for rest, item, support, confidence in rules(supports):
-        plain.append((shown(rest), item, support, confidence, confidence * counts[()] / counts[item,]))
+        lift = confidence * counts[()] / counts[item,]
+        plain.append((shown(rest), item, support, confidence, lift))
         fewer = [(), *brute.subsets(rest, len(rest) - 1)]
         rival = max(Fraction(counts[tuple(sorted([*part, item]))], counts[part]) for part in fewer)
         if Fraction(support, counts[rest]) - rival >= Fraction(1, 20):
             productive.append((*plain[-1], confidence - rival))
-    check("association_rules", "antecedent consequent support confidence lift", plain)
-    check("productive_rules", "antecedent consequent support confidence lift improvement", productive)
+    columns = "antecedent consequent support confidence lift"
+    check("association_rules", columns, plain)
+    check("productive_rules", f"{columns} improvement", productive)
 
 
 def test_rule_holdout_check(check, receipts):
@@ -167,12 +171,11 @@ def test_rule_holdout_check(check, receipts):
 
 
 def test_basket_pattern_matches(check, receipts):
-    supports = mined(receipts, 0.005, 3)
     expected = (
-        (receipt["line_id"], shown(items), supports[items])
+        (receipt["line_id"], shown(items), support)
+        for items, support in mined(receipts, 0.005, 3).items()
         for receipt in receipts
-        for items in brute.subsets(receipt["items"], 3)
-        if len(items) > 1 and items in supports
+        if len(items) > 1 and all(item in receipt["items"] for item in items)
     )
     check("basket_pattern_matches", "line_id itemset support", expected)
 
@@ -238,7 +241,8 @@ def test_conditional_prefix_counts(check, records):
     supports, counts = mined(records, 0.1, 2), Counter()
     singles = sorted((-support, *items) for items, support in supports.items() if len(items) == 1)
     for rank, (_, item) in enumerate(singles):
-        shared = ((-supports.get(tuple(sorted([item, other])), 0), other) for _, other in singles[:rank])
+        commoner = (other for _, other in singles[:rank])
+        shared = ((-supports.get(tuple(sorted([item, other])), 0), other) for other in commoner)
         companions = [other for lack, other in sorted(shared) if lack]
         for record in records:
             path = [other for other in companions if {item, other} <= set(record["items"])]
@@ -266,8 +270,8 @@ def test_attribute_value_itemsets(check, sample_tables):
 def test_stream_item_counts(check, receipts):
     sales = defaultdict(list)
     for receipt in receipts:
-        for item in set(receipt["items"]):
-            sales[receipt["store_id"], item].append((receipt["items"].count(item), receipt["sold_at"]))
+        for item, count in Counter(receipt["items"]).items():
+            sales[receipt["store_id"], item].append((count, receipt["sold_at"]))
     expected = (
         (*key, len(own), sum(n for n, _ in own), max((at for _, at in own if at), default=None))
         for key, own in sales.items()
@@ -335,7 +339,7 @@ def test_loading_patterns_stores_the_kept_and_the_malformed_lines(spark, sample_
     parsed = [(row["pattern_line_id"], row["line"], parse_pattern(row["line"])) for row in lines]
     kept = [(n, shown(each[0]), each[1]) for n, _, each in parsed if each and len(each[0]) <= 2]
     malformed = [(n, line) for n, line, each in parsed if not each]
-    stored, refused = (spark.read.parquet(f"{target}/{name}") for name in ("patterns", "quarantine"))
+    stored, refused = map(spark.read.parquet, [f"{target}/patterns", f"{target}/quarantine"])
     assert rows(stored, "pattern_line_id", "items", "support") == sorted(kept)
     assert malformed and rows(refused, "pattern_line_id", "line") == sorted(malformed)
 

@@ -79,7 +79,7 @@ def test_the_input_may_be_a_glob(spark, tmp_path, target):
 def test_a_saved_list_is_cut_at_the_threshold_before_it_is_grouped(spark, source, tmp_path, target):
     (tmp_path / "ranked").write_text("2 6\n5 5\n1 4\n3 4\n4 2\n6 1\n")
     baskets = text.read_baskets(spark, source)
-    found = mine_from_ranks(baskets, str(tmp_path / "ranked"), target, Threshold(0.5), 2, n_groups=2)
+    found = mine_from_ranks(baskets, f"{tmp_path}/ranked", target, Threshold(0.5), 2, n_groups=2)
     assert file_lines(target) == PAIRS_AT_HALF
     assert rows(found.where("gid = 1"), "items") == [("2",), ("2 5",), ("5",)]
 

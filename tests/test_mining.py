@@ -95,7 +95,7 @@ def test_the_border_of_dense_baskets_has_the_sets_that_none_holds(any_spark):
 
 
 def test_baskets_that_share_an_id_stay_apart(any_spark):
-    wide, narrow = list("abcdefghijklmnopqrstuvwx"), [list("ab"), list("ac"), list("ab"), list("ax")]
+    wide, narrow = list("abcdefghijklmnopqrstuvwx"), map(list, ["ab", "ac", "ab", "ax"])
     listed = [wide[:12], wide[12:], *narrow, [], None, *([item] for item in wide * 2)]
     baskets = baskets_frame(any_spark, listed).selectExpr("nullif(basket_id < 9, false)", "items")
     baskets = baskets.toDF("basket_id", "items")

@@ -111,7 +111,8 @@ def test_sessions_survive_any_arrival_order_and_a_crash_between_their_tables(spa
     posts = [(n % 2, minutes(10 * rng.randrange(150)), rng.choice("abcdef")) for n in range(120)]
     expected = []
     for user, time, item in sorted(posts):
-        if not expected or expected[-1][0] != user or time - expected[-1][2] > timedelta(minutes=30):
+        is_new_user = not expected or expected[-1][0] != user
+        if is_new_user or time - expected[-1][2] > timedelta(minutes=30):
             expected.append([user, time, time, 0, set()])
         expected[-1][2:] = time, expected[-1][3] + 1, expected[-1][4] | {item}
 
