@@ -26,7 +26,7 @@ _TEXT = "node, component, size, lone, needed, place, sketch"
 
 
 def busy_lists(texts: DataFrame, similarity: Similarity) -> Measured:
-    """The busy ``token`` lists that span components, each with the ``main`` one and how many are not.
+    """The busy ``token`` lists that span components, with the ``main`` one and ``n_all, n_other``.
 
     The metric ``crowding`` estimates the pairs that the crowded lists would give.
     """
@@ -81,7 +81,8 @@ def prefix_pairs(texts: DataFrame, lists: Measured, similarity: Similarity) -> D
     In a busy list the others probe all texts, and the main component probes only the others.
     """
     postings = _postings(texts, similarity)
-    quiet = postings.where(f"NOT {_BUSY}").selectExpr("*", "array(0L) AS probing", "probing AS found")
+    one_tile = dict.fromkeys(["probing", "found"], F.expr("array(0L)"))
+    quiet = postings.where(f"NOT {_BUSY}").withColumns(one_tile)
     down, across = (f"ceil({count} / {_TILE_POSTINGS})" for count in ("n_other", "n_all"))
     row, column = (f"pmod(xxhash64(text.node), {count})" for count in (down, across))
 

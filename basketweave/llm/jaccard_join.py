@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,17 +19,48 @@ from pyspark.sql import functions as F
 from basketweave.llm.candidates import busy_lists, leader_pairs, prefix_pairs
 from basketweave.llm.columns import packed, text_digest, text_or_empty, unpacked
 from basketweave.llm.prefixes import Similarity, profile_texts
+from basketweave.llm.verification import in_batches, verified_links
 from basketweave.operators.graph import connected_components
 from basketweave.plans.joins import lookup, shuffled_lookup
-from basketweave.plans.limits import SERIAL_BYTES, tasks_for
+from basketweave.plans.limits import SERIAL_BYTES
 from basketweave.plans.measured import Measured, measure
 from basketweave.plans.ranking import top_rows
 from basketweave.sources.tables import small_table
 
-# Pairs are verified in batches of up to so many, or fewer if they have more shingles than this.
-_BATCH_PAIRS = 256
-_BATCH_SHINGLES = 1 << 19
-_BYTES_PER_SHINGLE = 8
+
+class SimilarPairs(NamedTuple):
+    """A join's result, with equal texts folded into the one that has the smallest id.
+
+    ``members`` has ``doc_id, representative_id`` for every row. ``pairs`` has ``doc_id, other_id,
+    jaccard`` for every two representatives that link, the smaller id first and null last.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
+def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -> SimilarPairs:
+    """Every link between different texts, which are read as by :func:`near_duplicates`.
+
+    A group of near copies has links by the square of its size. Where only the groups matter,
+    :func:`near_duplicates` finds them without listing these.
+    """
+    rows, profiles = _digests_and_profiles(documents, similarity)
+    linkable = profiles.where("needed IS NOT NULL")
+    prefixes = linkable.drop("text", "digest").withColumn("component", F.col("node"))
+    candidates = prefix_pairs(prefixes, busy_lists(prefixes, similarity), similarity)
+    links = verified_links(in_batches(candidates), linkable, similarity)
+
+    firsts = rows.frame.groupBy("digest").agg(F.min("doc_id").alias("representative_id"))
+    names = measure(shuffled_lookup(linkable.select("node", "digest"), firsts, ["digest"]))
+    for end in ("node", "partner"):
+        named = names.select(f"node AS {end}", f"representative_id AS {end}_id")
+        links = lookup(links, named, [end])
+    ends = F.array_sort(F.array("node_id", "partner_id"))
+    return SimilarPairs(
+        shuffled_lookup(rows, firsts, ["digest"]).select("doc_id", "representative_id"),
+        links.select(ends[0].alias("doc_id"), ends[1].alias("other_id"), "jaccard"),
+    )
 
 
 def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -75,21 +107,28 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return unpacked(rows.where("component IS NULL").unionByName(best))
 
 
-def _members(documents: DataFrame, similarity: Similarity) -> Measured:
-    """``doc_id, digest, size, component`` of every row. Without words it has no component."""
+def _digests_and_profiles(rows: DataFrame, similarity: Similarity) -> tuple[Measured, DataFrame]:
+    """``doc_id, digest`` of every row, and the profiles of the distinct texts."""
     text = text_or_empty()
-    rows = measure(
-        documents.select("doc_id", text_digest(text).alias("digest"), F.octet_length(text).alias("n")),
+    digests = measure(
+        rows.select("doc_id", text_digest(text).alias("digest"), F.octet_length(text).alias("n")),
         n_bytes="coalesce(sum(n), 0)",
     )
-    profiles = profile_texts(documents, rows.metrics["n_bytes"], similarity)
+    profiles = profile_texts(rows, digests.metrics["n_bytes"], similarity)
+    return digests.select("doc_id", "digest"), profiles
+
+
+def _members(documents: DataFrame, similarity: Similarity) -> Measured:
+    """``doc_id, digest, size, component`` of every row. Without words it has no component."""
+    rows, profiles = _digests_and_profiles(documents, similarity)
     texts = _connect(profiles.where("needed IS NOT NULL"), similarity).label(profiles)
     described = texts.selectExpr("digest", "size", "if(size > 0, component, NULL) AS component")
-    return measure(shuffled_lookup(rows.select("doc_id", "digest"), described, ["digest"]))
+    return measure(shuffled_lookup(rows, described, ["digest"]))
 
 
 def _connect(profiles: DataFrame, similarity: Similarity) -> _Components:
-    components = _Components(profiles.select("node", "text"), similarity)
+    """Try leaders for as long as that thins the crowded lists, then join what is still apart."""
+    components = _Components(profiles, similarity)
     prefixes = profiles.drop("text", "digest")
     attempt, crowding = 0, math.inf
     while True:
@@ -127,63 +166,19 @@ class _Components:
 
     def try_links(self, pairs: DataFrame) -> None:
         """Verify ``node, partner, size`` pairs, and merge the components of those that link."""
-        per_batch = f"shiftright({_BATCH_SHINGLES}, int(log2(size)))"
-        batched = measure(
-            pairs.withColumn("per_batch", F.expr(f"greatest(1, least({_BATCH_PAIRS}, {per_batch}))"))
-            .sortWithinPartitions("per_batch", "partner")
-            .selectExpr(
-                "xxhash64(per_batch, monotonically_increasing_id() div per_batch) AS batch",
-                "node",
-                "partner",
-                "size",
-            ),
-            n_shingles="sum(size)",
-        )
+        batched = in_batches(pairs)
         if batched.rows:
-            links = self._verified(batched).unionByName(self._merged.frame.toDF("node", "partner"))
-            self._merged = _components_of(measure(links))
-
-    def _verified(self, batched: Measured) -> DataFrame:
-        """A text goes once to each batch that needs it, with the ``partners`` that it has there."""
-        wanted = (
-            batched.frame.selectExpr("batch", "stack(2, partner, node, node, NULL) AS (node, to)")
-            .groupBy("batch", "node")
-            .agg(F.collect_list("to").alias("partners"))
-        )
-        n_bytes = 2 * _BYTES_PER_SHINGLE * batched.metrics["n_shingles"]
-        similarity = self._similarity
-        return (
-            lookup(self._texts, wanted, ["node"])
-            .repartition(tasks_for(wanted.sparkSession, n_bytes), "batch")
-            .groupBy("batch")
-            .applyInArrow(lambda batch: _verify(batch, similarity), "node long, partner long")
-        )
-
-
-def _verify(batch: pa.Table, similarity: Similarity) -> pa.Table:
-    nodes = batch["node"].to_pylist()
-    texts = dict(zip(nodes, batch["text"].cast(pa.large_binary()).to_pylist()))
-    least, whole = similarity.ratio.as_integer_ratio()
-
-    def shingles(node: int) -> set[tuple[bytes, ...]]:
-        words = texts[node].lower().split()
-        return set(zip(*(words[step:] for step in range(min(similarity.width, len(words))))))
-
-    links = []
-    for node, partners in zip(nodes, batch["partners"].to_pylist()):
-        own = shingles(node) if partners else set()
-        for partner, theirs in zip(partners, map(shingles, partners)):
-            shared = len(own & theirs)
-            if whole * shared >= least * (len(own) + len(theirs) - shared):
-                links.append({"node": node, "partner": partner})
-    return pa.Table.from_pylist(links, pa.schema({"node": "int64", "partner": "int64"}))
+            links = verified_links(batched, self._texts, self._similarity).drop("jaccard")
+            earlier = self._merged.frame.toDF("node", "partner")
+            self._merged = _components_of(measure(links.unionByName(earlier)))
 
 
 def _components_of(links: Measured) -> Measured:
-    """``node, component`` for the ends of links. Those measured to be few are merged by one task."""
+    """``node, component`` for the ends of links. One task merges them if measured to be few."""
     if links.fits(SERIAL_BYTES):
         return measure(links.gathered.mapInArrow(_union_find, "node long, component long"))
-    return measure(connected_components(links.frame.where("node != partner").toDF("item_1", "item_2")))
+    proper = links.frame.where("node != partner").toDF("item_1", "item_2")
+    return measure(connected_components(proper))
 
 
 def _union_find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -27,14 +27,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from basketweave.llm import batches
 from basketweave.llm.batches import Words, as_bytes, bounds_of, cut_at
 from basketweave.llm.columns import text_digest, text_or_empty
-from basketweave.plans.limits import tasks_for
+from basketweave.plans.limits import MEBIBYTE, parallelism, tasks_for
 from basketweave.plans.workspace import written
 
 # A frequency f travels as the level ceil(LEVELS_PER_DOUBLING * log2(f)), so 0 means "only here".
 LEVELS_PER_DOUBLING = 4
 SKETCH_WORDS = 8
 # A block's arrays take many times the bytes of its texts.
-_BLOCKS_PER_TASK_SIZE = 4
+_BLOCK_BYTES = 8 * MEBIBYTE
 _PROFILE_SCHEMA = pa.schema(
     {
         "node": pa.int64(),
@@ -78,16 +78,20 @@ def profile_texts(documents: DataFrame, n_bytes: int, similarity: Similarity) ->
     It has a ``node`` number, the text's ``digest``, the ``size`` of its set and how many shingles
     are ``lone``, found in no other text. These come first in the order. If they leave room for a
     link, the row also has the ``tokens`` that follow them with their ``levels``, the matches
-    ``needed``, a ``sketch`` with one parity bit for each group of shared shingles, and the ``text``.
+    ``needed``, a ``sketch`` with a parity bit for each group of shared shingles, and the ``text``.
     """
-    n_blocks = tasks_for(documents.sparkSession, _BLOCKS_PER_TASK_SIZE * n_bytes)
+    spark = documents.sparkSession
+    n_blocks = max(parallelism(spark), n_bytes // _BLOCK_BYTES)
+    n_tasks = tasks_for(spark, 2 * n_bytes)
     bucket_bits = max(1, (n_blocks - 1).bit_length())
+    # Copies are dropped within each batch before the shuffle, and altogether in the sort after it.
     blocks = (
         documents.select(text_or_empty().alias("text"))
         .mapInArrow(_without_repeats, "text string")
         .withColumn("digest", text_digest(F.col("text")))
         .withColumn("block", F.pmod(F.xxhash64("digest"), n_blocks))
-        .repartition(n_blocks, "block")
+        .repartition(n_tasks, "block")
+        .dropDuplicates(["block", "digest"])
     )
     levels = (
         blocks.groupBy("block")
@@ -95,10 +99,10 @@ def profile_texts(documents: DataFrame, n_bytes: int, similarity: Similarity) ->
             lambda texts: _count_block(texts, similarity.width, bucket_bits),
             "asker long, bucket long, keys binary, counts binary",
         )
-        .repartition(1 << bucket_bits, "bucket")
+        .repartition(n_tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(_add_up_bucket, "asker long, bucket long, levels binary")
-        .repartition(n_blocks, "asker")
+        .repartition(n_tasks, "asker")
     )
     profiles = (
         blocks.groupBy("block")
@@ -127,13 +131,6 @@ def _without_repeats(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"text": batch["text"].unique()})
 
 
-def _distinct_texts(block: pa.Table) -> tuple[pa.Array, pa.Array]:
-    """A block's digests and texts, in an order that does not depend on how they arrived."""
-    digests = pc.unique(block["digest"]).sort()
-    texts = block["text"].take(pc.index_in(digests, block["digest"].combine_chunks()))
-    return digests, texts.combine_chunks()
-
-
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct shingle hashes of one text after another, and how many each has."""
     words = (Words.of(pc.ascii_lower(texts[rows])) for rows in batches.slices_of(texts))
@@ -147,7 +144,7 @@ def _count_block(block: pa.Table, width: int, bucket_bits: int) -> pa.Table:
     Shingles that agree in all these bits are counted together, which can only make them look
     commoner, and equally so to every text.
     """
-    hashes, _ = _shingle_sets(_distinct_texts(block)[1], width)
+    hashes, _ = _shingle_sets(block["text"].combine_chunks(), width)
     tokens, counts = np.unique(hashes, return_counts=True)
     buckets, lengths = np.unique(tokens >> (64 - bucket_bits), return_counts=True)
     keys = (tokens >> (32 - bucket_bits)).astype(np.uint32)
@@ -167,11 +164,13 @@ def _add_up_bucket(requests: pa.Table) -> pa.Table:
     counts, _ = _unpack(requests["counts"], np.uint32)
     _, which = np.unique(keys, return_inverse=True)
     levels = np.ceil(LEVELS_PER_DOUBLING * np.log2(np.bincount(which, counts))).astype(np.uint8)
-    return requests.select(["asker", "bucket"]).append_column("levels", _pack(levels[which], bounds))
+    replies = _pack(levels[which], bounds)
+    return requests.select(["asker", "bucket"]).append_column("levels", replies)
 
 
 def _profile_block(block: pa.Table, replies: pa.Table, similarity: Similarity) -> pa.Table:
-    digests, texts = _distinct_texts(block)
+    block = block.sort_by("digest")
+    texts = block["text"].combine_chunks()
     hashes, sizes = _shingle_sets(texts, similarity.width)
     answered, _ = _unpack(replies.sort_by("bucket")["levels"], np.uint8)
     levels = answered[np.unique(hashes, return_inverse=True)[1]]
@@ -186,7 +185,7 @@ def _profile_block(block: pa.Table, replies: pa.Table, similarity: Similarity) -
         prefixes[row] = _prefix(hashes[own], levels[own], similarity)
     columns = {
         "node": (block["block"][0].as_py() << 32) + np.arange(len(texts)),
-        "digest": digests,
+        "digest": block["digest"],
         "size": sizes,
         "lone": lone,
         "text": pc.if_else(may_link, texts, None),

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from basketweave.llm import candidates, jaccard_join
-from basketweave.llm.jaccard_join import drop_near_duplicates, near_duplicates
+from basketweave.llm import candidates, jaccard_join, prefixes
+from basketweave.llm.jaccard_join import drop_near_duplicates, near_duplicates, similar_pairs
 from basketweave.llm.prefixes import Similarity, matches_needed, profile_texts
 from tests.llm import corpus
 from tests.support.results import in_any_order, rows
@@ -24,6 +25,10 @@ def edited(rng, text, n_edits):
     return " ".join(words)
 
 
+def jaccard(one, other):
+    return len(one & other) / max(len(one | other), 1)
+
+
 def families(seed):
     """Small and large families of edited copies, chains of them, and texts that share a passage."""
     rng = random.Random(seed)
@@ -50,6 +55,34 @@ def test_components_equal_those_of_all_pairs(request, session, width, threshold)
     assert rows(found) == corpus.near_copy_rows(texts, width, threshold)
 
 
+def test_pairs_are_all_links_between_different_texts(spark):
+    texts = [text or "" for text in families(4)]
+    sets = {texts.index(text): corpus.shingles(text, 3) for text in texts}
+    scored = ((a, b, jaccard(sets[a], sets[b])) for a, b in combinations(sets, 2))
+    found = similar_pairs(corpus.with_extras(corpus.documents(spark, texts)), Similarity(3, 0.8))
+    assert rows(found.pairs) == [pair for pair in scored if pair[2] >= 0.8]
+    assert rows(found.members) == list(enumerate(map(texts.index, texts)))
+
+
+def test_pairs_of_null_ids_repeated_rows_and_no_rows(spark):
+    found = similar_pairs(corpus.documents(spark, [(None, "a"), (5, "A"), (5, "A"), (6, None)]))
+    assert rows(found.pairs) == [(5, None, 1.0)]
+    assert rows(found.members) == in_any_order([(None, None), (5, 5), (5, 5), (6, 6)])
+    assert list(map(rows, similar_pairs(corpus.documents(spark, [])))) == [[], []]
+
+
+def test_a_flood_of_copies_reaches_its_block_once(spark, monkeypatch):
+    count_block = prefixes._count_block
+
+    def checking(block, *others):
+        assert len(block) == 1
+        return count_block(block, *others)
+
+    monkeypatch.setattr(prefixes, "_count_block", checking)
+    copies = spark.range(0, 30_000, 1, 6).selectExpr("'one and the same' AS text")
+    assert rows(profile_texts(copies, 0, Similarity(3, 0.9)), "size") == [(2,)]
+
+
 @pytest.mark.parametrize("most_matches", [1, 8])
 def test_prefixes_alone_lose_no_link_even_in_small_tiles(spark, monkeypatch, most_matches):
     monkeypatch.setattr(candidates, "_TILE_POSTINGS", 50)
@@ -65,7 +98,7 @@ def test_prefixes_alone_lose_no_link_even_in_small_tiles(spark, monkeypatch, mos
         frozenset([one, two])
         for one in sets
         for two in sets
-        if one % 2 and one != two and 5 * len(sets[one] & sets[two]) >= 4 * len(sets[one] | sets[two])
+        if one % 2 and one != two and jaccard(sets[one], sets[two]) >= 0.8
     }
     assert len(found) == len(set(found))
     assert links and links <= set(found)
@@ -81,14 +114,14 @@ def test_a_prefix_grows_only_while_that_saves_more_than_it_costs():
 
 def test_a_large_group_of_near_copies_takes_about_one_comparison_a_text(spark, monkeypatch):
     rng, verified = random.Random(2), []
-    original, verify = corpus.prose(rng, 200), jaccard_join._Components._verified
+    original, verify = corpus.prose(rng, 200), jaccard_join.verified_links
     texts = [original, *(edited(rng, original, 3) for _ in range(1500))]
 
-    def counting(self, batched):
+    def counting(batched, *others):
         verified.append(batched.rows)
-        return verify(self, batched)
+        return verify(batched, *others)
 
-    monkeypatch.setattr(jaccard_join._Components, "_verified", counting)
+    monkeypatch.setattr(jaccard_join, "verified_links", counting)
     found = near_duplicates(corpus.documents(spark, texts), Similarity(3, 0.9))
     assert set(rows(found, "component_id", "component_size")) == {(0, len(texts))}
     assert sum(verified) <= 2 * len(texts)
@@ -96,7 +129,8 @@ def test_a_large_group_of_near_copies_takes_about_one_comparison_a_text(spark, m
 
 def test_the_threshold_is_inclusive_and_long_texts_count_to_their_end(spark):
     words = [f"w{number}" for number in range(200_000)]
-    texts = [words[:10], words[:9], words[20:31], words[20:29], words, words[:180_000], words[20_001:]]
+    texts = [words[:10], words[:9], words[20:31], words[20:29]]
+    texts += [words, words[:180_000], words[20_001:]]
     found = near_duplicates(corpus.documents(spark, map(" ".join, texts)), Similarity(1, 0.9))
     assert [row[1] for row in rows(found, "doc_id", "component_id")] == [0, 0, 2, 3, 4, 4, 6]
 
@@ -115,4 +149,5 @@ def test_null_ids_repeated_rows_and_other_columns(spark):
 
 def test_no_rows_or_no_words(spark):
     assert drop_near_duplicates(corpus.documents(spark, [])).collect() == []
-    assert rows(near_duplicates(corpus.documents(spark, [" ", " "]))) == [(0, 0, 0, 1), (1, 0, 1, 1)]
+    blank = corpus.documents(spark, [" ", " "])
+    assert rows(near_duplicates(blank)) == [(0, 0, 0, 1), (1, 0, 1, 1)]
