@@ -40,7 +40,7 @@ class ClassDensity:
     def log_density(self, statistics: Column) -> Column:
         """The logarithm at some statistics, up to a constant that all classes share."""
         rows = zip(self.whitening.tolist(), (self.whitening @ self.mean).tolist())
-        listed = (f"struct(array({', '.join(f'{w!r}D' for w in row)}), {at!r}D)" for row, at in rows)
+        listed = (f"struct(array({_doubles(*weights)}), {_doubles(at)})" for weights, at in rows)
 
         def add_square(total: Column, row: Column) -> Column:
             products = F.zip_with(row["col1"], statistics, lambda weight, value: weight * value)
@@ -91,7 +91,9 @@ def fit_quality(
 
     Labels other than 0 and 1, null ids and texts without words teach nothing. A repeated label
     counts once, and a document with both labels counts for both classes. ``pooling`` is the share
-    of the pooled covariance in each class's, and ``shrinkage`` that of the diagonal.
+    of the pooled covariance in each class's, and ``shrinkage`` the least share of the diagonal. Few
+    examples leave a covariance nearly singular, so the diagonal always weighs at least as much as
+    one example for each statistic.
     """
     if not (0 <= pooling <= 1 and 0 < shrinkage <= 1):
         raise ValueError("pooling must be in [0, 1] and shrinkage in (0, 1]")
@@ -105,6 +107,7 @@ def fit_quality(
     classes = {label: _summary(matrix) for label, matrix in moments.items()}
     pooled = sum(count * covariance for count, _, covariance in classes.values()) / n_examples
     diagonal = np.diag(np.maximum(overall.diagonal(), _LEAST_VARIANCE))
+    shrinkage = max(shrinkage, len(STATISTICS) / (len(STATISTICS) + n_examples))
     densities = {}
     for label, (count, mean, covariance) in classes.items():
         blended = (1 - pooling) * covariance + pooling * pooled
@@ -113,6 +116,10 @@ def fit_quality(
     return QualityModel(densities.get(0), densities.get(1))
 
 
+def _doubles(*values: float) -> str:
+    return ", ".join(f"{value!r}D" for value in values)
+
+
 def _moments(examples: DataFrame) -> dict[int, np.ndarray]:
     """For each class, the summed products of every two entries of ``(1, statistics...)``."""
     cells = (

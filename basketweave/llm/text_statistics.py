@@ -19,6 +19,7 @@ STATISTICS = (
     "line_length",
     *_KINDS,
     "short_words",
+    "doubled_words",
     "repeated_words",
     "repeated_phrases",
     "repeated_lines",
@@ -43,15 +44,18 @@ def _statistics(texts: pa.Array) -> pa.Array:
     words, lines = Words.of(texts), Words.of(texts, _WITHIN_LINE)
     kinds = _count_kinds(texts.to_pylist())
     n_characters = kinds.sum(axis=1)
-    is_short = words.ends - words.starts <= _SHORT_WORD_BYTES
+    owners, hashes = words.owners(), words.hashes()
+    of_short = owners[words.ends - words.starts <= _SHORT_WORD_BYTES]
+    of_doubled = owners[1:][(hashes[1:] == hashes[:-1]) & (owners[1:] == owners[:-1])]
     figures = np.column_stack(
         [
             np.log1p(words.counts),
             np.log1p(n_characters / np.maximum(words.counts, 1)),
             np.log1p(words.counts / np.maximum(lines.counts, 1)),
             *(_share(counts, n_characters) for counts in kinds.T),
-            _share(np.bincount(words.owners()[is_short], minlength=len(texts)), words.counts),
-            _repeated_share(words.hashes(), words.counts),
+            _share(np.bincount(of_short, minlength=len(texts)), words.counts),
+            _share(np.bincount(of_doubled, minlength=len(texts)), words.counts),
+            _repeated_share(hashes, words.counts),
             _repeated_share(*words.shingles(_PHRASE_WORDS)),
             _repeated_share(lines.hashes(), lines.counts),
         ]

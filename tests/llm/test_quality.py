@@ -33,7 +33,8 @@ def fit(spark, texts, labels):
 
 
 def scores(model, spark, texts):
-    return [score for _, score in rows(model.score(corpus.documents(spark, texts)), "doc_id", "score")]
+    scored = model.score(corpus.documents(spark, texts))
+    return [score for _, score in rows(scored, "doc_id", "score")]
 
 
 @pytest.fixture(scope="module")
@@ -43,11 +44,14 @@ def model(spark):
 
 
 def test_statistics_of_a_small_text(spark):
-    (figures,) = corpus.documents(spark, ["Éa b 12\n#word.\nÉa b 12"]).select(text_statistics()).first()
-    sizes = {"words": 7, "word_length": 22 / 7, "line_length": 7 / 3}
-    kinds = {"lower_case": 8, "upper_case": 2, "digits": 4, "spaces": 6, "stops": 1, "symbols": 1}
-    shares = {name: count / 22 for name, count in kinds.items()} | {"short_words": 6 / 7}
-    shares |= {"repeated_words": 3 / 7, "repeated_phrases": 1 / 5, "repeated_lines": 1 / 3}
+    frame = corpus.documents(spark, ["Éa b 12\n#word. #word.\nÉa b 12"])
+    (figures,) = frame.select(text_statistics()).first()
+    sizes = {"words": 8, "word_length": 29 / 8, "line_length": 8 / 3}
+    kinds = {"lower_case": 12, "upper_case": 2, "digits": 4, "spaces": 7, "stops": 2, "symbols": 2}
+    words = {"short_words": 6, "doubled_words": 1, "repeated_words": 4}
+    shares = {name: count / 29 for name, count in kinds.items()}
+    shares |= {name: count / 8 for name, count in words.items()}
+    shares |= {"repeated_phrases": 1 / 6, "repeated_lines": 1 / 3}
     expected = {name: math.log1p(size) for name, size in sizes.items()}
     expected |= {name: math.asin(share**0.5) for name, share in shares.items()}
     assert dict(zip(STATISTICS, figures)) == pytest.approx(expected)
@@ -56,7 +60,8 @@ def test_statistics_of_a_small_text(spark):
 def test_scores_are_the_posterior_of_two_shrunk_normal_distributions(spark):
     rng, labels = np.random.default_rng(1), np.arange(300) % 3 > 0
     points = 9 + rng.normal(size=(300, len(STATISTICS))) * np.where(labels, 1, 1.3)[:, None]
-    described = small_table(spark, enumerate(points.tolist()), "doc_id long, statistics array<double>")
+    schema = "doc_id long, statistics array<double>"
+    described = small_table(spark, enumerate(points.tolist()), schema)
     known = small_table(spark, enumerate(labels.astype(int).tolist()), "doc_id long, quality int")
     fitted = fit_quality(described, known, pooling=0.3, shrinkage=0.1)
 
@@ -64,7 +69,8 @@ def test_scores_are_the_posterior_of_two_shrunk_normal_distributions(spark):
     pooled = sum(len(own) * np.cov(own.T, bias=True) for own in classes) / len(points)
     densities = []
     for own in classes:
-        spread = 0.9 * (0.7 * np.cov(own.T, bias=True) + 0.3 * pooled) + 0.1 * np.diag(points.var(0))
+        blended = 0.7 * np.cov(own.T, bias=True) + 0.3 * pooled
+        spread = 0.9 * blended + 0.1 * np.diag(points.var(0))
         apart = points - own.mean(axis=0)
         distances = (apart @ np.linalg.inv(spread) * apart).sum(axis=1)
         densities.append(len(own) * np.exp(-distances / 2) / np.linalg.det(spread) ** 0.5)
@@ -96,7 +102,8 @@ def test_few_null_or_contradictory_labels(spark, labels, expected):
 
 def test_null_ids_repeated_rows_other_columns_and_no_rows(spark, model):
     good = corpus.prose(random.Random(4), 100)
-    frame = corpus.with_extras(corpus.documents(spark, [(None, good), (None, good), (1, None)]), "score")
+    listed = [(None, good), (None, good), (1, None)]
+    frame = corpus.with_extras(corpus.documents(spark, listed), "score")
     kept = model.keep_good(frame)
     assert rows(kept, "doc_id", "text", "score") == [(None, good, "score")] * 2
     assert corpus.has_extras(kept.collect()) and corpus.has_extras(model.score(frame).collect())
