@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketweave.llm.columns import text_or_empty
 from basketweave.llm.external_merge import MergeLimits, merge_sorted
 
-# Scheme and user, host without "www", port, path, query.
-_URL = r"^(?:[a-z][a-z0-9+.-]*://(?:[^/?#]*@)?)?(?:www\d*\.)?([^/?#:]*)(:[^/?#]*)?([^?#]*)\??([^#]*)"
+# Skips the scheme, user and "www", then takes the host, port, path and query.
+_URL = (
+    r"^(?:[a-z][a-z0-9+.-]*://(?:[^/?#]*@)?)?(?:www\d*\.)?"
+    r"([^/?#:]*)(:[^/?#]*)?([^?#]*)\??([^#]*)"
+)
 _DEFAULT_PORTS = (":80", ":443")
 _ADDED = ("position", "url_key", "timestamp", "line")
 
@@ -35,12 +39,12 @@ def capture_histories(captures: DataFrame, limits: MergeLimits = MergeLimits())
     """Order captures by ``url_key``, then ``timestamp``, and number them with a ``position``.
 
     Captures have a ``url`` and an ISO ``date`` in UTC, as ``read_captures`` gives them. Their other
-    columns are kept, and break ties. Null URLs and dates count as empty, and repeated rows all stay.
+    columns are kept, and break ties. Null URLs and dates count as empty. Repeated rows all stay.
     The result is sorted across its partitions, and writing its ``line`` as text gives a CDXJ index.
     """
     captures = captures.drop(*_ADDED)
-    digits = F.regexp_replace(F.coalesce("date", F.lit("")), r"\D", "")
-    line = F.concat_ws(" ", url_key(F.col("url")), F.rpad(digits, 14, "0"), F.to_json(F.struct("*")))
+    timestamp = F.rpad(F.regexp_replace(text_or_empty("date"), r"\D", ""), 14, "0")
+    line = F.concat_ws(" ", url_key(F.col("url")), timestamp, F.to_json(F.struct("*")))
     parts = F.split("line", " ", 3)
     return (
         merge_sorted(captures.select(line.alias("line")), limits)

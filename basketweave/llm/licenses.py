@@ -100,7 +100,8 @@ class _Texts:
 
     def implied_starts(self, phrase: _Phrase) -> np.ndarray:
         """Where the template would start, by each occurrence of a phrase's rarest word."""
-        return self.places[self.codes == phrase.codes[phrase.anchor]] - phrase.offset - phrase.anchor
+        anchors = self.places[self.codes == phrase.codes[phrase.anchor]]
+        return anchors - phrase.anchor - phrase.offset
 
     def verified(self, phrase: _Phrase, starts: np.ndarray) -> np.ndarray:
         """Those of the template's starts for which the whole phrase is in its place."""

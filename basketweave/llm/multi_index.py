@@ -78,8 +78,8 @@ class MultiIndex:
     def entries_for_recall(self, k: int, recall: float, trials: int = 200) -> int:
         """How many entries a search must rerank to find this share of the true ``k`` nearest.
 
-        About ``trials`` of the indexed vectors are compared with all others, in one pass, to see how
-        deep into the walk over the cells their true neighbours lie.
+        About ``trials`` of the indexed vectors are compared with all others, in one pass, to see
+        how deep into the walk over the cells their true neighbours lie.
         """
         tried = _sample(self.entries.frame, trials, self.entries.rows)
         ids, vectors = tried["vec_id"].to_numpy(), _matrix(tried["vector"], self.length)
@@ -96,7 +96,7 @@ class MultiIndex:
         return int(np.quantile(depths or [1], recall, method="higher"))
 
     def search(self, queries: DataFrame, k: int, n_entries: int) -> DataFrame:
-        """Each query's ``k`` nearest among ``n_entries`` or more: ``query_id, rank, vec_id, distance``.
+        """The ``k`` nearest of ``n_entries`` or more: ``query_id, rank, vec_id, distance``.
 
         Queries are ``vec_id, embedding`` rows, and those that :meth:`build` would leave out get no
         answer. Entries with the query's own id are skipped. The distance is Euclidean, in double
@@ -211,7 +211,8 @@ def _compare_with_all(
             trials, places = np.nonzero(np.take_along_axis(distances, best, axis=1) < np.inf)
             found = best[trials, places]
             columns = {name: entries[name].take(found) for name in ("vec_id", "cell")}
-            yield pa.record_batch({"trial": trials, **columns, "distance": distances[trials, found]})
+            columns["distance"] = distances[trials, found]
+            yield pa.record_batch({"trial": trials, **columns})
 
 
 def _plan_visits(
@@ -243,7 +244,8 @@ def _rerank(queries: pa.Table, entries: pa.Table, k: int) -> pa.Table:
         vectors = _matrix(entries["vector"], -1)
         columns = (queries["query_id"].to_numpy(), _matrix(queries["vector"], -1), queries["cells"])
         for row, (own_id, vector, wanted) in enumerate(zip(*columns)):
-            starts, ends = (np.searchsorted(cells, wanted.values, side) for side in ("left", "right"))
+            starts = np.searchsorted(cells, wanted.values, "left")
+            ends = np.searchsorted(cells, wanted.values, "right")
             offsets = bounds_of(ends - starts)
             near = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)
             near = near[ids[near] != own_id]

@@ -44,8 +44,8 @@ class Packing:
     """The rules of packing.
 
     ``open_windows`` bounds a task's memory. Before a window with more room than ``most_padding``
-    is emitted, it is filled with the head of the piece that did not fit. With ``most_padding`` equal
-    to ``length``, only documents longer than a sequence are ever cut.
+    is emitted, it is filled with the head of the piece that did not fit. With ``most_padding``
+    equal to ``length``, only documents longer than a sequence are ever cut.
     """
 
     length: int

@@ -12,7 +12,7 @@ _ITERATIONS = 10
 
 
 class Grid(NamedTuple):
-    """Cell ``i * len(second) + j`` holds the vectors whose halves lie nearest to these centroids."""
+    """Cell ``i * len(second) + j`` holds the vectors whose halves lie nearest these centroids."""
 
     first: np.ndarray
     second: np.ndarray

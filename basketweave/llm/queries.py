@@ -36,7 +36,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive all pages, read the archives back, and list the captures as their index orders them."""
+    """Archive all pages, read the archives back, and list the captures in their index's order."""
     archives = new_folder(spark, "archives")
     write_archives(read_table(spark, folder, "pages"), archives)
     return capture_histories(read_captures(spark, archives)).select(
@@ -78,7 +78,8 @@ WITH RECURSIVE split AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n
     FROM split
 ), shingles AS (
-    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER own, lead(word, 2) OVER own) AS item
+    SELECT DISTINCT doc_id,
+        concat_ws(' ', word, lead(word) OVER own, lead(word, 2) OVER own) AS item
     FROM places
     WINDOW own AS (PARTITION BY doc_id ORDER BY place)
     QUALIFY place = 1 OR place + 2 <= n
@@ -177,9 +178,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document with a classifier that has not seen the labels of the held-out ones."""
     described = checkpoint(described_documents(spark, folder))
     model = fit_quality(described, training_labels(spark, folder))
-    scored = described.select(
-        "doc_id", _is_held_out().alias("held_out"), model.probability(F.col("statistics")).alias("score")
-    )
+    score = model.probability(F.col("statistics"))
+    scored = described.select("doc_id", _is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))
 
 
@@ -195,7 +195,7 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_pieces(documents: DataFrame) -> DataFrame:
-    """The pieces of documents in their training sequences, with their ids and a checksum of them."""
+    """The pieces of documents in their training sequences, each with its ids and a checksum."""
     sequences = pack_documents(documents, vocabulary_file(TOKENIZER_FILE), PACKING)
     return sequence_pieces(sequences).selectExpr(
         "doc_id",

@@ -52,8 +52,8 @@ def write_archives(
 ) -> None:
     """Write a record for each ``page_id, url, html`` row into a new folder of ``.warc.gz`` files.
 
-    The payload is the html in UTF-8, empty if null. Among equal payloads of ``min_revisit_bytes`` or
-    more, the page with the smallest id is the response and the others revisit it. Null ids come
+    The payload is the html in UTF-8, empty if null. Among equal payloads of ``min_revisit_bytes``
+    or more, the page with the smallest id is the response and the others revisit it. Null ids come
     last, and ties go by URL and time; rows that repeat in full are written alike.
 
     ``captured_at`` names a timestamp column; without one, or if null, the date is the epoch. Other
@@ -102,7 +102,8 @@ def read_captures(spark: SparkSession, folder: str, with_payloads: bool = False)
         archives = spark.read.parquet((location / _MANIFEST).path)
     else:
         files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc.gz")
-        archives = files.selectExpr("substring_index(path, '/', -1) AS archive", "length AS n_bytes")
+        name = F.substring_index("path", "/", -1)
+        archives = files.select(name.alias("archive"), F.col("length").alias("n_bytes"))
     n_archives, n_bytes = archives.selectExpr("count(*)", "coalesce(sum(n_bytes), 0)").first()
     schema = _CAPTURE_SCHEMA
     if with_payloads:
@@ -113,7 +114,7 @@ def read_captures(spark: SparkSession, folder: str, with_payloads: bool = False)
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every capture as ``page_id, url, date, html``. A revisit whose response is absent has null."""
+    """Every capture as ``page_id, url, date, html``. A revisit without its response has null."""
     stored = read_captures(spark, folder, with_payloads=True).where("record_type = 'response'")
     revisits = read_captures(spark, folder).where("record_type = 'revisit'")
     key = ["payload_digest"]

@@ -7,6 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 _TABLES = ("documents", "pages", "embeddings", "labels")
+# These credentials are made up for the tests.
+_LEAKS = ["Password: not-a-real-one", f"AKIA{'X' * 16}", f"token='{'0f' * 16}' secret=short"]
 
 
 def _derived(source, folder, change):
@@ -19,13 +21,15 @@ def _derived(source, folder, change):
 
 @pytest.fixture(scope="session")
 def odd_corpus(sample_tables, tmp_path_factory):
-    """The sample tables with copies under other ids, and with nulls in every column but the id."""
+    """The sample tables with copies under other ids, leaks, and nulls everywhere but in the id."""
 
     def with_odd_rows(listed):
         key, *others = listed[0]
         for number, row in enumerate(listed):
             if number % 19 == 18:
                 row.update(listed[3], **{key: row[key]})
+            if number % 23 == 22 and "text" in row:
+                row["text"] += f" {_LEAKS[number % len(_LEAKS)]}"
             if number % 17 == 16:
                 row[others[number // 17 % len(others)]] = None
         return listed

@@ -98,7 +98,11 @@ def near_copy_rows(texts: Sequence, width: int, threshold: str) -> list[tuple]:
 def generic_secrets(text: str | None) -> list[tuple[str, int, int]]:
     """Spans of the three generic kinds, found by plain scans."""
     assigned = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
-    kinds = [("assign", assigned, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    kinds = [
+        ("assign", assigned, 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     spans = [
         (kind, *match.span(group))
         for kind, pattern, group, shortest in kinds
@@ -120,7 +124,9 @@ def whole_text_encoding() -> tiktoken.Encoding:
     """The rank file in the library's own hands."""
     lines = map(str.split, vocabulary_file(RANK_FILE).read_text().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 @cache

@@ -34,7 +34,8 @@ def test_parts_split_and_encode_like_the_whole_text(text, characters):
 def test_ids_equal_those_of_the_library_and_decode_to_the_text(spark, codec, part_characters):
     long = [corpus.prose(random.Random(1), 40_000), "x" * 200_000, "a" + " \n" * 50_000 + " b"]
     texts = [*corpus.AWKWARD_TEXTS, *long, "one"]
-    found = sorted(codec.decode(codec.encode(corpus.documents(spark, texts), part_characters)).collect())
+    encoded = codec.encode(corpus.documents(spark, texts), part_characters)
+    found = sorted(codec.decode(encoded).collect())
     encode = corpus.whole_text_encoding().encode_ordinary
     assert [row.ids for row in found] == [encode(text or "") for text in texts]
     assert [row.decoded for row in found] == [(text or "").encode() for text in texts]
@@ -62,7 +63,7 @@ def test_bytes_that_are_not_utf8_become_the_replacement_character(spark, codec):
 
 
 def test_repeated_rows_null_ids_other_columns_and_no_rows(spark, codec):
-    frame = corpus.with_extras(corpus.documents(spark, [(None, "a"), (None, "a")]), "ids", "decoded")
+    frame = corpus.with_extras(corpus.documents(spark, [(None, "a")] * 2), "ids", "decoded")
     found = codec.decode(codec.encode(frame)).collect()
     assert [(row.doc_id, row.decoded) for row in found] == [(None, b"a")] * 2
     assert corpus.has_extras(found)

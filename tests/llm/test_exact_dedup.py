@@ -32,7 +32,8 @@ def test_groups_are_those_of_identical_texts(any_spark, prefix_characters):
 
 def test_only_texts_that_share_length_and_prefix_are_hashed_in_full(spark):
     texts = ["a length of its own", "one prefix", "two prefix", "same: x", "same: y"]
-    hashed = exact_dedup._with_digests(corpus.documents(spark, texts), 4).where("digest IS NOT NULL")
+    frame = corpus.documents(spark, texts)
+    hashed = exact_dedup._with_digests(frame, 4).where("digest IS NOT NULL")
     assert rows(hashed, "row.text") == [("same: x",), ("same: y",)]
 
 

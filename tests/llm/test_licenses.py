@@ -15,7 +15,8 @@ GRANT = Template("grant", "{Leave is granted} to anyone at all who asks {to copy
 
 
 def matches(spark, texts, *arguments):
-    return [row.licenses for row in sorted(find_licenses(corpus.documents(spark, texts), *arguments).collect())]
+    scanned = find_licenses(corpus.documents(spark, texts), *arguments)
+    return [row.licenses for row in sorted(scanned.collect())]
 
 
 def test_mentions_are_found_wherever_their_words_stand_in_a_row(spark):
@@ -44,7 +45,7 @@ def test_wording_may_vary_but_key_phrases_and_their_distance_may_not(spark):
         "Note: leave is GRANTED to anyone at all who asks to copy this work freely.",
         "leave is granted, since 2024, to anyone who asks nicely to copy this work",
         "leave is granted to anyone at all who asks to copy that work freely",
-        "leave is granted to anyone at all who asks" + " and asks" * 5 + " to copy this work freely",
+        f"leave is granted to anyone at all who asks{' and asks' * 5} to copy this work freely",
         "to copy this work freely leave is granted to anyone at all who asks",
         "leave is granted x x x x x x to copy this work",
     ]

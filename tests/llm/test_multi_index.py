@@ -68,7 +68,8 @@ def test_a_crowded_cell_is_spread_over_shards(spark):
 
 def test_unusable_vectors_take_no_part_and_repeated_rows_each_count(spark):
     unusable = [None, [], [0.0], [None], [math.nan], [-math.inf], [1.0, 1.0]]
-    listed = [(1, [1.0]), (2, [3.0]), (2, [3.0]), (3, [-1.0]), (None, [1.0]), *enumerate(unusable, 4)]
+    listed = [(1, [1.0]), (2, [3.0]), (2, [3.0]), (3, [-1.0]), (None, [1.0])]
+    listed += enumerate(unusable, 4)
     frame = corpus.with_extras(embeddings(spark, listed), "vector", "cell", "query")
     assert rows(nearest_neighbours(frame, frame.where("vec_id IS DISTINCT FROM 3"), k=10)) == [
         *[(1, 1, 2, 2.0), (1, 2, 2, 2.0), (1, 3, 3, 2.0)],

@@ -66,7 +66,8 @@ def test_batches_get_the_ids_of_whole_texts(monkeypatch, name):
     alphabet = [*"sle1'.!   \n\t\x1c\x7f  ́é日€", "'ll", "word"]
     batches = [["".join(rng.choices(alphabet, k=n % 20)) for n in range(200)] for _ in range(20)]
     for texts in [[""], corpus.AWKWARD_TEXTS[1:], *batches]:
-        assert encode(pa.array(texts)).to_pylist() == [corpus.token_ids(text, name) for text in texts]
+        expected = [corpus.token_ids(text, name) for text in texts]
+        assert encode(pa.array(texts)).to_pylist() == expected
 
 
 def test_every_id_lies_in_one_piece_after_several_levels_of_merging(spark, monkeypatch):

@@ -25,12 +25,14 @@ def decoded(pieces):
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, sample_tables):
     good = {row["doc_id"] for row in table_rows(sample_tables, "labels") if row["quality"]}
     texts = [row["text"] for row in table_rows(sample_tables, "documents") if row["doc_id"] in good]
-    one, two, three, four, *_ = (t for t in texts if len(t) > 1500 and not corpus.generic_secrets(t))
+    clean = (text for text in texts if len(text) > 1500 and not corpus.generic_secrets(text))
+    one, two, three, four, *_ = clean
     # The password and the spoilt text are made up for the test.
     leaky, spoilt = f"{three} password=not-a-real-one", one.upper().replace(" ", "!! ")
     listed = [(1, spoilt), (2, None), (3, ""), (4, one), (5, one), (5, one), (6, two)]
     listed += [(7, f"{two} more"), (8, leaky), (None, four)]
-    frame = small_table(spark, [(n, text, None, None, text and len(text) or None) for n, text in listed], SCHEMA)
+    whole_rows = [(n, text, None, None, None if text is None else len(text)) for n, text in listed]
+    frame = small_table(spark, whole_rows, SCHEMA)
     docs = start = corpus.with_extras(frame, "score", "secrets", "ids")
 
     kept = [[None, 4, 5, 5, 6, 7, 8], [None, 5, 6, 7, 8], [None, 5, 6, 8], [None, 5, 6, 8]]

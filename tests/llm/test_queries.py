@@ -7,6 +7,7 @@ import hashlib
 import re
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -56,7 +57,8 @@ def test_archived_pages(spark, odd_corpus):
 def test_token_round_trips(spark, odd_corpus, texts):
     encoded = {n: corpus.whole_text_encoding().encode_ordinary(text) for n, text in texts.items()}
     assert rows(queries.token_round_trips(spark, odd_corpus)) == [
-        (n, len(ids), sha256(" ".join(map(str, ids))), sha256(texts[n])) for n, ids in encoded.items()
+        (doc_id, len(ids), sha256(" ".join(map(str, ids))), sha256(texts[doc_id]))
+        for doc_id, ids in encoded.items()
     ]
 
 
@@ -86,7 +88,7 @@ def test_embedding_neighbours(spark, odd_corpus):
     asked = sorted(vec_id for vec_id in vectors if vec_id % 100 == 0)
     true = {(query, vec_id) for query in asked for _, vec_id in corpus.nearest(vectors, query, 10)}
     found = rows(queries.embedding_neighbours(spark, odd_corpus))
-    assert [row[:2] for row in found] == [(query, rank + 1) for query in asked for rank in range(10)]
+    assert [row[:2] for row in found] == list(product(asked, range(1, 11)))
     assert sum((query, vec_id) in true for query, _, vec_id, _ in found) >= 0.9 * len(true)
     for query, _, vec_id, score in found:
         assert score == pytest.approx(np.linalg.norm(np.subtract(vectors[query], vectors[vec_id])))
@@ -97,12 +99,13 @@ def test_license_labels(spark, odd_corpus, texts):
     found = rows(queries.license_labels(spark, odd_corpus))
     for (doc_id, text), (*counted, labels, score) in zip(texts.items(), found, strict=True):
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", corpus.ascii_lower(text))
-        runs = ((at, " ".join(words[at : at + n])) for n in (2, 3) for at in range(len(words) - n + 1))
+        runs = ((at, " ".join(words[at : at + n])) for at, n in product(range(len(words)), (2, 3)))
         places = {at: phrases[run] for at, run in runs if run in phrases}
         ends = min(places, default=None), max(places, default=None)
         mentioned = sorted(set(places.values()))
         assert counted == [doc_id, len(words), len(places), *ends, ",".join(mentioned)]
-        assert set(mentioned) <= set(labels.split(",")) and (0 < score <= 1 if labels else score == 0)
+        assert set(mentioned) <= set(labels.split(","))
+        assert 0 < score <= 1 if labels else score == 0
 
 
 def test_document_shards(spark, odd_corpus, texts):
@@ -137,7 +140,7 @@ def test_quality_scores_on_held_out_documents(spark, training_tables):
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in found)
     judged = [row for row in found if row.held_out and row.doc_id in labels]
     assert np.mean([row.predicted == labels[row.doc_id] for row in judged]) >= 0.97
-    taught = {doc_id for (doc_id,) in rows(queries.training_labels(spark, training_tables), "doc_id")}
+    taught = {row.doc_id for row in queries.training_labels(spark, training_tables).collect()}
     assert taught == labels.keys() - {row.doc_id for row in judged}
 
 

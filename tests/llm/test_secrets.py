@@ -1,4 +1,4 @@
-"""Trigram queries, and secret scans against plain scans. All credentials are made up for the test."""
+"""Trigram queries, and secret scans against plain ones. All credentials here are made up."""
 
 from __future__ import annotations
 
@@ -35,7 +35,10 @@ PATTERNS = st.recursive(
 
 
 def satisfies(text, query):
-    met = (term in text.lower() if isinstance(term, str) else satisfies(text, term) for term in query.terms)
+    met = (
+        term in text.lower() if isinstance(term, str) else satisfies(text, term)
+        for term in query.terms
+    )
     return all(met) if query.needs_all else any(met)
 
 
@@ -47,7 +50,8 @@ def spans(found):
 @given(PATTERNS, st.randoms(use_true_random=True))
 def test_every_text_with_a_match_satisfies_the_query(pattern, rng):
     query = trigrams.query_for(pattern)
-    texts = ("".join(rng.choices(["a", "b", "B", "abc", "cab", "1", "é", " "], k=6)) for _ in range(99))
+    parts = ["a", "b", "B", "abc", "cab", "1", "é", " "]
+    texts = ("".join(rng.choices(parts, k=6)) for _ in range(99))
     assert all(satisfies(text, query) for text in texts if re.search(pattern, text, re.ASCII))
 
 
@@ -55,7 +59,8 @@ def test_queries_name_what_a_match_must_hold():
     query = trigrams.query_for(r"(?i)api_?key\s*=\d+")
     assert query.trigrams == {"api", "pik", "ike", "pi_", "i_k", "_ke", "key"}
     assert satisfies("API_KEY", query) and not satisfies("an api key", query)
-    unindexed = [rule.kind for rule in secrets.RULES if not trigrams.query_for(rule.pattern).trigrams]
+    queries = {rule.kind: trigrams.query_for(rule.pattern) for rule in secrets.RULES}
+    unindexed = [kind for kind, query in queries.items() if not query.trigrams]
     assert unindexed == ["hex"]
 
 
@@ -68,7 +73,8 @@ def test_postings_list_every_trigram_across_chunks(spark):
 
 def test_generic_spans_equal_a_plain_scan(any_spark):
     rng = random.Random(3)
-    parts = ["token", "PassWord", "api_key", "APIKEY", "ſecret", "=", ": ", "'", "abc", "😀", "é ", "\n"]
+    parts = ["token", "PassWord", "api_key", "APIKEY", "ſecret"]
+    parts += ["=", ": ", "'", "abc", "😀", "é ", "\n"]
     parts += [HEX[:12], HEX[:23], ACCESS, ACCESS[:-1], "passwd = ", 'secret":"']
     texts = ["".join(rng.choices(parts, k=rng.randint(1, 14))) for _ in range(600)]
     texts += [*corpus.AWKWARD_TEXTS, "token=token: abcdefg", "x" * 509 + "token=abcdef"]
@@ -79,7 +85,8 @@ def test_generic_spans_equal_a_plain_scan(any_spark):
 def test_each_published_format_is_found(spark):
     texts = [f"é {secret} é" for secret in FORMATTED.values()] + ["at ftp://me:test-pw@host/x"]
     expected = [[(kind, 2, 2 + len(secret))] for kind, secret in FORMATTED.items()]
-    assert spans(find_secrets(corpus.documents(spark, texts))) == [*expected, [("url_password", 12, 19)]]
+    found = find_secrets(corpus.documents(spark, texts))
+    assert spans(found) == [*expected, [("url_password", 12, 19)]]
 
 
 def test_only_candidates_of_the_index_are_verified_but_other_rules_scan_all(spark):

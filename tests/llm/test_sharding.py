@@ -60,7 +60,8 @@ def test_draining_a_shard_of_an_uneven_tree_moves_only_its_rows(spark):
 
 
 def test_slots_are_gapless_with_hot_and_null_keys_and_other_columns(any_spark):
-    listed = [*enumerate(corpus.AWKWARD_TEXTS * 30), *[(5, "x"), (None, None)] * 150, (1, "x" * 10**6)]
+    listed = [*enumerate(corpus.AWKWARD_TEXTS * 30), *[(5, "x"), (None, None)] * 150]
+    listed.append((1, "x" * 10**6))
     frame = corpus.with_extras(corpus.documents(any_spark, listed), "shard", "slot")
     found = assign_shards(frame, regular_layout(5)).collect()
     assert Counter((row.doc_id, row.text) for row in found) == Counter(listed)

@@ -38,7 +38,8 @@ def pages(spark, listed):
 
 def test_pages_come_back_whole_with_each_payload_stored_once(any_spark, folder):
     # The first payload imitates a record, and is made up for the test.
-    tricky = ["\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n", corpus.prose(random.Random(1), 200_000)]
+    tricky = ["\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n"]
+    tricky.append(corpus.prose(random.Random(1), 200_000))
     htmls = [*corpus.AWKWARD_TEXTS, *tricky] * 2 + ["hot"] * 200
     listed = [(number, f"{URL}{number}", html) for number, html in enumerate(htmls)]
     frame = corpus.with_extras(pages(any_spark, listed[::-1]), "page", "payload", "original")
@@ -70,7 +71,8 @@ def test_each_record_is_a_standard_gzip_member_at_its_offset(spark, folder):
     response, revisit = (dict(re.findall(r"\r\n(.+?): ([^\r]+)", head)) for head in heads)
     assert heads[0].startswith("WARC/1.1\r\n") and blocks[0].startswith("HTTP/1.1 200 OK\r\n")
     assert blocks[0][int(response["Content-Length"]) :] == "\r\n\r\n"
-    assert response["WARC-Payload-Digest"] == revisit["WARC-Payload-Digest"] == f"sha1:{EMPTY_DIGEST}"
+    for record in (response, revisit):
+        assert record["WARC-Payload-Digest"] == f"sha1:{EMPTY_DIGEST}"
     assert response["WARC-Date"] == revisit["WARC-Refers-To-Date"] == "2025-03-04T05:06:07Z"
     assert response["WARC-Record-ID"] == revisit["WARC-Refers-To"] != revisit["WARC-Record-ID"]
     assert revisit["WARC-Type"] == "revisit"
