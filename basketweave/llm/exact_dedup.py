@@ -10,13 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.llm.columns import packed, text_digest, text_or_empty, unpacked
+from basketweave.llm.sieve import sieve
 from basketweave.plans.joins import lookup, shuffled_lookup
-from basketweave.plans.limits import BROADCAST_BYTES
-from basketweave.plans.measured import checkpoint, measure
+from basketweave.plans.measured import measure
 from basketweave.plans.ranking import top_rows
 
 PREFIX_CHARACTERS = 256
-_SIEVE_ROW_BYTES = 16
 
 
 def mark_copies(documents: DataFrame, prefix_characters: int = PREFIX_CHARACTERS) -> DataFrame:
@@ -66,24 +65,10 @@ def _with_digests(documents: DataFrame, prefix_characters: int) -> DataFrame:
     keys = measure(keyed.select("length", "prefix"))
     same_length = lookup(keys, _repeated(keys.frame, "length"), ["length"], "left_semi")
     same_prefix = _repeated(same_length, "length", "prefix")
-    sieved = _sieve(keyed, same_prefix, F.xxhash64("length", "prefix"))
+    sieved = sieve(keyed, same_prefix, F.xxhash64("length", "prefix"))
     digest = F.when(F.col("survives"), text_digest(text_or_empty("row.text")))
     return sieved.select("row", digest.alias("digest"))
 
 
 def _repeated(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).count().where("count > 1").drop("count")
-
-
-def _sieve(rows: DataFrame, groups: DataFrame, key: Column) -> DataFrame:
-    """Add ``survives``, which holds for every row whose hashed key is that of a group.
-
-    The groups go to the rows as a bitmap that is never larger than the broadcast limit. It also
-    lets a few other rows through, the more the fuller it is, which costs them a needless hash.
-    """
-    n_words = max(1, BROADCAST_BYTES.of(rows.sparkSession) // _SIEVE_ROW_BYTES)
-    word = F.pmod(F.shiftright(key, 6), n_words)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(key, 64).cast("int"))
-    bitmap = checkpoint(groups.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
-    marked = rows.withColumn("word", word).join(F.broadcast(bitmap), "word", "left")
-    return marked.withColumn("survives", F.col("bits").bitwiseAND(bit) != 0)

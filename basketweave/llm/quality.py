@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.llm.columns import let, packed, unpacked
+from basketweave.llm.sieve import sieve
 from basketweave.llm.text_statistics import STATISTICS, text_statistics
 from basketweave.plans.joins import shuffled_lookup
 
@@ -84,6 +85,14 @@ class QualityModel:
         return unpacked(scored.where(F.col("score") >= min_score))
 
 
+def describe(documents: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    """Each row's ``doc_id, statistics``. Given ``labels``, most rows without one are left out."""
+    texts = documents.select("doc_id", "text")
+    if labels is not None:
+        texts = sieve(texts, labels, F.xxhash64(F.col("doc_id").cast("string"))).where("survives")
+    return texts.select("doc_id", text_statistics().alias("statistics"))
+
+
 def fit_quality(
     described: DataFrame, labels: DataFrame, pooling: float = 0.5, shrinkage: float = 0.01
 ) -> QualityModel:

@@ -19,10 +19,9 @@ from basketweave.llm.licenses import find_licenses
 from basketweave.llm.multi_index import nearest_neighbours
 from basketweave.llm.packing import Packing, pack_documents, sequence_pieces
 from basketweave.llm.prefixes import Similarity
-from basketweave.llm.quality import MIN_SCORE, fit_quality
+from basketweave.llm.quality import MIN_SCORE, describe, fit_quality
 from basketweave.llm.secrets import GENERIC_RULES, find_secrets
 from basketweave.llm.sharding import assign_shards, regular_layout, shard_of
-from basketweave.llm.text_statistics import text_statistics
 from basketweave.llm.vocabularies import vocabulary_file
 from basketweave.llm.warc import read_captures, write_archives
 from basketweave.plans.measured import checkpoint
@@ -176,19 +175,13 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document with a classifier that has not seen the labels of the held-out ones."""
-    described = checkpoint(described_documents(spark, folder))
+    described = checkpoint(describe(read_table(spark, folder, "documents")))
     model = fit_quality(described, training_labels(spark, folder))
     score = model.probability(F.col("statistics"))
     scored = described.select("doc_id", _is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))
 
 
-def described_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``doc_id`` and ``statistics`` of every document."""
-    documents = read_table(spark, folder, "documents")
-    return documents.select("doc_id", text_statistics().alias("statistics"))
-
-
 def training_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The labels of the three quarters of all ids that are not held out."""
     return read_table(spark, folder, "labels").where(~_is_held_out())

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from basketweave.llm.exact_dedup import drop_copies
 from basketweave.llm.jaccard_join import drop_near_duplicates
 from basketweave.llm.prefixes import Similarity
-from basketweave.llm.quality import fit_quality
-from basketweave.llm.queries import described_documents, training_labels, training_pieces
+from basketweave.llm.quality import describe, fit_quality
+from basketweave.llm.queries import training_labels, training_pieces
 from basketweave.llm.secrets import MASK, redact_secrets
 from basketweave.plans.workspace import written
 from basketweave.sources.tables import read_table
@@ -24,8 +24,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Null texts and texts without words go. Repeated rows are judged alike.
     """
-    model = fit_quality(described_documents(spark, sf_dir), training_labels(spark, sf_dir))
-    return model.keep_good(docs)
+    labels = training_labels(spark, sf_dir)
+    examples = describe(read_table(spark, sf_dir, "documents"), labels)
+    return fit_quality(examples, labels).keep_good(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

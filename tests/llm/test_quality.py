@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from basketweave.llm.quality import fit_quality
+from basketweave.llm.quality import describe, fit_quality
 from basketweave.llm.text_statistics import STATISTICS, text_statistics
 from basketweave.sources.tables import small_table
 from tests.llm import corpus
@@ -28,8 +28,8 @@ def examples(seed, count):
 
 
 def fit(spark, texts, labels):
-    described = corpus.documents(spark, texts).withColumn("statistics", text_statistics())
-    return fit_quality(described, small_table(spark, labels, "doc_id long, quality int"))
+    known = small_table(spark, labels, "doc_id long, quality int")
+    return fit_quality(describe(corpus.documents(spark, texts), known), known)
 
 
 def scores(model, spark, texts):
@@ -78,6 +78,15 @@ def test_scores_are_the_posterior_of_two_shrunk_normal_distributions(spark):
     assert [score for _, score in found] == pytest.approx(densities[1] / sum(densities))
 
 
+def test_every_labelled_document_is_described_however_small_the_sieve(spark, cramped_spark):
+    def described(session):
+        labels = small_table(session, [(3, 1), (7, 0), (7, 0)], "doc_id int, quality int")
+        documents = corpus.with_extras(corpus.documents(session, ["a"] * 500))
+        return {row.doc_id for row in describe(documents, corpus.with_extras(labels)).collect()}
+
+    assert described(spark) == {3, 7} < described(cramped_spark)
+
+
 def test_unseen_documents_are_told_apart(spark, model):
     texts, labels = zip(*examples(2, 200))
     assert np.mean(np.greater_equal(scores(model, spark, texts), 0.7) == labels) >= 0.98
