@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Arrays made from a text are many times its size, so tasks take this much text at a time.
 SLICE_BYTES = 1 << 20
 # Longer words are hashed one by one, shorter ones all together, eight bytes at a time.
 _LONG_WORD_BYTES = 32
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 BatchFunction = Callable[[pa.Array], pa.Array]
@@ -154,3 +156,19 @@ def in_slices(
 
     # Spark copies a deterministic function into every filter and function that uses its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()(column)
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have the jobs started within send Python a few slices at a time, unless a size is set.
+
+    By default a batch of texts takes tens of megabytes, several times over and outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_BATCH_BYTES_SETTING)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from basketweave.llm.batches import SLICE_BYTES, slices_of
+from basketweave.llm.batches import slices_of, small_batches
 from basketweave.llm.columns import text_or_empty
 from basketweave.llm.token_ids import encoder_for
 from basketweave.llm.vocabularies import read_vocabulary
@@ -80,7 +80,9 @@ def pack_documents(documents: DataFrame, tokenizer_file: str | Path, packing: Pa
         return pack(_pieces_of(batches), is_last=is_last)
 
     def stored(windows: DataFrame) -> DataFrame:
-        return written(windows.withColumn("number", F.monotonically_increasing_id()), "sequences")
+        numbered = windows.withColumn("number", F.monotonically_increasing_id())
+        with small_batches(windows.sparkSession):
+            return written(numbered, "sequences")
 
     levels = [stored(texts.mapInArrow(pack_texts, schema))]
     while n_open := (leftovers := levels[-1].where("is_open")).count():
@@ -179,7 +181,7 @@ def _documents_of(
     encode, end = None, np.array([end_id], _ID_TYPE)
     for batch in batches:
         encode = encode or encoder_for(definition)
-        for rows in slices_of(batch["text"], 4 * SLICE_BYTES):
+        for rows in slices_of(batch["text"]):
             encoded = encode(batch["text"][rows])
             lists = np.split(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:-1])
             for doc_id, ids in zip(batch["doc_id"][rows].to_pylist(), lists):

@@ -112,7 +112,8 @@ def profile_texts(documents: DataFrame, n_bytes: int, similarity: Similarity) ->
             from_arrow_schema(_PROFILE_SCHEMA),
         )
     )
-    return written(profiles, "prefixes")
+    with batches.small_batches(spark):
+        return written(profiles, "prefixes")
 
 
 def matches_needed(list_lengths: np.ndarray, shortest: int, size: int, most: int) -> int:

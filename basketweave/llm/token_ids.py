@@ -7,9 +7,10 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from basketweave.llm.batches import BatchFunction, as_bytes, bounds_of, cut_at
+from basketweave.llm.batches import BatchFunction, Words, as_bytes, bounds_of, cut_at
 
 _IDS_TYPE = pa.large_list(pa.uint32())
 _MOST_KNOWN_WORDS = 500_000
@@ -64,7 +65,9 @@ class _WordCache:
         vocabulary = tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], _IDS_TYPE)
+        # Sorted hashes lead to the places of the known words, at first only the empty one.
+        self._words, self._ids = pa.array([b""], pa.large_binary()), pa.array([[]], _IDS_TYPE)
+        self._hashes, self._places = np.zeros(1, np.uint64), np.zeros(1, np.int32)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         data, bounds = as_bytes(texts)
@@ -74,14 +77,28 @@ class _WordCache:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
 
-        known, known_ids = self._words[:_MOST_KNOWN_WORDS], self._ids[:_MOST_KNOWN_WORDS]
-        coded = pa.concat_arrays([known, cut_at(data, cuts)]).dictionary_encode()
-        self._words = coded.dictionary
-        self._ids = pa.concat_arrays([known_ids, self._encode_words(self._words[len(known) :])])
-        by_word = self._ids.take(coded.indices[len(known) :])
+        words = cut_at(data, cuts).dictionary_encode()
+        by_word = self._look_up(words.dictionary).take(words.indices)
         text_bounds = by_word.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
         return pa.LargeListArray.from_arrays(text_bounds, by_word.values)
 
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. New ones are encoded, and remembered while there is room."""
+        data, bounds = as_bytes(words)
+        hashes = Words(data, bounds[:-1], bounds[1:], np.array([len(words)])).hashes()
+        order = np.argsort(hashes)
+        words, hashes = words.take(order), hashes[order]
+        slots = np.searchsorted(self._hashes, hashes)
+        places = self._places.take(slots, mode="clip")
+        new = np.flatnonzero(pc.not_equal(self._words.take(places), words))
+        places[new] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, self._encode_words(words.take(new))])
+        if len(self._words) < _MOST_KNOWN_WORDS:
+            self._words, self._ids = pa.concat_arrays([self._words, words.take(new)]), ids
+            self._hashes = np.insert(self._hashes, slots[new], hashes[new])
+            self._places = np.insert(self._places, slots[new], places[new])
+        return ids.take(places[np.argsort(order)])
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Words that open with a space are joined for fewer calls, and parted by their lengths."""
         runs: list[bytes] = []

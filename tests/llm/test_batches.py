@@ -6,7 +6,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from basketweave.llm.batches import Words, distinct_in_runs, slices_of
+from basketweave.llm.batches import Words, distinct_in_runs, slices_of, small_batches
 from tests.llm import corpus
 
 PARTS = ["a", "b", "\x00", "é", "x" * 7, "x" * 31, " ", "\n", " "]
@@ -39,3 +39,16 @@ def test_slices_cover_every_text_and_exceed_their_size_by_one_text_at_most(texts
     parts = [texts[rows] for rows in slices_of(pa.array(texts, pa.string()), size)]
     assert sum(parts, []) == texts
     assert all(len("".join(part[1:]).encode()) < size for part in parts)
+
+
+def test_batches_are_small_only_within_their_block(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    def largest_batch():
+        texts = spark.range(0, 200, 1, 1).selectExpr("repeat(string(id % 10), 100000)")
+        return max(size for (size,) in texts.mapInArrow(sizes, "size long").collect())
+
+    with small_batches(spark):
+        assert largest_batch() < 5_000_000
+    assert largest_batch() > 20_000_000

@@ -70,6 +70,13 @@ def test_batches_get_the_ids_of_whole_texts(monkeypatch, name):
         assert encode(pa.array(texts)).to_pylist() == expected
 
 
+def test_words_whose_hashes_collide_still_get_their_own_ids(monkeypatch):
+    monkeypatch.setattr(token_ids.Words, "hashes", lambda words: words.starts.astype("u8") * 0)
+    encode = token_ids.encoder_for(read_vocabulary(vocabulary_file(TOKENIZER_FILE)))
+    for text in ["one two three", "three two four", "one two three"]:
+        assert encode(pa.array([text])).to_pylist() == [corpus.token_ids(text)]
+
+
 def test_every_id_lies_in_one_piece_after_several_levels_of_merging(spark, monkeypatch):
     monkeypatch.setattr(packing, "_FAN_IN", 2)
     rng = random.Random(2)
