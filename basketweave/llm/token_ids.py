@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +20,15 @@ _BYTES = np.arange(256)
 _IS_LETTER = (_BYTES | 0x20 >= ord("a")) & (_BYTES | 0x20 <= ord("z"))
 _ENDS_LETTERS = (_BYTES < 0x80) & ~_IS_LETTER
 # In UTF-8, white space beyond ASCII starts with one of the four bytes that are left out here.
-_SPACE_AND_VISIBLE = re.compile(rb" [^\x00-\x20\xc2\xe1-\xe3]")
-_IS_VISIBLE = np.array([bool(_SPACE_AND_VISIBLE.match(bytes([32, byte]))) for byte in range(256)])
+_IS_VISIBLE = (_BYTES > 0x20) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
+_WORD_MARKS = ("end_of_word_suffix", "continuing_subword_prefix")
 
 
 def encoder_for(definition: str) -> BatchFunction:
     """A function from texts to lists of ids. Special tokens are neither added nor recognised."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
+    tokenizer.post_processor = None
     tokenizer.no_truncation()
     tokenizer.no_padding()
     if _encodes_words_separately(json.loads(definition)):
@@ -48,7 +49,7 @@ def _encodes_words_separately(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not definition["normalizer"]
-        and not any(map(definition["model"].get, ["end_of_word_suffix", "continuing_subword_prefix"]))
+        and not any(map(definition["model"].get, _WORD_MARKS))
         and all(token["special"] for token in definition["added_tokens"])
     )
 
@@ -72,8 +73,8 @@ class _WordCache:
     def encode(self, texts: pa.Array) -> pa.Array:
         data, bounds = as_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & _IS_VISIBLE[data[1:]]
-        is_cut[1:-1] |= _IS_LETTER[data[:-1]] & _ENDS_LETTERS[data[1:]]
+        is_cut[:-2] = (data[:-1] == ord(" ")) & _flags(data, _IS_VISIBLE)[1:]
+        is_cut[1:-1] |= _flags(data, _IS_LETTER)[:-1] & _flags(data, _ENDS_LETTERS)[1:]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
 
@@ -101,15 +102,19 @@ class _WordCache:
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Words that open with a space are joined for fewer calls, and parted by their lengths."""
-        runs: list[bytes] = []
-        for word in words.to_pylist():
-            if runs and len(runs[-1]) < _RUN_BYTES and _SPACE_AND_VISIBLE.match(word):
-                runs[-1] += word
-            else:
-                runs.append(word)
-        ids: list[int] = []
-        for run in runs:
-            ids += self._tokenizer.encode_batch_fast([run.decode()], add_special_tokens=False)[0].ids
-        flat = np.array(ids, np.uint32)
-        word_bounds = np.searchsorted(bounds_of(self._token_bytes[flat]), as_bytes(words)[1])
+        data, bounds = as_bytes(words)
+        starts = bounds[:-1]
+        opens_with_space = (data[starts] == ord(" ")) & (np.diff(bounds) > 1)
+        may_follow = opens_with_space & _IS_VISIBLE[data.take(starts + 1, mode="clip")]
+        opens_run = ~may_follow | (np.diff(starts // _RUN_BYTES, prepend=-1) > 0)
+        runs = cut_at(data, np.append(starts[opens_run], len(data))).cast(pa.large_string())
+        encode = self._tokenizer.encode_batch_fast
+        ids = (encode([run], add_special_tokens=False)[0].ids for run in runs.to_pylist())
+        flat = np.fromiter(chain.from_iterable(ids), np.uint32)
+        word_bounds = np.searchsorted(bounds_of(self._token_bytes[flat]), bounds)
         return pa.LargeListArray.from_arrays(word_bounds, flat)
+
+
+def _flags(data: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """``table[data]`` for bytes, several times faster."""
+    return np.frombuffer(data.tobytes().translate(table.tobytes()), bool)
