@@ -27,21 +27,27 @@ class Dictionary:
     entries: Sequence[Row]
     schema: StructType
 
+    @classmethod
+    def of(cls, table: DataFrame, order_col: str) -> Dictionary:
+        """A table that is known to be small, in the order of a column."""
+        return cls(sorted(table.collect(), key=lambda entry: entry[order_col]), table.schema)
+
     @classmethod
     def if_small(cls, table: Measured, order_col: str, limit: Limit) -> Dictionary | None:
         """The table in the order of a column, or ``None`` if it has to be joined instead."""
         if not table.fits(limit):
             return None
-        entries = sorted(table.frame.collect(), key=lambda entry: entry[order_col])
+        dictionary = cls.of(table.frame, order_col)
         # Bytes that aren't UTF-8 all arrive as this character, so only a join tells them apart.
-        if any("\N{REPLACEMENT CHARACTER}" in entry["item"] for entry in entries):
+        if any("\N{REPLACEMENT CHARACTER}" in entry["item"] for entry in dictionary.entries):
             return None
-        return cls(entries, table.frame.schema)
+        return dictionary
 
-    def encode(self, baskets: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns and the ascending, distinct ``codes`` of the listed ``items``."""
+    def encode(self, baskets: DataFrame, keep: Sequence[str], column: str = "items") -> DataFrame:
+        """The ``keep`` columns and the ascending, distinct ``codes`` of the listed items."""
         no_item = uuid.uuid4().hex
-        vectors = with_features(baskets, [no_item, *(entry["item"] for entry in self.entries)])
+        dimensions = [no_item, *(entry["item"] for entry in self.entries)]
+        vectors = with_features(baskets, dimensions, column)
         codes = F.unwrap_udt("features")["indices"]
         # Catalyst pushes no filter through a generator, so none can encode a basket a second time.
         return vectors.select(*keep, F.explode(F.array(codes)).alias("codes"))

@@ -95,18 +95,8 @@ class Vocabulary:
     def encode(self, baskets: DataFrame, keep: Sequence[str] = ()) -> CodedBaskets:
         """Rewrite baskets in codes, carrying the ``keep`` columns. Unknown items are left out."""
         carried = list(dict.fromkeys(["basket_id", *self.tally.inputs, *keep]))
-        if self.by or self._dictionary is None:
-            keys = list(dict.fromkeys([*carried, *self.by]))
-            entries = take_apart(with_basket_ids(baskets), *keys)
-            codes = self.table.select(*self.by, "item", "code")
-            coded = lookup(entries, codes, [*self.by, "item"], "left")
-            rows = put_together(coded, keys, F.expr("collect_set(code) AS codes"))
-            rows = rows.select(*carried, "codes")
-        else:
-            if "basket_id" not in baskets.columns:
-                baskets = baskets.withColumn("basket_id", F.monotonically_increasing_id())
-            rows = self._dictionary.encode(baskets, carried)
-        return CodedBaskets.of(self, rows)
+        encode = self._encode_by_join if self._dictionary is None else self._encode_in_place
+        return CodedBaskets.of(self, encode(baskets, carried))
 
     def decode(self, coded: DataFrame, longest: int | None = None) -> DataFrame:
         """Add the sorted ``items`` behind ``codes`` to distinct rows, and their group if any.
@@ -137,6 +127,28 @@ class Vocabulary:
     def _dictionary(self) -> Dictionary | None:
         return Dictionary.if_small(self.table.select("item", "code"), "code", DICTIONARY_BYTES)
 
+    def _encode_by_join(self, baskets: DataFrame, carried: Sequence[str]) -> DataFrame:
+        keys = list(dict.fromkeys([*carried, *self.by]))
+        entries = take_apart(with_basket_ids(baskets), *keys)
+        codes = self.table.select(*self.by, "item", "code")
+        coded = lookup(entries, codes, [*self.by, "item"], "left")
+        rows = put_together(coded, keys, F.expr("collect_set(code) AS codes"))
+        return rows.select(*carried, "codes")
+
+    def _encode_in_place(self, baskets: DataFrame, carried: Sequence[str]) -> DataFrame:
+        """Without a shuffle. With groups, each item is looked up behind its group's number."""
+        if "basket_id" not in baskets.columns:
+            baskets = baskets.withColumn("basket_id", F.monotonically_increasing_id())
+        if not self.by:
+            return self._dictionary.encode(baskets, carried)
+        number = F.expr("min(code) || ' ' AS _group")
+        groups = measure(self.table.gathered.groupBy(*self.by).agg(number))
+        entries = lookup(self.table, groups, self.by).selectExpr("_group || item AS item", "code")
+        numbered = lookup(baskets, groups, self.by, "left").withColumn(
+            "_numbered", F.expr("transform(items, item -> _group || item)")
+        )
+        return Dictionary.of(entries, "code").encode(numbered, carried, "_numbered")
+
     def _decode_places(self, coded: DataFrame, longest: int) -> DataFrame:
         names = [f"_item_{place}" for place in range(longest)]
         for place, name in enumerate(names):
