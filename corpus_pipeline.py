@@ -2,10 +2,14 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the
 tables. All but the last return documents with the columns that they were given.
+
+    spark-submit --conf spark.checkpoint.dir=hdfs:///work corpus_pipeline.py TABLES OUTPUT
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,7 @@ from basketweave.llm.quality import describe, fit_quality
 from basketweave.llm.queries import training_labels, training_pieces
 from basketweave.llm.secrets import MASK, redact_secrets
 from basketweave.plans.workspace import written
+from basketweave.session import build_session
 from basketweave.sources.tables import read_table
 
 
@@ -72,3 +77,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Write the packed pieces of a folder's documents to a new Parquet table."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a path that does not exist yet")
+    options = parser.parse_args(arguments)
+    run(build_session(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
