@@ -11,12 +11,12 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketweave.llm.batches import bounds_of, in_slices, slices_of
@@ -30,6 +30,8 @@ from basketweave.sources.tables import small_table
 # The grid and its cell sizes go to every task, so the codebooks are bounded.
 _MOST_CENTROIDS = 512
 _ENTRIES_PER_CELL = 8
+# A cell is crowded if it has so many times the average number of entries.
+_CROWDED = 16
 _QUERIES_PER_TASK = 1024
 _NUMBERS_AT_ONCE = 1 << 17
 _RESULT_SCHEMA = "query_id long, rank int, vec_id long, distance double"
@@ -65,16 +67,33 @@ class MultiIndex:
 
         cell = in_slices(lambda: file_in_cells, F.col("vector"), "int", _NUMBERS_AT_ONCE)
         entries = measure(usable.withColumn("cell", cell))
-        counted = entries.frame.groupBy("cell").count().toArrow()
-        cell_sizes = np.zeros(grid.n_cells, np.int64)
-        cell_sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
-        return cls(entries, grid, cell_sizes)
+        return cls(entries, grid, _cell_sizes(entries.frame, grid))
 
     @property
     def length(self) -> int:
         """The number of components of a vector."""
         return self.grid.first.shape[1] + self.grid.second.shape[1]
 
+    def for_nearest(self, k: int) -> MultiIndex:
+        """An index with the same ``k`` nearest for any query, where a flood of copies is cheap.
+
+        Equal vectors tie, so none but their ``k + 1`` smallest ids can be among the ``k`` nearest.
+        In crowded cells, this is settled once instead of by every query.
+        """
+        is_crowded = self.cell_sizes > max(_CROWDED * self.cell_sizes.mean(), k + 1)
+        if not is_crowded.any():
+            return self
+        rows = self.entries.frame
+        listed = pa.table({"cell": np.flatnonzero(is_crowded).astype(np.int32)})
+        cells = F.broadcast(rows.sparkSession.createDataFrame(listed))
+        place = F.dense_rank().over(Window.partitionBy("cell", "vector").orderBy("vec_id"))
+        placed = rows.join(cells, "cell").withColumn("place", place)
+        winners = checkpoint(placed.where(f"place <= {k + 1}").drop("place"))
+        entries = rows.join(cells, "cell", "left_anti").unionByName(winners)
+        sizes = np.where(is_crowded, _cell_sizes(winners, self.grid), self.cell_sizes)
+        measured = replace(self.entries, frame=entries, rows=int(sizes.sum()))
+        return MultiIndex(measured, self.grid, sizes)
+
     def entries_for_recall(self, k: int, recall: float, trials: int = 200) -> int:
         """How many entries a search must rerank to find this share of the true ``k`` nearest.
 
@@ -173,13 +192,23 @@ class MultiIndex:
 
 
 def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, k: int, recall: float = 0.98
+    vectors: DataFrame, queries: DataFrame, k: int, recall: float = 0.99
 ) -> DataFrame:
-    """Index the vectors, measure what the ``recall`` takes, and search: see :class:`MultiIndex`."""
-    index = MultiIndex.build(vectors)
+    """Index the vectors, measure what the ``recall`` takes, and search: see :class:`MultiIndex`.
+
+    Without vectors or without queries the result is empty.
+    """
+    index = MultiIndex.build(vectors).for_nearest(k)
     return index.search(queries, k, index.entries_for_recall(k, recall))
 
 
+def _cell_sizes(entries: DataFrame, grid: Grid) -> np.ndarray:
+    counted = entries.groupBy("cell").count().toArrow()
+    sizes = np.zeros(grid.n_cells, np.int64)
+    sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
+    return sizes
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(
         "bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS vector"

@@ -60,6 +60,16 @@ def test_the_measured_depth_reaches_its_recall_on_a_small_part_of_the_index(spar
     assert len(found) == len(true) and len(true.intersection(found)) >= 0.9 * len(true)
 
 
+def test_a_flood_of_copies_is_settled_once_and_changes_no_answer(spark):
+    vectors = clustered(800, 7)
+    vectors |= {number: vectors[0] for number in range(800, 1200)}
+    frame = embeddings(spark, [*vectors.items(), *[(0, vectors[0])] * 9])
+    whole = MultiIndex.build(frame)
+    settled, queries = whole.for_nearest(5), frame.where("vec_id % 10 = 0")
+    assert settled.cell_sizes.sum() == settled.entries.frame.count() == 800 + 9 + 5
+    assert rows(settled.search(queries, 5, 2000)) == rows(whole.search(queries, 5, 2000))
+
+
 def test_a_crowded_cell_is_spread_over_shards(spark):
     index = MultiIndex.build(embeddings(spark, [(7, [1.0, 2.0])] * 900))
     sizes = [count for _, count in rows(index._in_shards(300).groupBy("shard").count())]
