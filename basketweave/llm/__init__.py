@@ -8,7 +8,8 @@
 ``queries`` applies each of them to a folder of Parquet tables.
 
 Documents are rows with a string ``text`` and, where results name documents, a ``doc_id``. A null
-text counts as empty. An operator that adds columns replaces any that have the same names.
+text counts as empty, and a text of any length is read to its end. An operator that adds columns
+replaces any that have the same names; all others may be named freely. No rows in means no rows out.
 """
 
 import sys

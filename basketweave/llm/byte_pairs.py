@@ -45,7 +45,8 @@ class BytePairCodec:
 
         Every row is kept. A null or empty text has no ids, the names of special tokens are
         ordinary text, and bytes that are not UTF-8 count as U+FFFD. ``part_characters`` is about
-        how much is encoded at once, and never changes the ids.
+        how much of a long text is encoded at once, and never changes the ids. Repeated rows are
+        encoded alike, other columns pass whatever they hold, and an empty table stays empty.
         """
         if part_characters < 1:
             raise ValueError("part_characters must be positive")

@@ -24,6 +24,8 @@ def mark_copies(documents: DataFrame, prefix_characters: int = PREFIX_CHARACTERS
     Texts are equal if they are identical, null counting as empty. ``keep_id`` is the largest
     ``doc_id`` among equal texts, or null if none has an id, and ``group_size`` counts their rows.
     A row is ``kept`` if its id is that one, so rows that repeat both id and text are marked alike.
+    Long texts are compared to their end. Other columns pass whatever they hold, unless they have
+    one of the three names, and an empty table stays empty.
     """
     hashed = _with_digests(documents, prefix_characters)
     rows = measure(hashed.withColumn("row", F.col("row").dropFields("text")))

@@ -72,7 +72,8 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
 
     ``component_id`` is the smallest ``doc_id`` that chains of links reach, the row's own included,
     or null if all are null. Only texts link rows: repeated rows are copies, and rows that merely
-    share an id are not. Other columns are ignored.
+    share an id are not. Long texts count to their end, a similarity right at the threshold links,
+    other columns are ignored, and an empty table gives no rows.
     """
     members = _members(documents, similarity)
     linked = members.where("component IS NOT NULL")

@@ -47,7 +47,9 @@ def find_licenses(
     from 0. A match runs from its first key phrase to the end of its last, each of which may lie
     ``slack`` words from where the template has it. ``template`` is a position in ``templates`` and
     ``score`` the share of its words found in order. Matches may overlap, and come by start, then
-    template. Every row is kept; a null or empty text has no words and no matches.
+    template. Every row is kept; a null or empty text has no words and no matches, and a long one is
+    searched to its end. Repeated rows match alike. Other columns pass whatever they hold, unless
+    they have one of the two names, and an empty table stays empty.
     """
     wordings = [_words(template.wording) for template in templates]
     vocabulary = sorted({word for wording in wordings for word in wording})

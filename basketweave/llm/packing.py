@@ -66,7 +66,8 @@ def pack_documents(documents: DataFrame, tokenizer_file: str | Path, packing: Pa
     and the ``offset`` in the sequence. Sequence ids are unique but have gaps.
 
     Every row is a document of its own, also if its id is null or repeated, and ends with
-    ``end_id``, which is all that a null or empty text has. Other columns are ignored.
+    ``end_id``, which is all that a null or empty text has. A long text fills as many sequences as
+    it needs. Other columns are ignored, and an empty table gives no sequence.
     """
     definition = documents.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_file))
     texts = documents.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text"))

@@ -76,7 +76,11 @@ class QualityModel:
         return let(statistics, of)
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """Add ``score`` to every row. Only the whole ``text`` decides it."""
+        """Add or replace ``score`` in every row.
+
+        Only the ``text`` decides it, all of it however long, so repeated rows score alike. Other
+        columns pass whatever they hold, and an empty table stays empty.
+        """
         return documents.withColumn("score", self.probability(text_statistics()))
 
     def keep_good(self, documents: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:

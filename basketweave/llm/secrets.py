@@ -78,8 +78,9 @@ def find_secrets(
     """Add ``secrets``, an array of ``kind, start, end``, by start and then in the rules' order.
 
     Places count code points from 0, and ends are exclusive. Spans of different rules may overlap.
-    Every row is kept, whatever its ``doc_id``; a null or empty text has no secrets. ``index`` is
-    an earlier :func:`index_documents` of the same documents.
+    Every row is kept, whatever its ``doc_id``; a null or empty text has no secrets, and a long one
+    is searched to its end. Repeated rows get the same spans, columns of other names pass, and an
+    empty table stays empty. ``index`` is an earlier :func:`index_documents` of the same documents.
     """
     scanned = _scan(documents, rules, index)
     return unpacked(scanned, secrets=F.col("secrets"))

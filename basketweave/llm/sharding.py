@@ -71,7 +71,9 @@ def assign_shards(rows: DataFrame, layout: Sequence[Shard], key: str = "doc_id")
     """Add ``shard``, and ``slot``, which numbers a shard's rows from 0 in a pseudo-random order.
 
     Every row is kept. Rows with equal or null keys share a shard and take neighbouring slots in any
-    order. Slots are counted in ranges, so no task holds a whole shard or a whole hot key.
+    order. Slots are counted in ranges, so no task holds a whole shard or a whole hot key. Texts and
+    other columns play no part and pass unless they have one of the two names. An empty table stays
+    empty.
     """
     placed = packed(
         rows,

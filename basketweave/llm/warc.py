@@ -58,7 +58,8 @@ def write_archives(
 
     ``captured_at`` names a timestamp column; without one, or if null, the date is the epoch. Other
     columns are ignored. A missing URL is ``about:invalid``, and other characters than visible
-    ASCII are percent-encoded. A task starts a new archive once one reaches ``archive_bytes``.
+    ASCII are percent-encoded. A task starts a new archive once one reaches ``archive_bytes``, but
+    never splits a record, however long. An empty table gives a manifest that lists no archive.
     """
     location = Location(pages.sparkSession, folder)
     if location.exists():

@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the
-tables. All but the last return documents with the columns that they were given.
+tables. All but the last return documents with the columns that they were given, whatever their
+names and null or not. Every stage reads texts of any length whole, and makes no rows of no rows.
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///work corpus_pipeline.py TABLES OUTPUT
 """

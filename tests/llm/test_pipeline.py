@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 
 import corpus_pipeline
@@ -52,5 +54,15 @@ def test_a_whole_run_leaves_most_documents_and_no_copies_or_secrets(spark, odd_c
     assert not any(map(corpus.generic_secrets, texts))
 
 
+def test_a_very_long_text_and_null_texts_go_through_the_later_stages(spark, sample_tables):
+    long = corpus.prose(random.Random(1), 100_000)
+    # The token is made up for the test.
+    texts = [f"{long} token=not-a-real-one", long, long, None, "", " "]
+    docs = corpus.documents(spark, texts).selectExpr("*", "bigint(NULL) AS n_chars")
+    for name, stage in corpus_pipeline.STAGES[1:]:
+        docs = written(stage(spark, docs, sample_tables), name)
+    assert decoded(docs) == {0: f"{long} token={MASK}", 4: "", 5: " "}
+
+
 def test_empty_tables_pass_through_every_stage(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
