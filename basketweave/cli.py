@@ -97,7 +97,7 @@ def _threshold(arguments: argparse.Namespace) -> Threshold:
 
 def _parser() -> argparse.ArgumentParser:
     files, threshold, search, index = (argparse.ArgumentParser(add_help=False) for _ in range(4))
-    files.add_argument("input", help="the file or flat folder to read")
+    files.add_argument("input", help="the file, flat folder or glob to read")
     files.add_argument("output", help="the folder to create")
     files.add_argument(
         "--overwrite",
