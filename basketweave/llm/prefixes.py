@@ -89,20 +89,20 @@ def profile_texts(documents: DataFrame, n_bytes: int, similarity: Similarity) ->
         documents.select(text_or_empty().alias("text"))
         .mapInArrow(_without_repeats, "text string")
         .withColumn("digest", text_digest(F.col("text")))
-        .withColumn("block", F.pmod(F.xxhash64("digest"), n_blocks))
-        .repartition(n_tasks, "block")
+        .withColumn("block", F.pmod(F.xxhash64("digest"), n_blocks).cast("int"))
+        .repartitionById(n_tasks, "block")
         .dropDuplicates(["block", "digest"])
     )
     levels = (
         blocks.groupBy("block")
         .applyInArrow(
             lambda texts: _count_block(texts, similarity.width, bucket_bits),
-            "asker long, bucket long, keys binary, counts binary",
+            "asker int, bucket int, keys binary, counts binary",
         )
-        .repartition(n_tasks, "bucket")
+        .repartitionById(n_tasks, "bucket")
         .groupBy("bucket")
-        .applyInArrow(_add_up_bucket, "asker long, bucket long, levels binary")
-        .repartition(n_tasks, "asker")
+        .applyInArrow(_add_up_bucket, "asker int, bucket int, levels binary")
+        .repartitionById(n_tasks, "asker")
     )
     profiles = (
         blocks.groupBy("block")
@@ -151,8 +151,8 @@ def _count_block(block: pa.Table, width: int, bucket_bits: int) -> pa.Table:
     keys = (tokens >> (32 - bucket_bits)).astype(np.uint32)
     return pa.table(
         {
-            "asker": np.full(len(buckets), block["block"][0].as_py()),
-            "bucket": buckets.astype(np.int64),
+            "asker": pa.repeat(block["block"][0], len(buckets)),
+            "bucket": buckets.astype(np.int32),
             "keys": _pack(keys, bounds_of(lengths)),
             "counts": _pack(counts.astype(np.uint32), bounds_of(lengths)),
         }
