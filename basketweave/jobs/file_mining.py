@@ -22,9 +22,10 @@ from basketweave.sources.files import Location
 
 @dataclass(frozen=True)
 class MiningOutput:
-    """Where the parts of a result lie within its folder."""
+    """Where the parts of a result lie within its folder, and how many baskets were mined."""
 
     folder: str
+    n_baskets: int | None = None
 
     @property
     def items(self) -> str:
@@ -93,7 +94,7 @@ def mine_files(
             index = item_index(itemsets.frame)
             writes.append(partial(text.write_item_index, index, output.by_item))
         run_together(spark, *writes)
-    return MiningOutput(target)
+    return MiningOutput(target, mined.vocabulary.n_baskets)
 
 
 def count_files(

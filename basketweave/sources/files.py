@@ -6,12 +6,16 @@ There is deliberately no way to delete anything here.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 
 @dataclass(frozen=True)
 class Location:
@@ -34,10 +38,19 @@ class Location:
         return self._resolve()[1].toString()
 
     def matches(self) -> list[Location]:
-        """What lies at this path, taken as a glob pattern."""
+        """What lies at this path, taken as a glob pattern. Wildcards skip hidden names."""
         system, path = self._resolve()
-        found = system.globStatus(path) or []
-        return [Location(self.spark, status.getPath().toString()) for status in found]
+        found = (status.getPath().toString() for status in system.globStatus(path) or [])
+        spelt_out = set(path.toString().split("/"))
+
+        def is_hidden(match: str) -> bool:
+            return any(name.startswith(_HIDDEN) for name in set(match.split("/")) - spelt_out)
+
+        return [Location(self.spark, match) for match in found if not is_hidden(match)]
+
+    def escaped(self) -> str:
+        """A glob pattern that matches only this path."""
+        return _GLOB_CHARACTER.sub(r"\\\g<0>", self.path)
 
     def exists(self) -> bool:
         """Whether anything is at this path."""
@@ -55,7 +68,7 @@ class Location:
         if not system.exists(path):
             return []
         found = (status.getPath().getName() for status in system.listStatus(path))
-        return sorted(name for name in found if not name.startswith(("_", ".")))
+        return sorted(name for name in found if not name.startswith(_HIDDEN))
 
     def last_match(self, pattern: str) -> str | None:
         """The greatest name in this folder that fits a glob pattern, if any does."""

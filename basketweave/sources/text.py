@@ -16,26 +16,27 @@ from basketweave.functions.items import tokens
 from basketweave.plans.limits import parallelism
 from basketweave.plans.measured import Measured, frame_of, measure
 from basketweave.plans.ranking import SortKeys, in_order, rank_rows
+from basketweave.sources.files import Location
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def read_baskets(spark: SparkSession, path: str, num_partitions: int | None = None) -> DataFrame:
-    """Read one basket per line from a file or folder. A blank line is an empty basket.
+    """Read one basket per line from a file, folder or glob. A blank line is an empty basket.
 
     ``basket_id`` comes from the line's place in its split, so a retried task gives the same ids.
     It means nothing outside the session.
     """
-    lines = spark.read.text(path).withColumn("basket_id", F.monotonically_increasing_id())
+    lines = _read_lines(spark, path).withColumn("basket_id", F.monotonically_increasing_id())
     if num_partitions is not None:
         lines = lines.repartition(num_partitions, "basket_id")
     return lines.select("basket_id", tokens("value").alias("items"))
 
 
-def transaction_lines(rows: DataFrame, text_col: str = "line") -> DataFrame:
+def transaction_lines(rows: DataFrame, text_col: str = "line", by: Sequence[str] = ()) -> DataFrame:
     """Raw transaction text made fit for a file: one line per row, blank for null."""
     line = F.regexp_replace(F.coalesce(text_col, F.lit("")), r"[\n\r]", " ")
-    return _as_lines(rows, line)
+    return _as_lines(rows, line, by)
 
 
 def write_baskets(baskets: DataFrame, path: str) -> None:
@@ -99,6 +100,14 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return rank_rows(lines, order, name="pos").select("pos", "line")
 
 
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    # Left to itself, Spark reads the hidden folders that a glob matches, such as unfinished output.
+    matches = [match.escaped() for match in Location(spark, path).matches()]
+    if not matches:
+        raise FileNotFoundError(f"nothing matches {path}")
+    return spark.read.text(matches)
+
+
 def _as_lines(rows: DataFrame, line: Column, by: Sequence[str] = ()) -> DataFrame:
     # Readers drop a byte order mark at the start of a file; a space in front protects the item.
     value = F.col("value")
@@ -118,4 +127,4 @@ def _write_sorted(
 def _read_strictly(spark: SparkSession, path: str, fields: dict[str, Column]) -> DataFrame:
     malformed = F.raise_error(F.concat(F.lit(f"malformed line in {path}: "), "value"))
     checked = {name: F.coalesce(field, malformed) for name, field in fields.items()}
-    return spark.read.text(path).withColumns(checked).drop("value")
+    return _read_lines(spark, path).withColumns(checked).drop("value")

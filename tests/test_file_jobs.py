@@ -76,6 +76,20 @@ def test_the_input_may_be_a_glob(spark, tmp_path, target):
         mine_files(spark, f"{tmp_path}/03-*", f"{tmp_path}/03-02/out", 0.5)
 
 
+@pytest.mark.parametrize("pattern", ["*", "*/*"])
+def test_wildcards_skip_hidden_names_and_take_odd_ones(spark, tmp_path, target, pattern):
+    archive = tmp_path / "_archive"
+    files = {"a[1]/x": LINES[:2], "b c/x": LINES[2:], "b c/.x": ["9"] * 9, "_draft/x": ["9"] * 9}
+    for name, lines in files.items():
+        (archive / name).parent.mkdir(parents=True, exist_ok=True)
+        (archive / name).write_text("\n".join(lines))
+    output = mine_files(spark, f"{archive}/{pattern}", target, 0.5, max_len=2)
+    assert (file_lines(output.itemsets), output.n_baskets) == (PAIRS_AT_HALF, len(LINES))
+    with pytest.raises(FileNotFoundError):
+        mine_files(spark, f"{archive}/*draft", f"{target}-refused", 0.5)
+    assert not list(tmp_path.glob("*refused*"))
+
+
 def test_a_saved_list_is_cut_at_the_threshold_before_it_is_grouped(spark, source, tmp_path, target):
     (tmp_path / "ranked").write_text("2 6\n5 5\n1 4\n3 4\n4 2\n6 1\n")
     baskets = text.read_baskets(spark, source)
