@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketweave.functions.items import length, shown
 from basketweave.operators.baskets import tokenize
 from basketweave.plans.workspace import new_folder
+from basketweave.sources.files import Location
 from basketweave.sources.tables import read_table
 from basketweave.sources.text import transaction_lines
 
@@ -45,6 +46,18 @@ def export_dataset(spark: SparkSession, data_dir: str, name: str) -> str:
     return folder
 
 
+def export_dated_receipts(spark: SparkSession, data_dir: str) -> str:
+    """Lay the receipts out as ``receipts/<day of sale or undated>/`` in a folder, and return it."""
+    archive = Location(spark, new_folder(spark, "archive"))
+    days = archive / "receipts"
+    day = F.expr("coalesce(string(to_date(sold_at)), 'undated')")
+    dated = read_table(spark, data_dir, RECEIPTS).withColumn("day", day).hint("rebalance", "day")
+    transaction_lines(dated, by=["day"]).write.partitionBy("day").text(days.path)
+    for name in days.names():
+        (days / name).move_to(days / name.removeprefix("day="))
+    return archive.path
+
+
 def is_test_time(column: str) -> Column:
     """Whether a date or time falls in the test weeks. Null without one."""
     return F.to_date(column) >= F.to_date(F.lit(FIRST_TEST_DAY))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +23,16 @@ from basketweave.queries.datasets import (
     RECEIPTS,
     RECORDS,
     export_dataset,
+    export_dated_receipts,
     itemset,
     itemset_rows,
     read_dataset,
 )
 from basketweave.sources import text
-from basketweave.sources.tables import read_table
+from basketweave.sources.tables import read_table, small_table
+
+_log = logging.getLogger(__name__)
+_ARCHIVE_PATHS = ("receipts/2025-03-*", "receipts/{2025-0[4-6]-??,undated}", "receipts/*/*")
 
 
 def mine_basket_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +48,38 @@ WITH RECURSIVE {sql.RECEIPTS}, {sql.mined(sql.share(0.002), 3)}
 """
 
 
+def mine_matching_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mine the parts of a dated archive that wildcard paths name, each against its own size.
+
+    A path that matches nothing is refused and gives no row, and the others still run.
+    """
+    archive = export_dated_receipts(spark, data_dir)
+    schema = "input_path string, itemset string, support long, n_baskets long"
+    found = small_table(spark, [], schema)
+    for path in _ARCHIVE_PATHS:
+        target = new_folder(spark, "mined")
+        try:
+            output = mine_files(spark, f"{archive}/{path}", target, min_support=0.005, max_len=3)
+        except FileNotFoundError as refusal:
+            _log.warning("%s", refusal)
+            continue
+        columns = F.lit(path), itemset(), "support", F.lit(output.n_baskets)
+        found = found.union(text.read_itemsets(spark, output.itemsets).select(*columns))
+    return found
+
+
+MINE_MATCHING_FILES_SQL = f"""
+WITH RECURSIVE matched AS (
+    SELECT '{_ARCHIVE_PATHS[0]}' AS input_path, * FROM basket_lines
+    WHERE sold_at >= '2025-03-01' AND sold_at < '2025-04-01'
+    UNION ALL SELECT '{_ARCHIVE_PATHS[1]}', * FROM basket_lines
+    WHERE sold_at >= '2025-04-01' AND sold_at < '2025-07-01' OR sold_at IS NULL
+    UNION ALL SELECT '{_ARCHIVE_PATHS[2]}', * FROM basket_lines
+), {sql.baskets("matched", "line_id")}, {sql.mined(sql.share(0.005), 3, by="input_path")}
+SELECT grp AS input_path, itemset, support, n AS n_baskets FROM frequent
+"""
+
+
 def mine_dense_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result text for the dense inspection records, line for line as it lies in the files."""
     source = export_dataset(spark, data_dir, RECORDS)
