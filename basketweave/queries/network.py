@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketweave.operators import graph, pairs
+from basketweave.operators import graph, hierarchy, pairs, significance
 from basketweave.operators.threshold import Threshold
 from basketweave.operators.vocabulary import CodedBaskets, encode_baskets
+from basketweave.plans.measured import checkpoint
+from basketweave.plans.workspace import new_folder
 from basketweave.queries import sql
 from basketweave.queries.datasets import POSTS, RECEIPTS, read_dataset
 
@@ -86,3 +88,35 @@ WITH RECURSIVE {sql.POSTS}, {sql.PAIRS}, link AS MATERIALIZED (
 )
 SELECT item, degree, score FROM spread WHERE step = 10
 """
+
+
+def derive_tag_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrange the tags from broad to narrow by their use alone, and store the links as a table."""
+    tags = checkpoint(hierarchy.derive_hierarchy(read_dataset(spark, data_dir, POSTS)))
+    hierarchy.hierarchy_links(tags).write.parquet(new_folder(spark, "tag_parents"))
+    return tags
+
+
+DERIVE_TAG_HIERARCHY_SQL = f"""
+WITH RECURSIVE {sql.POSTS}, {sql.PAIRS}, link AS MATERIALIZED (
+    SELECT item, first(other ORDER BY other_held, other DESC) AS parent FROM pair
+    WHERE support >= 2 AND 2 * support >= held
+      AND (other_held > held OR other_held = held AND other < item)
+    GROUP BY item
+), path AS (
+    SELECT DISTINCT item, held, item AS above, 0::BIGINT AS distance FROM counted
+    UNION ALL
+    SELECT path.item, held, parent, distance + 1 FROM path JOIN link ON link.item = above
+), subtree AS (
+    SELECT above AS item, count(DISTINCT tid) AS subtree_support
+    FROM member JOIN path USING (item) GROUP BY above
+)
+SELECT item, held AS support, parent, arg_max(above, distance) AS root, max(distance) AS depth,
+       subtree_support
+FROM path JOIN subtree USING (item) LEFT JOIN link USING (item) GROUP BY ALL
+"""
+
+
+def significant_tag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tag pairs that meet too often for chance, at a false discovery rate of 1%."""
+    return significance.significant_pairs(read_dataset(spark, data_dir, POSTS), 0.01)
