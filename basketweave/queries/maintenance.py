@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketweave.functions.times import epoch_micros
+from basketweave.jobs.coded_store import CodedStore
 from basketweave.jobs.corrections import ItemsetStore, TransactionStore, basket_changes
 from basketweave.jobs.daily_counts import DailyItemCounts
 from basketweave.operators import incremental
@@ -13,7 +14,7 @@ from basketweave.operators.threshold import Threshold
 from basketweave.plans.concurrency import run_together
 from basketweave.plans.workspace import new_folder
 from basketweave.queries import sql
-from basketweave.queries.datasets import RECEIPTS, itemset, read_lines
+from basketweave.queries.datasets import RECEIPTS, itemset, read_dataset, read_lines
 from basketweave.sources.tables import read_table
 
 _CORRECTED = """winner AS (
@@ -28,13 +29,16 @@ _CORRECTED = """winner AS (
 )"""
 
 
-def upsert_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Item counts per sales day, merged from three loads of which one is delivered twice."""
-    arrival = epoch_micros("loaded_at")
+def _third(spark: SparkSession, data_dir: str, arrival: Column) -> Column:
+    """Which third of the receipts, from 1 to 3, a row arrives in. Equal arrivals stay together."""
     thirds = F.approx_percentile(arrival, [1 / 3, 2 / 3], 100)
     cuts = read_table(spark, data_dir, RECEIPTS).agg(thirds).first()[0] or [0, 0]
-    load_no = F.when(arrival <= cuts[0], 1).when(arrival <= cuts[1], 2).otherwise(3)
+    return F.when(arrival <= cuts[0], 1).when(arrival <= cuts[1], 2).otherwise(3)
+
 
+def upsert_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item counts per sales day, merged from three loads of which one is delivered twice."""
+    load_no = _third(spark, data_dir, epoch_micros("loaded_at"))
     receipts = read_lines(spark, data_dir, RECEIPTS)
     table = DailyItemCounts(spark, new_folder(spark, "daily"))
     for delivered in (1, 2, 2, 3):
@@ -92,3 +96,32 @@ SELECT itemset, count(*) FILTER (NOT is_new) AS old_support,
 FROM either JOIN (SELECT is_new, items, unnest(items) AS item FROM basket) USING (item)
 WHERE list_has_all(items, wanted) GROUP BY itemset, status
 """
+
+
+def encode_basket_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The receipts in codes that never change, from three batches of which one comes twice."""
+    batch_no = _third(spark, data_dir, F.unix_date(F.to_date("loaded_at")))
+    receipts = read_dataset(spark, data_dir, RECEIPTS)
+    dated = receipts.withColumn("loaded_on", F.to_date("loaded_at"))
+    store = CodedStore(spark, new_folder(spark, "coded"))
+    for delivered in (1, 2, 2, 3):
+        store.load(dated.where(batch_no == delivered), batch_id=delivered)
+    return store.baskets.read().selectExpr(
+        "basket_id AS line_id", "array_join(CAST(codes AS ARRAY<STRING>), ' ') AS codes", "n_new"
+    )
+
+
+ENCODE_BASKET_LOADS_SQL = f"""
+WITH {sql.RECEIPTS}, member AS (
+    SELECT line_id, loaded_at::DATE AS loaded_on, unnest(items) AS item FROM basket
+), first_seen AS (
+    SELECT item, loaded_on AS since, count(*) AS support FROM member GROUP BY item, loaded_on
+    QUALIFY loaded_on = min(loaded_on) OVER (PARTITION BY item)
+), entry AS (
+    SELECT item, since, row_number() OVER (ORDER BY since, support DESC, item) AS code
+    FROM first_seen
+)
+SELECT line_id, coalesce(string_agg(code, ' ' ORDER BY code), '') AS codes,
+       count(*) FILTER (since = loaded_on) AS n_new
+FROM basket LEFT JOIN member USING (line_id) LEFT JOIN entry USING (item) GROUP BY line_id
+"""
