@@ -61,7 +61,7 @@ def _parents(baskets: CodedBaskets) -> DataFrame:
 
 
 def _ancestors(parents: DataFrame) -> DataFrame:
-    """Each ``code`` with every code ``above`` it and their ``distance``, which each pass doubles."""
+    """Each ``code`` with every code ``above`` it and their ``distance``, found by doubling."""
     longest = "coalesce(max(distance), 0)"
     paths, reach = measure(parents.selectExpr("*", "1L AS distance"), longest=longest), 1
     while paths.metrics["longest"] == reach:

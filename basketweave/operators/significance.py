@@ -48,7 +48,7 @@ def significant_pairs(baskets: DataFrame, false_discovery_rate: float) -> DataFr
 
 
 def with_log_p(counts: DataFrame, n_baskets: int) -> DataFrame:
-    """Add the log chance that random sets of ``fewer`` and ``more`` baskets share ``support`` or more.
+    """Add the log chance that ``fewer`` and ``more`` random baskets share at least ``support``.
 
     ``support`` must be above its expected value. The tail is summed relative to its first term,
     which is kept as a logarithm, so nothing underflows. The terms fall at least as fast as those of
