@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from bisect import bisect
+
 import pytest
 
 from basketweave.jobs import release
@@ -73,8 +75,9 @@ def test_artificial_receipts_resemble_the_real_ones_without_copying(spark, train
 
     real_patterns, made_patterns = patterns(real), patterns(made)
     assert len(real_patterns & made_patterns) >= 0.8 * max(len(real_patterns), len(made_patterns))
-    for width in set(map(len, [*real, *made])):
-        excess = sum((len(one) <= width) - (len(other) <= width) for one, other in zip(real, made))
+    real_widths, made_widths = sorted(map(len, real)), sorted(map(len, made))
+    for width in {*real_widths, *made_widths}:
+        excess = bisect(real_widths, width) - bisect(made_widths, width)
         assert abs(excess) <= 0.05 * len(real)
     wide = [basket for basket in made if len(basket) >= 12]
     assert sum(map(set(real).__contains__, wide)) <= 0.01 * len(wide)
