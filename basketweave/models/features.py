@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from basketweave.operators.dictionary import with_features
 from basketweave.operators.threshold import Threshold
 from basketweave.operators.vocabulary import Vocabulary, build_vocabulary
+from basketweave.plans.measured import Measured
 
 # Every task holds a whole model, which has a few numbers for each dimension.
 MOST_DIMENSIONS = 1 << 18
@@ -38,6 +39,11 @@ class ItemFeatures:
             "item", "support", f"{self._dimension} AS dimension"
         )
 
+    def dimensions(self, baskets: DataFrame) -> Measured:
+        """``basket_id`` and the distinct ``dimensions`` of the known items."""
+        listed = f"array_distinct(transform(codes, code -> {self._dimension})) AS dimensions"
+        return self.vocabulary.encode(baskets).table.select("basket_id", listed)
+
     def transform(self, baskets: DataFrame) -> DataFrame:
         """``basket_id``, the ``codes`` of the known items, and the sparse vector ``features``."""
         coded = self.vocabulary.encode(baskets).frame.selectExpr(

@@ -1,32 +1,48 @@
-"""Overlapping shopping missions, learned by latent Dirichlet allocation."""
+"""Overlapping shopping missions, learned by latent Dirichlet allocation.
+
+In each pass the tasks infer the mixes of their baskets, and Spark adds up how often each mission
+then accounts for each item (Hoffman, Blei and Bach, 2010).
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketweave.models import mixing
 from basketweave.models.features import MOST_DIMENSIONS, ItemFeatures
+from basketweave.operators import blocks
+from basketweave.operators.blocks import as_column
 from basketweave.plans.joins import lookup
+from basketweave.plans.limits import tasks_for
 from basketweave.plans.measured import checkpoint
 from basketweave.plans.ranking import top_rows
 from basketweave.sources.tables import small_table
 
+# Tasks carry this code with them, so the package needn't be installed on the executors.
+cloudpickle.register_pickle_by_value(blocks)
+cloudpickle.register_pickle_by_value(mixing)
+
+# How fast later passes lose their say against what has been learned already.
+_LEARNING_DECAY = 0.51
+
 
 @dataclass(frozen=True)
 class MissionModel:
     """Missions as distributions over all items. A basket is a mix of missions.
 
-    Baskets without any item give no ``model``, and no missions.
+    ``weights`` has a row for each mission and a column for each dimension. Baskets without any item
+    give no weights, and no missions.
     """
 
     features: ItemFeatures
-    model: LDAModel | None
+    weights: np.ndarray | None
 
     @classmethod
     def fit(
@@ -38,27 +54,25 @@ class MissionModel:
         seed: int = 1,
     ) -> MissionModel:
         """Learn missions by variational Bayes, in passes that each go over the whole table."""
+        if n_missions < 2:
+            raise ValueError(f"n_missions must be at least 2, not {n_missions}")
         features = ItemFeatures.fit(baskets, most_dimensions)
         if not features.vocabulary.table.rows:
             return cls(features, None)
-        learner = LDA(
-            k=n_missions,
-            maxIter=n_passes,
-            subsamplingRate=1.0,
-            learningOffset=1.0,
-            optimizeDocConcentration=False,
-            seed=seed,
-        )
-        vectors = checkpoint(features.transform(baskets).select("features"))
-        return cls(features, learner.fit(vectors))
+        training = checkpoint(_spread(features, baskets).select("dimensions"))
+        weights = np.random.default_rng(seed).gamma(100, 0.01, (n_missions, features.n_dimensions))
+        for done in range(n_passes):
+            step = (done + 2) ** -_LEARNING_DECAY
+            weights += step * (_expected_counts(training, weights) + 1 / n_missions - weights)
+        return cls(features, weights)
 
     def item_probabilities(self) -> DataFrame:
         """``mission`` from 1, ``item, probability``. Items divide a shared dimension by support."""
         items = self.features.items
-        if self.model is None:
+        if self.weights is None:
             schema = "mission long, item string, probability double"
             return small_table(items.sparkSession, [], schema)
-        weights = self.model.topicsMatrix().toArray()
+        weights = self.weights.T
         columns = {"dimension": np.arange(len(weights)), "weights": list(weights / weights.sum(0))}
         by_dimension = items.sparkSession.createDataFrame(pa.table(columns))
         totals = items.groupBy("dimension").agg(F.expr("sum(support) AS total"))
@@ -77,10 +91,19 @@ class MissionModel:
 
     def mixes(self, baskets: DataFrame) -> DataFrame:
         """``basket_id`` and ``shares``, one per mission. All are 0 without a known item."""
-        if self.model is None:
+        if self.weights is None:
             return baskets.selectExpr("basket_id", "array_repeat(0D, 0) AS shares")
-        inferred = self.model.transform(self.features.transform(baskets))
-        return inferred.select("basket_id", vector_to_array("topicDistribution").alias("shares"))
+        shipped = baskets.sparkSession.sparkContext.broadcast(_affinities(self.weights))
+        names = _mission_columns(self.weights)
+
+        def in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for lot in mixing.gathered(batches):
+                shares = map(as_column, mixing.shares(lot, shipped.value))
+                yield from pa.table([lot["basket_id"], *shares], ["basket_id", *names]).to_batches()
+
+        rows = _spread(self.features, baskets)
+        schema = rows.selectExpr("basket_id", *(f"double(NULL) AS {name}" for name in names)).schema
+        return rows.mapInArrow(in_task, schema).select("basket_id", F.array(names).alias("shares"))
 
     def mission_shares(self, baskets: DataFrame) -> DataFrame:
         """The whole mix of each basket that has one, as ``basket_id, mission, share`` rows."""
@@ -90,3 +113,40 @@ class MissionModel:
             .where("share > 0")
             .selectExpr("basket_id", "index + 1L AS mission", "share")
         )
+
+
+def _spread(features: ItemFeatures, baskets: DataFrame) -> DataFrame:
+    """The baskets' ``dimensions``, in even shares of a size for one task."""
+    listed = features.dimensions(baskets)
+    return listed.frame.repartition(tasks_for(baskets.sparkSession, listed.bytes))
+
+
+def _affinities(weights: np.ndarray) -> np.ndarray:
+    """How well each mission explains each dimension, against the mission that does so best."""
+    totals = weights.sum(axis=1, keepdims=True)
+    likelihoods = mixing.geometric_means(weights) / mixing.geometric_means(totals)
+    return (likelihoods / likelihoods.max(axis=0)).astype(np.float32)
+
+
+def _expected_counts(training: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """One pass: how often each mission accounts for each dimension in all the baskets."""
+    shipped = training.sparkSession.sparkContext.broadcast(_affinities(weights))
+    names = _mission_columns(weights)
+
+    def in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (mixing.expected_counts(lot, shipped.value) for lot in mixing.gathered(batches))
+        counts = sum(parts, np.zeros(shipped.value.shape))
+        met = np.flatnonzero(counts.any(axis=0))
+        yield pa.record_batch(list(map(as_column, [met, *counts[:, met]])), ["dimension", *names])
+
+    schema = ", ".join(["dimension long", *(f"{name} double" for name in names)])
+    totals = training.mapInArrow(in_task, schema).groupBy("dimension").sum(*names).toArrow()
+    shipped.destroy()
+    dimensions, *sums = (column.to_numpy() for column in totals.columns)
+    counts = np.zeros(weights.shape)
+    counts[:, dimensions] = sums
+    return counts
+
+
+def _mission_columns(weights: np.ndarray) -> list[str]:
+    return [f"mission_{index}" for index in range(len(weights))]
