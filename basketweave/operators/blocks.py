@@ -60,6 +60,13 @@ class Block:
             left[codes] &= ~np.bitwise_and.reduce(left[codes])
         return np.hstack([[_count(held)] for _, held in _holders(left, sets)])
 
+    def holdings(self, sets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The places of a set and of a basket that holds it, for all such pairs, some at a time."""
+        n_baskets = len(self.baskets)
+        for rows, held in _holders(self.bits, sets):
+            holds = np.unpackbits(held.view(np.uint8), axis=1, count=n_baskets).view(bool)
+            yield np.divmod(np.flatnonzero(holds) + rows.start * n_baskets, n_baskets)
+
     def scores(self, sets: np.ndarray, values: np.ndarray, fold: str) -> list[np.ndarray]:
         """For each basket, the number of sets held and the ``sum`` or ``min`` of their values."""
         combine, neutral = {"sum": (np.add, 0.0), "min": (np.minimum, np.inf)}[fold]

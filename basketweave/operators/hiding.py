@@ -2,34 +2,51 @@
 
 The search works backwards. Every item of a frequent confidential set starts out *missing* from the
 baskets that hold the set, and each set has *room* for one basket less than would make it frequent.
-In each pass all baskets ask for their items back at once, and every set admits as many as it has
-room for. All sets prefer the same baskets, so each pass makes progress. An item goes for good once
-it alone would complete a set that has no room left. Baskets only grow and room only shrinks, so
-that removal stays necessary whatever happens later.
+In each pass the baskets are dealt into lots, and every set shares its room among the lots by their
+demand. Each lot then takes back all the items that its quotas allow. An item goes for good once it
+alone would complete a set that has no room left. Baskets only grow and room only shrinks, so that
+removal stays necessary whatever happens later.
+
+Only baskets with an undecided item enter the next pass. The first lot has a quota for all its sets
+that have room, so each pass makes progress, and a pass with a single lot is the last.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from basketweave.operators import blocks, claims
 from basketweave.operators.baskets import distinct_items
 from basketweave.operators.containment import SetIndex, encode_sets, set_supports
 from basketweave.operators.threshold import Threshold
-from basketweave.plans.joins import lookup, union_all
-from basketweave.plans.measured import Measured, measure
-from basketweave.plans.ranking import rank_rows
+from basketweave.operators.vocabulary import CodedBaskets, build_vocabulary
+from basketweave.plans.joins import lookup, shuffled_lookup, union_all
+from basketweave.plans.limits import TASK_BYTES
+from basketweave.plans.measured import array_bytes, checkpoint, measure
+from basketweave.plans.workspace import written
+
+# Tasks carry this code with them, so the package needn't be installed on the executors.
+cloudpickle.register_pickle_by_value(blocks)
+cloudpickle.register_pickle_by_value(claims)
 
-_IN_BASKET = "OVER (PARTITION BY basket_id)"
-_WOULD_OVERFILL = "room = 0 AND size(missing) = 1"
+_CLAIM_BYTES = array_bytes(3)
 
 
 def exposed_sets(baskets: DataFrame, sets: DataFrame, min_count: int) -> DataFrame:
-    """Those of the sets that at least ``min_count`` baskets hold, once each: ``items, support``."""
-    asked = distinct_items(sets.select("items")).distinct()
-    return set_supports(baskets.select("items"), asked).where(f"support >= {min_count}")
+    """Those of the sets that at least ``min_count`` baskets hold, once each: ``items, support``.
+
+    A set with an item that is rarer than this can't be among them, and isn't counted.
+    """
+    baskets, asked = baskets.select("items"), distinct_items(sets.select("items")).distinct()
+    known = build_vocabulary(baskets, Threshold(min_count=min_count)).encode(asked, keep=["items"])
+    hopeful = known.frame.where("size(codes) = size(items)").select("items")
+    return set_supports(baskets, hopeful).where(f"support >= {min_count}")
 
 
 def hide_itemsets(baskets: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
@@ -40,50 +57,80 @@ def hide_itemsets(baskets: DataFrame, sets: DataFrame, threshold: Threshold) ->
     """
     stored = measure(distinct_items(baskets).withColumn("_row", F.monotonically_increasing_id()))
     min_count = threshold.count(stored.rows)
-    exposed = measure(exposed_sets(stored.frame, sets, min_count).select("items"))
+    exposed = measure(exposed_sets(stored.frame, sets, min_count), n_claims="sum(support)")
     if not exposed.rows:
         return stored.frame.selectExpr("* EXCEPT (_row)", "slice(items, 1, 0) AS removed")
 
-    secrets = encode_sets(exposed.frame)
+    secrets = encode_sets(exposed.frame.select("items"))
     coded = secrets.vocabulary.encode(stored.frame.selectExpr("_row AS basket_id", "items"))
-    index = SetIndex(secrets.frame.selectExpr("codes", "codes AS missing"))
-    claims = index.matches(coded.frame, coded.widest).selectExpr(
-        "basket_id", "set_id", "missing", f"{min_count - 1}L AS room"
+    index = SetIndex(secrets.frame.selectExpr("codes", "codes AS set"))
+    removals = union_all(_removals(coded, index, min_count - 1, exposed.metrics["n_claims"]))
+    named = (
+        lookup(removals, secrets.vocabulary.table.select("code", "item"), ["code"])
+        .groupBy(F.col("basket_id").alias("_row"))
+        .agg(F.expr("sort_array(collect_list(item)) AS removed"))
     )
-    removals = union_all(_removals(measure(claims)))
-    by_basket = removals.groupBy("basket_id").agg(F.expr("collect_set(code) AS codes"))
-    named = secrets.vocabulary.decode(by_basket).selectExpr("basket_id AS _row", "items AS removed")
     return (
-        lookup(stored.frame, named, ["_row"], "left")
+        shuffled_lookup(stored.frame, named, ["_row"], "left")
         .withColumn("removed", F.expr("coalesce(removed, array())"))
         .withColumn("items", F.array_except("items", "removed"))
         .drop("_row")
     )
 
 
-def _removals(claims: Measured) -> Iterator[DataFrame]:
-    """The ``basket_id, code`` that go in each pass. A claim is a basket's wish for a set."""
-    while claims.rows:
-        gone = f"collect_set(if({_WOULD_OVERFILL}, missing[0], NULL)) {_IN_BASKET}"
-        yield claims.frame.where(_WOULD_OVERFILL).selectExpr("basket_id", "missing[0] AS code")
-        judged = claims.gathered.withColumn("lost", F.expr(f"arrays_overlap(missing, {gone})"))
-        claims = _give_back(judged.where("NOT lost").drop("lost"))
+def _removals(
+    coded: CodedBaskets, index: SetIndex, room: int, n_claims: int
+) -> Iterator[DataFrame]:
+    """The ``basket_id, code`` that go in each pass. A claim is a basket's wish for a set.
 
+    Each pass ends in a Parquet table. A checkpoint would hand on Catalyst's size estimate, whose
+    number of digits multiplies with the joins of every pass until it fills the driver.
+    """
+    n_codes, lot_bytes = coded.vocabulary.table.rows, TASK_BYTES.of(coded.frame.sparkSession)
+
+    def in_lot(baskets: pa.Table, sets: pa.Table) -> pa.Table:
+        return claims.settle(baskets, sets, n_codes)
+
+    waiting = coded.frame.where("size(codes) > 0").selectExpr("*", "codes AS missing")
+    ledger = index.sets.frame.selectExpr("set_id", "0L AS admitted")
+    n_bytes = coded.table.bytes + _CLAIM_BYTES * n_claims
+    while n_bytes:
+        n_lots = 1 + n_bytes // lot_bytes
+        dealt = waiting.selectExpr("*", "xxhash64(basket_id) AS turn")
+        dealt = dealt.selectExpr("*", f"int(pmod(turn, {n_lots})) AS lot")
+        rooms = ledger.groupBy("set_id").agg(F.expr(f"{room} - sum(admitted) AS room"))
+        baskets, sets = (
+            side.repartitionById(n_lots, "lot").groupBy("lot")
+            for side in (dealt, checkpoint(_quotas(dealt, coded.widest, index, rooms)))
+        )
+        settled = baskets.cogroup(sets).applyInArrow(in_lot, from_arrow_schema(claims.OUTCOME))
+        outcome = written(settled, "hiding")
+        yield outcome.selectExpr("basket_id", "explode(lost) AS code")
 
-def _give_back(claims: DataFrame) -> Measured:
-    """Return all items that there is room for, and keep the claims that are still unmet.
+        ledger = ledger.unionByName(outcome.where("admitted > 0").select(*ledger.columns))
+        unmet = outcome.where("size(missing) > 0")
+        waiting = unmet.selectExpr("basket_id", "array_except(codes, lost) AS codes", "missing")
+        n_bytes = unmet.selectExpr(f"sum({_CLAIM_BYTES} * n_claims + 8 * size(codes))").first()[0]
 
-    A claim that is turned down holds back its lowest code: the item that most of the sets share.
-    """
-    queued = measure(claims.withColumn("turn", F.xxhash64("basket_id")))
-    if not queued.rows:
-        return queued
-    held_back = f"collect_set(if(rank > room, array_min(missing), NULL)) {_IN_BASKET}"
-    served = measure(
-        rank_rows(queued, ["turn", "basket_id"], by=["set_id"]).selectExpr(
-            "basket_id", "set_id", f"array_intersect(missing, {held_back}) AS missing", "room"
+
+def _quotas(dealt: DataFrame, widest: int, index: SetIndex, rooms: DataFrame) -> DataFrame:
+    """Each ``lot``'s ``quota`` of the ``room`` of every set that its baskets claim."""
+
+    def granted(demand: str) -> str:
+        return f"(least(room, total) * ({demand}) + total - 1) div total"
+
+    return (
+        index.matches(dealt.select("lot", "codes", "missing"), widest)
+        .where("arrays_overlap(set, missing)")
+        .groupBy("set_id", "lot")
+        .agg(F.expr("count(*) AS demand"))
+        .selectExpr(
+            "*",
+            "sum(demand) OVER (PARTITION BY set_id) AS total",
+            "sum(demand) OVER (PARTITION BY set_id ORDER BY lot) AS so_far",
         )
+        .join(rooms.hint("merge"), "set_id")
+        .join(index.sets.frame.select("set_id", "set").hint("merge"), "set_id")
+        .withColumn("quota", F.expr(f"{granted('so_far')} - {granted('so_far - demand')}"))
+        .selectExpr("lot AS lot", "set_id", "set", "room", "quota")
     )
-    left = F.expr("max(room) - count_if(size(missing) = 0) AS room")
-    unmet = served.frame.where("size(missing) > 0").drop("room")
-    return measure(lookup(unmet, served.gathered.groupBy("set_id").agg(left), ["set_id"]))

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from bisect import bisect
+from itertools import combinations
 
 import pytest
 
 from basketweave.jobs import release
 from basketweave.models.generator import BasketGenerator
+from basketweave.operators.hiding import hide_itemsets
 from basketweave.operators.threshold import Threshold
+from basketweave.plans.limits import TASK_BYTES
 from basketweave.queries import sharing
 from basketweave.sources.files import Location
 from tests.support import brute
@@ -50,6 +53,19 @@ def test_overlapping_sets_are_hidden_in_the_files(request, tmp_path, session, mi
     assert sorted(lines) == sorted(" ".join(kept) for _, kept, _ in after)
 
 
+def test_lots_share_the_room_of_each_set_and_the_size_estimate_stays_small(spark):
+    session = spark.newSession()
+    session.conf.set(TASK_BYTES.key, "4000")
+    baskets = brute.random_baskets(5, 150, "abcdef", 7)
+    sets = [list(items) for length in (2, 3) for items in combinations("abcdef", length)]
+    frames = baskets_frame(session, baskets), baskets_frame(session, sets[3:])
+    hidden = hide_itemsets(*frames, Threshold(min_count=12))
+    after = hidden.select("basket_id", "items", "removed").collect()
+    assert_hidden_without_waste(dict(enumerate(baskets)), after, sets[3:], 12)
+    estimate = hidden._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert len(str(estimate)) < 30
+
+
 def test_files_that_expose_a_set_are_not_published(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(release, "hide_itemsets", lambda baskets, sets, threshold: baskets)
     baskets = baskets_frame(spark, [["a", "b"]] * 2)
