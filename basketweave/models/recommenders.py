@@ -24,6 +24,9 @@ _HISTORY_EVIDENCE = "2 * sum(pull) / greatest(n_known, 1)"
 
 _ENOUGH_FOR_A_LINK = Threshold(min_support=1e-4, min_count=3)
 
+# The size of a code with its pull.
+_OFFER_BYTES = 16
+
 
 @dataclass(frozen=True)
 class CompanionModel:
@@ -61,7 +64,7 @@ class CompanionModel:
     def complete(self, baskets: DataFrame, count: int) -> DataFrame:
         """The ``count`` items most likely missing from each basket: ``basket_id, rank, item``."""
         coded = self.vocabulary.encode(baskets)
-        known = coded.frame.repartition(_tasks(coded), "basket_id")
+        known = coded.frame.repartition(self._scoring_tasks(coded, count), "basket_id")
         return self._best_unknown(known, "basket_id", _BASKET_EVIDENCE, count)
 
     def recommend(self, baskets: DataFrame, owner_col: str, count: int) -> DataFrame:
@@ -79,6 +82,14 @@ class CompanionModel:
         )
         return self._best_unknown(histories, owner_col, _HISTORY_EVIDENCE, count)
 
+    def _scoring_tasks(self, baskets: CodedBaskets, count: int) -> int:
+        """A task holds all that its baskets' items suggest, which far outweighs the baskets."""
+        known = baskets.frame.selectExpr("explode(codes) AS code")
+        linked = lookup(known, self.links.select("code", "size(links) AS n"), ["code"], "left")
+        n_offers = linked.selectExpr("count(*) + coalesce(sum(n), 0)").first()[0]
+        n_popular = count * baskets.table.rows
+        return tasks_for(known.sparkSession, _OFFER_BYTES * (n_offers + n_popular))
+
     def _best_unknown(self, known: DataFrame, key: str, evidence: str, count: int) -> DataFrame:
         """Rank, for each key, the items outside its ``codes`` by popularity plus evidence.
 

@@ -17,11 +17,13 @@ from basketweave.models.recommenders import CompanionModel
 from basketweave.models.segments import segment_baskets
 from basketweave.models.topics import MissionModel
 from basketweave.models.vectors import nearest_items
+from basketweave.plans.limits import TASK_BYTES
 from basketweave.queries import learning
 from basketweave.queries.datasets import FIRST_TEST_DAY
 from basketweave.sources.tables import small_table
 from tests.support import brute
 from tests.support.results import baskets_frame, rows, table_rows
+from tests.support.work import limited, with_most_tasks
 
 CUT = datetime.fromisoformat(FIRST_TEST_DAY)
 
@@ -110,6 +112,20 @@ def test_completion_prefers_companions_and_falls_back_on_popularity(any_spark):
     }
 
 
+def kit_model_and_small_baskets(spark):
+    """Each of 40 parts suggests all others. The baskets fit one task, their suggestions ten."""
+    session, kit = limited(spark, TASK_BYTES, 20_000), [f"part{n:02}" for n in range(40)]
+    model = CompanionModel.fit(baskets_frame(session, [kit] * 10 + [["bread"]] * 11))
+    return model, baskets_frame(session, [kit[:1]] * 300)
+
+
+def test_completion_is_divided_by_the_suggestions_to_weigh(spark):
+    model, baskets = kit_model_and_small_baskets(spark)
+    found, n_tasks = with_most_tasks(spark, lambda: rows(model.complete(baskets, 1)))
+    assert found == [(number, 1, "part01") for number in range(300)]
+    assert n_tasks >= 9
+
+
 def test_completion_beats_popularity_on_later_receipts(spark, training_tables, receipts):
     dated = [receipt for receipt in receipts if receipt["sold_at"]]
     popular = by_popularity(receipt["items"] for receipt in dated if receipt["sold_at"] < CUT)
