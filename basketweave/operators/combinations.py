@@ -46,14 +46,19 @@ def bearable_width(spark: SparkSession, length: int) -> int:
 
 
 def first_items(
-    baskets: DataFrame, length: int, widest: int | None, n_prefixes: int | None = None
+    baskets: DataFrame,
+    length: int,
+    widest: int | None,
+    n_prefixes: int | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """One row for each element of ``codes``: ``item_1`` and its index ``at_1``.
 
     The combinations of ``length`` that follow grow steeply with a basket's width, so wide baskets
     are cut into shares that go to different tasks. Other baskets stay where they are. ``widest``,
     if known, saves looking for wide ones. ``n_prefixes`` says that no more than so many partial
-    combinations are extended, which makes a wider basket bearable.
+    combinations are extended, which makes a wider basket bearable. The shares are dealt to so many
+    ``tasks``, by default one for each core.
     """
     spark = baskets.sparkSession
     limit = bearable_width(spark, length)
@@ -70,7 +75,7 @@ def first_items(
     starts = f"if(size(codes) > {limit}, sequence(0, size(codes) - 1, {step}), NULL)"
     wide = (
         baskets.selectExpr("*", f"explode({starts}) AS _start")
-        .repartition(parallelism(spark))
+        .repartition(tasks or parallelism(spark))
         .selectExpr("*", f"posexplode(slice(codes, _start + 1, {step})) AS (at_1, item_1)")
         .withColumn("at_1", F.expr("_start + at_1"))
     )

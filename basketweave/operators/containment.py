@@ -19,10 +19,14 @@ from basketweave.operators.search import Mined
 from basketweave.operators.threshold import Threshold
 from basketweave.operators.vocabulary import CodedBaskets, encode_baskets
 from basketweave.plans.joins import lookup
-from basketweave.plans.limits import BROADCAST_BYTES
+from basketweave.plans.limits import BROADCAST_BYTES, parallelism, tasks_for
 from basketweave.plans.measured import measure
 
 _KEY_ITEMS = 3
+# A pair of codes that is looked up weighs as much as so many bytes of a task's share.
+_PAIR_BYTES = 8
+# The pairs of a giant basket mostly lead nowhere, so they shrink that share by at most this factor.
+_MOST_WORK_PER_BYTE = 256
 
 
 class SetIndex:
@@ -38,10 +42,12 @@ class SetIndex:
         self._by = list(by)
         self._depth = min(self.sets.metrics["longest"], _KEY_ITEMS)
 
-    def matches(self, baskets: DataFrame, widest: int | None = None) -> DataFrame:
+    def matches(
+        self, baskets: DataFrame, widest: int | None = None, tasks: int | None = None
+    ) -> DataFrame:
         """One row per basket and set that it holds, with ``set_id`` and the columns of both.
 
-        ``codes`` in the result is the basket's.
+        ``codes`` in the result is the basket's. Wide baskets are shared out among ``tasks``.
         """
         # A shorter set fills its key by repeating its last item, as a basket's combinations do.
         names = slots(self._depth)
@@ -49,7 +55,7 @@ class SetIndex:
             f"coalesce(get(codes, {index}), try_element_at(codes, -1)) AS {name}"
             for index, name in enumerate(names)
         ]
-        rows = first_items(baskets, self._depth, widest, n_prefixes=self.sets.rows)
+        rows = first_items(baskets, self._depth, widest, n_prefixes=self.sets.rows, tasks=tasks)
         for depth in range(1, self._depth):
             begun = self.sets.select(*self._by, *keys[:depth])
             rows = lookup(rows, begun, [*self._by, *names[:depth]], "left_semi")
@@ -58,28 +64,45 @@ class SetIndex:
         rest = f"slice(codes, {self._depth + 1}, size(codes)) AS _rest"
         rows = lookup(rows, self.sets.select("* EXCEPT (codes)", *keys, rest), [*self._by, *names])
         if self.sets.metrics["longest"] > self._depth:
-            rows = rows.where("size(_rest) = 0 OR size(array_except(_rest, codes)) = 0")
+            # Looking for one code settles most cases, without hashing the whole basket.
+            rows = rows.where(
+                "CASE WHEN size(_rest) = 0 THEN true"
+                " WHEN NOT array_contains(codes, _rest[0]) THEN false"
+                " ELSE size(_rest) = 1 OR size(array_except(_rest, codes)) = 0 END"
+            )
         return rows.drop("_rest", *names, *(f"at_{depth + 1}" for depth in range(self._depth)))
 
     def aggregate(
-        self, baskets: DataFrame, *aggregates: Column, widest: int | None = None
+        self,
+        baskets: DataFrame,
+        *aggregates: Column,
+        widest: int | None = None,
+        tasks: int | None = None,
     ) -> DataFrame:
         """Every set with aggregates over the baskets that hold it, which are 0 if none does."""
-        totals = self.matches(baskets, widest).groupBy("set_id").agg(*aggregates)
+        totals = self.matches(baskets, widest, tasks).groupBy("set_id").agg(*aggregates)
         joined = lookup(self.sets, totals, ["set_id"], "left")
         return joined.fillna(0, totals.columns[1:]).drop("set_id")
 
 
-def set_supports(baskets: DataFrame, sets: DataFrame, *aggregates: Column) -> DataFrame:
+def set_supports(
+    baskets: DataFrame, sets: DataFrame, *aggregates: Column, cluster_by: Sequence[str] = ()
+) -> DataFrame:
     """Add ``support`` and further aggregates over the holding baskets to any rows with ``items``.
 
     Equal sets are counted once and each keep their row. Empty sets give no row.
+
+    The baskets are dealt to tasks by the pairs that they hold, not by their bytes. Those that agree
+    in ``cluster_by`` stay close together, so that a task can count such a value once for each set.
     """
     asked = encode_sets(sets)
     index = SetIndex(asked.table.gathered.select("codes").distinct())
     coded = asked.vocabulary.encode(baskets, keep=baskets.drop("items").columns)
     counted = (F.expr("count(*) AS support"), *aggregates)
-    totals = index.aggregate(coded.frame, *counted, widest=coded.widest)
+    rows, tasks = coded.frame, _matching_tasks(coded)
+    if tasks > parallelism(baskets.sparkSession):
+        rows = rows.repartitionByRange(tasks, *cluster_by, F.xxhash64("basket_id", "codes"))
+    totals = index.aggregate(rows, *counted, widest=coded.widest, tasks=tasks)
     return lookup(asked.table, totals, ["codes"]).select(*sets.columns, *totals.columns[1:])
 
 
@@ -127,3 +150,9 @@ def tally_sets(baskets: CodedBaskets, sets: DataFrame) -> DataFrame:
     merged, index = baskets.without_copies, SetIndex(sets.select("codes"))
     aggregates = merged.vocabulary.tally.aggregates()
     return index.aggregate(merged.frame, *aggregates, widest=merged.widest)
+
+
+def _matching_tasks(baskets: CodedBaskets) -> int:
+    n_pairs, n_bytes = int(baskets.table.metrics["n_pairs"]), baskets.table.bytes
+    work = min(n_bytes + _PAIR_BYTES * n_pairs, _MOST_WORK_PER_BYTE * n_bytes)
+    return tasks_for(baskets.frame.sparkSession, work)

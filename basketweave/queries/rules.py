@@ -114,6 +114,7 @@ def watch_set_supports(spark: SparkSession, data_dir: str) -> DataFrame:
         read_dataset(spark, data_dir, RECEIPTS).select("store_id", "items"),
         read_watches(spark, data_dir).select("watch_id", "items"),
         F.expr("count(DISTINCT store_id) AS n_stores"),
+        cluster_by=["store_id"],
     )
     return counted.select("watch_id", itemset(), "support", "n_stores")
 

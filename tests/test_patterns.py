@@ -21,10 +21,12 @@ from basketweave.operators import (
     taxonomy,
 )
 from basketweave.operators.vocabulary import encode_baskets
+from basketweave.plans.limits import TASK_BYTES
 from basketweave.sources.tables import small_table
 from tests.support import brute
 from tests.support.results import baskets_frame, rows
 from tests.support.tables import AWKWARD_ITEMS
+from tests.support.work import limited, with_most_tasks
 
 SPARSE = [*brute.random_baskets(3, 120, AWKWARD_ITEMS, 6), None, []]
 DENSE = [*brute.random_baskets(4, 150, AWKWARD_ITEMS[:9], 40), None, []]
@@ -41,6 +43,23 @@ def test_sets_of_any_length_are_counted_whether_frequent_or_not(any_spark):
     ]
 
 
+def test_counting_is_divided_by_the_pairs_to_look_up(spark):
+    session, items = limited(spark, TASK_BYTES, 50_000), [str(number) for number in range(50)]
+    baskets = [items[number % 10 :] for number in range(60)]
+    watched = [items[start : start + 1 + start % 6] for start in range(50)]
+    stores = baskets_frame(session, baskets).selectExpr("nullif(basket_id % 10, 0) store", "items")
+
+    def counted(**options):
+        n_stores = F.expr("count(DISTINCT store) AS n_stores")
+        sets = baskets_frame(session, watched)
+        return rows(containment.set_supports(stores, sets, n_stores, **options).drop("items"))
+
+    found, n_tasks = with_most_tasks(spark, counted)
+    assert found == [(start, 6 * min(start + 1, 10), min(start, 9)) for start in range(50)]
+    assert n_tasks >= 9
+    assert counted(cluster_by=["store"]) == found
+
+
 @pytest.mark.parametrize("baskets", [SPARSE, DENSE], ids=["sparse", "dense"])
 def test_baskets_are_scored_by_the_sets_they_hold(spark, baskets):
     mined = mine(baskets_frame(spark, baskets), Threshold(min_count=4), max_len=3)
