@@ -75,8 +75,9 @@ class CompanionModel:
         coded = self.vocabulary.encode(baskets.dropna(subset=owner_col), keep=[owner_col])
         histories = (
             coded.frame.select(owner_col, F.explode("codes").alias("code"))
+            .repartition(_tasks(coded), owner_col, "code")
             .distinct()
-            .repartition(_tasks(coded), owner_col)
+            .repartition(self._scoring_tasks(coded, count), owner_col)
             .groupBy(owner_col)
             .agg(F.expr("collect_set(code) AS codes"))
         )

@@ -126,6 +126,14 @@ def test_completion_is_divided_by_the_suggestions_to_weigh(spark):
     assert n_tasks >= 9
 
 
+def test_recommending_is_divided_by_the_suggestions_to_weigh(spark):
+    model, baskets = kit_model_and_small_baskets(spark)
+    owned = baskets.selectExpr("*", "basket_id % 290 AS card")
+    found, n_tasks = with_most_tasks(spark, lambda: rows(model.recommend(owned, "card", 1)))
+    assert found == [(card, 1, "part01") for card in range(290)]
+    assert n_tasks >= 9
+
+
 def test_completion_beats_popularity_on_later_receipts(spark, training_tables, receipts):
     dated = [receipt for receipt in receipts if receipt["sold_at"]]
     popular = by_popularity(receipt["items"] for receipt in dated if receipt["sold_at"] < CUT)
