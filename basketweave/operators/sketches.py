@@ -16,9 +16,10 @@ from basketweave.operators.mining import mine
 from basketweave.operators.search import search
 from basketweave.operators.threshold import Threshold
 from basketweave.operators.vocabulary import build_vocabulary
-from basketweave.plans.joins import lookup
-from basketweave.plans.limits import tasks_for
+from basketweave.plans.joins import lookup, shuffled_lookup
+from basketweave.plans.limits import BROADCAST_BYTES, tasks_for
 from basketweave.plans.measured import checkpoint, measure
+from basketweave.plans.ranking import running_total
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -126,19 +127,67 @@ def estimate_supports(summary: DataFrame, sets: DataFrame) -> DataFrame:
     """
     sets = checkpoint(sets.withColumn("items", sorted_set("items")).where("size(items) > 0"))
     members = sets.select("items").distinct().selectExpr("items", "explode(items) AS item")
-    estimates = (
-        lookup(members, summary, ["item"])
+    uses = members.groupBy("item").agg(F.expr("count(*) AS uses"))
+    asked = checkpoint(lookup(summary, uses, ["item"]))
+    sizes = asked.selectExpr("item", "uses", "length(sketch) + octet_length(item) + 32 AS n_bytes")
+    places = measure(
+        running_total(sizes, F.col("n_bytes"), [F.desc("uses"), "item"], name="place").selectExpr(
+            "item", "place", f"place <= {BROADCAST_BYTES.of(sets.sparkSession)} AS is_shipped"
+        )
+    )
+    ordered = checkpoint(
+        lookup(members, places, ["item"])
         .groupBy("items")
         .agg(
-            F.expr("count(*) AS n_known"),
-            F.expr("theta_sketch_estimate(theta_intersection_agg(sketch)) AS estimate"),
+            F.expr("sort_array(collect_list(struct(place, item))).item AS by_use"),
+            F.expr("any(is_shipped) AS is_shipped"),
         )
-        .where("n_known = size(items)")
-        .drop("n_known")
+        .where("size(by_use) = size(items)")
     )
+    sketches = asked.select("item", "sketch")
+    shipped = lookup(sketches, places.where("is_shipped"), ["item"], "left_semi")
+    estimates = _intersections(ordered, sketches, shipped)
     return lookup(sets, estimates, ["items"], "left").fillna(0, ["estimate"])
 
 
+def _intersections(sets: DataFrame, sketches: DataFrame, shipped: DataFrame) -> DataFrame:
+    """``items, estimate`` for sets whose items are listed ``by_use``, the most used one first.
+
+    A sketch far outweighs a set, so the sets travel to the sketches. Each goes to its least used
+    item, and meets its most used one there among the ``shipped`` sketches, which are broadcast.
+    Only what those two have in common goes on to the other items. A set without a shipped item
+    takes a single sketch along.
+    """
+    ends = sets.selectExpr("*", "element_at(by_use, -1) AS item")
+    near, far = (
+        shuffled_lookup(ends.where(condition), sketches, ["item"]).selectExpr(
+            "items", "by_use", "sketch AS common", "by_use[0] AS item"
+        )
+        for condition in ("is_shipped", "NOT is_shipped")
+    )
+    narrowed = "theta_intersection(common, sketch) AS common"
+    begun = checkpoint(
+        near.join(F.broadcast(shipped), "item")
+        .unionByName(shuffled_lookup(far, sketches, ["item"]))
+        .selectExpr("items", "slice(by_use, 2, greatest(size(by_use) - 2, 0)) AS others", narrowed)
+        .selectExpr(
+            "items",
+            "others",
+            "theta_sketch_estimate(common) AS estimate",
+            "if(size(others) > 0, common, NULL) AS common",
+        )
+    )
+    is_known = F.expr("size(others) = 0 OR estimate = 0")
+    onward = begun.where(~is_known).selectExpr("items", "common", "explode(others) AS item")
+    return (
+        shuffled_lookup(onward, sketches, ["item"])
+        .selectExpr("items", narrowed)
+        .groupBy("items")
+        .agg(F.expr("theta_sketch_estimate(theta_intersection_agg(common)) AS estimate"))
+        .unionByName(begun.where(is_known).select("items", "estimate"))
+    )
+
+
 def _distinct_estimate(*columns: str) -> str:
     return f"hll_sketch_estimate({_sketch(*columns)})"
 

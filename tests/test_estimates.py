@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import suppress
+from itertools import combinations
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketweave import Threshold, frequent_itemsets
 from basketweave.operators import sketches
+from basketweave.plans.limits import BROADCAST_BYTES
+from basketweave.plans.measured import checkpoint
 from basketweave.queries import estimates
 from tests.support import brute
 from tests.support.results import baskets_frame, rows, supports, table_rows
@@ -102,3 +109,44 @@ def test_watched_sets_of_rare_items_are_answered_exactly(spark, odd_tables):
         for watch in watches
         if (items := set(brute.tokens(watch["line"])))
     ]
+
+
+def with_shuffled_bytes(spark, action):
+    """An action's result, and the size of its shuffle files, noted before Spark clears them."""
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = list(map(Path, disks.localDirsString()))
+
+    def files():
+        return {path for folder in folders for path in folder.glob("*/shuffle_*.data")}
+
+    earlier, sizes = files(), {}
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(action)
+        while wait([running], timeout=0.05).not_done:
+            for path in files() - earlier:
+                with suppress(FileNotFoundError):
+                    sizes[path] = path.stat().st_size
+    return running.result(), sum(sizes.values())
+
+
+def test_a_summary_beyond_the_broadcast_limit_is_not_shuffled_for_each_set(spark):
+    session, digits = spark.newSession(), "array(id % 30, id div 30 % 30, id div 900 % 30)"
+    baskets = session.range(54_000).selectExpr(
+        "id AS basket_id", f"CAST({digits} AS array<string>) AS items"
+    )
+    summary = checkpoint(sketches.support_summary(baskets))
+    n_bytes = summary.selectExpr("sum(length(sketch))").first()[0]
+    session.conf.set(BROADCAST_BYTES.key, str(n_bytes * 5 // 6))
+    session.conf.set("spark.sql.shuffle.partitions", "12")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    items = list(map(str, range(30)))
+    asked = [items[:5], *(list(each) for n in (1, 2, 3) for each in combinations(items, n))]
+    sets = baskets_frame(session, asked)
+
+    found, shuffled = with_shuffled_bytes(
+        spark, lambda: rows(sketches.estimate_supports(summary, sets), "basket_id", "estimate")
+    )
+    members = sets.selectExpr("basket_id", "explode(items) item").join(F.broadcast(summary), "item")
+    at_once = F.expr("theta_sketch_estimate(theta_intersection_agg(sketch))")
+    assert found == rows(members.groupBy("basket_id").agg(at_once))
+    assert 0 < shuffled / len(asked) < n_bytes / len(items) / 4
