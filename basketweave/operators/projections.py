@@ -32,6 +32,15 @@ def group_projections(baskets: DataFrame, groups: DataFrame | Measured) -> DataF
     )
 
 
+def write_shards(projections: DataFrame, folder: str) -> None:
+    """Store :func:`group_projections` with a subfolder for each group, to be read alone.
+
+    A task sorts all that it writes by group, and shards are many times the size of their baskets.
+    So they are first cut into pieces of an even size: a large group gives several.
+    """
+    projections.hint("rebalance", "gid").write.partitionBy("gid").parquet(folder)
+
+
 def group_item_counts(
     projections: DataFrame, groups: DataFrame | Measured, min_count: int
 ) -> DataFrame:

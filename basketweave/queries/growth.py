@@ -70,7 +70,7 @@ def group_projections(spark: SparkSession, data_dir: str) -> DataFrame:
     receipts = read_dataset(spark, data_dir, RECEIPTS)
     groups = items.item_groups(build_vocabulary(receipts, RECEIPT_THRESHOLD).ranked, N_GROUPS)
     shards, folder = projections.group_projections(receipts, groups), new_folder(spark, "shards")
-    shards.write.partitionBy("gid").parquet(folder)
+    projections.write_shards(shards, folder)
     stored = spark.read.schema(shards.schema).parquet(folder)
     return stored.select(
         F.col("basket_id").alias("line_id"), "gid", shown("items").alias("path"), n_items()

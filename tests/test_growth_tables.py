@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from pathlib import Path
+
 import pytest
 
 from basketweave import Threshold, frequent_itemsets, tokenize
@@ -9,6 +12,7 @@ from basketweave.operators import baskets as basket_ops
 from basketweave.operators import items, patterns, projections
 from basketweave.operators.vocabulary import encode_baskets
 from basketweave.plans.measured import measure
+from basketweave.queries import growth
 from basketweave.sources.tables import small_table
 from tests.support.results import rows, supports
 
@@ -76,6 +80,17 @@ def test_shards(baskets, ranked):
     ]
 
 
+def test_shards_are_written_in_pieces_of_a_few_groups(spark, training_tables):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "48")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
+    files = list(map(Path, growth.group_projections(session, training_tables).inputFiles()))
+    groups_per_task = Counter(path.name.split("-")[1] for path in files)
+    assert len({path.parent for path in files}) == growth.N_GROUPS
+    assert max(groups_per_task.values()) <= 4
+
+
 def test_a_shard_alone_gives_the_sets_of_its_group(baskets, ranked):
     shard = projections.group_projections(baskets, items.item_groups(ranked, 2)).where("gid = 2")
     of_group = "arrays_overlap(items, array('1', '3'))"
